@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.analytics.returns import priced
-from quotelake.functions.evaluation import computed_once
+from quotelake.functions.evaluation import with_computed
 from quotelake.functions.measures import median_of_sorted
 from quotelake.functions.windows import history, rows_before
 
@@ -57,6 +57,6 @@ def unusual_volumes(silver: DataFrame, factor: float = 3, span: int = 20) -> Dat
     """The quotes whose volume is more than ``factor`` times the median of the ``span`` quotes before them."""
     volume, usual = F.col("volume"), F.col("usual_volume")
     recent = silver.select("symbol", "date", "volume", F.collect_list(volume).over(rows_before(span)).alias("recent"))
-    ranked = recent.where(F.size("recent") == span).select("*", computed_once(ranked=F.sort_array("recent")))
+    ranked = with_computed(recent.where(F.size("recent") == span), ranked=F.sort_array("recent"))
     quotes = ranked.select("symbol", "date", "volume", median_of_sorted(F.col("ranked")).alias("usual_volume"))
     return quotes.where((usual > 0) & (volume > factor * usual)).withColumn("ratio", volume / usual)

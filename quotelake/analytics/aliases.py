@@ -1,11 +1,11 @@
 """Symbols that are one security under several spellings or successive names."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.analytics.components import connected_components
 from quotelake.analytics.pairs import tiled_join
-from quotelake.sources.scratch import materialize
+from quotelake.sources.scratch import materialize, materialize_measured
 
 
 def group_aliases(silver: DataFrame, min_days: int = 5) -> DataFrame:
@@ -13,62 +13,64 @@ def group_aliases(silver: DataFrame, min_days: int = 5) -> DataFrame:
 
     Two symbols are linked if they show the same price and the same non-zero volume on ``min_days``
     dates, and a group is all that links connect. The holders of one such quote form a bucket. Pairing
-    up a bucket would be quadratic in the number of copies, so links are found in two exact steps:
+    up a bucket would be quadratic in the number of copies, so links are found in two steps that
+    together miss nothing:
 
-    1. Each holder is compared with the bucket's smallest symbol only, which unites plain copies.
+    1. Each holder is compared with one of them only, the bucket's hub. That unites plain copies.
     2. Where a bucket still spans several groups, the holders outside its largest group are compared
        with those of other groups. Pairs within a group could add nothing.
     """
-    holders = _holders(silver, min_days)
-    symbols = materialize(
-        holders.groupBy("symbol").agg(F.sort_array(F.collect_list(F.struct("holders", "bucket", "hub"))).alias("quotes"))
-        .where(F.size("quotes") >= min_days)
-    )
+    holdings = materialize(_shared_holdings(silver).where(F.size("quotes") >= min_days))
     # Whoever shares min_days quotes shares one beyond the min_days - 1 most common, so those are not
     # searched. That keeps a quote which a crowd of unrelated symbols has in common out of both steps.
-    rarest = F.slice("quotes", 1, F.size("quotes") - min_days + 1)
-    searched = symbols.select("symbol", F.inline(rarest))
+    searched = holdings.select("symbol", F.inline(F.slice("quotes", 1, F.size("quotes") - min_days + 1)))
+
+    to_hubs = searched.where("symbol != hub").select("symbol", "hub")
+    roots = connected_components(_linked(to_hubs, holdings, min_days))
 
-    to_hubs = searched.where("symbol != hub").selectExpr("symbol AS symbol_a", "hub AS symbol_b")
-    roots = connected_components(_linked(to_hubs, symbols, min_days))
-    remaining = materialize(_linked(_across_groups(searched, roots), symbols, min_days))
-    if not remaining.isEmpty():
-        roots = connected_components(roots.union(remaining))
-    return _with_group(silver.select("symbol").distinct(), roots)
+    members = _with_root(searched.select("symbol", "bucket"), roots)
+    mixed, found = materialize_measured(_mixed_buckets(members))
+    if found["rows"]:
+        sized = members.join(mixed, "bucket")
+        met = tiled_join(sized.where("root != largest"), sized, F.expr("b.root = b.largest OR a.root < b.root"))
+        roots = connected_components(roots.union(_linked(met.select("a.symbol", "b.symbol"), holdings, min_days)))
 
+    sizes = materialize(roots.groupBy("root").agg((F.count("*") + 1).alias("size")))
+    grouped = _with_root(silver.select("symbol").distinct(), roots).join(sizes, "root", "left")
+    return grouped.selectExpr("symbol", "root AS group_symbol", "coalesce(size, 1) AS group_size")
 
-def _holders(silver: DataFrame, min_days: int) -> DataFrame:
-    """The traded quotes that several symbols hold, with the number of ``holders`` and the smallest, the ``hub``."""
-    quotes = silver.where("volume > 0").select("symbol", F.struct("date", "price", "volume").alias("bucket"))
-    buckets = quotes.groupBy("bucket").agg(F.count("*").alias("holders"), F.min("symbol").alias("hub"))
-    return quotes.join(materialize(buckets.where("holders > 1")), "bucket")
 
+def _shared_holdings(silver: DataFrame) -> DataFrame:
+    """Per symbol, the traded ``quotes`` that others hold too, rarest first. There is at most one per date."""
+    quote = ["price", "volume", "date"]
+    traded = silver.where("volume > 0").select("symbol", *quote)
+    # Picking the hub by hash makes it most likely one of the crowd that fills the bucket.
+    hub = F.min(F.struct(F.xxhash64("symbol"), "symbol"))["symbol"]
+    shared = traded.groupBy(*quote).agg(F.count("*").alias("holders"), hub.alias("hub")).where("holders > 1")
+    buckets = materialize(shared.withColumn("bucket", F.monotonically_increasing_id()))
+    quotes = F.sort_array(F.collect_list(F.struct("holders", "bucket", "hub")))
+    return traded.join(buckets, quote).groupBy("symbol").agg(quotes.alias("quotes"))
 
-def _linked(candidates: DataFrame, symbols: DataFrame, min_days: int) -> DataFrame:
+
+def _linked(candidates: DataFrame, holdings: DataFrame, min_days: int) -> DataFrame:
     """The distinct candidate pairs that really share ``min_days`` quotes."""
-    pairs = candidates.distinct()
+    pairs = candidates.toDF("symbol_a", "symbol_b").distinct()
     for side in "ab":
-        pairs = pairs.join(symbols.selectExpr(f"symbol AS symbol_{side}", f"quotes.bucket AS {side}"), f"symbol_{side}")
-    return pairs.where(F.size(F.array_intersect("a", "b")) >= min_days).select("symbol_a", "symbol_b")
+        held = holdings.selectExpr(f"symbol AS symbol_{side}", f"quotes.bucket AS buckets_{side}")
+        pairs = pairs.join(held, f"symbol_{side}")
+    return pairs.where(F.size(F.array_intersect("buckets_a", "buckets_b")) >= min_days).select("symbol_a", "symbol_b")
 
 
-def _across_groups(searched: DataFrame, roots: DataFrame) -> DataFrame:
-    """The pairs of symbols that share a bucket but not yet a group."""
-    members = searched.join(roots, "symbol", "left").select("bucket", "symbol", F.coalesce("root", "symbol").alias("root"))
+def _mixed_buckets(members: DataFrame) -> DataFrame:
+    """The buckets that span several groups, with their ``largest`` group and the holders outside it and in all."""
     groups = members.groupBy("bucket", "root").count()
-    mixed = groups.groupBy("bucket").agg(
+    buckets = groups.groupBy("bucket").agg(
         F.max(F.struct("count", "root"))["root"].alias("largest"),
         (F.sum("count") - F.max("count")).alias("left_rows"),
         F.sum("count").alias("right_rows"),
     )
-    sized = members.join(materialize(mixed.where("left_rows > 0")), "bucket")
-    met = tiled_join(sized.where("root != largest"), sized, F.expr("b.root = b.largest OR a.root < b.root"))
-    return met.selectExpr("a.symbol AS symbol_a", "b.symbol AS symbol_b")
+    return buckets.where("left_rows > 0")
 
 
-def _with_group(symbols: DataFrame, roots: DataFrame) -> DataFrame:
-    sizes = roots.groupBy(F.col("root").alias("group_symbol")).agg((F.count("*") + 1).alias("group_size"))
-    grouped = symbols.join(roots, "symbol", "left").select("symbol", F.coalesce("root", "symbol").alias("group_symbol"))
-    return grouped.join(materialize(sizes), "group_symbol", "left").select(
-        "symbol", "group_symbol", F.coalesce("group_size", F.lit(1)).alias("group_size")
-    )
+def _with_root(rows: DataFrame, roots: DataFrame) -> DataFrame:
+    return rows.join(roots, "symbol", "left").withColumn("root", F.coalesce("root", "symbol"))

@@ -1,5 +1,8 @@
 """Connected components of a graph of symbols."""
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,20 +12,40 @@ from quotelake.sources.scratch import materialize
 def connected_components(links: DataFrame) -> DataFrame:
     """For ``links`` of two columns, each linked ``symbol`` and the ``root``, or smallest symbol, of its component.
 
-    Roots themselves get no row. The graph is rewired by alternating large-star and small-star steps
-    (Kiveris et al., 2014) until every component is a star around its root. The steps never add edges,
-    and a chain shrinks geometrically, so long chains take few passes.
+    Roots themselves get no row. The graph is rewired until every component is a star around its root.
+    Each task collapses the edges it holds, and large-star and small-star steps (Kiveris et al., 2014)
+    join what spans tasks. No step adds edges, and a chain shrinks geometrically.
     """
-    one, other = links.columns
-    edges = links.select(F.greatest(one, other).alias("symbol"), F.least(one, other).alias("root"))
-    edges = materialize(edges.where("symbol != root").distinct())
+    edges = materialize(_collapse_locally(links.toDF("symbol", "root").hint("rebalance")))
     while not _all_stars(edges):
-        edges = materialize(_small_star(materialize(_large_star(edges))))
+        edges = materialize(_collapse_locally(_small_star(materialize(_large_star(edges)))))
     return edges
 
 
+def _collapse_locally(edges: DataFrame) -> DataFrame:
+    """Replace each Arrow batch of edges by stars that connect the same nodes."""
+
+    def collapse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        parents: dict[str, str] = {}
+
+        def root_of(node: str) -> str:
+            while (parent := parents.get(node, node)) != node:
+                parents[node] = node = parents.get(parent, parent)
+            return node
+
+        for batch in batches:
+            parents.clear()
+            for ends in zip(batch["symbol"], batch["root"], strict=True):
+                smaller, larger = sorted(map(root_of, ends))
+                if smaller != larger:
+                    parents[larger] = smaller
+            yield pd.DataFrame([(node, root_of(node)) for node in parents], columns=["symbol", "root"])
+
+    return edges.mapInPandas(collapse, "symbol string, root string")
+
+
 def _all_stars(edges: DataFrame) -> bool:
-    """Whether each node with a smaller neighbour has no other neighbour."""
+    """Whether each node with a smaller neighbour has no other edge."""
     ends = edges.select(F.posexplode(F.array("root", "symbol")).alias("is_larger", "node"))
     nodes = ends.groupBy("node").agg(F.max("is_larger").alias("has_smaller"), F.count("*").alias("degree"))
     return nodes.where("has_smaller = 1 AND degree > 1").isEmpty()
@@ -30,13 +53,14 @@ def _all_stars(edges: DataFrame) -> bool:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point each node's larger neighbours at its smallest neighbour."""
-    smallest = edges.groupBy(F.col("symbol").alias("via")).agg(F.min("root").alias("smallest"))
+    # Written down, this side makes the join a plain one, in which Spark can split a hub with many edges.
+    smallest = materialize(edges.groupBy(F.col("symbol").alias("via")).agg(F.min("root").alias("smallest")))
     hops = edges.withColumnRenamed("root", "via").join(smallest, "via", "left")
     return hops.select("symbol", F.coalesce("smallest", "via").alias("root"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Point each node and its smaller neighbours at the smallest of them."""
-    smallest = edges.groupBy("symbol").agg(F.min("root").alias("smallest"))
-    rewired = edges.join(smallest, "symbol").selectExpr("if(root = smallest, symbol, root) AS symbol", "smallest AS root")
-    return rewired.distinct()
+    smallest = materialize(edges.groupBy("symbol").agg(F.min("root").alias("smallest")))
+    moved = F.when(F.col("root") == F.col("smallest"), F.col("symbol")).otherwise(F.col("root"))
+    return edges.join(smallest, "symbol").select(moved.alias("symbol"), F.col("smallest").alias("root")).distinct()

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.analytics.returns import returns_only
-from quotelake.functions.evaluation import computed_once, using
+from quotelake.functions.evaluation import using, with_computed
 
 
 def sigma_clipped_returns(silver: DataFrame, sigmas: float = 3, min_returns: int = 20) -> DataFrame:
@@ -37,7 +37,7 @@ def sigma_clipped_returns(silver: DataFrame, sigmas: float = 3, min_returns: int
     )
     # Every pass but the last removes a return, so there can be no more passes than returns.
     final = F.aggregate(F.sequence(F.lit(1), F.size(returns)), describe(returns, F.lit(0)), remove_outliers)
-    return symbols.where(days >= min_returns).select("symbol", days, computed_once(final=final)).select(
+    return with_computed(symbols.where(days >= min_returns), final=final).select(
         "symbol",
         days,
         F.size("final.kept").cast("bigint").alias("kept"),

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from quotelake.analytics.pairs import tiled_join
 from quotelake.analytics.returns import priced, returns_only
 from quotelake.analytics.vectors import return_vectors
-from quotelake.functions.evaluation import computed_once
+from quotelake.functions.evaluation import with_computed
 from quotelake.functions.measures import pearson
 from quotelake.sources.scratch import materialize
 
@@ -73,7 +73,7 @@ def similar_pairs(
         vector = vectors.selectExpr(f"symbol AS symbol_{side}", f"days AS days_{side}", f"returns AS returns_{side}")
         candidates = candidates.join(vector, f"symbol_{side}")
     cosine = _cosine_function()("days_a", "returns_a", "days_b", "returns_b")
-    scored = candidates.select("symbol_a", "symbol_b", computed_once(similarity=cosine))
+    scored = with_computed(candidates, similarity=cosine).select("symbol_a", "symbol_b", "similarity")
     return scored.where(F.col("similarity") >= threshold)
 
 

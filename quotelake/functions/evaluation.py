@@ -2,17 +2,18 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def computed_once(**columns: Column) -> Column:
-    """Named columns for a ``select`` that later filters read instead of recomputing.
+def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add columns that later filters read instead of recomputing.
 
     Catalyst pushes a filter below a plain projection by pasting the projected expression into it,
-    which would parse every value two or three times. A generator's output is never pasted.
+    which would parse every value two or three times. It does not push one below the generator that
+    hands these columns on.
     """
-    return F.inline(F.array(F.struct(*(column.alias(name) for name, column in columns.items()))))
+    return rows.withColumns(columns).select(*rows.columns, F.inline(F.array(F.struct(*columns))))
 
 
 def using(value: Column, body: Callable[[Column], Column]) -> Column:

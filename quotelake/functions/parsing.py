@@ -1,17 +1,17 @@
 """Strict parsers for the text fields of a Bronze record. Text that does not parse gives null.
 
 Spark's own casts are too generous for a feed: they accept ``NaN``, ``1d``, ``0x1p3``, ``2024-08``
-and ``2024-08-26T``. Each parser therefore checks the notation before it casts.
+and ``2024-08-26T``. Each parser therefore checks the notation first, which also spares the costly
+exception that Spark raises and swallows inside every failed ``try_cast``.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Possessive quantifiers keep the match linear on long runs of digits.
-_NUMBER = r"\A *+([+-]?+)(?=\.?+\d)(\d*+)\.?+(\d*+)(?:[eE]([+-]?+\d++))?+ *+\z"
-_SHORT_INTEGER = r"\A\d{1,18}+\z"
+_NUMBER = r"\A *+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+ *+\z"
+_DIGITS = r"\A\d+\z"
 _ISO_DAY = r"\A(?!0000)\d{4}-\d\d-\d\d\z"
-_BIGINT_DIGITS = 19
 
 
 def parse_day(text: Column) -> Column:
@@ -21,23 +21,16 @@ def parse_day(text: Column) -> Column:
 
 def parse_number(text: Column) -> Column:
     """The finite double in ``text``: decimal or exponent notation, optional sign, outer spaces ignored."""
-    value = text.try_cast("double")
-    return F.when((F.abs(value) < float("inf")) & text.rlike(_NUMBER), value)
+    value = F.when(text.rlike(_NUMBER), text.cast("double"))
+    return F.when(F.abs(value) < float("inf"), value)
 
 
 def parse_whole_number(text: Column) -> Column:
     """The bigint in ``text`` if it is a whole-valued number in range, such as ``1000``, ``1e3`` or ``1000.0``.
 
-    The value never passes through a double, so it stays exact beyond 2**53.
+    The value is read as a decimal, so it stays exact beyond 2**53. Its rough size is checked first,
+    because a decimal cast would work through every digit of ``1e-999999999``.
     """
-    return F.when(text.rlike(_SHORT_INTEGER), text.cast("bigint")).when(text.rlike(_NUMBER), _shift_point(text))
-
-
-def _shift_point(number: Column) -> Column:
-    """Spell a number out as plain digits and cast those; null if a fraction remains or it is too large."""
-    sign, whole, fraction, exponent = (F.regexp_extract(number, _NUMBER, group) for group in (1, 2, 3, 4))
-    digits = F.rtrim(F.concat(whole, fraction), F.lit("0"))
-    power = F.when(exponent == "", 0).otherwise(exponent.try_cast("int")).cast("bigint")
-    zeros = power + F.length(whole) - F.length(digits)
-    spelled_out = F.concat(sign, digits, F.repeat(F.lit("0"), zeros.cast("int")))
-    return F.when(digits == "", 0).when(zeros.between(0, _BIGINT_DIGITS), spelled_out.try_cast("bigint"))
+    size, exact = F.abs(text.cast("double")), text.try_cast("decimal(38, 19)")
+    other_notation = F.when(size == 0, 0).when(size.between(1, 1e19) & (exact % 1 == 0), exact.try_cast("bigint"))
+    return F.when(text.rlike(_DIGITS), text.try_cast("bigint")).when(text.rlike(_NUMBER), other_notation)

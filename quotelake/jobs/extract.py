@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from quotelake.operators.responses import STATUSES, classify_responses, flatten_series, outcome_counts
 from quotelake.sources.lake import RESPONSE_LOG, Lake
 from quotelake.sources.partitions import overwrite_partitions
-from quotelake.sources.scratch import cached
 
 log = logging.getLogger(__name__)
 
@@ -21,12 +20,15 @@ def extract(spark: SparkSession, lake_root: str, responses: DataFrame, feed: str
     on which nothing loaded keeps its batch.
     """
     lake = Lake(spark, lake_root)
+    # The payloads are parsed once for each output, which is cheaper than caching the parsed series.
+    classified = classify_responses(responses)
+    lake.bronze.write_batches(flatten_series(classified), feed)
+
     outcomes = Observation()
-    with cached(classify_responses(responses)) as classified:
-        lake.bronze.write_batches(flatten_series(classified), feed)
-        statuses = classified.drop("series").withColumn("feed", F.lit(feed)).hint("rebalance", "batch_day")
-        counted = statuses.observe(outcomes, *outcome_counts())
-        overwrite_partitions(counted, "batch_day", "feed").parquet(lake.path(RESPONSE_LOG))
+    statuses = classified.drop("series").withColumn("feed", F.lit(feed)).hint("rebalance", "batch_day")
+    counted = statuses.observe(outcomes, *outcome_counts())
+    overwrite_partitions(counted, "batch_day", "feed").parquet(lake.path(RESPONSE_LOG))
+
     counts = {f"responses_{status}": outcomes.get[status] for status in STATUSES}
     counts["records_extracted"] = outcomes.get["quotes"]
     troubled = counts["responses_failed"] or counts["responses_no_series"]

@@ -1,15 +1,17 @@
 """Gold to the marts."""
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.errors import MissingLayerError
 from quotelake.functions.measures import total
 from quotelake.operators.marts import MARTS, symbol_summary
 from quotelake.sources.lake import GOLD, Lake
-from quotelake.sources.scratch import cached
+from quotelake.sources.scratch import materialized
 
 log = logging.getLogger(__name__)
 
@@ -20,14 +22,16 @@ def publish_marts(spark: SparkSession, lake_root: str) -> dict[str, int]:
     gold = lake.read_gold()
     if not gold.inputFiles():
         raise MissingLayerError(f"there is no Parquet file in {lake.path(GOLD)}")
-    with cached(symbol_summary(gold)) as summary:
-        counts = summary.agg(total("days").alias("gold_rows_read"), F.count("symbol").alias("symbols")).first().asDict()
-        write_marts(lake, summary)
-    log.info("marts published: %s", counts)
-    return counts
+    counts = Observation()
+    measures = total("days").alias("gold_rows_read"), F.count("symbol").alias("symbols")
+    write_marts(lake, symbol_summary(gold).observe(counts, *measures))
+    log.info("marts published: %s", counts.get)
+    return counts.get
 
 
 def write_marts(lake: Lake, summary: DataFrame) -> None:
-    """Overwrite each mart from a per-symbol summary, which the caller has cached."""
-    for mart in MARTS:
-        lake.write_mart(mart, summary.where("symbol IS NOT NULL"))
+    """Compute a per-symbol summary once and overwrite the marts from it, side by side."""
+    with materialized(summary.where("symbol IS NOT NULL")) as stored, ThreadPoolExecutor(len(MARTS)) as pool:
+        writes = [pool.submit(inheritable_thread_target(lake.spark)(lake.write_mart), mart, stored) for mart in MARTS]
+        for write in writes:
+            write.result()

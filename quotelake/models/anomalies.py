@@ -33,7 +33,8 @@ def score_quotes(silver: DataFrame, threshold: float = 8.0) -> DataFrame:
     surprises = materialize(quotes.withColumns({f"{name}_surprise": _surprise(logs[name]) for name in SIGNALS}))
     moved = {name: F.nullif(f"{name}_surprise", F.lit(0.0)) for name in SIGNALS}
     # Rounding bounds the number of distinct values, and with it the state of the exact median.
-    market = surprises.agg(*(F.exp(F.median(F.round(F.ln(moved[name]), 2))).alias(name) for name in SIGNALS)).first()
+    typical = [F.exp(F.median(F.rint(100 * F.ln(moved[name]))) / 100).alias(name) for name in SIGNALS]
+    market = surprises.agg(*typical).first()
 
     def score(name: str) -> Column:
         own_quotes = F.count(moved[name]).over(whole_history())

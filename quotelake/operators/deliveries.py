@@ -11,7 +11,7 @@ from quotelake.functions.dates import utc_day, week_start
 from quotelake.functions.windows import history
 from quotelake.operators.gold import daily_measures
 from quotelake.operators.market_days import calendar_of
-from quotelake.operators.ordering import OrderedGroups, in_order
+from quotelake.operators.ordering import OrderedGroups, Ordering, with_hot_keys_sliced
 from quotelake.operators.quotes import best_per_key, valid_quotes
 from quotelake.schemas import QUOTE_KEY
 
@@ -24,7 +24,7 @@ def version_spread(records: DataFrame) -> DataFrame:
 
 def novelty_per_file(records: DataFrame) -> DataFrame:
     """How many of each file's quotes are new, changed or repeated, against the previous file that had them."""
-    deliveries = _successive_deliveries(records).rows
+    deliveries = with_hot_keys_sliced(records, "symbol", lambda some, ordering: _in_succession(some, ordering).rows)
     return deliveries.groupBy("source_file").agg(
         F.count_if(F.isnull("previous")).alias("new_quotes"),
         F.count_if(F.col("previous.quote") != F.col("quote")).alias("changed_quotes"),
@@ -34,20 +34,7 @@ def novelty_per_file(records: DataFrame) -> DataFrame:
 
 def revisions(records: DataFrame) -> DataFrame:
     """The successive versions of each quote: consecutive files that agree on price and volume form one."""
-    opens = ~F.col("previous.quote").eqNullSafe(F.col("quote"))
-    numbered = _successive_deliveries(records).with_running_count("own_version", opens).rows
-    own_version = F.col("own_version")
-    # The delivery that opens a version also reports to the one before, as its replacement.
-    versions = F.when(opens & (own_version > 1), F.array(own_version, own_version - 1)).otherwise(F.array(own_version))
-    reports = numbered.withColumn("version_no", F.explode(versions.cast("array<int>")))
-    member = F.col("version_no") == own_version
-    gathered = reports.groupBy(*QUOTE_KEY, "version_no").agg(
-        F.min(F.when(member, F.struct("source_file", "quote"))).alias("first"),
-        F.count_if(member).alias("files"),
-        F.min(F.when(~member, F.col("source_file"))).alias("replaced_by"),
-    )
-    first_file = F.col("first.source_file").alias("first_file")
-    return gathered.select(*QUOTE_KEY, "version_no", "first.quote.*", first_file, "files", "replaced_by")
+    return with_hot_keys_sliced(records, "symbol", _versions)
 
 
 def weekly_snapshots(files: DataFrame, records: DataFrame) -> DataFrame:
@@ -84,8 +71,25 @@ def arrival_lags(files: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
-def _successive_deliveries(records: DataFrame) -> OrderedGroups:
+def _in_succession(records: DataFrame, ordering: Ordering) -> OrderedGroups:
     """Each file's ``quote`` for a symbol and date, with the ``previous`` file's."""
     per_file = best_per_key(valid_quotes(records), key=(*QUOTE_KEY, "source_file"), precedence=("price", "volume"))
     quotes = per_file.select(*QUOTE_KEY, "source_file", F.struct("price", "volume").alias("quote"))
-    return in_order(quotes, QUOTE_KEY, ["source_file"]).with_preceding_max("previous", F.struct("source_file", "quote"))
+    return ordering(quotes, QUOTE_KEY, ["source_file"]).with_preceding_max("previous", F.struct("source_file", "quote"))
+
+
+def _versions(records: DataFrame, ordering: Ordering) -> DataFrame:
+    opens = ~F.col("previous.quote").eqNullSafe(F.col("quote"))
+    numbered = _in_succession(records, ordering).with_running_count("own_version", opens).rows
+    own_version = F.col("own_version")
+    # The delivery that opens a version also reports to the one before, as its replacement.
+    versions = F.when(opens & (own_version > 1), F.array(own_version, own_version - 1)).otherwise(F.array(own_version))
+    reports = numbered.withColumn("version_no", F.explode(versions.cast("array<int>")))
+    member = F.col("version_no") == own_version
+    gathered = reports.groupBy(*QUOTE_KEY, "version_no").agg(
+        F.min(F.when(member, F.struct("source_file", "quote"))).alias("first"),
+        F.count_if(member).alias("files"),
+        F.min(F.when(~member, F.col("source_file"))).alias("replaced_by"),
+    )
+    first_file = F.col("first.source_file").alias("first_file")
+    return gathered.select(*QUOTE_KEY, "version_no", "first.quote.*", first_file, "files", "replaced_by")

@@ -1,73 +1,114 @@
 """Running values over ordered groups of any size.
 
 A window function hands each group to one task, which fails once a group holds a large share of the
-table, or is the table. Here the rows are cut into even, consecutive *slices* of the order instead.
+table, or is the table. Such groups are cut into even, consecutive *slices* of their order instead.
 Windows run within a slice, and a group that crosses a cut receives what it had gathered before it.
 Only a slice's first group can have begun earlier, so there is at most one such carry per slice.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from typing import Self
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from quotelake.sources.scratch import materialize
+from quotelake.sources.scratch import materialize, materialize_measured
+
+# A key with more rows than this is not given to a single task.
+MAX_ROWS_PER_KEY = 100_000
 
 _SLICE = "_slice"
 
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Rows cut into slices along ``group`` and ``order``. Build one with :func:`in_order`."""
+    """Rows in groups that are each small enough for a plain window.
+
+    The ``group`` columns must not be null, and ``order`` must be unique within a group.
+    """
 
-    sliced: DataFrame
+    table: DataFrame
     group: Sequence[str]
     order: Sequence[Column | str]
 
     @property
     def rows(self) -> DataFrame:
         """The rows with every column added so far."""
-        return self.sliced.drop(_SLICE)
+        return self.table.drop(_SLICE)
 
-    def with_preceding_max(self, name: str, value: Column) -> "OrderedGroups":
+    def with_preceding_max(self, name: str, value: Column) -> Self:
         """Add the greatest ``value`` among the group's earlier rows, null if there is none.
 
         For a struct that begins with the order, this is the previous row.
         """
-        inside, carried = self._running(self.sliced.withColumn("_total", value), F.max, value)
-        return replace(self, sliced=carried.withColumn(name, F.greatest("_carry", inside)).drop("_carry"))
+        earlier = self._window().rowsBetween(Window.unboundedPreceding, -1)
+        return replace(self, table=self.table.withColumn(name, F.max(value).over(earlier)))
 
-    def with_running_count(self, name: str, condition: Column) -> "OrderedGroups":
+    def with_running_count(self, name: str, condition: Column) -> Self:
         """Add the number of the group's rows, up to and including this one, that meet ``condition``."""
-        one = F.when(condition, 1).otherwise(0)
-        totals = self.sliced.groupBy(_SLICE, *self.group).agg(F.sum(one).alias("_total"))
-        inside, carried = self._running(totals, F.sum, one)
-        count = F.zeroifnull("_carry") + F.zeroifnull(inside) + one
-        return replace(self, sliced=carried.withColumn(name, count).drop("_carry"))
-
-    def _running(self, totals: DataFrame, combine: Callable[..., Column], value: Column) -> tuple[Column, DataFrame]:
-        """``value`` combined over the earlier rows of the slice, and the rows with the ``_carry`` of earlier slices."""
+        so_far = self._window().rowsBetween(Window.unboundedPreceding, 0)
+        return replace(self, table=self.table.withColumn(name, F.count_if(condition).over(so_far)))
+
+    def _window(self) -> WindowSpec:
+        return Window.partitionBy(*self.group).orderBy(*self.order)
+
+
+class _SlicedGroups(OrderedGroups):
+    """Groups of any size: each value is taken within its slice, then combined with the slice's carry."""
+
+    def with_preceding_max(self, name: str, value: Column) -> Self:
+        carries = self._carries(self.table.withColumn("_total", value), F.max)
+        return super().with_preceding_max(name, value)._carried(carries, name, F.greatest("_carry", name))
+
+    def with_running_count(self, name: str, condition: Column) -> Self:
+        totals = self.table.groupBy(_SLICE, *self.group).agg(F.count_if(condition).alias("_total"))
+        carries = self._carries(totals, F.sum)
+        return super().with_running_count(name, condition)._carried(carries, name, F.zeroifnull("_carry") + F.col(name))
+
+    def _window(self) -> WindowSpec:
+        return Window.partitionBy(*self.group, _SLICE).orderBy(*self.order)
+
+    def _carries(self, totals: DataFrame, combine: Callable[[str], Column]) -> DataFrame:
+        """What the last group of each slice has gathered by then, addressed to the next slice."""
         tails = totals.groupBy(_SLICE).agg(F.max(F.struct(*self.group, "_total")).alias("tail"))
-        # One row per shuffle partition, whatever the data: small enough for one task and a broadcast.
-        carries = tails.select(_SLICE, "tail.*").select(
+        # One row per shuffle partition, whatever the data: few enough for one task and a broadcast.
+        return tails.select(_SLICE, "tail.*").select(
             *self.group,
             combine("_total").over(Window.partitionBy(*self.group).orderBy(_SLICE)).alias("_carry"),
             F.lead(_SLICE).over(Window.orderBy(_SLICE)).alias(_SLICE),
         )
-        earlier = Window.partitionBy(_SLICE, *self.group).orderBy(*self.order).rowsBetween(Window.unboundedPreceding, -1)
-        return combine(value).over(earlier), self.sliced.join(F.broadcast(carries), [_SLICE, *self.group], "left")
+
+    def _carried(self, carries: DataFrame, name: str, combined: Column) -> Self:
+        joined = self.table.join(F.broadcast(carries), [_SLICE, *self.group], "left")
+        return replace(self, table=joined.withColumn(name, combined).select(*self.table.columns))
+
+
+Ordering = Callable[[DataFrame, Sequence[str], Sequence[Column | str]], OrderedGroups]
 
 
-def in_order(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str]) -> OrderedGroups:
-    """Slice ``rows``. The ``group`` columns must not be null, and ``order`` must be unique within a group.
+def in_slices(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str]) -> OrderedGroups:
+    """:class:`OrderedGroups` for groups of any size.
 
-    Spark samples the cuts anew on every evaluation, so the sliced rows are written down once.
+    Spark picks the cuts anew on every evaluation, so the sliced rows are written down once.
     """
     sliced = rows.repartitionByRange(*group, *order).withColumn(_SLICE, F.spark_partition_id())
-    return OrderedGroups(materialize(sliced), group, order)
+    return _SlicedGroups(materialize(sliced), group, order)
 
 
 def with_position(rows: DataFrame, name: str, order: Sequence[Column | str], group: Sequence[str] = ()) -> DataFrame:
     """Number the rows of each group, or of the whole table, from 1 without gathering them in one task."""
-    return in_order(rows, group, order).with_running_count(name, F.lit(True)).rows
+    return in_slices(rows, group, order).with_running_count(name, F.lit(True)).rows
+
+
+def with_hot_keys_sliced(rows: DataFrame, key: str, compute: Callable[[DataFrame, Ordering], DataFrame]) -> DataFrame:
+    """``compute(rows, ordering)``, with plain windows for most values of ``key`` and slices for the hot ones.
+
+    Slicing costs two more shuffles, so only the keys that need it pay for it. The groups that ``compute``
+    orders must each lie within one value of ``key``.
+    """
+    hot, found = materialize_measured(rows.groupBy(key).count().where(F.col("count") > MAX_ROWS_PER_KEY))
+    if not found["rows"]:
+        return compute(rows, OrderedGroups)
+    ordinary = compute(rows.join(hot, key, "left_anti"), OrderedGroups)
+    return ordinary.unionByName(compute(rows.join(hot, key, "left_semi"), in_slices))

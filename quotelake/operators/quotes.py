@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.functions.evaluation import computed_once
+from quotelake.functions.evaluation import with_computed
 from quotelake.functions.parsing import parse_day, parse_number, parse_whole_number
 from quotelake.schemas import QUOTE_KEY, QUOTE_MEMBERS, RANGE_COLUMNS
 
@@ -32,13 +32,13 @@ def with_typed_fields(records: DataFrame, keep_range: bool = False) -> DataFrame
     With ``keep_range``, add ``open``, ``high`` and ``low`` as well.
     """
     day_range = {name: parse_number(F.col(f"raw_{name}")) for name in RANGE_COLUMNS if keep_range}
-    typed = computed_once(
+    return with_computed(
+        records,
         date=parse_day(F.col("raw_date")),
         price=parse_number(F.col("raw_close")),
         volume=parse_whole_number(F.col("raw_volume")),
         **day_range,
     )
-    return records.select("*", typed)
 
 
 def standardize(records: DataFrame, keep_range: bool = False) -> DataFrame:

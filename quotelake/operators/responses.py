@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelake.functions.dates import day_label, utc_day
-from quotelake.functions.evaluation import computed_once
+from quotelake.functions.evaluation import with_computed
 from quotelake.functions.json_text import parse_document
 from quotelake.functions.measures import total
 from quotelake.schemas import QUOTE_MEMBERS, SERIES_MEMBER, text_columns
@@ -24,7 +24,7 @@ def classify_responses(responses: DataFrame) -> DataFrame:
     JSON object, as under a rate limit; and ``failed`` otherwise. No payload raises an error.
     """
     payload, series = F.col("payload"), F.col("series")
-    parsed = responses.select("*", computed_once(series=parse_document(payload, _SERIES_PAYLOAD)[SERIES_MEMBER]))
+    parsed = with_computed(responses, series=parse_document(payload, _SERIES_PAYLOAD)[SERIES_MEMBER])
     status = (
         F.when(series.isNotNull(), "loaded")
         .when(parse_document(payload, _ANY_OBJECT).isNotNull(), "no_series")

@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.functions.evaluation import computed_once
+from quotelake.functions.evaluation import with_computed
 from quotelake.functions.measures import total
-from quotelake.operators.ordering import in_order
+from quotelake.operators.ordering import Ordering, with_hot_keys_sliced
 
 # What an entry begins with: "yyyy-MM-dd HH:mm:ss,SSS - LEVEL - ".
 _ENTRY_HEAD = r"\A(?!0000)\d{4}-\d\d-\d\d ([01]\d|2[0-3]):[0-5]\d:[0-5]\d,\d{3} - (INFO|WARNING|ERROR) - "
@@ -17,8 +17,8 @@ def log_entries(lines: DataFrame) -> DataFrame:
     entries = lines.where(F.col("log_line").rlike(_ENTRY_HEAD))
     parts = F.split("log_line", " - ", 3)
     logged_at = F.concat(F.translate(parts[0], ",", "."), F.lit("Z")).try_cast("timestamp")
-    fields = computed_once(logged_at=logged_at, level=parts[1], message=parts[2])
-    return entries.select("log_file", "line_no", fields).where("logged_at IS NOT NULL")
+    fields = with_computed(entries, logged_at=logged_at, level=parts[1], message=parts[2])
+    return fields.where("logged_at IS NOT NULL").drop("log_line")
 
 
 def summarize_runs(lines: DataFrame) -> DataFrame:
@@ -27,6 +27,10 @@ def summarize_runs(lines: DataFrame) -> DataFrame:
     A run lasts from "run started" to the next such entry or the end of its log. It is ``failed`` if it
     logged an error, else ``ok`` if it logged its end, else ``killed``. A log may be of any length.
     """
+    return with_hot_keys_sliced(lines, "log_file", _runs)
+
+
+def _runs(lines: DataFrame, ordering: Ordering) -> DataFrame:
     message = F.col("message")
     events = log_entries(lines).select(
         "log_file",
@@ -37,7 +41,7 @@ def summarize_runs(lines: DataFrame) -> DataFrame:
         (F.col("level") == "ERROR").alias("error"),
         *(_counter(message, name) for name in _COUNTERS),
     )
-    placed = in_order(events, ["log_file"], ["line_no"]).with_preceding_max("earlier_start", F.col("starts")).rows
+    placed = ordering(events, ["log_file"], ["line_no"]).with_preceding_max("earlier_start", F.col("starts")).rows
     in_runs = placed.withColumn("start_line", F.coalesce("starts", "earlier_start")).where("start_line IS NOT NULL")
     started_at, ended_at = F.min_by("logged_at", "starts"), F.min_by("logged_at", "ends")
     return in_runs.groupBy("log_file", "start_line").agg(

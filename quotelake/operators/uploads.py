@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.functions.evaluation import computed_once
+from quotelake.functions.evaluation import with_computed
 from quotelake.functions.json_text import parse_document
 from quotelake.schemas import BRONZE_JSON, RECORD_MEMBERS
 
@@ -15,7 +15,7 @@ def scan_uploads(uploads: DataFrame) -> DataFrame:
     no fields, so a cut-off file never passes for a short one. An empty array gives no row.
     """
     elements = parse_document(F.col("body"), f"array<struct<{BRONZE_JSON}>>")
-    parsed = uploads.select("source_file", computed_once(elements=elements))
+    parsed = with_computed(uploads, elements=elements)
     records = parsed.select(
         "source_file",
         F.isnotnull("elements").alias("readable"),

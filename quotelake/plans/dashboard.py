@@ -5,59 +5,59 @@ from pyspark.sql import DataFrame, SparkSession
 from quotelake.analytics import bars, market, returns
 from quotelake.operators import market_days, marts
 from quotelake.operators.quotes import latest_quotes
-from quotelake.sources.export import read_table
+from quotelake.sources.export import Export
 
 
 def price_variation(spark: SparkSession, export_dir: str) -> DataFrame:
     """Straight from raw Bronze: by what percentage each symbol moved between its first and last day."""
-    quotes = latest_quotes(read_table(spark, export_dir, "bronze_quotes"))
+    quotes = latest_quotes(Export(spark, export_dir).spread("bronze_quotes"))
     return _variation(marts.as_daily_measures(quotes))
 
 
 def mart_rankings(spark: SparkSession, export_dir: str) -> DataFrame:
     """Every symbol's rank by average price and by total volume."""
-    return marts.rankings(marts.symbol_summary(read_table(spark, export_dir, "gold_quotes")))
+    return marts.rankings(marts.symbol_summary(Export(spark, export_dir).table("gold_quotes")))
 
 
 def top_bottom_performers(spark: SparkSession, export_dir: str, k: int = 5) -> DataFrame:
     """The ``k`` best and ``k`` worst symbols by percentage price change."""
-    return marts.best_and_worst(_variation(read_table(spark, export_dir, "gold_quotes")), k)
+    return marts.best_and_worst(_variation(Export(spark, export_dir).table("gold_quotes")), k)
 
 
 def market_average(spark: SparkSession, export_dir: str) -> DataFrame:
     """The mean percentage price change over all symbols."""
-    return marts.average_change(_variation(read_table(spark, export_dir, "gold_quotes")))
+    return marts.average_change(_variation(Export(spark, export_dir).table("gold_quotes")))
 
 
 def monthly_performers(spark: SparkSession, export_dir: str, k: int = 5) -> DataFrame:
     """The ``k`` best and ``k`` worst symbols of every calendar month."""
-    changes = returns.monthly_changes(read_table(spark, export_dir, "silver_quotes"))
+    changes = returns.monthly_changes(Export(spark, export_dir).table("silver_quotes"))
     return marts.best_and_worst(changes, k, per=("month_start",))
 
 
 def trailing_changes(spark: SparkSession, export_dir: str) -> DataFrame:
     """Each symbol's change over the last week, month, quarter and year to date."""
-    return returns.changes_to_date(read_table(spark, export_dir, "silver_quotes"))
+    return returns.changes_to_date(Export(spark, export_dir).spread("silver_quotes"))
 
 
 def market_daily_index(spark: SparkSession, export_dir: str) -> DataFrame:
     """The market day by day: advancers, decliners and a compounded equal-weight index."""
-    return market.equal_weight_index(read_table(spark, export_dir, "silver_quotes"))
+    return market.equal_weight_index(Export(spark, export_dir).spread("silver_quotes"))
 
 
 def monthly_turnover(spark: SparkSession, export_dir: str) -> DataFrame:
     """Monthly traded value, volume-weighted price and market share per symbol."""
-    return market.turnover_by_month(read_table(spark, export_dir, "silver_quotes"))
+    return market.turnover_by_month(Export(spark, export_dir).table("silver_quotes"))
 
 
 def period_bars(spark: SparkSession, export_dir: str) -> DataFrame:
     """Weekly and monthly open, high, low, close and volume bars."""
-    return bars.roll_up(bars.daily_bars(read_table(spark, export_dir, "bronze_quotes")))
+    return bars.roll_up(bars.daily_bars(Export(spark, export_dir).spread("bronze_quotes")))
 
 
 def filled_price_panel(spark: SparkSession, export_dir: str) -> DataFrame:
     """A gap-free price series: each symbol's last price carried over the market days it lacks."""
-    return market_days.fill_forward(read_table(spark, export_dir, "silver_quotes"))
+    return market_days.fill_forward(Export(spark, export_dir).table("silver_quotes"))
 
 
 def _variation(gold: DataFrame) -> DataFrame:

@@ -3,31 +3,31 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from quotelake.operators import deliveries
-from quotelake.sources.export import Export, read_table
+from quotelake.sources.export import Export
 
 
 def daily_version_aggregate(spark: SparkSession, export_dir: str) -> DataFrame:
     """Gold's daily measures over every delivered version of a quote: how far the files disagree."""
-    return deliveries.version_spread(read_table(spark, export_dir, "bronze_quotes"))
+    return deliveries.version_spread(Export(spark, export_dir).spread("bronze_quotes"))
 
 
 def quote_revision_history(spark: SparkSession, export_dir: str) -> DataFrame:
     """Each successive version of a quote and the files that delivered it."""
-    return deliveries.revisions(read_table(spark, export_dir, "bronze_quotes"))
+    return deliveries.revisions(Export(spark, export_dir).spread("bronze_quotes"))
 
 
 def file_novelty(spark: SparkSession, export_dir: str) -> DataFrame:
     """What each Bronze file adds: new quotes, corrections or repeats."""
-    return deliveries.novelty_per_file(read_table(spark, export_dir, "bronze_quotes"))
+    return deliveries.novelty_per_file(Export(spark, export_dir).spread("bronze_quotes"))
 
 
 def prices_as_known(spark: SparkSession, export_dir: str) -> DataFrame:
     """Weekly point-in-time snapshots of each symbol's latest price, free of later corrections."""
     export = Export(spark, export_dir)
-    return deliveries.weekly_snapshots(export.table("bronze_files"), export.table("bronze_quotes"))
+    return deliveries.weekly_snapshots(export.table("bronze_files"), export.spread("bronze_quotes"))
 
 
 def arrival_lag_profile(spark: SparkSession, export_dir: str) -> DataFrame:
     """How long each trading day's quotes took to first reach the lake."""
     export = Export(spark, export_dir)
-    return deliveries.arrival_lags(export.table("bronze_files"), export.table("bronze_quotes"))
+    return deliveries.arrival_lags(export.table("bronze_files"), export.spread("bronze_quotes"))

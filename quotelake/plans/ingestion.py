@@ -16,7 +16,7 @@ from quotelake.jobs.silver import Step, ingest, rebuild
 from quotelake.operators.ledger import pending_files
 from quotelake.operators.quotes import change_feed, latest_quotes, to_ohlcv
 from quotelake.schemas import QUOTE_KEY, RANGE_COLUMNS
-from quotelake.sources.export import Export, read_table
+from quotelake.sources.export import Export
 from quotelake.sources.scratch import materialize
 
 # The run time that jobs on an export get by default. It is fixed, so that their results repeat.
@@ -41,7 +41,7 @@ def extract_to_bronze(spark: SparkSession, export_dir: str) -> DataFrame:
     """Flatten the responses into one Bronze JSON batch per extraction day and read the batches back."""
     export = Export(spark, export_dir)
     lake = export.restore()
-    extract(spark, lake.root, export.table("api_responses"))
+    extract(spark, lake.root, export.spread("api_responses"))
     return lake.bronze.read_batches().drop("response_id")
 
 
@@ -59,7 +59,7 @@ def bronze_compaction(spark: SparkSession, export_dir: str) -> DataFrame:
 
 def typed_ohlcv(spark: SparkSession, export_dir: str) -> DataFrame:
     """Every Bronze record with a typed date, open, high, low, close and volume."""
-    return to_ohlcv(read_table(spark, export_dir, "bronze_quotes"))
+    return to_ohlcv(Export(spark, export_dir).spread("bronze_quotes"))
 
 
 def json_files_to_silver(spark: SparkSession, export_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:

@@ -3,19 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from quotelake.operators import ledger, market_days, responses, run_logs, sketches
-from quotelake.sources.export import Export, read_table
+from quotelake.sources.export import Export
 
 
 def response_status(spark: SparkSession, export_dir: str) -> DataFrame:
     """Every response as loaded, lacking the series or failed, with its number of quotes."""
-    classified = responses.classify_responses(read_table(spark, export_dir, "api_responses"))
+    classified = responses.classify_responses(Export(spark, export_dir).spread("api_responses"))
     return classified.select("response_id", "symbol", "status", "quote_count")
 
 
 def refetch_list(spark: SparkSession, export_dir: str) -> DataFrame:
     """The listed symbols to request again."""
     export = Export(spark, export_dir)
-    return responses.symbols_to_refetch(export.table("symbol_universe"), export.table("api_responses"))
+    return responses.symbols_to_refetch(export.table("symbol_universe"), export.spread("api_responses"))
 
 
 def ledger_reconcile(spark: SparkSession, export_dir: str) -> DataFrame:
@@ -32,7 +32,7 @@ def symbol_freshness(spark: SparkSession, export_dir: str) -> DataFrame:
 
 def run_log_summary(spark: SparkSession, export_dir: str) -> DataFrame:
     """One row per ingestion run in the text logs, with outcome, record counts and duration."""
-    return run_logs.summarize_runs(read_table(spark, export_dir, "run_logs"))
+    return run_logs.summarize_runs(Export(spark, export_dir).table("run_logs"))
 
 
 def approx_distinct_counts(spark: SparkSession, export_dir: str) -> DataFrame:
@@ -43,4 +43,4 @@ def approx_distinct_counts(spark: SparkSession, export_dir: str) -> DataFrame:
 
 def approx_frequent_symbols(spark: SparkSession, export_dir: str) -> DataFrame:
     """The symbols that hold about 1% of Bronze or more."""
-    return sketches.dominant_symbols(read_table(spark, export_dir, "bronze_quotes"))
+    return sketches.dominant_symbols(Export(spark, export_dir).table("bronze_quotes"))

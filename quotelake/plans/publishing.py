@@ -57,7 +57,7 @@ def responses_to_marts(spark: SparkSession, export_dir: str, run_time: datetime
     """The marts of an empty lake after one refresh, from the responses through Bronze, Silver and Gold."""
     export = Export(spark, export_dir)
     lake = export.restore()
-    refresh_lake(spark, lake.root, run_time, responses=export.table("api_responses"))
+    refresh_lake(spark, lake.root, run_time, responses=export.spread("api_responses"))
     return lake.read_marts()
 
 

@@ -8,42 +8,43 @@ from quotelake.jobs.housekeeping import quarantine
 from quotelake.operators import market_days, quality, reconcile
 from quotelake.operators.quotes import standardize
 from quotelake.operators.uploads import scan_uploads
-from quotelake.sources.export import Export, read_table
+from quotelake.sources.export import Export
 
 
 def upload_preflight(spark: SparkSession, export_dir: str) -> DataFrame:
     """Which Bronze files would break a strict run, and why."""
-    uploads = read_table(spark, export_dir, "bronze_uploads")
+    uploads = Export(spark, export_dir).spread("bronze_uploads")
     return quality.file_verdicts(scan_uploads(uploads), uploads)
 
 
 def file_quality_counts(spark: SparkSession, export_dir: str) -> DataFrame:
     """Total, valid and discarded records of every Bronze file."""
     export = Export(spark, export_dir)
-    typed = standardize(export.table("bronze_quotes")).withColumn("readable", F.lit(True))
+    typed = standardize(export.spread("bronze_quotes")).withColumn("readable", F.lit(True))
     return quality.file_quality(typed, export.table("bronze_files")).drop("readable")
 
 
 def quarantine_records(spark: SparkSession, export_dir: str) -> DataFrame:
     """Store every Bronze record that breaks a quality rule, with the rules it breaks, and read them back."""
     export = Export(spark, export_dir)
-    return quarantine(spark, export.restore().root, export.table("bronze_quotes"))
+    return quarantine(spark, export.restore().root, export.spread("bronze_quotes"))
 
 
 def bronze_field_profile(spark: SparkSession, export_dir: str) -> DataFrame:
     """Nulls, empty and unparsable text, distinct values and length of each Bronze field."""
-    return quality.field_profile(read_table(spark, export_dir, "bronze_quotes"))
+    return quality.field_profile(Export(spark, export_dir).spread("bronze_quotes"))
 
 
 def ohlc_violations(spark: SparkSession, export_dir: str) -> DataFrame:
     """The Bronze quotes whose open, high, low and close contradict each other."""
-    return quality.range_violations(read_table(spark, export_dir, "bronze_quotes"))
+    return quality.range_violations(Export(spark, export_dir).spread("bronze_quotes"))
 
 
 def bronze_silver_reconcile(spark: SparkSession, export_dir: str) -> DataFrame:
     """The quotes that Silver has lost, altered or holds without support from the processed Bronze files."""
     export = Export(spark, export_dir)
-    return reconcile.silver_findings(*map(export.table, ("bronze_quotes", "processed_files", "silver_quotes")))
+    records = export.spread("bronze_quotes")
+    return reconcile.silver_findings(records, export.table("processed_files"), export.table("silver_quotes"))
 
 
 def silver_gold_reconcile(spark: SparkSession, export_dir: str) -> DataFrame:
@@ -54,14 +55,14 @@ def silver_gold_reconcile(spark: SparkSession, export_dir: str) -> DataFrame:
 
 def missing_day_gaps(spark: SparkSession, export_dir: str) -> DataFrame:
     """The stretches of market days that are missing from each symbol's history."""
-    return market_days.missing_stretches(read_table(spark, export_dir, "silver_quotes"))
+    return market_days.missing_stretches(Export(spark, export_dir).table("silver_quotes"))
 
 
 def price_jump_alerts(spark: SparkSession, export_dir: str) -> DataFrame:
     """Abrupt price jumps, with one-day spikes told from lasting shifts."""
-    return alerts.price_jumps(read_table(spark, export_dir, "silver_quotes"))
+    return alerts.price_jumps(Export(spark, export_dir).spread("silver_quotes"))
 
 
 def frozen_price_runs(spark: SparkSession, export_dir: str) -> DataFrame:
     """The stretches in which a symbol's price never moves."""
-    return alerts.frozen_runs(read_table(spark, export_dir, "silver_quotes"))
+    return alerts.frozen_runs(Export(spark, export_dir).spread("silver_quotes"))

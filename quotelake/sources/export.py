@@ -5,8 +5,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from quotelake import schemas
+from quotelake.errors import MissingLayerError
 from quotelake.operators.gold import cluster_by_day
 from quotelake.sources.bronze import BronzeTables
+from quotelake.sources.folder import Folder
 from quotelake.sources.lake import Lake
 from quotelake.sources.scratch import scratch_path
 
@@ -22,6 +24,16 @@ TABLE_SCHEMAS = {
     "run_logs": schemas.RUN_LOGS,
 }
 
+# A table below this size has too few row groups for its scan to keep several cores busy.
+_SMALL_TABLE_BYTES = 16 * 2**20
+_BYTES_PER_TASK = 128 * 2**10
+_SPREAD_KEYS = {
+    "api_responses": "response_id",
+    "bronze_uploads": "source_file",
+    "bronze_quotes": "raw_close",
+    "silver_quotes": "symbol",
+}
+
 
 @dataclass(frozen=True)
 class Export:
@@ -38,15 +50,21 @@ class Export:
         """A table, with its declared schema."""
         return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(self.path(name))
 
+    def spread(self, name: str) -> DataFrame:
+        """:meth:`table`, for queries that do much work per row: a small table is first dealt out to several tasks."""
+        return self._dealt_out(name, self.table(name))
+
     def stream(self, name: str, batch_bytes: int = 64 * 2**30) -> DataFrame:
         """A table as a stream of its files, in micro-batches of about ``batch_bytes``."""
+        if not Folder(self.spark, self.path(name)).exists():
+            raise MissingLayerError(f"there is no table at {self.path(name)}")
         reader = self.spark.readStream.schema(TABLE_SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
         # A file stream accepts a single file only as the match of a pattern, hence the braces.
-        return reader.parquet(self.path(f"{{{name}}}"))
+        return self._dealt_out(name, reader.parquet(self.path(f"{{{name}}}")))
 
     def bronze(self) -> BronzeTables:
         """The exported listing and records as a Bronze layer."""
-        return BronzeTables(self.table("bronze_files"), self.table("bronze_quotes"))
+        return BronzeTables(self.table("bronze_files"), self.spread("bronze_quotes"))
 
     def restore(self, *names: str) -> Lake:
         """A new lake in the shared scratch folder that starts out with the named tables.
@@ -69,7 +87,7 @@ class Export:
                     raise ValueError(f"{name} is not a layer of the lake")
         return lake
 
-
-def read_table(spark: SparkSession, export_dir: str, name: str) -> DataFrame:
-    """One table of the export in ``export_dir``."""
-    return Export(spark, export_dir).table(name)
+    def _dealt_out(self, name: str, rows: DataFrame) -> DataFrame:
+        size = Folder(self.spark, self.path(name)).size()
+        tasks = min(size // _BYTES_PER_TASK, self.spark.sparkContext.defaultParallelism)
+        return rows.repartition(tasks, _SPREAD_KEYS[name]) if tasks > 1 and size < _SMALL_TABLE_BYTES else rows

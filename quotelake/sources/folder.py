@@ -1,7 +1,10 @@
 """Small control-file operations, through the same file system layer and credentials as Spark's own I/O."""
 
 import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -28,6 +31,10 @@ class Folder:
         """Whether the folder is there. A store that cannot answer raises; it never counts as absent."""
         return self._files.exists(self._location)
 
+    def size(self) -> int:
+        """The bytes of all files below the folder."""
+        return self._files.getContentSummary(self._location).getLength()
+
     def has(self, pattern: str) -> bool:
         """Whether any entry matches a glob pattern."""
         return len(self._matches(pattern)) > 0
@@ -60,15 +67,28 @@ class Folder:
         if self._files.exists(target) or not self._files.rename(draft, target):
             raise FileExistsError(target.toString())
 
-    def create_temporary_child(self, prefix: str) -> str:
+    def create_child_until_exit(self) -> str:
         """Create a new, uniquely named subfolder that is removed when the application ends; return its URI."""
-        child = self._child(f"{prefix}-{uuid.uuid4().hex}")
-        self._files.mkdirs(child)
+        child = self._create_unique_child()
         self._files.deleteOnExit(child)
         return child.toString()
 
-    def _child(self, name: str):
+    @contextmanager
+    def temporary_child(self) -> Iterator[str]:
+        """The URI of a new, uniquely named subfolder that is removed when the block ends."""
+        child = self._create_unique_child()
+        try:
+            yield child.toString()
+        finally:
+            self._files.delete(child, True)
+
+    def _create_unique_child(self) -> JavaObject:
+        child = self._child(f"quotelake-{uuid.uuid4().hex}")
+        self._files.mkdirs(child)
+        return child
+
+    def _child(self, name: str) -> JavaObject:
         return self._hadoop_path(self._location, name)
 
-    def _matches(self, pattern: str):
+    def _matches(self, pattern: str) -> Sequence[JavaObject]:
         return self._files.globStatus(self._child(pattern)) or []

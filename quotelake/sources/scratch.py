@@ -5,8 +5,10 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from pathlib import Path
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from quotelake.errors import LakeError
 from quotelake.sources.folder import Folder
@@ -27,10 +29,10 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path inside this application's own subfolder of the shared folder."""
+    """An unused path inside this application's own subfolder of the shared folder, which goes when it ends."""
     shared = shared_folder(spark)
     if shared not in _own_folders:
-        _own_folders[shared] = Folder(spark, shared).create_temporary_child("quotelake")
+        _own_folders[shared] = Folder(spark, shared).create_child_until_exit()
     return f"{_own_folders[shared]}/{label}-{uuid.uuid4().hex}"
 
 
@@ -40,10 +42,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage and pins the content. It also tells the optimizer the true size, so a
     later join broadcasts these rows only if they really are small.
     """
+    return _write_and_read(rows, scratch_path(rows.sparkSession, "table"))
+
+
+def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """:func:`materialize`, plus the number of ``rows`` and any other aggregates, taken while writing."""
+    observation = Observation()
+    named = [measure.alias(name) for name, measure in {"rows": F.count("*"), **measures}.items()]
+    return materialize(rows.observe(observation, *named)), observation.get
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """:func:`materialize` for the length of a block, so that a long-running job leaves nothing behind."""
     spark = rows.sparkSession
-    path = scratch_path(spark, "table")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    with Folder(spark, shared_folder(spark)).temporary_child() as folder:
+        yield _write_and_read(rows, f"{folder}/table")
 
 
 @contextmanager
@@ -54,3 +68,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quotelake.jobs.marts import write_marts
 from quotelake.operators.marts import monthly_subtotals, summary_from_subtotals
-from quotelake.operators.quotes import best_per_key, keep_best, valid_quotes
+from quotelake.operators.quotes import keep_best, valid_quotes
 from quotelake.schemas import QUOTE_KEY
 from quotelake.sources.batch_log import BatchLog
 from quotelake.sources.lake import DISTINCT_QUOTES, STREAMS, Lake
@@ -16,18 +16,18 @@ from quotelake.sources.snapshots import MonthlyTable, months_of
 from quotelake.streaming.runner import drain
 
 
-def merge_batch(lake: Lake, winners: DataFrame) -> None:
+def merge_batch(lake: Lake, quotes: DataFrame) -> None:
     """Merge a micro-batch's quotes into Silver, where they beat only quotes of smaller files."""
-    lake.silver.merge(winners.withColumn("processed_at", F.lit(datetime.now(UTC))), keep_best)
+    lake.silver.merge(quotes.withColumn("processed_at", F.lit(datetime.now(UTC))), keep_best)
 
 
 def upsert_continuously(spark: SparkSession, lake_root: str, records: DataFrame) -> None:
     """Validate a stream of records and upsert it into Silver. The checkpoint stands in for the ledger."""
     lake = Lake(spark, lake_root)
 
-    def merge(quotes: DataFrame, _: int) -> None:
-        with cached(best_per_key(quotes)) as winners:
-            merge_batch(lake, winners)
+    def merge(batch: DataFrame, _: int) -> None:
+        with cached(batch) as quotes:
+            merge_batch(lake, quotes)
 
     drain(lake, "records", valid_quotes(records), merge)
 
@@ -42,15 +42,14 @@ def maintain_marts(spark: SparkSession, lake_root: str, records: DataFrame) -> N
     schema = monthly_subtotals(lake.silver.read()).schema.toDDL()
     subtotals = MonthlyTable(spark, lake.path(STREAMS, "marts", "subtotals"), schema)
 
-    def update(quotes: DataFrame, batch_id: int) -> None:
-        with cached(best_per_key(quotes)) as winners:
-            merge_batch(lake, winners)
+    def update(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch) as quotes:
+            merge_batch(lake, quotes)
             silver = lake.silver.current()
             # The first batch also takes in whatever Silver held before the stream began.
-            stale = silver.only(months_of(winners)) if batch_id else silver
+            stale = silver.only(months_of(quotes)) if batch_id else silver
         subtotals.merge(monthly_subtotals(lake.silver.read(stale)), lambda _, fresh: fresh)
-        with cached(summary_from_subtotals(subtotals.read())) as summary:
-            write_marts(lake, summary)
+        write_marts(lake, summary_from_subtotals(subtotals.read()))
 
     drain(lake, "marts", valid_quotes(records), update)
 
@@ -66,9 +65,12 @@ def pass_distinct_quotes(spark: SparkSession, lake_root: str, records: DataFrame
     table = BatchLog(spark, lake.path(DISTINCT_QUOTES), quotes.schema.toDDL())
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch.distinct()) as distinct:
-            seen = table.read(months=months_of(distinct), before_batch=batch_id)
-            table.write(distinct.join(seen, distinct.columns, "left_anti"), batch_id)
+        with cached(batch):
+            seen = table.read(months=months_of(batch), before_batch=batch_id)
+            # An aggregate rather than an anti join, so that copies are folded before the shuffle.
+            sightings = batch.withColumn("seen", F.lit(False)).unionByName(seen.withColumn("seen", F.lit(True)))
+            known = sightings.groupBy(*batch.columns).agg(F.bool_or("seen").alias("seen"))
+            table.write(known.where("NOT seen").drop("seen"), batch_id)
 
     drain(lake, "distinct_quotes", quotes, append)
     return table.read()

@@ -4,16 +4,22 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from quotelake.session import temporary_setting
 from quotelake.sources.lake import STREAMS, Lake
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def drain(
     lake: Lake, name: str, stream: DataFrame, on_batch: Callable[[DataFrame, int], None], output_mode: str = "append"
 ) -> None:
     """Hand everything that the stream called ``name`` has not yet seen to ``on_batch``, then stop."""
+    spark = stream.sparkSession
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(on_batch).trigger(availableNow=True)
-    query = writer.option("checkpointLocation", lake.path(STREAMS, name, "checkpoint")).start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+    # By default a file stream starts one task per file just to look the file up.
+    with temporary_setting(spark, _LISTING_TASKS, str(spark.sparkContext.defaultParallelism)):
+        query = writer.option("checkpointLocation", lake.path(STREAMS, name, "checkpoint")).start()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
