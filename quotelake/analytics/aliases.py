@@ -32,7 +32,8 @@ def group_aliases(silver: DataFrame, min_days: int = 5) -> DataFrame:
     mixed, found = materialize_measured(_mixed_buckets(members))
     if found["rows"]:
         sized = members.join(mixed, "bucket")
-        met = tiled_join(sized.where("root != largest"), sized, F.expr("b.root = b.largest OR a.root < b.root"))
+        across = F.expr("b.root = b.largest OR a.root < b.root")
+        met = tiled_join(sized.where("root != largest"), sized, "symbol", across)
         roots = connected_components(roots.union(_linked(met.select("a.symbol", "b.symbol"), holdings, min_days)))
 
     sizes = materialize(roots.groupBy("root").agg((F.count("*") + 1).alias("size")))

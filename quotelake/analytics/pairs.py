@@ -1,27 +1,32 @@
-"""Candidate pairs from shared buckets, without a large bucket landing in one task."""
+"""Pairs from shared buckets, without a large bucket landing in one task."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A task compares at most about this many rows of a bucket with as many others.
-TILE_ROWS = 2_000
+# A tile compares at most about this many rows of a bucket with as many others.
+TILE_ROWS = 1_000
 
 
-def tiled_join(left: DataFrame, right: DataFrame, condition: Column) -> DataFrame:
+def tiled_join(left: DataFrame, right: DataFrame, member: str, condition: Column) -> DataFrame:
     """Join two sides, aliased ``a`` and ``b``, on ``bucket`` and keep the pairs that meet ``condition``.
 
-    Each row carries ``symbol`` and the size of both sides of its bucket, ``left_rows`` and ``right_rows``.
-    The pairs of a bucket form a grid, which is cut into tiles that shuffle separately: a left row goes
-    to one row of tiles and a right row to one column, so each pair meets exactly once. The condition
-    is part of the join, so a pair that fails it is never produced.
+    The column ``member`` tells the rows of a bucket apart, and ``left_rows`` and ``right_rows`` give the
+    bucket's size on each side. Its pairs form a grid, which is cut into tiles that shuffle separately:
+    a left row goes to one row of tiles and a right row to one column, so each pair meets exactly once.
+    The condition is part of the join, so a pair that fails it is never produced.
     """
+    spark = left.sparkSession
+    # Tiles are small in bytes and large in work; a fixed task count keeps Spark from merging them.
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
-    def tiles(rows: str) -> Column:
-        return F.ceil(F.col(rows) / TILE_ROWS)
+    def tiles(side: str) -> Column:
+        return F.ceil(F.col(f"{side}_rows") / TILE_ROWS)
 
-    def spread(side: DataFrame, own: str, other: str) -> DataFrame:
-        placed = side.withColumn(f"{own}_tile", F.pmod(F.xxhash64("symbol"), tiles(f"{own}_rows")))
-        return placed.withColumn(f"{other}_tile", F.explode(F.sequence(F.lit(0), tiles(f"{other}_rows") - 1)))
+    def spread(rows: DataFrame, own: str, other: str) -> DataFrame:
+        placed = rows.withColumn(f"{own}_tile", F.pmod(F.xxhash64(member), tiles(own)))
+        copied = placed.withColumn(f"{other}_tile", F.explode(F.sequence(F.lit(0), tiles(other) - 1)))
+        return copied.repartition(tasks, "bucket", "left_tile", "right_tile")
 
     same_tile = F.expr("a.bucket = b.bucket AND a.left_tile = b.left_tile AND a.right_tile = b.right_tile")
-    return spread(left, "left", "right").alias("a").join(spread(right, "right", "left").alias("b"), same_tile & condition)
+    a, b = spread(left, "left", "right").alias("a"), spread(right, "right", "left").alias("b")
+    return a.join(b, same_tile & condition)

@@ -1,24 +1,15 @@
 """Symbols that move together."""
 
-import math
-from collections.abc import Callable
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quotelake.analytics.hyperplanes import close_vectors
 from quotelake.analytics.pairs import tiled_join
 from quotelake.analytics.returns import priced, returns_only
 from quotelake.analytics.vectors import return_vectors
-from quotelake.functions.evaluation import with_computed
 from quotelake.functions.measures import pearson
 from quotelake.sources.scratch import materialize
 
-_SIGNATURE_WORDS = 16
-_SIGNATURE_BITS = 64 * _SIGNATURE_WORDS
-_SEED = 20_240_506
-
 
 def most_traded_correlations(silver: DataFrame, k: int = 200, min_days: int = 20) -> DataFrame:
     """The correlation of returns, over their common dates, for each pair of the ``k`` most traded symbols.
@@ -43,74 +34,21 @@ def similar_pairs(
 ) -> DataFrame:
     """The pairs of symbols whose return vectors have a cosine ``similarity`` of at least ``threshold``.
 
-    The search is by random hyperplanes (Charikar, 2002). A signature bit tells on which side of one
-    hyperplane a vector lies, so two vectors differ in a share of their bits equal to their angle over
-    pi. Symbols meet only if they agree on a whole band of bits, pass on only if their signatures are
-    close, and are then compared exactly. Every reported pair is true; a pair right at the threshold
-    is missed with a chance of about ``miss_rate``, and a closer one far more rarely.
+    Every reported pair is true and its similarity exact; about ``miss_rate`` of the borderline pairs are
+    missed. Symbols with the very same returns are searched for as one, so any number of copies costs
+    no more than writing out their pairs.
     """
     moving = return_vectors(silver, min_returns).where(F.exists("returns", lambda value: value != 0))
-    vectors = materialize(moving.withColumn("signature", _signature_function()("days", "returns")))
-    differing_share = math.acos(threshold) / math.pi
-
-    bands = _band_masks(vectors.count(), 1 - differing_share, miss_rate)
-    signature, mask = F.col("signature"), F.col("mask")
-    bucket = F.xxhash64("band", *(signature[word].bitwiseAND(mask[word]) for word in range(_SIGNATURE_WORDS)))
-    members = vectors.select("symbol", signature, F.posexplode(bands).alias("band", "mask")).select(
-        "symbol", signature, bucket.alias("bucket")
+    symbols = materialize(moving.withColumn("id", F.unhex(F.md5(F.struct("days", "returns").cast("string")))))
+    copies = symbols.groupBy("id").count()
+    selves = copies.where("count > 1").selectExpr("id AS id_a", "id AS id_b", "1D AS similarity")
+    matches = close_vectors(symbols.drop("symbol").dropDuplicates(["id"]), threshold, miss_rate).union(selves)
+    sized = materialize(
+        matches.join(copies.toDF("id_a", "left_rows"), "id_a")
+        .join(copies.toDF("id_b", "right_rows"), "id_b")
+        .withColumn("bucket", F.concat("id_a", "id_b"))
+    )
+    left, right = (sized.join(symbols.selectExpr(f"id AS {key}", "symbol"), key) for key in ("id_a", "id_b"))
+    return tiled_join(left, right, "symbol", F.expr("a.id_a != a.id_b OR a.symbol < b.symbol")).selectExpr(
+        "least(a.symbol, b.symbol) AS symbol_a", "greatest(a.symbol, b.symbol) AS symbol_b", "a.similarity"
     )
-    shared = members.groupBy("bucket").count().where("count > 1")
-    sizes = materialize(shared.selectExpr("bucket", "count AS left_rows", "count AS right_rows"))
-    sized = members.join(sizes, "bucket")
-
-    distance = F.expr(" + ".join(f"bit_count(a.signature[{i}] ^ b.signature[{i}])" for i in range(_SIGNATURE_WORDS)))
-    expected = _SIGNATURE_BITS * differing_share
-    close = distance <= expected + 5 * math.sqrt(expected)
-    met = tiled_join(sized, sized, F.expr("a.symbol < b.symbol") & close)
-    candidates = met.selectExpr("a.symbol AS symbol_a", "b.symbol AS symbol_b").distinct()
-
-    for side in "ab":
-        vector = vectors.selectExpr(f"symbol AS symbol_{side}", f"days AS days_{side}", f"returns AS returns_{side}")
-        candidates = candidates.join(vector, f"symbol_{side}")
-    cosine = _cosine_function()("days_a", "returns_a", "days_b", "returns_b")
-    scored = with_computed(candidates, similarity=cosine).select("symbol_a", "symbol_b", "similarity")
-    return scored.where(F.col("similarity") >= threshold)
-
-
-def _band_masks(symbols: int, agreement: float, miss_rate: float) -> Column:
-    """One signature mask per band, as a constant.
-
-    Bands widen with the logarithm of the number of symbols, which keeps chance meetings per symbol
-    about constant, and there are as many as it takes to reach ``miss_rate``.
-    """
-    width = math.ceil(math.log2(max(symbols, 2))) + 3
-    count = max(1, math.ceil(-math.log(miss_rate) / agreement**width))
-    chosen = np.tile(np.arange(_SIGNATURE_BITS) < width, (count, 1))
-    masks = np.packbits(np.random.default_rng(_SEED).permuted(chosen, axis=1), axis=1).view(np.int64)
-    return F.from_json(F.lit(str(masks.tolist())), "array<array<bigint>>")
-
-
-def _signature_function() -> Callable[..., Column]:
-    @F.pandas_udf("array<bigint>")
-    def signature(days: pd.Series, returns: pd.Series) -> pd.Series:
-        calendar = np.unique(np.concatenate(days.to_list()))
-        # A day seeds its own coordinate of every hyperplane, so all tasks agree without sharing them.
-        planes = np.stack([np.random.default_rng([_SEED, int(day) + 2**31]).standard_normal(_SIGNATURE_BITS) for day in calendar])
-        dense = np.zeros((len(days), len(calendar)))
-        for row, (own_days, values) in enumerate(zip(days, returns, strict=True)):
-            dense[row, calendar.searchsorted(own_days)] = values
-        return pd.Series(list(np.packbits(dense @ planes > 0, axis=1).view(np.int64)))
-
-    return signature
-
-
-def _cosine_function() -> Callable[..., Column]:
-    def of_pair(days_a: np.ndarray, a: np.ndarray, days_b: np.ndarray, b: np.ndarray) -> float:
-        _, in_a, in_b = np.intersect1d(days_a, days_b, assume_unique=True, return_indices=True)
-        return a[in_a] @ b[in_b] / math.sqrt((a @ a) * (b @ b))
-
-    @F.pandas_udf("double")
-    def cosine(days_a: pd.Series, a: pd.Series, days_b: pd.Series, b: pd.Series) -> pd.Series:
-        return pd.Series(map(of_pair, days_a, a, days_b, b), dtype="float64")
-
-    return cosine

@@ -1,24 +1,27 @@
-"""Tables derived from Bronze for its upkeep. Bronze itself is never changed, and a rerun replaces the table."""
+"""Upkeep around Bronze. Bronze itself is never changed, and running a job twice gives the same as once."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake import schemas
 from quotelake.functions.dates import month_label, utc_day
+from quotelake.functions.json_text import parse_document
 from quotelake.operators.quality import rejected_records
+from quotelake.sources.bronze import Bronze
 from quotelake.sources.lake import ARCHIVE, QUARANTINE, Lake
 from quotelake.sources.snapshots import SnapshotTable
 
 
-def compact_bronze(spark: SparkSession, lake_root: str, files: DataFrame, records: DataFrame) -> DataFrame:
-    """Copy raw ``records`` into a Parquet archive partitioned by their file's ``landing_month``; return it.
+def compact_bronze(spark: SparkSession, lake_root: str, *, bronze: Bronze | None = None) -> DataFrame:
+    """Copy all raw records into a Parquet archive partitioned by their file's ``landing_month``; return it.
 
-    Records of a file that ``files`` lacks go to the month ``unlisted``. Rebalancing gives files of
+    Records of a file that the listing lacks go to the month ``unlisted``. Rebalancing gives files of
     even size: many small inputs are merged, and a huge month is split.
     """
     lake = Lake(spark, lake_root)
-    months = files.select("source_file", month_label(utc_day("landed_at")).alias("landing_month"))
-    dated = records.select("source_file", *schemas.RAW_FIELDS).join(months, "source_file", "left")
+    bronze = bronze or lake.bronze
+    months = bronze.listing().select("source_file", month_label(utc_day("landed_at")).alias("landing_month"))
+    dated = bronze.read().where("readable").drop("readable").join(months, "source_file", "left")
     archive = dated.fillna({"landing_month": "unlisted"}).hint("rebalance", "landing_month")
     writer = archive.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.partitionBy("landing_month").parquet(lake.path(ARCHIVE))
@@ -26,8 +29,19 @@ def compact_bronze(spark: SparkSession, lake_root: str, files: DataFrame, record
     return stored.select("landing_month", "source_file", *schemas.RAW_FIELDS)
 
 
-def quarantine(spark: SparkSession, lake_root: str, records: DataFrame) -> DataFrame:
-    """Store the raw ``records`` that break a quality rule, with the rules they break; return the stored table."""
-    table = SnapshotTable(spark, Lake(spark, lake_root).path(QUARANTINE), f"{schemas.BRONZE_RECORDS}, broken_rules string")
-    table.replace(rejected_records(records).hint("rebalance"))
+def quarantine(spark: SparkSession, lake_root: str, *, bronze: Bronze | None = None) -> DataFrame:
+    """Replace the quarantine with the raw records that break a quality rule, and the rules they break; return it."""
+    lake = Lake(spark, lake_root)
+    table = SnapshotTable(spark, lake.path(QUARANTINE), f"{schemas.BRONZE_RECORDS}, broken_rules string")
+    table.replace(rejected_records((bronze or lake.bronze).read().where("readable")).hint("rebalance"))
     return table.read()
+
+
+def import_ledger(spark: SparkSession, lake_root: str, names_path: str) -> DataFrame:
+    """Take over a lake whose ingested files were noted in one JSON list of names; return the ledger."""
+    lake = Lake(spark, lake_root)
+    listed = parse_document(F.col("value"), "array<string>")
+    checked = F.coalesce(listed, F.raise_error(f"{names_path} is not a JSON list of file names"))
+    names = spark.read.text(names_path, wholetext=True).select(F.explode(checked).alias("source_file")).distinct()
+    lake.ledger.append(names.join(lake.ledger.read(), "source_file", "left_anti"))
+    return lake.ledger.read()

@@ -18,6 +18,7 @@ from quotelake.errors import FatalFileError, MissingLayerError
 from quotelake.functions.dates import utc_day, utc_midnight
 from quotelake.functions.measures import total
 from quotelake.jobs.audit import Run, audited, count_rows
+from quotelake.operators.columns import conform_silver
 from quotelake.operators.ledger import pending_files
 from quotelake.operators.quality import FATAL_VERDICTS, file_quality, file_verdicts
 from quotelake.operators.quotes import DELIVERY_PRECEDENCE, best_per_key, is_valid, standardize, upsert
@@ -75,7 +76,7 @@ def ingest(
         with cached(standardize(records, keep_range)) as typed:
             readable = _report_quality(lake, run, typed, pending)
             quotes = _ranked_quotes(typed, bronze).withColumn("processed_at", F.lit(run.run_time))
-            staged = lake.silver.stage_merge(quotes, upsert)
+            staged = lake.silver.stage_merge(quotes, lambda old, new: upsert(conform_silver(old), new))
         on_step(Step.SILVER_STAGED)
         lake.silver.publish(staged)
         run.counts["silver_after"] = lake.silver.read(staged).count()

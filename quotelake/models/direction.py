@@ -10,8 +10,7 @@ from quotelake.analytics.returns import with_returns
 from quotelake.analytics.vectors import RETURN_LIMIT_PCT
 from quotelake.functions.measures import clip
 from quotelake.functions.windows import history, last_rows
-from quotelake.models.linear import LinearModel, fit_linear
-from quotelake.sources.scratch import materialize
+from quotelake.models.linear import LinearModel, fit_and_score
 
 FEATURES = ("direction", "strength", "earlier_strength", "persistence", "drift", "flat", "idle", "flat_share")
 
@@ -53,10 +52,10 @@ def direction_examples(silver: DataFrame) -> DataFrame:
 
 def backtest_direction(silver: DataFrame, cutoff: date) -> DataFrame:
     """Fit one logistic model on what was known before ``cutoff`` and give each later example its ``probability``."""
-    examples = materialize(direction_examples(silver))
+    examples = direction_examples(silver).withColumn("label", F.col("went_up").cast("double"))
     # A label comes from the following row, so that row must lie before the cutoff too.
-    training = examples.where(F.col("next_date") < cutoff).withColumn("label", F.col("went_up").cast("double"))
+    is_training = F.col("next_date") < cutoff
     estimator = LogisticRegression(regParam=1e-3, maxIter=30, tol=1e-4)
-    model = fit_linear(estimator, training, FEATURES, prior=LinearModel(0.0, {}))
-    probability = 1 / (1 + F.exp(-model.score()))
-    return examples.where(F.col("date") >= cutoff).select("symbol", "date", "went_up", probability.alias("probability"))
+    scored = fit_and_score(examples, is_training, FEATURES, estimator, prior=LinearModel(0.0, {}))
+    later = scored.where(F.col("date") >= cutoff)
+    return later.selectExpr("symbol", "date", "went_up", "1 / (1 + exp(-score)) AS probability")

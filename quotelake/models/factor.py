@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.analytics.vectors import return_vectors
-from quotelake.sources.scratch import materialize
+from quotelake.sources.scratch import materialize_measured
 
 _TOLERANCE = 1e-12
 
@@ -20,15 +20,15 @@ def factor_loadings(silver: DataFrame, min_returns: int = 20, max_directions: in
     signed so that the loadings add up to no less than 0. The matrix stays distributed by symbol. What
     comes back from the cluster has one row per date and at most ``max_directions`` + 1 columns.
     """
-    vectors = materialize(return_vectors(silver, min_returns))
-    days = vectors.select(F.explode("days")).distinct().collect()
-    calendar = np.array(sorted(day for (day,) in days), dtype=np.int64)
-    factor = _leading_direction(vectors, calendar, max_directions) if days else np.zeros(0)
+    vectors, counted = materialize_measured(return_vectors(silver, min_returns))
+    if not counted["rows"]:
+        return vectors.selectExpr("symbol", "0D AS loading", "0D AS explained_share")
+    calendar = np.sort([day for (day,) in vectors.select(F.explode("days")).distinct().collect()])
 
-    # Spread over every calendar day, the factor can be looked up by position.
-    first_day = int(calendar.min(initial=0))
-    by_day = np.zeros(calendar.max(initial=0) - first_day + 1)
-    by_day[calendar - first_day] = factor
+    # Spread over every day from the first to the last, the factor can be looked up by position.
+    first_day = int(calendar[0])
+    by_day = np.zeros(calendar[-1] - first_day + 1)
+    by_day[calendar - first_day] = _leading_direction(vectors, calendar, max_directions)
     weights = F.from_json(F.lit(str(by_day.tolist())), "array<double>")
     products = F.zip_with("days", "returns", lambda day, value: value * weights[day - first_day])
     loading = F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
@@ -56,10 +56,9 @@ def _gram_times(vectors: DataFrame, calendar: np.ndarray, basis: np.ndarray) ->
     def partial_products(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         partial = np.zeros((len(calendar), basis.shape[1] + 1))
         for batch in batches:
-            dense = np.zeros((len(batch), len(calendar)))
-            for row, (days, returns) in enumerate(zip(batch["days"], batch["returns"], strict=True)):
-                dense[row, calendar.searchsorted(days)] = returns
-            partial += dense.T @ np.column_stack([dense @ basis, np.ones(len(batch))])
+            for days, returns in zip(batch["days"], batch["returns"], strict=True):
+                rows = calendar.searchsorted(days)
+                partial[rows] += np.outer(returns, np.append(returns @ basis[rows], 1))
         yield pd.DataFrame({"cell": np.arange(partial.size), "value": partial.ravel()})
 
     partials = vectors.select("days", "returns").mapInPandas(partial_products, "cell bigint, value double")

@@ -8,8 +8,12 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quotelake.functions.measures import varies
+from quotelake.sources.scratch import materialize_measured
+
 # Distributed sums differ in their last digits from run to run; rounded weights do not.
 _WEIGHT_DECIMALS = 6
+_MIN_EXAMPLES_PER_FEATURE = 10
 
 
 @dataclass(frozen=True)
@@ -24,11 +28,20 @@ class LinearModel:
         return sum((weight * F.col(name) for name, weight in self.weights.items()), F.lit(self.intercept))
 
 
-def fit_linear(estimator: Estimator, examples: DataFrame, features: Sequence[str], prior: LinearModel) -> LinearModel:
-    """Fit ``estimator`` to the ``label`` column of ``examples``; return ``prior`` if the labels do not vary."""
-    training = examples.select("label", array_to_vector(F.array(*features)).alias("features"))
-    if not examples.agg(F.min("label") < F.max("label")).first()[0]:
-        return prior
-    fitted = estimator.fit(training)
-    weights = fitted.coefficients.toArray().round(_WEIGHT_DECIMALS).tolist()
-    return LinearModel(round(fitted.intercept, _WEIGHT_DECIMALS), dict(zip(features, weights, strict=True)))
+def fit_and_score(
+    examples: DataFrame, is_training: Column, features: Sequence[str], estimator: Estimator, prior: LinearModel
+) -> DataFrame:
+    """Fit ``estimator`` to the ``label`` of the training examples and add every example's linear ``score``.
+
+    With too few training examples, or only one label among them, ``prior`` does the scoring.
+    """
+    examples, training = materialize_measured(
+        examples, size=F.count_if(is_training), varied=varies(F.when(is_training, F.col("label")))
+    )
+    model = prior
+    if training["varied"] and training["size"] >= _MIN_EXAMPLES_PER_FEATURE * len(features):
+        vector = array_to_vector(F.array(*features)).alias("features")
+        fitted = estimator.fit(examples.where(is_training).select("label", vector))
+        weights = fitted.coefficients.toArray().round(_WEIGHT_DECIMALS).tolist()
+        model = LinearModel(round(fitted.intercept, _WEIGHT_DECIMALS), dict(zip(features, weights, strict=True)))
+    return examples.withColumn("score", model.score())

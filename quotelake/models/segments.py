@@ -1,44 +1,91 @@
 """Peer groups of symbols by price level, liquidity and typical daily move."""
 
-import math
-
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.analytics.returns import with_returns
-from quotelake.functions.measures import varies
-from quotelake.sources.scratch import cached, materialize
+from quotelake.functions.measures import clip, median_of_sorted, varies
+from quotelake.sources.scratch import materialize_measured
 
 TRAITS = ("log_price", "log_volume", "typical_move")
 
-_SYMBOLS_PER_TASK = 1_000_000
+_AXES = tuple(f"standard_{name}" for name in TRAITS)
+# The grid has half-deviation cells out to four deviations: at most 17**3 of them.
+_CELLS_PER_DEVIATION = 2
+_OUTERMOST_CELL = 8
+_STARTS = 30
+_MAX_PASSES = 100
+_SETTLED_SHIFT = 2e-3
+# Distributed means differ in their last digits from run to run; rounded ones do not.
+_DECIMALS = 8
 
 
 def symbol_traits(silver: DataFrame, min_returns: int = 20) -> DataFrame:
     """The log mean price, log mean volume and median absolute return of each symbol with enough returns."""
-    traits = with_returns(silver).groupBy("symbol").agg(
-        F.count("return_pct").alias("returns"),
+    symbols = with_returns(silver).groupBy("symbol").agg(
         F.ln(F.avg("price")).alias("log_price"),
         F.log1p(F.avg("volume")).alias("log_volume"),
-        F.median(F.abs("return_pct")).alias("typical_move"),
+        F.sort_array(F.collect_list(F.abs("return_pct"))).alias("moves"),
     )
-    return traits.where(F.col("returns") >= min_returns).drop("returns")
+    seasoned = symbols.where(F.size("moves") >= min_returns)
+    return seasoned.withColumn("typical_move", median_of_sorted(F.col("moves"))).drop("moves")
+
 
+def assign_segments(traits: DataFrame, segments: int = 4) -> DataFrame:
+    """Add each symbol's ``segment``, by k-means on the standardized traits. Segments are numbered by price level.
 
-def assign_segments(traits: DataFrame, segments: int = 4, starts: int = 3) -> DataFrame:
-    """Add each symbol's ``segment``: k-means on the standardized traits, the best of several seeded ``starts``."""
-    traits = materialize(traits)
-    moments = [F.struct(F.avg(name), F.when(varies(name), F.stddev_pop(name))) for name in TRAITS]
-    symbols, *scales = traits.agg(F.count("*"), *moments).first()
-    if not symbols:
+    K-means is only as good as its start, and restarts on the full data would multiply the passes. So the
+    starts are tried on a small histogram, and only the best one is refined on all symbols. Unlike a
+    sampled start, this gives the same segments however the input is partitioned.
+    """
+    moments = {name: F.array(F.avg(name), F.when(varies(name), F.stddev_pop(name))) for name in TRAITS}
+    traits, measured = materialize_measured(traits, **moments)
+    if not measured["rows"]:
         return traits.withColumn("segment", F.lit(0))
-    standard = [(F.col(name) - mean) / sd if sd else F.lit(0.0) for name, (mean, sd) in zip(TRAITS, scales, strict=True)]
-    points = traits.withColumn("features", array_to_vector(F.array(*standard)))
-    # A seed only repeats a start on the same partitions in the same order.
-    arranged = points.repartition(math.ceil(symbols / _SYMBOLS_PER_TASK), "symbol").sortWithinPartitions("symbol")
-    with cached(arranged.select("features")) as training:
-        fits = [KMeans(k=segments, seed=seed, maxIter=100, tol=2e-3, predictionCol="segment").fit(training) for seed in range(starts)]
-    best = min(fits, key=lambda fit: round(fit.summary.trainingCost / symbols, 9))
-    return best.transform(points).drop("features")
+    points = traits.withColumns({f"standard_{name}": _standardized(name, *measured[name]) for name in TRAITS})
+
+    cell = [clip(F.rint(F.col(axis) * _CELLS_PER_DEVIATION), _OUTERMOST_CELL) for axis in _AXES]
+    centres = _best_start(*_means_by(points, F.array(*cell)), segments)
+    for _ in range(_MAX_PASSES):
+        previous, (centres, _) = centres, _means_by(points, _nearest(centres))
+        if centres.shape == previous.shape and np.abs(centres - previous).max() < _SETTLED_SHIFT:
+            break
+    return points.withColumn("segment", _nearest(centres)).drop(*_AXES)
+
+
+def _standardized(name: str, mean: float, deviation: float | None) -> Column:
+    return (F.col(name) - mean) / deviation if deviation else F.lit(0.0)
+
+
+def _means_by(points: DataFrame, key: Column) -> tuple[np.ndarray, np.ndarray]:
+    """The mean point of each of a bounded number of groups, in ascending order, and the groups' sizes."""
+    groups = points.groupBy(key.alias("key")).agg(*map(F.avg, _AXES), F.count("*")).drop("key")
+    table = np.unique(np.array(groups.collect()).round(_DECIMALS), axis=0)
+    return table[:, :-1], table[:, -1]
+
+
+def _nearest(centres: np.ndarray) -> Column:
+    """The number of the centre that is closest to the row's point."""
+    distances = [
+        " + ".join(f"pow({axis} - ({at!r}D), 2)" for axis, at in zip(_AXES, centre, strict=True))
+        for centre in centres.tolist()
+    ]
+    numbered = [F.expr(f"struct({distance} AS distance, {number} AS number)") for number, distance in enumerate(distances)]
+    return F.array_min(F.array(*numbered))["number"]
+
+
+def _best_start(cells: np.ndarray, weights: np.ndarray, segments: int) -> np.ndarray:
+    """The centres of the tightest of several weighted k-means fits to the histogram's cells."""
+    random = np.random.default_rng(0)
+    fits = []
+    for _ in range(_STARTS):
+        centres = random.choice(cells, min(segments, len(cells)), replace=False, p=weights / weights.sum())
+        for _ in range(_MAX_PASSES):
+            distances = ((cells[:, None] - centres) ** 2).sum(axis=2)
+            nearest, previous = distances.argmin(axis=1), centres
+            centres = np.array([np.average(cells[nearest == i], 0, weights[nearest == i]) for i in np.unique(nearest)])
+            if np.array_equal(centres, previous):
+                break
+        fits.append((distances.min(axis=1) @ weights, np.unique(centres, axis=0)))
+    return min(fits, key=lambda fit: fit[0])[1]

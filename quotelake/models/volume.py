@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.functions.windows import history, rows_before
-from quotelake.models.linear import LinearModel, fit_linear
-from quotelake.sources.scratch import materialize
+from quotelake.models.linear import LinearModel, fit_and_score
 
 FEATURES = ("last_day", "day_before", "last_week", "last_month", "idle_level", "long_idle_level", "idle_share_level")
 MIN_HISTORY = 20
@@ -46,10 +45,9 @@ def volume_examples(silver: DataFrame) -> DataFrame:
 
 def backtest_volume(silver: DataFrame, cutoff: date) -> DataFrame:
     """Fit one ridge regression on the quotes before ``cutoff`` and give each later one its ``predicted_volume``."""
-    examples = materialize(volume_examples(silver))
     prior = LinearModel(0.0, {"last_day": 0.5, "last_month": 0.5, "idle_level": -0.8})
     estimator = LinearRegression(regParam=1e-3, solver="normal")
-    model = fit_linear(estimator, examples.where(F.col("date") < cutoff), FEATURES, prior)
-    predicted = F.expm1(F.least(F.greatest(model.score(), F.lit(0.0)), F.lit(_MAX_LOG_VOLUME)))
-    later = examples.where(F.col("date") >= cutoff)
+    scored = fit_and_score(volume_examples(silver), F.col("date") < cutoff, FEATURES, estimator, prior)
+    predicted = F.expm1(F.least(F.greatest("score", F.lit(0.0)), F.lit(_MAX_LOG_VOLUME)))
+    later = scored.where(F.col("date") >= cutoff)
     return later.select("symbol", "date", "volume", "previous_volume", predicted.alias("predicted_volume"))

@@ -17,7 +17,6 @@ from quotelake.operators.ledger import pending_files
 from quotelake.operators.quotes import change_feed, latest_quotes, to_ohlcv
 from quotelake.schemas import QUOTE_KEY, RANGE_COLUMNS
 from quotelake.sources.export import Export
-from quotelake.sources.scratch import materialize
 
 # The run time that jobs on an export get by default. It is fixed, so that their results repeat.
 RUN_TIME = datetime(2025, 4, 5, tzinfo=UTC)
@@ -47,14 +46,13 @@ def extract_to_bronze(spark: SparkSession, export_dir: str) -> DataFrame:
 
 def bronze_json_scan(spark: SparkSession, export_dir: str) -> DataFrame:
     """The raw records of a folder of JSON array files, and one marked row for each unreadable file."""
-    bronze = Export(spark, export_dir).restore("bronze_uploads").bronze
-    return bronze.read(materialize(bronze.listing()))
+    return Export(spark, export_dir).restore("bronze_uploads").bronze.read()
 
 
 def bronze_compaction(spark: SparkSession, export_dir: str) -> DataFrame:
     """Compact all Bronze records into a columnar archive by landing month and read it back."""
     export = Export(spark, export_dir)
-    return compact_bronze(spark, export.restore().root, export.table("bronze_files"), export.table("bronze_quotes"))
+    return compact_bronze(spark, export.restore().root, bronze=export.bronze())
 
 
 def typed_ohlcv(spark: SparkSession, export_dir: str) -> DataFrame:

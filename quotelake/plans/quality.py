@@ -27,7 +27,7 @@ def file_quality_counts(spark: SparkSession, export_dir: str) -> DataFrame:
 def quarantine_records(spark: SparkSession, export_dir: str) -> DataFrame:
     """Store every Bronze record that breaks a quality rule, with the rules it breaks, and read them back."""
     export = Export(spark, export_dir)
-    return quarantine(spark, export.restore().root, export.spread("bronze_quotes"))
+    return quarantine(spark, export.restore().root, bronze=export.bronze())
 
 
 def bronze_field_profile(spark: SparkSession, export_dir: str) -> DataFrame:

@@ -35,8 +35,8 @@ class Bronze(Protocol):
     def listing(self) -> DataFrame:
         """One row per file, with ``source_file`` and ``landed_at``."""
 
-    def read(self, files: DataFrame) -> DataFrame:
-        """The raw records of some rows of the listing, with ``source_file`` and ``readable``.
+    def read(self, files: DataFrame | None = None) -> DataFrame:
+        """All raw records, or those of some rows of the listing, with ``source_file`` and ``readable``.
 
         A file that cannot be parsed gives one row, with ``readable`` false.
         """
@@ -55,9 +55,8 @@ class BronzeTables:
     def listing(self) -> DataFrame:
         return self.files.select("source_file", "landed_at")
 
-    def read(self, files: DataFrame) -> DataFrame:
-        wanted = self.records.join(files, "source_file", "left_semi")
-        return wanted.select("source_file", F.lit(True).alias("readable"), *schemas.RAW_FIELDS)
+    def read(self, files: DataFrame | None = None) -> DataFrame:
+        return _of_files(self.records, files).select("source_file", F.lit(True).alias("readable"), *schemas.RAW_FIELDS)
 
     def delivery(self, source_file: Column) -> Column:
         return source_file
@@ -86,17 +85,19 @@ class BronzeFolder:
         names = self._indexed_files(files).select(self._name_of(F.col("value")))
         return names.join(sized, "source_file", "left").fillna({"length": 0})
 
-    def read(self, files: DataFrame) -> DataFrame:
-        """The records of ``files``. Files that landed in other hours than these are not even opened."""
-        hours = files.where("length > 0").select(_hour_of("landed_at")).distinct()
-        recent = _hour_of("_metadata.file_modification_time").isin([hour for (hour,) in hours.collect()])
-        uploads = self._uploads(self._load("binaryFile", _BINARY_FILES).where(recent))
-        empty = files.where("length = 0").select("source_file", F.lit("").alias("body"))
-        records = scan_uploads(uploads.join(files, "source_file", "left_semi").unionByName(empty))
+    def read(self, files: DataFrame | None = None) -> DataFrame:
+        """All records, or those of ``files``. Files that landed in other hours than these are not even opened."""
+        may_be_wanted = F.lit(True)
+        if files is not None:
+            hours = files.where("length > 0").select(_hour_of("landed_at")).distinct().collect()
+            may_be_wanted = _hour_of("_metadata.file_modification_time").isin([hour for (hour,) in hours])
+        uploads = self._uploads(self._load("binaryFile", _BINARY_FILES).where(may_be_wanted))
+        zero_byte = (self.listing() if files is None else files).where("length = 0").select("source_file")
+        records = scan_uploads(_of_files(uploads, files).unionByName(zero_byte, allowMissingColumns=True))
         if not self._root.has(f"{_BATCH_PREFIX}*"):
             return records
-        batches = self._batch_records(self._load("json", schemas.BRONZE_JSON).where(recent))
-        return records.unionByName(batches.join(files, "source_file", "left_semi"))
+        batches = self._batch_records(self._load("json", schemas.BRONZE_JSON).where(may_be_wanted))
+        return records.unionByName(_of_files(batches, files))
 
     def delivery(self, source_file: Column) -> Column:
         """An upload's own name, or the batch folder for each part of a batch, so that its parts rank equal."""
@@ -179,6 +180,10 @@ class BronzeFolder:
         return DataFrame(table.toDF(), self.spark)
 
 
+def _of_files(rows: DataFrame, files: DataFrame | None) -> DataFrame:
+    return rows if files is None else rows.join(files, "source_file", "left_semi")
+
+
 def _hour_of(timestamp: str) -> Column:
     """Hours since the epoch: 8,760 values a year, however many files there are."""
     return F.floor(F.unix_seconds(timestamp) / _SECONDS_PER_HOUR)

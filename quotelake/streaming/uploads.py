@@ -1,8 +1,9 @@
 """Streams over the JSON array files that arrive in the Bronze folder. Each file name is handled once."""
 
 import logging
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake import schemas
@@ -10,42 +11,57 @@ from quotelake.operators.quality import file_quality
 from quotelake.operators.quotes import is_valid, standardize
 from quotelake.operators.uploads import scan_uploads
 from quotelake.sources.lake import STREAM_QUALITY_LOG, Lake
-from quotelake.sources.scratch import cached
+from quotelake.sources.scratch import cached, materialized
 from quotelake.streaming.records import merge_batch
 from quotelake.streaming.runner import drain
 
 log = logging.getLogger(__name__)
 
+FILES_PER_BATCH = 100_000
 
-def ingest_uploads(spark: SparkSession, lake_root: str, max_files: int = 100_000) -> DataFrame:
+
+def ingest_uploads(spark: SparkSession, lake_root: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Upsert each new upload into Silver and return the per-file quality table, which names unreadable files.
 
     The checkpoint stands in for the ledger, so use either this or the batch ingestion on one lake.
     """
-    return _watch(Lake(spark, lake_root), "uploads", max_files, merge=True)
+    lake = Lake(spark, lake_root)
+
+    def merge(typed: DataFrame) -> None:
+        merge_batch(lake, typed.where(is_valid()).drop("readable"))
+
+    return _watch(lake, "uploads", files_per_batch, merge)
 
 
-def count_uploads(spark: SparkSession, lake_root: str, max_files: int = 100_000) -> DataFrame:
+def count_uploads(spark: SparkSession, lake_root: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Append each new upload's total, valid and discarded records to a quality table; return that table."""
-    return _watch(Lake(spark, lake_root), "upload_quality", max_files, merge=False)
+    return _watch(Lake(spark, lake_root), "upload_quality", files_per_batch, on_records=lambda typed: None)
 
 
-def _watch(lake: Lake, name: str, max_files: int, merge: bool) -> DataFrame:
+def _watch(lake: Lake, name: str, files_per_batch: int, on_records: Callable[[DataFrame], None]) -> DataFrame:
+    """Report the quality of each new upload and hand its standardized records on; return the whole report."""
     report = f"{STREAM_QUALITY_LOG}/{name}"
 
+    def reported() -> DataFrame:
+        return lake.read(report, f"{schemas.FILE_QUALITY}, batch string").drop("batch")
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         with cached(standardize(scan_uploads(batch))) as typed:
-            file_quality(typed, batch).write.mode("overwrite").parquet(lake.path(report, f"batch={batch_id}"))
-            if merge:
-                merge_batch(lake, typed.where(is_valid()).drop("readable"))
+            _store(file_quality(typed, batch), lake.path(report, f"batch={batch_id}"), "overwrite")
+            on_records(typed)
 
-    def stored() -> DataFrame:
-        return lake.read(report, f"{schemas.FILE_QUALITY}, batch string").drop("batch")
-
-    drain(lake, name, lake.bronze.watch_uploads(max_files), handle)
+    drain(lake, name, lake.bronze.watch_uploads(files_per_batch), handle)
 
     # A file stream yields no row for a zero-byte file, so those are taken from the listing.
-    unreported = lake.bronze.listing().where("length = 0").join(stored(), "source_file", "left_anti")
-    zero_byte = unreported.select("source_file", F.lit(False).alias("readable"))
-    zero_byte.write.mode("append").parquet(lake.path(report, "batch=zero_byte"))
-    return stored()
+    zero_byte = lake.bronze.listing().where("length = 0").select("source_file", F.lit(False).alias("readable"))
+    with materialized(zero_byte.join(reported(), "source_file", "left_anti")) as unreported:
+        if not unreported.isEmpty():
+            _store(unreported, lake.path(report, "batch=zero_byte"), "append")
+    return reported()
+
+
+def _store(quality: DataFrame, path: str, mode: str) -> None:
+    files = Observation()
+    quality.observe(files, F.count_if(~F.col("readable")).alias("unreadable")).write.parquet(path, mode)
+    if files.get["unreadable"]:
+        log.warning("%d Bronze files are unreadable; see %s", files.get["unreadable"], path)

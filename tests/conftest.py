@@ -7,6 +7,7 @@ import pytest
 
 from quotelake.session import build_session
 from quotelake.sources.lake import Lake
+from tests.odd_export import odd_tables, write_export
 
 
 @pytest.fixture(scope="session")
@@ -31,6 +32,12 @@ def export_dir():
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
+@pytest.fixture(scope="session")
+def odd_export_dir(spark, tmp_path_factory):
+    """A small export of edge cases."""
+    return write_export(tmp_path_factory.mktemp("odd"), odd_tables())
+
+
 @pytest.fixture
 def lake(spark, tmp_path):
     """An empty lake, under a name that needs escaping in a URI."""

@@ -94,5 +94,7 @@ STATEMENTS = {
 
 
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_query_matches_its_sql(spark, export_dir, query):
-    assert_matches_sql(query(spark, export_dir), STATEMENTS[query], export_dir)
+@pytest.mark.parametrize("export", ["export_dir", "odd_export_dir"])
+def test_query_matches_its_sql(spark, request, export, query):
+    folder = request.getfixturevalue(export)
+    assert_matches_sql(query(spark, folder), STATEMENTS[query], folder)
