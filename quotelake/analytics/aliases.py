@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from quotelake.analytics.components import connected_components
 from quotelake.analytics.pairs import tiled_join
+from quotelake.operators.quotes import best_per_key
 from quotelake.sources.scratch import materialize, materialize_measured
 
 
@@ -41,6 +42,16 @@ def group_aliases(silver: DataFrame, min_days: int = 5) -> DataFrame:
     return grouped.selectExpr("symbol", "root AS group_symbol", "coalesce(size, 1) AS group_size")
 
 
+def merge_aliases(silver: DataFrame, groups: DataFrame) -> DataFrame:
+    """One quote per group and date, under the group's symbol.
+
+    Where aliases disagree, the quote that was written last wins, then the highest price and volume.
+    """
+    precedence = ("processed_at", "price", "volume")
+    renamed = silver.join(groups, "symbol").select(F.col("group_symbol").alias("symbol"), "date", *precedence)
+    return best_per_key(renamed, precedence=precedence)
+
+
 def _shared_holdings(silver: DataFrame) -> DataFrame:
     """Per symbol, the traded ``quotes`` that others hold too, rarest first. There is at most one per date."""
     quote = ["price", "volume", "date"]

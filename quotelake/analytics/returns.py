@@ -40,8 +40,8 @@ def running_changes(silver: DataFrame) -> DataFrame:
 def monthly_changes(silver: DataFrame) -> DataFrame:
     """The change from first to last price within each month in which a symbol has two quotes or more."""
     months = priced(silver).groupBy(month_start("date").alias("month_start"), "symbol")
-    changes = months.agg(percent_change(earliest("price"), latest("price")).alias("change_pct"), F.count("*").alias("days"))
-    return changes.where("days >= 2").drop("days")
+    change = percent_change(earliest("price"), latest("price"))
+    return months.agg(change.alias("change_pct"), F.count("*").alias("days")).where("days >= 2").drop("days")
 
 
 def changes_to_date(silver: DataFrame) -> DataFrame:

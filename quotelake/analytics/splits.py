@@ -67,6 +67,11 @@ def adjust_for_splits(silver: DataFrame) -> DataFrame:
     )
 
 
+def restated(adjusted: DataFrame) -> DataFrame:
+    """The result of :func:`adjust_for_splits` as plain quotes, ready for any other analysis."""
+    return adjusted.selectExpr("symbol", "date", "adjusted_price AS price", "adjusted_volume AS volume")
+
+
 def _prices(window: WindowSpec) -> Column:
     return F.collect_list("price").over(window)
 

@@ -1,6 +1,12 @@
-"""Silver to Gold. Gold is a function of Silver, so after any stop the job is simply run again."""
+"""Silver to Gold.
+
+Gold notes, as the last step of each job, which version of Silver it was built from. That is how a job
+can tell what is new, however many ingestions came in between, and why one that stopped midway is
+simply run again.
+"""
 
 import logging
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -8,35 +14,36 @@ from pyspark.sql import functions as F
 from quotelake.errors import MissingLayerError
 from quotelake.operators.columns import conform_silver
 from quotelake.operators.gold import changed_days, cluster_by_day, daily_gold
-from quotelake.sources.folder import Folder
-from quotelake.sources.lake import GOLD_SOURCES, Lake
+from quotelake.sources.lake import Lake
 from quotelake.sources.scratch import materialize
 from quotelake.sources.snapshots import Snapshot
 
 log = logging.getLogger(__name__)
 
 
-def build_gold(spark: SparkSession, lake_root: str) -> dict[str, int]:
-    """Rewrite every day that Silver holds and keep Gold's other days; return the number of rows written."""
+def build_gold(spark: SparkSession, lake_root: str, *, incremental: bool = False) -> dict[str, int]:
+    """Replace every day that Silver holds and keep Gold's other days; return the number of rows written.
+
+    ``incremental`` gives the same Gold, but skips the months that were not merged into since the last build.
+    """
     lake = Lake(spark, lake_root)
     source = _required_silver(lake)
-    written = _write_days(lake, conform_silver(lake.silver.read(source)))
+    wanted = source.without(_last_source(lake, source)) if incremental else source
+    written = _write_days(lake, conform_silver(lake.silver.read(wanted)))
     _note_source(lake, source)
     return {"gold_rows_written": written}
 
 
 def refresh_changed_days(spark: SparkSession, lake_root: str) -> DataFrame:
-    """Rewrite only the days whose quotes differ from the Silver version that Gold was last built from.
+    """Rewrite only the days whose prices or volumes differ from the Silver that Gold was last built from.
 
-    Returns those days with their counts of changes. Months that both versions share are not read. The
-    new version is noted last, so no change is lost to a stop, or to several ingestions in a row.
+    Returns those days with their counts of changes. Months that both versions share are not read.
     """
     lake = Lake(spark, lake_root)
     source = _required_silver(lake)
-    noted = Folder(spark, lake.path(GOLD_SOURCES)).last_name("[0-9]*")
-    built_from = lake.silver.snapshot(int(noted)) if noted else Snapshot(0, source.schema, {})
-    before = conform_silver(lake.silver.read(built_from.changed_since(source)))
-    after = conform_silver(lake.silver.read(source.changed_since(built_from)))
+    last_source = _last_source(lake, source)
+    before = conform_silver(lake.silver.read(last_source.without(source)))
+    after = conform_silver(lake.silver.read(source.without(last_source)))
     changes = materialize(changed_days(before, after))
     # One value per date; as a literal filter it reaches the Parquet scan.
     dates = [date for (date,) in changes.select("date").collect()]
@@ -59,7 +66,11 @@ def _write_days(lake: Lake, silver: DataFrame) -> int:
     return written.get["rows"]
 
 
+def _last_source(lake: Lake, source: Snapshot) -> Snapshot:
+    """The Silver that Gold was last built from; an empty one if it never was."""
+    version = lake.gold_sources.latest_version()
+    return lake.gold_sources.read(version) if version else replace(source, parts={})
+
+
 def _note_source(lake: Lake, source: Snapshot) -> None:
-    notes, name = Folder(lake.spark, lake.path(GOLD_SOURCES)), f"{source.version:010d}"
-    if not notes.has(name):
-        notes.create_text(name, "")
+    lake.gold_sources.add(replace(source, version=lake.gold_sources.latest_version() + 1))

@@ -8,33 +8,32 @@ from quotelake.functions.dates import month_label, utc_day
 from quotelake.functions.json_text import parse_document
 from quotelake.operators.quality import rejected_records
 from quotelake.sources.bronze import Bronze
-from quotelake.sources.lake import ARCHIVE, QUARANTINE, Lake
-from quotelake.sources.snapshots import SnapshotTable
+from quotelake.sources.lake import Lake
+from quotelake.sources.scratch import materialize
 
 
 def compact_bronze(spark: SparkSession, lake_root: str, *, bronze: Bronze | None = None) -> DataFrame:
-    """Copy all raw records into a Parquet archive partitioned by their file's ``landing_month``; return it.
+    """Add the raw records of all files that the archive lacks, under their ``landing_month``; return the archive.
 
-    Records of a file that the listing lacks go to the month ``unlisted``. Rebalancing gives files of
-    even size: many small inputs are merged, and a huge month is split.
+    Records of a file that the listing lacks go to the month ``unlisted``. What is archived stays, also
+    after its file has left Bronze.
     """
     lake = Lake(spark, lake_root)
     bronze = bronze or lake.bronze
-    months = bronze.listing().select("source_file", month_label(utc_day("landed_at")).alias("landing_month"))
-    dated = bronze.read().where("readable").drop("readable").join(months, "source_file", "left")
-    archive = dated.fillna({"landing_month": "unlisted"}).hint("rebalance", "landing_month")
-    writer = archive.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy("landing_month").parquet(lake.path(ARCHIVE))
-    stored = lake.read(ARCHIVE, f"{schemas.BRONZE_RECORDS}, landing_month string")
-    return stored.select("landing_month", "source_file", *schemas.RAW_FIELDS)
+    files = bronze.listing().select("source_file", month_label(utc_day("landed_at")).alias("landing_month"))
+    archived = lake.archive.read().select("source_file", F.lit(True).alias("archived")).distinct()
+    known = materialize(files.join(archived, "source_file", "full"))
+    records = bronze.read().join(known, "source_file", "left").where("readable AND archived IS NULL")
+    columns = ["landing_month", "source_file", *schemas.RAW_FIELDS]
+    lake.archive.append(records.fillna({"landing_month": "unlisted"}).select(columns))
+    return lake.archive.read().select(columns)
 
 
 def quarantine(spark: SparkSession, lake_root: str, *, bronze: Bronze | None = None) -> DataFrame:
     """Replace the quarantine with the raw records that break a quality rule, and the rules they break; return it."""
     lake = Lake(spark, lake_root)
-    table = SnapshotTable(spark, lake.path(QUARANTINE), f"{schemas.BRONZE_RECORDS}, broken_rules string")
-    table.replace(rejected_records((bronze or lake.bronze).read().where("readable")).hint("rebalance"))
-    return table.read()
+    lake.quarantine.replace(rejected_records((bronze or lake.bronze).read().where("readable")))
+    return lake.quarantine.read()
 
 
 def import_ledger(spark: SparkSession, lake_root: str, names_path: str) -> DataFrame:

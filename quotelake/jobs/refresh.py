@@ -31,6 +31,6 @@ def refresh_lake(
         if responses is not None:
             run.counts |= extract(spark, lake_root, responses)
         run.counts |= ingest(spark, lake_root, run_time, bronze=bronze, strict=strict).counts
-        run.counts |= build_gold(spark, lake_root)
+        run.counts |= build_gold(spark, lake_root, incremental=True)
         run.counts |= publish_marts(spark, lake_root)
         return run

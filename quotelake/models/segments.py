@@ -67,12 +67,11 @@ def _means_by(points: DataFrame, key: Column) -> tuple[np.ndarray, np.ndarray]:
 
 def _nearest(centres: np.ndarray) -> Column:
     """The number of the centre that is closest to the row's point."""
-    distances = [
-        " + ".join(f"pow({axis} - ({at!r}D), 2)" for axis, at in zip(_AXES, centre, strict=True))
-        for centre in centres.tolist()
-    ]
-    numbered = [F.expr(f"struct({distance} AS distance, {number} AS number)") for number, distance in enumerate(distances)]
-    return F.array_min(F.array(*numbered))["number"]
+    choices = []
+    for number, centre in enumerate(centres.tolist()):
+        distance = " + ".join(f"pow({axis} - ({at!r}D), 2)" for axis, at in zip(_AXES, centre, strict=True))
+        choices.append(F.expr(f"struct({distance} AS distance, {number} AS number)"))
+    return F.array_min(F.array(*choices))["number"]
 
 
 def _best_start(cells: np.ndarray, weights: np.ndarray, segments: int) -> np.ndarray:

@@ -12,14 +12,13 @@ from quotelake.functions.windows import history
 from quotelake.operators.gold import daily_measures
 from quotelake.operators.market_days import calendar_of
 from quotelake.operators.ordering import OrderedGroups, Ordering, with_hot_keys_sliced
-from quotelake.operators.quotes import best_per_key, valid_quotes
+from quotelake.operators.quotes import best_per_key, clean_records, valid_quotes
 from quotelake.schemas import QUOTE_KEY
 
 
 def version_spread(records: DataFrame) -> DataFrame:
     """Gold's measures over all ``versions`` of each quote, counting a value once per file that brought it."""
-    versions = valid_quotes(records).select("source_file", *QUOTE_KEY, "price", "volume").distinct()
-    return versions.groupBy(*QUOTE_KEY).agg(F.count("*").alias("versions"), *daily_measures())
+    return clean_records(records).groupBy(*QUOTE_KEY).agg(F.count("*").alias("versions"), *daily_measures())
 
 
 def novelty_per_file(records: DataFrame) -> DataFrame:
@@ -41,8 +40,10 @@ def weekly_snapshots(files: DataFrame, records: DataFrame) -> DataFrame:
     """Each symbol's latest price as it was known on the Monday after every week in which a file landed."""
     landings = files.select("source_file", "landed_at", F.date_add(week_start(utc_day("landed_at")), 7).alias("as_of"))
     mondays = calendar_of(landings.select(F.col("as_of").alias("date"))).select("date", "day_no", "last_day_no")
+    # Only a symbol's latest quote in each file can matter, which leaves few rows to join.
+    quotes = valid_quotes(records).select("source_file", *QUOTE_KEY, "price")
     news = (
-        valid_quotes(records)
+        best_per_key(quotes, key=("source_file", "symbol"), precedence=("date", "price"))
         .join(landings, "source_file")
         .groupBy("symbol", "as_of")
         .agg(F.max(F.struct("date", "landed_at", "source_file", "price")).alias("quote"))

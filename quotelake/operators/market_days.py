@@ -42,7 +42,7 @@ def fill_forward(silver: DataFrame) -> DataFrame:
     calendar = calendar_of(silver).select("date", "day_no")
     quotes = silver.join(calendar, "date").withColumn("next_no", F.lead("day_no").over(history()))
     covered = F.sequence("day_no", F.coalesce(F.col("next_no") - 1, "day_no"))
-    days = quotes.select("symbol", F.col("date").alias("quote_date"), "price", "volume", F.explode(covered).alias("day_no"))
+    days = quotes.withColumnRenamed("date", "quote_date").withColumn("day_no", F.explode(covered))
     filled = F.col("quote_date") < F.col("date")
     return days.join(calendar, "day_no").select(
         "symbol",

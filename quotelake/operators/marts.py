@@ -107,7 +107,8 @@ def best_and_worst(changes: DataFrame, k: int = 5, per: tuple[str, ...] = ()) ->
     """
     change = F.col("change_pct")
     sides = changes.where(change.isNotNull()).withColumn("side", F.explode(F.lit(["top", "bottom"])))
-    standing = Window.partitionBy(*per, "side").orderBy(F.when(F.col("side") == "top", -change).otherwise(change), "symbol")
+    extreme_first = F.when(F.col("side") == "top", -change).otherwise(change)
+    standing = Window.partitionBy(*per, "side").orderBy(extreme_first, "symbol")
     placed = sides.withColumn("place", F.row_number().over(standing)).where(F.col("place") <= k)
     return placed.select(*per, "side", "place", *(name for name in changes.columns if name not in per))
 

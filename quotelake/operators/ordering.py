@@ -104,11 +104,11 @@ def with_position(rows: DataFrame, name: str, order: Sequence[Column | str], gro
 def with_hot_keys_sliced(rows: DataFrame, key: str, compute: Callable[[DataFrame, Ordering], DataFrame]) -> DataFrame:
     """``compute(rows, ordering)``, with plain windows for most values of ``key`` and slices for the hot ones.
 
-    Slicing costs two more shuffles, so only the keys that need it pay for it. The groups that ``compute``
-    orders must each lie within one value of ``key``.
+    Slicing costs several shuffles, so only the keys that need it pay for it; the others are shuffled once.
+    The groups that ``compute`` orders must each lie within one value of ``key``.
     """
     hot, found = materialize_measured(rows.groupBy(key).count().where(F.col("count") > MAX_ROWS_PER_KEY))
     if not found["rows"]:
-        return compute(rows, OrderedGroups)
-    ordinary = compute(rows.join(hot, key, "left_anti"), OrderedGroups)
+        return compute(rows.repartition(key), OrderedGroups)
+    ordinary = compute(rows.join(hot, key, "left_anti").repartition(key), OrderedGroups)
     return ordinary.unionByName(compute(rows.join(hot, key, "left_semi"), in_slices))

@@ -74,7 +74,7 @@ def field_profile(records: DataFrame) -> DataFrame:
     field, value, copies = F.col("field"), F.col("value"), F.col("copies")
     values = records.unpivot([], list(RAW_FIELDS), "field", "value")
     counted = values.groupBy("field", "value").agg(F.count("*").alias("copies"))
-    all_fields = records.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(RAW_FIELDS))).alias("field"))
+    all_fields = records.sparkSession.tvf.explode(F.lit(list(RAW_FIELDS))).toDF("field")
     unparsable = (
         F.when(field == "symbol", False)
         .when(field == "raw_date", parse_day(value).isNull())

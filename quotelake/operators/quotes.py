@@ -62,6 +62,11 @@ def valid_quotes(records: DataFrame, keep_range: bool = False) -> DataFrame:
     return standardize(records, keep_range).where(is_valid())
 
 
+def clean_records(records: DataFrame) -> DataFrame:
+    """Each file's distinct valid quotes. Records that differ only in notation, open, high or low are one."""
+    return valid_quotes(records).select("source_file", *QUOTE_KEY, "price", "volume").distinct()
+
+
 def best_per_key(
     rows: DataFrame, key: Sequence[str] = QUOTE_KEY, precedence: Sequence[str] = DELIVERY_PRECEDENCE
 ) -> DataFrame:

@@ -74,7 +74,8 @@ BETAS = f"""
 SELECT symbol, count(*) AS days,
        if(min(market) < max(market), regr_slope(return_pct, market), NULL) AS beta,
        if(min(market) < max(market), regr_intercept(return_pct, market), NULL) AS alpha,
-       if(min(market) < max(market) AND min(return_pct) < max(return_pct), corr(return_pct, market), NULL) AS correlation
+       if(min(market) < max(market) AND min(return_pct) < max(return_pct),
+          corr(return_pct, market), NULL) AS correlation
 FROM (SELECT *, avg(return_pct) OVER (PARTITION BY date) AS market FROM {RETURNS} WHERE return_pct IS NOT NULL)
 GROUP BY symbol HAVING count(*) >= 20
 """

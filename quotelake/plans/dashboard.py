@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotelake.analytics import bars, market, returns
+from quotelake.analytics import aliases, bars, market, returns, splits
 from quotelake.operators import market_days, marts
 from quotelake.operators.quotes import latest_quotes
 from quotelake.sources.export import Export
@@ -24,6 +24,18 @@ def top_bottom_performers(spark: SparkSession, export_dir: str, k: int = 5) -> D
     return marts.best_and_worst(_variation(Export(spark, export_dir).table("gold_quotes")), k)
 
 
+def split_adjusted_performers(spark: SparkSession, export_dir: str, k: int = 5) -> DataFrame:
+    """The ``k`` best and ``k`` worst symbols of Silver, with prices restated so that a split is no move."""
+    adjusted = splits.adjust_for_splits(Export(spark, export_dir).spread("silver_quotes"))
+    return marts.best_and_worst(_variation(marts.as_daily_measures(splits.restated(adjusted))), k)
+
+
+def security_marts(spark: SparkSession, export_dir: str) -> DataFrame:
+    """The marts' measures per security instead of per symbol, so that a renamed one counts once and in full."""
+    silver = Export(spark, export_dir).table("silver_quotes")
+    return marts.symbol_summary(marts.as_daily_measures(aliases.merge_aliases(silver, aliases.group_aliases(silver))))
+
+
 def market_average(spark: SparkSession, export_dir: str) -> DataFrame:
     """The mean percentage price change over all symbols."""
     return marts.average_change(_variation(Export(spark, export_dir).table("gold_quotes")))

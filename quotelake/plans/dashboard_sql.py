@@ -1,5 +1,6 @@
 """The results of :mod:`quotelake.plans.dashboard`, stated in DuckDB SQL."""
 
+from quotelake.plans.analysis_sql import ALIAS_GROUPS
 from quotelake.plans.common_sql import MARKET_DAYS, RETURNS, as_gold, marts, valid, winners
 
 PRICE_VARIATION = f"SELECT symbol, first_price, last_price, change_pct FROM {marts(as_gold(winners('bronze_quotes')))}"
@@ -18,6 +19,15 @@ FROM {marts("gold_quotes")}, (VALUES ('top', -1), ('bottom', 1)) sides(side, sig
 WHERE change_pct IS NOT NULL QUALIFY place <= 5
 """
 
+MARTS_PER_SECURITY = f"""
+WITH merged AS (
+    SELECT group_symbol AS symbol, date, price, volume
+    FROM silver_quotes JOIN ({ALIAS_GROUPS}) USING (symbol)
+    QUALIFY row_number() OVER (PARTITION BY group_symbol, date ORDER BY processed_at DESC, price DESC, volume DESC) = 1)
+SELECT * FROM (SELECT symbol, count(*) AS days FROM merged GROUP BY symbol)
+JOIN {marts(as_gold("merged"))} USING (symbol)
+"""
+
 AVERAGE_CHANGE = f"SELECT count(change_pct) AS symbols, avg(change_pct) AS avg_change_pct FROM {marts('gold_quotes')}"
 
 MONTHLY_BEST_AND_WORST = """

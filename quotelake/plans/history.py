@@ -13,12 +13,12 @@ def daily_version_aggregate(spark: SparkSession, export_dir: str) -> DataFrame:
 
 def quote_revision_history(spark: SparkSession, export_dir: str) -> DataFrame:
     """Each successive version of a quote and the files that delivered it."""
-    return deliveries.revisions(Export(spark, export_dir).spread("bronze_quotes"))
+    return deliveries.revisions(Export(spark, export_dir).table("bronze_quotes"))
 
 
 def file_novelty(spark: SparkSession, export_dir: str) -> DataFrame:
     """What each Bronze file adds: new quotes, corrections or repeats."""
-    return deliveries.novelty_per_file(Export(spark, export_dir).spread("bronze_quotes"))
+    return deliveries.novelty_per_file(Export(spark, export_dir).table("bronze_quotes"))
 
 
 def prices_as_known(spark: SparkSession, export_dir: str) -> DataFrame:

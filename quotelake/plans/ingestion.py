@@ -6,7 +6,9 @@ from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from quotelake import schemas
 from quotelake.errors import FatalFileError
 from quotelake.functions.dates import utc_day
 from quotelake.jobs.audit import count_rows, read_runs
@@ -14,8 +16,8 @@ from quotelake.jobs.extract import extract
 from quotelake.jobs.housekeeping import compact_bronze
 from quotelake.jobs.silver import Step, ingest, rebuild
 from quotelake.operators.ledger import pending_files
-from quotelake.operators.quotes import change_feed, latest_quotes, to_ohlcv
-from quotelake.schemas import QUOTE_KEY, RANGE_COLUMNS
+from quotelake.operators.quotes import change_feed, clean_records, latest_quotes, to_ohlcv
+from quotelake.sources.bronze import BronzeTables
 from quotelake.sources.export import Export
 
 # The run time that jobs on an export get by default. It is fixed, so that their results repeat.
@@ -52,7 +54,8 @@ def bronze_json_scan(spark: SparkSession, export_dir: str) -> DataFrame:
 def bronze_compaction(spark: SparkSession, export_dir: str) -> DataFrame:
     """Compact all Bronze records into a columnar archive by landing month and read it back."""
     export = Export(spark, export_dir)
-    return compact_bronze(spark, export.restore().root, bronze=export.bronze())
+    bronze = BronzeTables(export.table("bronze_files"), export.table("bronze_quotes"))
+    return compact_bronze(spark, export.restore().root, bronze=bronze)
 
 
 def typed_ohlcv(spark: SparkSession, export_dir: str) -> DataFrame:
@@ -60,6 +63,11 @@ def typed_ohlcv(spark: SparkSession, export_dir: str) -> DataFrame:
     return to_ohlcv(Export(spark, export_dir).spread("bronze_quotes"))
 
 
+def clean_bronze_records(spark: SparkSession, export_dir: str) -> DataFrame:
+    """What is left of each Bronze file after typing, validation and the removal of its repeats."""
+    return clean_records(Export(spark, export_dir).spread("bronze_quotes"))
+
+
 def json_files_to_silver(spark: SparkSession, export_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """The first load: create Silver and its ledger from a folder of JSON array files."""
     lake = Export(spark, export_dir).restore("bronze_uploads")
@@ -80,7 +88,7 @@ def silver_widen_to_ohlcv(spark: SparkSession, export_dir: str, run_time: dateti
     export = Export(spark, export_dir)
     lake = export.restore("silver_quotes", "processed_files")
     ingest(spark, lake.root, run_time, bronze=export.bronze(), keep_range=True)
-    return lake.silver.read().select(*QUOTE_KEY, *RANGE_COLUMNS, "price", "volume")
+    return lake.silver.read().to(StructType.fromDDL(schemas.RANGED_QUOTES))
 
 
 def silver_change_feed(spark: SparkSession, export_dir: str) -> DataFrame:

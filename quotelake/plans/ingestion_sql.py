@@ -28,7 +28,11 @@ SELECT coalesce(strftime({utc_day("landed_at")}, '%Y-%m'), 'unlisted') AS landin
 FROM bronze_quotes q LEFT JOIN bronze_files USING (source_file)
 """
 
-TYPED_RECORDS = f"SELECT source_file, symbol, date, open, high, low, price AS close, volume FROM {typed('bronze_quotes')}"
+TYPED_RECORDS = f"""
+SELECT source_file, symbol, date, open, high, low, price AS close, volume FROM {typed("bronze_quotes")}
+"""
+
+CLEAN_RECORDS = f"SELECT DISTINCT source_file, symbol, date, price, volume FROM {valid('bronze_quotes')}"
 
 FIRST_SILVER = f"""
 SELECT symbol, date, price, volume, TIMESTAMPTZ '2025-04-05 00:00:00+00' AS processed_at, source_file

@@ -36,12 +36,14 @@ RUN_SUMMARIES = r"""
 WITH entries AS (
     SELECT log_file, line_no, part.level, part.message,
            try_strptime(part.time, '%Y-%m-%d %H:%M:%S,%g') AT TIME ZONE 'UTC' AS logged_at
-    FROM (SELECT *, regexp_extract(log_line, '(?s)^(\d{4}-\d\d-\d\d \d\d:\d\d:\d\d,\d{3}) - (INFO|WARNING|ERROR) - (.*)$',
+    FROM (SELECT *, regexp_extract(log_line,
+                                   '(?s)^(\d{4}-\d\d-\d\d \d\d:\d\d:\d\d,\d{3}) - (INFO|WARNING|ERROR) - (.*)$',
                                    ['time', 'level', 'message']) AS part
           FROM run_logs)
     WHERE logged_at IS NOT NULL
 ), placed AS (
-    SELECT *, max(if(message = 'run started', line_no, NULL)) OVER (PARTITION BY log_file ORDER BY line_no) AS start_line,
+    SELECT *,
+           max(if(message = 'run started', line_no, NULL)) OVER (PARTITION BY log_file ORDER BY line_no) AS start_line,
            regexp_extract(message, '^records (read|kept|dropped): (\d+)$', ['kind', 'n']) AS counter
     FROM entries
 )

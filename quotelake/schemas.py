@@ -33,6 +33,8 @@ BRONZE_RECORDS = text_columns(("source_file", *RAW_FIELDS))
 BRONZE_JSON = text_columns(RECORD_MEMBERS.values())
 LEDGER = "source_file string"
 SILVER = "symbol string, date date, price double, volume bigint, processed_at timestamp"
+SILVER_WITH_ORIGIN = f"{SILVER}, source_file string"
+RANGED_QUOTES = "symbol string, date date, open double, high double, low double, price double, volume bigint"
 GOLD = (
     "symbol string, date date, avg_price double, max_price double, min_price double, avg_volume double, "
     "last_run_at timestamp, year int, month int, day int"

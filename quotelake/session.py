@@ -12,6 +12,8 @@ SETTINGS = {
     # Quotes compress so well that a megabyte of them is still worth several tasks.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A refresh runs more than the default of 100 generated classes, and an evicted one is compiled anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -1,6 +1,6 @@
 """The Bronze layer: raw records, exactly as they were delivered.
 
-Bronze is a folder of JSON files or, once compacted, a pair of tables. Jobs see both through the
+Bronze is a folder of JSON files or, in an export, a pair of tables. Jobs see both through the
 :class:`Bronze` protocol.
 """
 
@@ -47,7 +47,7 @@ class Bronze(Protocol):
 
 @dataclass(frozen=True)
 class BronzeTables:
-    """Bronze as a table of files and a table of their records, such as the compacted archive."""
+    """Bronze as a table of files and a table of their records."""
 
     files: DataFrame
     records: DataFrame

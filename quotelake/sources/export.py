@@ -27,12 +27,6 @@ TABLE_SCHEMAS = {
 # A table below this size has too few row groups for its scan to keep several cores busy.
 _SMALL_TABLE_BYTES = 16 * 2**20
 _BYTES_PER_TASK = 128 * 2**10
-_SPREAD_KEYS = {
-    "api_responses": "response_id",
-    "bronze_uploads": "source_file",
-    "bronze_quotes": "raw_close",
-    "silver_quotes": "symbol",
-}
 
 
 @dataclass(frozen=True)
@@ -78,9 +72,9 @@ class Export:
                 case "bronze_uploads":
                     lake.bronze.write_uploads(self.table(name))
                 case "processed_files":
-                    lake.ledger.attach(self.path(name), TABLE_SCHEMAS[name])
+                    lake.ledger.attach(self.path(name), schemas.LEDGER)
                 case "silver_quotes":
-                    lake.silver.attach(self.path(name), TABLE_SCHEMAS[name])
+                    lake.silver.attach(self.path(name), schemas.SILVER_WITH_ORIGIN)
                 case "gold_quotes":
                     lake.write_gold(cluster_by_day(self.table(name)))
                 case _:
@@ -90,4 +84,7 @@ class Export:
     def _dealt_out(self, name: str, rows: DataFrame) -> DataFrame:
         size = Folder(self.spark, self.path(name)).size()
         tasks = min(size // _BYTES_PER_TASK, self.spark.sparkContext.defaultParallelism)
-        return rows.repartition(tasks, _SPREAD_KEYS[name]) if tasks > 1 and size < _SMALL_TABLE_BYTES else rows
+        if tasks < 2 or size >= _SMALL_TABLE_BYTES:
+            return rows
+        # Silver is analysed symbol by symbol, so this is the shuffle that its queries need anyway.
+        return rows.repartition(tasks, "symbol" if name == "silver_quotes" else "_metadata.row_index")

@@ -20,7 +20,7 @@ from quotelake import schemas
 from quotelake.operators.marts import MARTS, Mart
 from quotelake.sources.bronze import BronzeFolder
 from quotelake.sources.partitions import overwrite_partitions, read_if_present
-from quotelake.sources.snapshots import MonthlyTable, SnapshotTable
+from quotelake.sources.snapshots import MonthlyTable, SnapshotLog, SnapshotTable
 
 SILVER = "02-silver"
 GOLD = "03-gold"
@@ -29,7 +29,6 @@ DISTINCT_QUOTES = "distinct_quotes"
 ARCHIVE = "archive"
 QUARANTINE = "quarantine"
 LEDGER = "metadata/processed_files"
-GOLD_SOURCES = "metadata/gold_sources"
 STREAMS = "metadata/streams"
 RUN_LOG = "logs/runs"
 FILE_QUALITY_LOG = "logs/file_quality"
@@ -66,7 +65,23 @@ class Lake:
     @cached_property
     def silver(self) -> MonthlyTable:
         """The current quote of every symbol and date."""
-        return MonthlyTable(self.spark, self.path(SILVER), f"{schemas.SILVER}, source_file string")
+        return MonthlyTable(self.spark, self.path(SILVER), schemas.SILVER_WITH_ORIGIN)
+
+    @cached_property
+    def gold_sources(self) -> SnapshotLog:
+        """The versions of Silver that Gold was built from. They lie inside Gold, so they go when it goes."""
+        return SnapshotLog(self.spark, self.path(GOLD, "_sources"))
+
+    @cached_property
+    def archive(self) -> SnapshotTable:
+        """Raw Bronze records in columnar form."""
+        schema = f"{schemas.BRONZE_RECORDS}, landing_month string"
+        return SnapshotTable(self.spark, self.path(ARCHIVE), schema, partition_by="landing_month")
+
+    @cached_property
+    def quarantine(self) -> SnapshotTable:
+        """The raw Bronze records that break a quality rule."""
+        return SnapshotTable(self.spark, self.path(QUARANTINE), f"{schemas.BRONZE_RECORDS}, broken_rules string")
 
     def read_gold(self) -> DataFrame:
         """Every Parquet file of Gold. Filters on ``year``, ``month`` and ``day`` skip whole folders."""

@@ -14,6 +14,7 @@ import json
 import uuid
 from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, replace
+from functools import reduce
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +29,8 @@ EXTERNAL = "external"
 # An append folds the table into one part instead of letting it grow beyond this many.
 MAX_APPENDED_PARTS = 32
 
+Merge = Callable[[DataFrame, DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Snapshot:
@@ -39,21 +42,49 @@ class Snapshot:
 
     def only(self, names: Collection[str]) -> "Snapshot":
         """This version narrowed to the parts that may hold rows of the given ones."""
-        return replace(self, parts={name: path for name, path in self.parts.items() if name in {EXTERNAL, *names}})
+        wanted = {EXTERNAL, *names}
+        return replace(self, parts={name: path for name, path in self.parts.items() if name in wanted})
 
-    def changed_since(self, other: "Snapshot") -> "Snapshot":
+    def without(self, other: "Snapshot") -> "Snapshot":
         """This version narrowed to the parts that ``other`` does not share."""
         return replace(self, parts={name: path for name, path in self.parts.items() if other.parts.get(name) != path})
 
 
+class SnapshotLog:
+    """A folder of snapshots, one immutable file per version."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._folder = Folder(spark, path)
+
+    def latest_version(self) -> int:
+        """The greatest version, 0 if there is none."""
+        name = self._folder.last_name("[0-9]*.json")
+        return int(name.removesuffix(".json")) if name else 0
+
+    def read(self, version: int) -> Snapshot:
+        """One version."""
+        return Snapshot(**json.loads(self._folder.read_text(f"{version:010d}.json")))
+
+    def add(self, snapshot: Snapshot) -> None:
+        """Store a new version, unless another writer has taken its number."""
+        try:
+            self._folder.create_text(f"{snapshot.version:010d}.json", json.dumps(asdict(snapshot), indent=1))
+        except FileExistsError as error:
+            raise ConcurrentWriteError(f"{error} was written by another run") from error
+
+
 class SnapshotTable:
-    """A table that can be replaced or appended to in one step. It expects one writer at a time."""
+    """A table that can be replaced or appended to in one step. It expects one writer at a time.
 
-    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
+    With ``partition_by``, each write is laid out in folders by that column, which filters can skip.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: str | None = None) -> None:
         self.spark = spark
         self.path = path
         self._empty_schema = schema
-        self._snapshots = Folder(spark, f"{path}/_snapshots")
+        self._partition_columns = [partition_by] if partition_by else []
+        self._log = SnapshotLog(spark, f"{path}/_snapshots")
 
     def exists(self) -> bool:
         """Whether anything, even an empty version, was ever stored."""
@@ -61,13 +92,9 @@ class SnapshotTable:
         return bool(current.version or current.parts)
 
     def current(self) -> Snapshot:
-        """The latest published version."""
-        return self.snapshot(self._latest_version())
-
-    def snapshot(self, version: int) -> Snapshot:
-        """A version by number. Version 0 is whatever plain Parquet files lie in the table's folder."""
-        if version:
-            return Snapshot(**json.loads(self._snapshots.read_text(_snapshot_file(version))))
+        """The latest published version. Before the first, whatever plain Parquet files lie in the table's folder."""
+        if version := self._log.latest_version():
+            return self._log.read(version)
         if Folder(self.spark, self.path).has("*.parquet"):
             return Snapshot(0, self._schema_of(f"{self.path}/*.parquet"), {EXTERNAL: "*.parquet"})
         return Snapshot(0, self._empty_schema, {})
@@ -75,17 +102,21 @@ class SnapshotTable:
     def read(self, snapshot: Snapshot | None = None) -> DataFrame:
         """The rows of a version, by default the latest. An absent table is empty; a damaged one raises."""
         snapshot = snapshot or self.current()
+        reader = self.spark.read.schema(snapshot.schema)
         paths = [path if urlparse(path).scheme else f"{self.path}/{path}" for path in snapshot.parts.values()]
-        return self.spark.read.schema(snapshot.schema).parquet(*paths)
+        if self._partition_columns and paths:
+            # Spark discovers partitions below one root at a time.
+            return reduce(lambda some, more: some.unionByName(more), map(reader.parquet, paths))
+        return reader.parquet(*paths)
 
     def attach(self, parquet_path: str, schema: str | None = None) -> None:
         """Make Parquet data stored elsewhere the table's content, without copying or ever changing it."""
         parts = {EXTERNAL: Folder(self.spark, parquet_path).uri}
-        self.publish(Snapshot(self._latest_version() + 1, schema or self._schema_of(parquet_path), parts))
+        self.publish(Snapshot(self._log.latest_version() + 1, schema or self._schema_of(parquet_path), parts))
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. The old version is not read, so this also repairs a damaged table."""
-        self.publish(Snapshot(self._latest_version() + 1, _ddl(rows), self._write(rows)))
+        self.publish(Snapshot(self._log.latest_version() + 1, _ddl(rows), self._write(rows)))
 
     def append(self, rows: DataFrame) -> None:
         """Add all of ``rows`` or, after a failure, none of them."""
@@ -97,19 +128,17 @@ class SnapshotTable:
 
     def publish(self, snapshot: Snapshot) -> None:
         """Make a prepared version visible to readers."""
-        try:
-            self._snapshots.create_text(_snapshot_file(snapshot.version), json.dumps(asdict(snapshot), indent=1))
-        except FileExistsError as error:
-            raise ConcurrentWriteError(f"version {snapshot.version} of {self.path} already exists") from error
+        self._log.add(snapshot)
 
     def _write(self, rows: DataFrame) -> dict[str, str]:
-        folder = _new_data_folder()
-        rows.write.parquet(f"{self.path}/{folder}")
+        folder = self._write_folder(rows, *self._partition_columns)
         return {folder: folder}
 
-    def _latest_version(self) -> int:
-        name = self._snapshots.last_name("[0-9]*.json")
-        return int(name.removesuffix(".json")) if name else 0
+    def _write_folder(self, rows: DataFrame, *partition_by: str) -> str:
+        """Write a new data folder. Rebalancing evens out its files: small inputs merge, a huge partition splits."""
+        folder = f"data/{uuid.uuid4().hex}"
+        rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by).parquet(f"{self.path}/{folder}")
+        return folder
 
     def _schema_of(self, parquet_path: str) -> str:
         return _ddl(self.spark.read.parquet(parquet_path))
@@ -121,17 +150,18 @@ class MonthlyTable(SnapshotTable):
     A merge rewrites only the months it touches, so its cost follows the new data, not the history.
     """
 
-    def stage_merge(self, incoming: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> Snapshot:
+    def stage_merge(self, incoming: DataFrame, merge: Merge) -> Snapshot:
         """Write ``merge(stored, incoming)`` for the months of ``incoming``; readers see it once it is published.
 
         The merged rows set the schema. Months that lack a new column read it as null.
         """
         base = self.current()
-        touched = base.only(months_of(incoming) if base.parts.keys() - {EXTERNAL} else ())
+        has_months = base.parts.keys() - {EXTERNAL}
+        touched = base.only(months_of(incoming)) if has_months else base
         rows = merge(self.read(touched), incoming)
-        return Snapshot(base.version + 1, _ddl(rows), base.changed_since(touched).parts | self._write(rows))
+        return Snapshot(base.version + 1, _ddl(rows), base.without(touched).parts | self._write(rows))
 
-    def merge(self, incoming: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+    def merge(self, incoming: DataFrame, merge: Merge) -> None:
         """Stage a merge and publish it."""
         self.publish(self.stage_merge(incoming, merge))
 
@@ -140,11 +170,8 @@ class MonthlyTable(SnapshotTable):
         self.merge(rows, lambda stored, incoming: stored.unionByName(incoming))
 
     def _write(self, rows: DataFrame) -> dict[str, str]:
-        folder = _new_data_folder()
-        target = f"{self.path}/{folder}"
-        labelled = rows.withColumn("part_month", month_label(F.col("date")))
-        labelled.hint("rebalance", "part_month").write.partitionBy("part_month").parquet(target)
-        written = Folder(self.spark, target).names("part_month=*")
+        folder = self._write_folder(rows.withColumn("part_month", month_label(F.col("date"))), "part_month")
+        written = Folder(self.spark, f"{self.path}/{folder}").names("part_month=*")
         return {name.removeprefix("part_month="): f"{folder}/{name}" for name in written}
 
 
@@ -154,13 +181,5 @@ def months_of(rows: DataFrame) -> set[str]:
     return {month for (month,) in first_days.select(month_label(F.col("first_day"))).collect()}
 
 
-def _snapshot_file(version: int) -> str:
-    return f"{version:010d}.json"
-
-
-def _new_data_folder() -> str:
-    return f"data/{uuid.uuid4().hex}"
-
-
 def _ddl(rows: DataFrame) -> str:
     return rows.schema.toNullable().toDDL()

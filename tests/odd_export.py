@@ -79,7 +79,8 @@ def _uploads(draw: random.Random) -> list[tuple]:
         return [dict(zip(RECORD_MEMBERS.values(), _record(draw), strict=True)) for _ in range(count)]
 
     clean = {"symbol": 'q"\\\n', "date": DATES[0], "4. close": "1", "5. volume": "1", "Symbol": "other"}
-    bodies = ["", " ", "[ ]", "null", "text", json.dumps(clean), json.dumps([clean]) * 2, json.dumps([clean])[:-1], "[{}]"]
+    array = json.dumps([clean])
+    bodies = ["", " ", "[ ]", "null", "text", json.dumps(clean), array * 2, array[:-1], "[{}]"]
     bodies += [json.dumps([clean, clean | {"date": ""}]), json.dumps([clean | {"5. volume": None, "date": "x"}])]
     files = [(name, json.dumps(elements(30), ensure_ascii=draw.random() < 0.5)) for name in FILES]
     return files + [(f"01-bronze/odd{number}.gz", body) for number, body in enumerate(bodies)]
@@ -97,9 +98,13 @@ def _silver(draw: random.Random) -> list[tuple]:
         "DOUBLES": [(day, 2.0**number, 2**53 + 1) for number, day in enumerate(days[:30])],
         "ONE_DAY": [(date(2020, 2, 29), 5, 0)],
         "TWO_DAYS": [(days[0], 5, 1), (days[-1], 50, 1)],
-        "OUTLIERS": [(day, 100 + (4.0 ** (number // 12) / 500 if number % 12 == 1 else 0), 3) for number, day in enumerate(days)],
+        "OUTLIERS": [(day, 100 + (4.0 ** (n // 12) / 500 if n % 12 == 1 else 0), 3) for n, day in enumerate(days)],
     }
-    return [(symbol, day, float(price), volume, NOON) for symbol, quotes in histories.items() for day, price, volume in quotes]
+    return [
+        (symbol, day, float(price), volume, NOON)
+        for symbol, quotes in histories.items()
+        for day, price, volume in quotes
+    ]
 
 
 def _gold(draw: random.Random) -> list[tuple]:
@@ -117,7 +122,8 @@ def _log_lines(draw: random.Random) -> list[tuple]:
     messages = ["run started", "run ended", "records read: 007", "records kept: 5", "records dropped: 2"] * 3
     messages += ["run started ", "run ended\n", "records read: -1", "records read: 5 - more", "a - run started", ""]
     times = ["2024-03-31 02:30:00,000", "2024-03-31 02:30:01,500", "2024-09-29 02:15:00,001"] * 4
-    times += ["2024-02-30 00:00:00,000", "2024-03-31 25:00:00,000", "2024-03-31 02:30:00.000", " 2024-03-31 02:30:00,000"]
+    times += ["2024-02-30 00:00:00,000", "2024-03-31 25:00:00,000"]
+    times += ["2024-03-31 02:30:00.000", " 2024-03-31 02:30:00,000"]
     levels = ["INFO"] * 12 + ["WARNING", "ERROR", "DEBUG", "info"]
     return [
         (log_file, line_no, " - ".join(map(draw.choice, (times, levels, messages))))

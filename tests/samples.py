@@ -39,7 +39,9 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     return sorted((tuple(row.values()) for row in rows), key=lambda row: [(value is not None, value) for value in row])
 
 
-def record(source_file: str, symbol: str | None, raw_date: str | None, close: str | None, volume: str | None = "1") -> tuple:
+def record(
+    source_file: str, symbol: str | None, raw_date: str | None, close: str | None, volume: str | None = "1"
+) -> tuple:
     """A raw Bronze record without open, high and low."""
     return source_file, symbol, raw_date, None, None, None, close, volume
 
@@ -54,7 +56,9 @@ def silver_rows(prices: Mapping[str, Sequence], volumes: Mapping[str, Sequence]
     ]
 
 
-def silver(spark: SparkSession, prices: Mapping[str, Sequence], volumes: Mapping[str, Sequence] | None = None) -> DataFrame:
+def silver(
+    spark: SparkSession, prices: Mapping[str, Sequence], volumes: Mapping[str, Sequence] | None = None
+) -> DataFrame:
     """:func:`silver_rows` as a DataFrame."""
     return table(spark, silver_rows(prices, volumes), schemas.SILVER)
 

@@ -13,7 +13,9 @@ from quotelake.analytics.aliases import group_aliases
 from quotelake.analytics.components import connected_components
 from quotelake.analytics.indicators import exponential_averages
 from quotelake.analytics.splits import adjust_for_splits
+from quotelake.plans.dashboard import split_adjusted_performers
 from quotelake.session import temporary_setting
+from tests.odd_export import write_export
 from tests.samples import NOON, day, rows_of, silver, silver_rows, table
 
 
@@ -38,7 +40,8 @@ def test_exponential_averages_follow_the_recurrence_over_decades(spark):
     prices[[0, 412, 413, 4_000]] = 1e60, 1e-6, 1e9, 1e200
     averages = np.array([row[2:] for row in rows_of(exponential_averages(silver(spark, {"A": prices})))])
     for column, span in enumerate((12, 26)):
-        np.testing.assert_allclose(averages[:, column], pd.Series(prices).ewm(span=span, adjust=False).mean(), rtol=1e-11)
+        expected = pd.Series(prices).ewm(span=span, adjust=False).mean()
+        np.testing.assert_allclose(averages[:, column], expected, rtol=1e-11)
 
 
 def test_components_span_tasks_and_batches(spark):
@@ -59,13 +62,14 @@ def test_aliases_need_five_traded_days_and_connect_over_any_number_of_steps(spar
     rows = silver_rows(histories, {"IDLE": [0] * 9, "IDLE2": [0] * 9})
     groups = rows_of(group_aliases(table(spark, rows, schemas.SILVER)))
     assert groups == brute_force_groups(rows)
-    assert {("OLD", "MIDDLE", 3), ("FOUR_DAYS", "FOUR_DAYS", 1), ("IDLE2", "IDLE2", 1), ("COPY7", "COPY0", 300)} < set(groups)
+    assert {("OLD", "MIDDLE", 3), ("COPY7", "COPY0", 300)} < set(groups)
+    assert {("FOUR_DAYS", "FOUR_DAYS", 1), ("IDLE2", "IDLE2", 1)} < set(groups)
 
 
 def test_links_between_symbols_that_are_no_hub_are_found(spark, monkeypatch):
     monkeypatch.setattr(pairs, "TILE_ROWS", 10)
     draw = random.Random(6)
-    rows = [(f"S{number}", day(step), float(draw.randint(1, 9)), 1, NOON) for number in range(250) for step in range(10)]
+    rows = [(f"S{n}", day(step), float(draw.randint(1, 9)), 1, NOON) for n in range(250) for step in range(10)]
     expected = brute_force_groups(rows)
     assert 20 < sum(size > 1 for _, _, size in expected) < 230
     assert rows_of(group_aliases(table(spark, rows, schemas.SILVER))) == expected
@@ -89,7 +93,14 @@ def test_planted_splits_are_undone_and_nothing_else_is(spark):
 
     adjusted = adjust_for_splits(silver(spark, prices | others, volumes)).toPandas().sort_values("date")
     found = adjusted.dropna(subset="split_ratio").set_index(["symbol", "date"]).split_ratio.to_dict()
-    assert found == pytest.approx({(s, day(at)): ratio for s, splits in planted.items() for at, ratio in splits.items()})
+    expected = {(symbol, day(at)): ratio for symbol, splits in planted.items() for at, ratio in splits.items()}
+    assert found == pytest.approx(expected)
     for symbol in planted:
         np.testing.assert_allclose(adjusted[adjusted.symbol == symbol].adjusted_price, true_prices)
     np.testing.assert_allclose(adjusted.adjusted_price * adjusted.adjusted_volume, adjusted.price * adjusted.volume)
+
+
+def test_a_split_makes_no_performer(spark, tmp_path):
+    prices = {"SPLIT": [100] * 9 + [25] * 9, "REVERSE": [1] * 9 + [5] * 9, "UP": [10, 11], "DOWN": [10, 9], "": [3]}
+    performers = split_adjusted_performers(spark, write_export(tmp_path, {"silver_quotes": silver_rows(prices)}), k=1)
+    assert rows_of(performers, "side", "symbol", "change_pct") == [("bottom", "DOWN", -10.0), ("top", "UP", 10.0)]

@@ -83,7 +83,8 @@ def test_a_refresh_from_the_command_line_fills_every_layer_and_repeats(spark, la
     for _ in range(2):
         command(spark, "refresh", lake.root)
         assert rows_of(lake.read_marts()) == expected
-    assert sorted(gold_days(lake)) == [f"year=2024/{rest}" for rest in ("month=01/day=02", "month=01/day=03", "month=02/day=01")]
+    days = ["year=2024/month=01/day=02", "year=2024/month=01/day=03", "year=2024/month=02/day=01"]
+    assert sorted(gold_days(lake)) == days
     assert stored_order(lake, "avg_price") == ["BBB", "AAA", "CCC"]
     assert stored_order(lake, "total_volume") == stored_order(lake, "price_variation") == ["AAA", "BBB", "CCC"]
     assert rows_of(best_and_worst(lake.read_marts(), k=1), "side", "symbol") == [("bottom", "BBB"), ("top", "AAA")]
@@ -124,6 +125,16 @@ def test_gold_replaces_its_days_whole_and_ignores_other_files(spark, lake):
     assert publish_marts(spark, lake.root) == {"gold_rows_read": 3, "symbols": 2}
 
 
+def test_an_incremental_build_skips_untouched_months_and_equals_a_full_one(spark, lake):
+    lake.silver.replace(silver(spark, {"A": [1, *[None] * 40, 2]}))
+    build_gold(spark, lake.root, incremental=True)
+    lake.silver.append(silver(spark, {"B": [3]}))
+    assert build_gold(spark, lake.root, incremental=True) == {"gold_rows_written": 2}
+    incremental = rows_of(lake.read_gold())
+    assert build_gold(spark, lake.root) == {"gold_rows_written": 3}
+    assert rows_of(lake.read_gold()) == incremental
+
+
 def test_only_changed_days_are_rewritten_even_after_several_ingestions(spark, lake):
     land(lake, "a", upload(*[(symbol, f"2024-01-0{number}", "1", "1") for symbol in "AB" for number in (1, 2)]))
     ingest(spark, lake.root, NOON)
@@ -148,7 +159,7 @@ def test_housekeeping_repeats_without_doubling_and_leaves_bronze_alone(spark, la
         command(spark, job, lake.root)
     assert [run["counts"] for run in read_runs(lake, "compact").collect()] == [{"records_archived": 12}] * 2
     assert [run["counts"] for run in read_runs(lake, "quarantine").collect()] == [{"records_quarantined": 5}] * 2
-    assert len(list(Path(lake.path(ARCHIVE)).glob("landing_month=*/*.parquet"))) == 1
+    assert len(list(Path(lake.path(ARCHIVE)).glob("data/*/landing_month=*/*.parquet"))) == 1
     assert files_below(lake.bronze.path) == bronze
 
 

@@ -1,5 +1,7 @@
 """Every query whose whole result SQL can state, compared with that statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from quotelake.plans import (
@@ -27,6 +29,7 @@ STATEMENTS = {
     ingestion.bronze_json_scan: ingestion_sql.SCANNED_UPLOADS,
     ingestion.bronze_compaction: ingestion_sql.ARCHIVED_RECORDS,
     ingestion.typed_ohlcv: ingestion_sql.TYPED_RECORDS,
+    ingestion.clean_bronze_records: ingestion_sql.CLEAN_RECORDS,
     ingestion.json_files_to_silver: ingestion_sql.FIRST_SILVER,
     ingestion.bronze_to_silver: ingestion_sql.UPSERTED_SILVER,
     ingestion.silver_widen_to_ohlcv: ingestion_sql.WIDENED_SILVER,
@@ -45,6 +48,7 @@ STATEMENTS = {
     dashboard.price_variation: dashboard_sql.PRICE_VARIATION,
     dashboard.mart_rankings: dashboard_sql.RANKINGS,
     dashboard.top_bottom_performers: dashboard_sql.BEST_AND_WORST,
+    dashboard.security_marts: dashboard_sql.MARTS_PER_SECURITY,
     dashboard.market_average: dashboard_sql.AVERAGE_CHANGE,
     dashboard.monthly_performers: dashboard_sql.MONTHLY_BEST_AND_WORST,
     dashboard.trailing_changes: dashboard_sql.TRAILING_CHANGES,
@@ -93,8 +97,21 @@ STATEMENTS = {
 }
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, export_dir, odd_export_dir):
+    """A future for each selected case. They run a few at a time, as one alone leaves most cores idle."""
+    folders = {"sample": export_dir, "odd": odd_export_dir}
+
+    def compare(export, query):
+        assert_matches_sql(query(spark, folders[export]), STATEMENTS[query], folders[export])
+
+    selected = [item for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(4) as pool:
+        yield {item.nodeid: pool.submit(compare, **item.callspec.params) for item in selected}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("export", ["sample", "odd"])
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-@pytest.mark.parametrize("export", ["export_dir", "odd_export_dir"])
-def test_query_matches_its_sql(spark, request, export, query):
-    folder = request.getfixturevalue(export)
-    assert_matches_sql(query(spark, folder), STATEMENTS[query], folder)
+def test_query_matches_its_sql(request, comparisons, export, query):
+    comparisons[request.node.nodeid].result()

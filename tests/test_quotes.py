@@ -50,7 +50,8 @@ def test_a_record_is_rejected_with_every_rule_it_breaks(spark):
 
 
 def test_a_late_file_wins_an_upsert_but_not_a_stream_merge(spark):
-    stored = table(spark, [("A", day(0), 9.0, 1, "new"), ("B", day(0), 9.0, 1, None), ("C", day(0), 9.0, 1, None)], QUOTES)
+    origins = {"A": "new", "B": None, "C": None}
+    stored = table(spark, [(symbol, day(0), 9.0, 1, origin) for symbol, origin in origins.items()], QUOTES)
     late = table(spark, [("A", day(0), 1.0, 1, "earlier"), ("B", day(0), 1.0, 1, "earlier")], QUOTES)
     assert rows_of(upsert(stored, late), "symbol", "price") == [("A", 1.0), ("B", 1.0), ("C", 9.0)]
     assert rows_of(keep_best(stored, late), "symbol", "price") == [("A", 9.0), ("B", 1.0), ("C", 9.0)]
@@ -73,7 +74,9 @@ def test_all_missing_and_clashing_columns_are_named(spark):
         conform_silver(silver(spark, {"A": [1]}).toDF("symbol", "date", " Volume", "volume", "note"))
 
 
-@pytest.mark.parametrize(("value", "kind"), [("2024-01-01", "string"), (datetime(2024, 1, 1, 23, tzinfo=UTC), "timestamp")])
+@pytest.mark.parametrize(
+    ("value", "kind"), [("2024-01-01", "string"), (datetime(2024, 1, 1, 23, tzinfo=UTC), "timestamp")]
+)
 def test_a_stored_date_of_another_type_becomes_a_date(spark, value, kind):
     stored = table(spark, [("A", value, 1.0, 1, NOON)], schemas.SILVER.replace("date date", f"date {kind}"))
     assert rows_of(conform_silver(stored), "date") == [(date(2024, 1, 1),)]

@@ -69,7 +69,7 @@ def test_a_late_file_corrects_its_month_and_an_invalid_correction_removes_nothin
     land(loaded, "a.json", upload(("A", "2024-01-01", "9", "2"), ("A", "2024-02-01", "n/a", "1")))
     ingest(spark, loaded.root, NEXT_DAY)
     assert rows_of(loaded.silver.read(), "price", "processed_at") == [(9.0, NEXT_DAY), (11.0, NOON)]
-    assert list(loaded.silver.current().changed_since(before).parts) == ["2024-01"]
+    assert list(loaded.silver.current().without(before).parts) == ["2024-01"]
 
 
 def test_an_empty_bronze_fails_and_is_audited(spark, lake):
@@ -117,7 +117,8 @@ def test_a_strict_run_merges_nothing_until_the_fatal_file_is_mended(spark, loade
     with pytest.raises(FatalFileError, match="01-bronze/x.json: bad_date"):
         ingest(spark, loaded.root, NEXT_DAY, strict=True)
     assert stored_state(loaded) == before
-    assert ("failed", "01-bronze/x.json", "bad_date") in rows_of(read_runs(loaded, "ingest"), "status", "failed_file", "reason")
+    failures = read_runs(loaded, "ingest").where("status = 'failed'")
+    assert rows_of(failures, "failed_file", "reason") == [("01-bronze/x.json", "bad_date")]
 
     land(loaded, "x.json", upload(("C", "2024-02-01", "1", "1")))
     ingest(spark, loaded.root, NEXT_DAY, strict=True)

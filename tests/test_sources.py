@@ -43,7 +43,7 @@ def test_a_merge_rewrites_only_its_months_and_may_add_columns(spark, tmp_path):
     monthly.replace(table(spark, [(day(0), 1), (day(40), 2)], DATED))
     first = monthly.current()
     monthly.merge(table(spark, [(day(41), 3, "new")], f"{DATED}, note string"), add)
-    assert list(monthly.current().changed_since(first).parts) == ["2024-02"]
+    assert list(monthly.current().without(first).parts) == ["2024-02"]
     assert rows_of(monthly.read()) == [(day(0), 1, None), (day(40), 2, None), (day(41), 3, "new")]
     assert rows_of(monthly.read(first)) == [(day(0), 1), (day(40), 2)]
 
@@ -80,7 +80,8 @@ def test_uploads_keep_any_name_and_stay_inside_the_folder(spark, lake, tmp_path)
 
 def test_every_unreadable_file_gives_one_marked_row(lake):
     good = upload(("A", "2024-01-01", "1", "1"), ("B", "2024-01-01", "1", "1"))
-    broken = {"cut": good[:-20], "zero": "", "object": "{}", "tail": good + "x", "latin": good.replace("A", "é").encode("latin-1")}
+    not_utf8 = good.replace("A", "é").encode("latin-1")
+    broken = {"cut": good[:-20], "zero": "", "object": "{}", "tail": good + "x", "latin": not_utf8}
     for name, body in {"sub/good +1%.txt": good, "none.json": "[]", **broken}.items():
         land(lake, name, body)
     assert lake.bronze.listing().count() == 7
