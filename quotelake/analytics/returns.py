@@ -17,7 +17,8 @@ def priced(silver: DataFrame) -> DataFrame:
 
 def with_returns(silver: DataFrame) -> DataFrame:
     """The priced quotes with ``return_pct`` against the symbol's preceding row, however old; null on its first."""
-    return priced(silver).withColumn("return_pct", percent_change(F.lag("price").over(history()), F.col("price")))
+    quotes = priced(silver).withColumn("previous", F.lag("price").over(history()))
+    return quotes.withColumn("return_pct", percent_change(F.col("previous"), F.col("price"))).drop("previous")
 
 
 def returns_only(silver: DataFrame) -> DataFrame:

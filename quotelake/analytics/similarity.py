@@ -39,7 +39,8 @@ def similar_pairs(
     no more than writing out their pairs.
     """
     moving = return_vectors(silver, min_returns).where(F.exists("returns", lambda value: value != 0))
-    symbols = materialize(moving.withColumn("id", F.unhex(F.md5(F.struct("days", "returns").cast("string")))))
+    fingerprint = F.format_string("%016x%016x", F.xxhash64("days", "returns"), F.xxhash64("returns", "days"))
+    symbols = materialize(moving.withColumn("id", F.unhex(fingerprint)))
     copies = symbols.groupBy("id").count()
     selves = copies.where("count > 1").selectExpr("id AS id_a", "id AS id_b", "1D AS similarity")
     matches = close_vectors(symbols.drop("symbol").dropDuplicates(["id"]), threshold, miss_rate).union(selves)

@@ -18,7 +18,7 @@ from quotelake.jobs.refresh import refresh_lake
 from quotelake.jobs.silver import ingest, rebuild
 from quotelake.session import build_session
 from quotelake.sources.lake import Lake
-from quotelake.streaming.uploads import ingest_uploads
+from quotelake.streaming.uploads import ingest_folder
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -55,7 +55,7 @@ def build_parser() -> argparse.ArgumentParser:
     gold = job("gold", "write Silver's days to Gold")
     gold.add_argument("--changed-days", action="store_true", help="only the days that changed since the last run")
     job("marts", "publish the marts from Gold")
-    job("watch", "upsert new Bronze uploads into Silver as a stream, then stop")
+    job("watch", "upsert new Bronze files into Silver as a stream, then stop")
     job("compact", "copy Bronze into a columnar archive")
     job("quarantine", "store the Bronze records that break a quality rule")
     job("import-ledger", "add the file names of a JSON list to the ledger").add_argument("names", help="the JSON file")
@@ -114,7 +114,7 @@ def _run_stage(lake: Lake, options: argparse.Namespace) -> dict[str, int]:
         case "marts":
             return publish_marts(spark, root)
         case "watch":
-            return {"files_seen": ingest_uploads(spark, root).count()}
+            return {"files_seen": ingest_folder(spark, root).count()}
         case "compact":
             return {"records_archived": compact_bronze(spark, root).count()}
         case "quarantine":

@@ -10,18 +10,20 @@ from pyspark.sql import functions as F
 
 # Possessive quantifiers keep the match linear on long runs of digits.
 _NUMBER = r"\A *+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+ *+\z"
+_ISO_DAY = r"\A\d\d\d\d-\d\d-\d\d\z"
+# Nearly all values are plain, and these are much cheaper to match than the full notation.
 _DIGITS = r"\A\d+\z"
-_ISO_DAY = r"\A(?!0000)\d{4}-\d\d-\d\d\z"
+_DIGITS_AND_POINT = r"\A[0-9.]+\z"
 
 
 def parse_day(text: Column) -> Column:
     """The date in ``text`` if it is a real day written exactly ``yyyy-MM-dd``."""
-    return F.when(text.rlike(_ISO_DAY), text.try_cast("date"))
+    return F.when(text.rlike(_ISO_DAY) & ~text.startswith("0000"), text.try_cast("date"))
 
 
 def parse_number(text: Column) -> Column:
     """The finite double in ``text``: decimal or exponent notation, optional sign, outer spaces ignored."""
-    value = F.when(text.rlike(_NUMBER), text.cast("double"))
+    value = F.when(text.rlike(_DIGITS_AND_POINT) | text.rlike(_NUMBER), text.try_cast("double"))
     return F.when(F.abs(value) < float("inf"), value)
 
 

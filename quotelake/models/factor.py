@@ -59,9 +59,11 @@ def _gram_times(vectors: DataFrame, calendar: np.ndarray, basis: np.ndarray) ->
             for days, returns in zip(batch["days"], batch["returns"], strict=True):
                 rows = calendar.searchsorted(days)
                 partial[rows] += np.outer(returns, np.append(returns @ basis[rows], 1))
-        yield pd.DataFrame({"cell": np.arange(partial.size), "value": partial.ravel()})
+        yield pd.DataFrame({"day": calendar, "cells": list(partial)})
 
-    partials = vectors.select("days", "returns").mapInPandas(partial_products, "cell bigint, value double")
-    cells = partials.groupBy("cell").agg(F.sum("value").alias("value")).toArrow().sort_by("cell")
-    product = cells["value"].to_numpy().reshape(len(calendar), -1)
+    partials = vectors.select("days", "returns").mapInPandas(partial_products, "day bigint, cells array<double>")
+    cells = partials.repartition("day").select("day", F.posexplode("cells").alias("column", "value"))
+    sums = cells.groupBy("day", "column").agg(F.sum("value").alias("value"))
+    rows = sums.groupBy("day").agg(F.sort_array(F.collect_list(F.struct("column", "value")))["value"])
+    product = np.array([row for _, row in sorted(rows.collect())])
     return product[:, :-1], product[:, -1]

@@ -22,21 +22,21 @@ def volume_examples(silver: DataFrame) -> DataFrame:
     Levels are taken over the days that had trading. Idle days, which come in spells and would drag
     every level towards zero, enter through features of their own.
     """
-    label = F.log1p("volume")
-    traded, idle = F.when(F.col("volume") > 0, label), (F.col("volume") == 0).cast("double")
-    level = F.zeroifnull(F.avg(traded).over(rows_before(MIN_HISTORY)))
-    examples = silver.withColumns(
+    volume, level = F.col("volume"), F.col("last_month")
+    days = silver.withColumns(
+        {"label": F.log1p(volume), "traded": F.when(volume > 0, F.log1p(volume)), "idle": (volume == 0).cast("double")}
+    )
+    levelled = days.withColumn("last_month", F.zeroifnull(F.avg("traded").over(rows_before(MIN_HISTORY))))
+    examples = levelled.withColumns(
         {
             "earlier_rows": F.row_number().over(history()) - 1,
-            "previous_volume": F.lag("volume").over(history()),
-            "label": label,
-            "last_day": F.coalesce(F.lag(traded).over(history()), level),
-            "day_before": F.coalesce(F.lag(traded, 2).over(history()), level),
-            "last_week": F.coalesce(F.avg(traded).over(rows_before(5)), level),
-            "last_month": level,
-            "idle_level": level * F.lag(idle).over(history()),
-            "long_idle_level": level * F.min(idle).over(rows_before(2)),
-            "idle_share_level": level * F.avg(idle).over(rows_before(MIN_HISTORY)),
+            "previous_volume": F.lag(volume).over(history()),
+            "last_day": F.coalesce(F.lag("traded").over(history()), level),
+            "day_before": F.coalesce(F.lag("traded", 2).over(history()), level),
+            "last_week": F.coalesce(F.avg("traded").over(rows_before(5)), level),
+            "idle_level": level * F.lag("idle").over(history()),
+            "long_idle_level": level * F.min("idle").over(rows_before(2)),
+            "idle_share_level": level * F.avg("idle").over(rows_before(MIN_HISTORY)),
         }
     )
     seasoned = examples.where(F.col("earlier_rows") >= MIN_HISTORY)

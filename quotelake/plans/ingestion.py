@@ -134,7 +134,7 @@ def strict_ingest_abort(spark: SparkSession, export_dir: str, run_time: datetime
     except FatalFileError:
         stored |= count_rows(silver_rows=lake.silver.read(), ledger_entries=lake.ledger.read())
     return read_runs(lake, "ingest").select(
-        "status",
+        F.when(F.col("status") == "failed", "failed").otherwise("ok").alias("status"),
         F.col("counts")["files_new"].alias("files_new"),
         "failed_file",
         "reason",

@@ -30,12 +30,13 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 @contextmanager
 def temporary_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Give a SQL setting a value for the length of a block, unless the session has set it itself."""
-    if spark.conf.get(name, None) is not None:
-        yield
-        return
+    """Give a SQL setting a value for the length of a block."""
+    previous = spark.conf.get(name, None)
     spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.unset(name)
+        if previous is None:
+            spark.conf.unset(name)
+        elif previous != value:
+            spark.conf.set(name, previous)

@@ -22,6 +22,7 @@ from quotelake.sources.partitions import overwrite_partitions, read_if_present
 BRONZE_FOLDER = "01-bronze"
 
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
+_READ_OPTIONS = {"recursiveFileLookup": "true", "mode": "FAILFAST"}
 _BATCH_PREFIX = f"{BRONZE_FOLDER}/batch_day="
 # A name that Spark would hide or a store could not hold is kept percent-encoded behind this prefix.
 _ESCAPED_PREFIX = f"{BRONZE_FOLDER}/escaped="
@@ -104,12 +105,15 @@ class BronzeFolder:
         batch = F.substring_index(source_file, "/", 2)
         return F.when(source_file.startswith(_BATCH_PREFIX), batch).otherwise(source_file)
 
-    def watch_uploads(self, max_files: int | None = None) -> DataFrame:
+    def watch_uploads(self, files_per_batch: int) -> DataFrame:
         """A stream of ``source_file`` and ``body`` that delivers each non-empty upload once."""
-        reader = self.spark.readStream.format("binaryFile").schema(_BINARY_FILES)
-        if max_files:
-            reader = reader.option("maxFilesPerTrigger", max_files)
-        return self._uploads(reader.option("recursiveFileLookup", True).option("maxFileAge", "36500d").load(self.path))
+        return self._uploads(self._watch(self.path, "binaryFile", _BINARY_FILES, files_per_batch))
+
+    def watch_batches(self, files_per_batch: int) -> DataFrame:
+        """A stream of the records of extraction batches, with the batch folder as their ``source_file``."""
+        parts = self._watch(f"{self.path}/batch_day=*", "json", schemas.BRONZE_JSON, files_per_batch)
+        batch = self.delivery(F.col("source_file")).alias("source_file")
+        return self._batch_records(parts).select(batch, *schemas.RAW_FIELDS)
 
     def write_batches(self, records: DataFrame, feed: str) -> None:
         """Store raw records under ``batch_day=/feed=``, replacing the folders written and no others.
@@ -150,7 +154,12 @@ class BronzeFolder:
         files.mapInArrow(write_files, "stored_as string").write.format("noop").mode("append").save()
 
     def _load(self, file_format: str, schema: str) -> DataFrame:
-        return read_if_present(self.spark, self.path, schema, file_format, recursiveFileLookup="true", mode="FAILFAST")
+        return read_if_present(self.spark, self.path, schema, file_format, **_READ_OPTIONS)
+
+    def _watch(self, path: str, file_format: str, schema: str, files_per_batch: int) -> DataFrame:
+        # By default a stream ignores a file that is a week older than the newest one it has seen.
+        options = {"maxFileAge": "36500d", "maxFilesPerTrigger": files_per_batch, **_READ_OPTIONS}
+        return self.spark.readStream.load(path, file_format, schema, **options)
 
     def _uploads(self, files: DataFrame) -> DataFrame:
         named = files.select(self._own_name(), F.try_validate_utf8(F.col("content").cast("string")).alias("body"))

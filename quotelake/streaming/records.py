@@ -21,15 +21,18 @@ def merge_batch(lake: Lake, quotes: DataFrame) -> None:
     lake.silver.merge(quotes.withColumn("processed_at", F.lit(datetime.now(UTC))), keep_best)
 
 
-def upsert_continuously(spark: SparkSession, lake_root: str, records: DataFrame) -> None:
-    """Validate a stream of records and upsert it into Silver. The checkpoint stands in for the ledger."""
+def upsert_continuously(spark: SparkSession, lake_root: str, records: DataFrame, name: str = "records") -> None:
+    """Validate a stream of records and upsert it into Silver.
+
+    The checkpoint stands in for the ledger, so each source needs a ``name`` of its own.
+    """
     lake = Lake(spark, lake_root)
 
     def merge(batch: DataFrame, _: int) -> None:
         with cached(batch) as quotes:
             merge_batch(lake, quotes)
 
-    drain(lake, "records", valid_quotes(records), merge)
+    drain(lake, name, valid_quotes(records), merge)
 
 
 def maintain_marts(spark: SparkSession, lake_root: str, records: DataFrame) -> None:

@@ -4,10 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quotelake.jobs.extract import extract
 from quotelake.operators.responses import hourly_health
+from quotelake.session import temporary_setting
 from quotelake.sources.lake import EXTRACTION_HEALTH, Lake
 from quotelake.sources.snapshots import SnapshotTable
 from quotelake.streaming.runner import drain
 
+# Every state partition commits files in every micro-batch, and hourly counts need only a few.
+_STATE_PARTITIONS = 8
+
 
 def extract_continuously(spark: SparkSession, lake_root: str, responses: DataFrame) -> None:
     """Append a stream of responses to Bronze, each under its own extraction day, exactly once.
@@ -29,5 +33,6 @@ def monitor_extraction(spark: SparkSession, lake_root: str, responses: DataFrame
     lake = Lake(spark, lake_root)
     hours = hourly_health(responses)
     table = SnapshotTable(spark, lake.path(EXTRACTION_HEALTH), hours.schema.toDDL())
-    drain(lake, "extraction_health", hours, lambda counts, _: table.replace(counts), output_mode="complete")
+    with temporary_setting(responses.sparkSession, "spark.sql.shuffle.partitions", str(_STATE_PARTITIONS)):
+        drain(lake, "extraction_health", hours, lambda counts, _: table.replace(counts), output_mode="complete")
     return table.read()

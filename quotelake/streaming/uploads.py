@@ -12,7 +12,7 @@ from quotelake.operators.quotes import is_valid, standardize
 from quotelake.operators.uploads import scan_uploads
 from quotelake.sources.lake import STREAM_QUALITY_LOG, Lake
 from quotelake.sources.scratch import cached, materialized
-from quotelake.streaming.records import merge_batch
+from quotelake.streaming.records import merge_batch, upsert_continuously
 from quotelake.streaming.runner import drain
 
 log = logging.getLogger(__name__)
@@ -33,6 +33,12 @@ def ingest_uploads(spark: SparkSession, lake_root: str, files_per_batch: int = F
     return _watch(lake, "uploads", files_per_batch, merge)
 
 
+def ingest_folder(spark: SparkSession, lake_root: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Upsert everything new in Bronze: first the parts of extraction batches, then :func:`ingest_uploads`."""
+    upsert_continuously(spark, lake_root, Lake(spark, lake_root).bronze.watch_batches(files_per_batch), name="batches")
+    return ingest_uploads(spark, lake_root, files_per_batch)
+
+
 def count_uploads(spark: SparkSession, lake_root: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Append each new upload's total, valid and discarded records to a quality table; return that table."""
     return _watch(Lake(spark, lake_root), "upload_quality", files_per_batch, on_records=lambda typed: None)

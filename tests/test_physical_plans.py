@@ -8,7 +8,7 @@ from quotelake import schemas
 from quotelake.analytics import alerts, indicators, outliers, returns, splits
 from quotelake.operators import marts
 from quotelake.operators.gold import cluster_by_day, daily_gold, month_summary
-from quotelake.operators.quotes import latest_quotes
+from quotelake.operators.quotes import latest_quotes, to_ohlcv
 from quotelake.operators.responses import classify_responses, flatten_series
 from quotelake.session import temporary_setting
 from quotelake.sources.export import Export
@@ -38,6 +38,12 @@ def test_winners_are_parsed_once_from_few_columns_and_reduced_before_their_only_
     assert "raw_open" not in plan and "PushedFilters: [IsNotNull(symbol)]" in plan
 
 
+def test_the_generated_parser_is_small_enough_for_the_jit_compiler(read, capsys):
+    to_ohlcv(read("bronze_quotes")).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert sizes and max(map(int, sizes)) < 8000
+
+
 def test_flattening_parses_each_payload_once_and_does_not_shuffle(read, plan_of):
     plan = plan_of(flatten_series(classify_responses(read("api_responses"))))
     assert plan.count("from_json") == 1 and "Exchange" not in plan

@@ -1,5 +1,6 @@
 """Every stream, fed in shuffled pieces over several restarts and with a replayed batch, against its SQL."""
 
+import os
 from collections.abc import Callable
 from pathlib import Path
 
@@ -9,13 +10,26 @@ import pyarrow.parquet as pq
 import pytest
 
 from quotelake import schemas
+from quotelake.jobs.extract import extract
 from quotelake.operators.gold import day_totals
 from quotelake.plans import streams_sql
 from quotelake.sources.export import TABLE_SCHEMAS
 from quotelake.sources.lake import GOLD, STREAMS, Lake
 from quotelake.streaming import gold, records, responses, uploads
 from tests.comparing import assert_matches_sql
-from tests.samples import arrow_table, files_below, land, record, rows_of, silver, silver_rows
+from tests.samples import (
+    NOON,
+    arrow_table,
+    files_below,
+    land,
+    payload,
+    record,
+    rows_of,
+    silver,
+    silver_rows,
+    table,
+    upload,
+)
 
 
 class Feed:
@@ -108,6 +122,21 @@ def test_each_upload_is_merged_once(spark, lake, export_dir, feed_of):
     assert_matches_sql(report, streams_sql.UPLOAD_COUNTS, export_dir)
 
 
+def test_watching_the_folder_takes_batches_and_uploads_however_old_they_look(spark, lake):
+    land(lake, "first.json", upload(("A", "2024-01-01", "1", "1")))
+    uploads.ingest_folder(spark, lake.root)
+    extract(spark, lake.root, table(spark, [(1, "B", NOON, payload({"2024-01-01": "2"}))], schemas.RESPONSES))
+    land(lake, "late.json", upload(("C", "2024-01-01", "3", "1")))
+    os.utime(Path(lake.bronze.path, "late.json"), (1e9, 1e9))
+    report = uploads.ingest_folder(spark, lake.root)
+    assert rows_of(lake.silver.read(), "symbol", "source_file") == [
+        ("A", "01-bronze/first.json"),
+        ("B", "01-bronze/batch_day=20250405"),
+        ("C", "01-bronze/late.json"),
+    ]
+    assert rows_of(report, "readable") == [(True,), (True,)]
+
+
 def test_each_upload_is_counted_once(spark, lake, export_dir, feed_of):
     report = feed_of("bronze_uploads").play(lambda: uploads.count_uploads(spark, lake.root))
     assert_matches_sql(report, streams_sql.UPLOAD_COUNTS, export_dir)
