@@ -3,7 +3,7 @@
 import argparse
 import importlib
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,6 +42,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     responses_help = f"Parquet table of {schemas.RESPONSES}"
     strict_help = "fail, merging nothing, if any pending file is broken"
+    range_help = "also store open, high and low"
 
     refresh = job("refresh", "run every stage in order")
     refresh.add_argument("--responses", help=responses_help)
@@ -49,8 +50,9 @@ def build_parser() -> argparse.ArgumentParser:
     job("extract", "flatten responses into Bronze").add_argument("--responses", required=True, help=responses_help)
     silver = job("ingest", "upsert the pending Bronze files into Silver")
     silver.add_argument("--strict", action="store_true", help=strict_help)
-    silver.add_argument("--keep-range", action="store_true", help="also store open, high and low")
+    silver.add_argument("--keep-range", action="store_true", help=range_help)
     replay = job("rebuild", "replace Silver and the ledger from all of Bronze")
+    replay.add_argument("--keep-range", action="store_true", help=range_help)
     replay.add_argument("--as-landed", action="store_true", help="let later landing days win, as daily runs would")
     gold = job("gold", "write Silver's days to Gold")
     gold.add_argument("--changed-days", action="store_true", help="only the days that changed since the last run")
@@ -62,7 +64,7 @@ def build_parser() -> argparse.ArgumentParser:
     job("runs", "show the latest audited runs").add_argument("--job", default="ingest", help="default: ingest")
 
     query = commands.add_parser("query", help="run a ready-made query on an export")
-    query.add_argument("name", help="module and function below quotelake.plans, such as dashboard.market_average")
+    query.add_argument("query", type=_find_query, help="a function of quotelake.plans, like dashboard.market_average")
     query.add_argument("export", help="folder of the exported tables")
     query.add_argument("--output", help="new folder for the result as Parquet; by default the first rows are shown")
     return parser
@@ -76,9 +78,16 @@ def run(spark: SparkSession, options: argparse.Namespace) -> None:
         _run_job(Lake(spark, options.lake), options)
 
 
+def _find_query(name: str) -> Callable[[SparkSession, str], DataFrame]:
+    module, _, function = name.partition(".")
+    try:
+        return getattr(importlib.import_module(f"quotelake.plans.{module}"), function)
+    except (ModuleNotFoundError, AttributeError) as error:
+        raise argparse.ArgumentTypeError(f"no query {name}: {error}") from error
+
+
 def _run_query(spark: SparkSession, options: argparse.Namespace) -> None:
-    module, _, function = options.name.partition(".")
-    result = getattr(importlib.import_module(f"quotelake.plans.{module}"), function)(spark, options.export)
+    result = options.query(spark, options.export)
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -93,7 +102,7 @@ def _run_job(lake: Lake, options: argparse.Namespace) -> None:
         case "ingest":
             ingest(spark, root, run_time, strict=options.strict, keep_range=options.keep_range)
         case "rebuild":
-            rebuild(spark, root, run_time, as_landed=options.as_landed)
+            rebuild(spark, root, run_time, as_landed=options.as_landed, keep_range=options.keep_range)
         case "runs":
             read_runs(lake, options.job).orderBy("run_no", ascending=False).show(truncate=False, vertical=True)
         case stage:

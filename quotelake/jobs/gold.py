@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from quotelake.errors import MissingLayerError
 from quotelake.operators.columns import conform_silver
-from quotelake.operators.gold import changed_days, cluster_by_day, daily_gold
+from quotelake.operators.gold import changed_days, cluster_by_day, daily_gold, dates_of, on_dates
 from quotelake.sources.lake import Lake
 from quotelake.sources.scratch import materialize
 from quotelake.sources.snapshots import Snapshot
@@ -45,10 +45,8 @@ def refresh_changed_days(spark: SparkSession, lake_root: str) -> DataFrame:
     before = conform_silver(lake.silver.read(last_source.without(source)))
     after = conform_silver(lake.silver.read(source.without(last_source)))
     changes = materialize(changed_days(before, after))
-    # One value per date; as a literal filter it reaches the Parquet scan.
-    dates = [date for (date,) in changes.select("date").collect()]
-    if dates:
-        _write_days(lake, after.where(F.col("date").isin(dates)))
+    if dates := dates_of(changes):
+        _write_days(lake, on_dates(after, dates))
     _note_source(lake, source)
     return changes
 

@@ -24,7 +24,7 @@ from quotelake.operators.quality import FATAL_VERDICTS, file_quality, file_verdi
 from quotelake.operators.quotes import DELIVERY_PRECEDENCE, best_per_key, is_valid, standardize, upsert
 from quotelake.sources.bronze import Bronze
 from quotelake.sources.lake import FILE_QUALITY_LOG, Lake
-from quotelake.sources.scratch import cached, materialize
+from quotelake.sources.scratch import cached, materialize_measured
 
 log = logging.getLogger(__name__)
 
@@ -75,7 +75,7 @@ def ingest(
         keep_range = keep_range or set(schemas.RANGE_COLUMNS) <= set(stored.columns)
         with cached(standardize(records, keep_range)) as typed:
             readable = _report_quality(lake, run, typed, pending)
-            quotes = _ranked_quotes(typed, bronze).withColumn("processed_at", F.lit(run.run_time))
+            quotes = _ranked_quotes(typed.withColumn("processed_at", F.lit(run.run_time)), bronze)
             staged = lake.silver.stage_merge(quotes, lambda old, new: upsert(conform_silver(old), new))
         on_step(Step.SILVER_STAGED)
         lake.silver.publish(staged)
@@ -86,29 +86,32 @@ def ingest(
 
 
 def rebuild(
-    spark: SparkSession, lake_root: str, run_time: datetime, *, bronze: Bronze | None = None, as_landed: bool = False
+    spark: SparkSession,
+    lake_root: str,
+    run_time: datetime,
+    *,
+    bronze: Bronze | None = None,
+    as_landed: bool = False,
+    keep_range: bool = False,
 ) -> Run:
     """Replace Silver and the ledger from all of Bronze. The old Silver stays readable until the new one is whole.
 
     All files count as one run, unless ``as_landed`` asks for what daily runs would have left. Then a
     quote is stamped with its file's landing day and later days win, whatever the file names. Either
-    way it is one aggregation, not a merge per day.
+    way it is one aggregation, not a merge per day. The other arguments are those of :func:`ingest`.
     """
     lake = Lake(spark, lake_root)
     bronze = bronze or lake.bronze
     with audited(lake, "rebuild", run_time) as run:
-        files = materialize(bronze.listing())
-        run.counts["files_listed"] = files.count()
+        files, listed = materialize_measured(bronze.listing())
+        run.counts["files_listed"] = listed["rows"]
         _require_files(run)
-        with cached(standardize(bronze.read(files))) as typed:
+        merged_at = utc_midnight(utc_day("landed_at")) if as_landed else F.lit(run.run_time)
+        records = bronze.read().join(files.select("source_file", merged_at.alias("processed_at")), "source_file")
+        with cached(standardize(records, keep_range)) as typed:
             readable = _report_quality(lake, run, typed, files)
-            if as_landed:
-                landing_days = files.select("source_file", utc_midnight(utc_day("landed_at")).alias("processed_at"))
-                stamped = typed.join(landing_days, "source_file")
-            else:
-                stamped = typed.withColumn("processed_at", F.lit(run.run_time))
-            quotes = best_per_key(_ranked_quotes(stamped, bronze), precedence=("processed_at", *DELIVERY_PRECEDENCE))
-            lake.silver.replace(quotes.select(*schemas.QUOTE_KEY, "price", "volume", "processed_at", "source_file"))
+            quotes = best_per_key(_ranked_quotes(typed, bronze), precedence=("processed_at", *DELIVERY_PRECEDENCE))
+            lake.silver.replace(quotes)
         run.counts["silver_after"] = lake.silver.read().count()
         lake.ledger.replace(readable)
         return run
@@ -142,5 +145,7 @@ def _report_quality(lake: Lake, run: Run, typed: DataFrame, files: DataFrame) ->
 
 
 def _ranked_quotes(typed: DataFrame, bronze: Bronze) -> DataFrame:
-    """The valid quotes, under the name by which their delivery ranks."""
-    return typed.where(is_valid()).drop("readable").withColumn("source_file", bronze.delivery(F.col("source_file")))
+    """The valid quotes in Silver's columns, under the name by which their delivery ranks."""
+    delivery = bronze.delivery(F.col("source_file")).alias("source_file")
+    day_range = [name for name in schemas.RANGE_COLUMNS if name in typed.columns]
+    return typed.where(is_valid()).select(*schemas.QUOTE_KEY, "price", "volume", "processed_at", delivery, *day_range)

@@ -1,5 +1,7 @@
 """Gold: the daily measures of every symbol."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,6 +36,17 @@ def daily_gold(silver: DataFrame) -> DataFrame:
     return days.withColumns({"year": F.year("date"), "month": F.month("date"), "day": F.dayofmonth("date")})
 
 
+def dates_of(rows: DataFrame) -> list[str]:
+    """The distinct dates of ``rows`` as ``yyyy-MM-dd``: one value a day, however many rows there are."""
+    return [day for (day,) in rows.select("date").distinct().select(F.col("date").cast("string")).collect()]
+
+
+def on_dates(rows: DataFrame, dates: Sequence[str]) -> DataFrame:
+    """The rows of some ``yyyy-MM-dd`` dates. The filter is a literal one, so it reaches the Parquet scan."""
+    literals = ", ".join(f"DATE '{day}'" for day in dates)
+    return rows.where(f"date IN ({literals})" if dates else "false")
+
+
 def changed_days(before: DataFrame, after: DataFrame) -> DataFrame:
     """The dates on which two versions of Silver differ, with the quotes ``inserted``, ``updated`` and ``removed``.
 

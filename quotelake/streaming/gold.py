@@ -1,10 +1,9 @@
 """A stream of Silver rows into Gold."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quotelake.operators.columns import REQUIRED_SILVER_COLUMNS, conform_silver
-from quotelake.operators.gold import cluster_by_day, daily_gold
+from quotelake.operators.gold import cluster_by_day, daily_gold, dates_of, on_dates
 from quotelake.sources.batch_log import BatchLog
 from quotelake.sources.lake import STREAMS, Lake
 from quotelake.streaming.runner import drain
@@ -22,8 +21,8 @@ def maintain_gold(spark: SparkSession, lake_root: str, silver: DataFrame) -> Non
 
     def rewrite_days(batch: DataFrame, batch_id: int) -> None:
         arrivals.write(batch, batch_id)
-        dates = [date for (date,) in batch.select("date").distinct().collect()]
-        logged = arrivals.read(months={f"{date.year:04d}-{date.month:02d}" for date in dates})
-        lake.write_gold(daily_gold(cluster_by_day(logged.where(F.col("date").isin(dates)))))
+        dates = dates_of(batch)
+        logged = arrivals.read(months={date.rpartition("-")[0] for date in dates})
+        lake.write_gold(daily_gold(cluster_by_day(on_dates(logged, dates))))
 
     drain(lake, "gold", rows, rewrite_days)
