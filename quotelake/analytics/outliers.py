@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from quotelake.analytics.returns import returns_only
 from quotelake.functions.evaluation import using, with_computed
+from quotelake.functions.measures import array_sum
 
 
 def sigma_clipped_returns(silver: DataFrame, sigmas: float = 3, min_returns: int = 20) -> DataFrame:
@@ -14,34 +15,44 @@ def sigma_clipped_returns(silver: DataFrame, sigmas: float = 3, min_returns: int
     nothing. A symbol has at most one return per date; they are gathered once and each symbol iterates
     on its own, instead of the whole table being shuffled once per pass.
     """
+    returns = F.col("returns")
 
-    def describe(values: Column, passes: Column) -> Column:
-        count = F.size(values)
+    def remove_outliers(state: Column, pass_no: Column) -> Column:
+        def stays(value: Column) -> Column:
+            return value.between(state["low"], state["high"]) & (F.abs(value - state["mean"]) <= sigmas * state["sd"])
 
-        def around(mean: Column) -> Column:
-            squares = F.aggregate(values, F.lit(0.0), lambda total, value: total + (value - mean) * (value - mean))
-            deviation = F.sqrt(F.try_divide(squares, count - 1))
-            return F.struct(values.alias("kept"), passes.alias("passes"), mean.alias("mean"), deviation.alias("sd"))
+        def if_fewer(kept: Column) -> Column:
+            return F.when(F.size(kept) < state["kept"], _describe(kept, pass_no))
 
-        return using(F.try_divide(F.aggregate(values, F.lit(0.0), lambda total, value: total + value), count), around)
+        last_pass_removed = state["passes"] == pass_no - 1
+        return F.coalesce(F.when(last_pass_removed, using(F.filter(returns, stays), if_fewer)), state)
 
-    def remove_outliers(state: Column, pass_no: Column) -> Column:
-        inliers = F.filter(state["kept"], lambda value: F.abs(value - state["mean"]) <= sigmas * state["sd"])
-        step = using(inliers, lambda kept: F.when(F.size(kept) < F.size(state["kept"]), describe(kept, pass_no)))
-        still_removing = state["passes"] == pass_no - 1
-        return F.coalesce(F.when(still_removing, step), state)
-
-    returns, days = F.col("returns"), F.col("days")
-    symbols = returns_only(silver).groupBy("symbol").agg(
-        F.sort_array(F.collect_list("return_pct")).alias("returns"), F.count("*").alias("days")
-    )
+    gathered = returns_only(silver).groupBy("symbol").agg(F.sort_array(F.collect_list("return_pct")).alias("returns"))
     # Every pass but the last removes a return, so there can be no more passes than returns.
-    final = F.aggregate(F.sequence(F.lit(1), F.size(returns)), describe(returns, F.lit(0)), remove_outliers)
-    return with_computed(symbols.where(days >= min_returns), final=final).select(
+    final = F.aggregate(F.sequence(F.lit(1), F.size(returns)), _describe(returns, F.lit(0)), remove_outliers)
+    return with_computed(gathered.where(F.size(returns) >= min_returns), final=final).selectExpr(
         "symbol",
-        days,
-        F.size("final.kept").cast("bigint").alias("kept"),
-        F.col("final.passes").alias("rounds"),
-        F.col("final.mean").alias("mean_return_pct"),
-        F.col("final.sd").alias("volatility"),
+        "bigint(size(returns)) AS days",
+        "bigint(final.kept) AS kept",
+        "final.passes AS rounds",
+        "final.mean AS mean_return_pct",
+        "final.sd AS volatility",
     )
+
+
+def _describe(values: Column, passes: Column) -> Column:
+    """The state after some ``passes``. Only extremes are ever removed, so a range says which values are left."""
+    count = F.size(values)
+
+    def around(mean: Column) -> Column:
+        squares = array_sum(F.transform(values, lambda value: (value - mean) ** 2))
+        return F.struct(
+            passes.alias("passes"),
+            count.alias("kept"),
+            F.array_min(values).alias("low"),
+            F.array_max(values).alias("high"),
+            mean.alias("mean"),
+            F.sqrt(F.try_divide(squares, count - 1)).alias("sd"),
+        )
+
+    return using(F.try_divide(array_sum(values), count), around)

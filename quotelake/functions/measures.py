@@ -39,6 +39,11 @@ def pearson(x: str, y: str) -> Column:
     return F.when(varies(x) & varies(y), F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y)))
 
 
+def array_sum(values: Column) -> Column:
+    """The sum of an array of numbers, as a double."""
+    return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
+
+
 def median_of_sorted(values: Column) -> Column:
     """The exact median of a sorted array, as a double; null if it is empty."""
     size = F.size(values)

@@ -8,9 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.analytics.vectors import return_vectors
+from quotelake.errors import LakeError
+from quotelake.functions.measures import array_sum
 from quotelake.sources.scratch import materialize_measured
 
-_TOLERANCE = 1e-12
+_TOLERANCE = 1e-11
+_MAX_PASSES = 1_000
+# Over a calendar of decades the basis gets fewer directions, so that it stays within this many numbers.
+_BASIS_CELLS = 2**20
 
 
 def factor_loadings(silver: DataFrame, min_returns: int = 20, max_directions: int = 256) -> DataFrame:
@@ -31,23 +36,24 @@ def factor_loadings(silver: DataFrame, min_returns: int = 20, max_directions: in
     by_day[calendar - first_day] = _leading_direction(vectors, calendar, max_directions)
     weights = F.from_json(F.lit(str(by_day.tolist())), "array<double>")
     products = F.zip_with("days", "returns", lambda day, value: value * weights[day - first_day])
-    loading = F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
-    energy = F.aggregate("returns", F.lit(0.0), lambda total, value: total + value * value)
-    loaded = vectors.select("symbol", loading.alias("loading"), energy.alias("energy"))
+    squares = F.transform("returns", lambda value: value * value)
+    loaded = vectors.select("symbol", array_sum(products).alias("loading"), array_sum(squares).alias("energy"))
     return loaded.selectExpr("symbol", "loading", "try_divide(loading * loading, energy) AS explained_share")
 
 
 def _leading_direction(vectors: DataFrame, calendar: np.ndarray, max_directions: int) -> np.ndarray:
     """Subspace iteration on the Gram matrix. A basis that spans the whole calendar needs one pass."""
-    image = np.random.default_rng(0).standard_normal((len(calendar), min(len(calendar), max_directions)))
-    while True:
+    directions = min(len(calendar), max_directions, max(2, _BASIS_CELLS // len(calendar)))
+    image = np.random.default_rng(0).standard_normal((len(calendar), directions))
+    for _ in range(_MAX_PASSES):
         basis, _ = np.linalg.qr(image)
         image, day_totals = _gram_times(vectors, calendar, basis)
         strengths, mixes = np.linalg.eigh(basis.T @ image)
         factor = basis @ mixes[:, -1]
         residual = np.linalg.norm(image @ mixes[:, -1] - strengths[-1] * factor)
-        if basis.shape[1] == len(calendar) or residual <= _TOLERANCE * strengths[-1]:
+        if directions == len(calendar) or residual <= _TOLERANCE * strengths[-1]:
             return factor if day_totals @ factor >= 0 else -factor
+    raise LakeError(f"the market factor has not settled after {_MAX_PASSES} passes")
 
 
 def _gram_times(vectors: DataFrame, calendar: np.ndarray, basis: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

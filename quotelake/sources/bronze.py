@@ -1,37 +1,16 @@
-"""The Bronze layer: raw records, exactly as they were delivered.
+"""The Bronze layer as the jobs see it: files, and their raw records exactly as they were delivered."""
 
-Bronze is a folder of JSON files or, in an export, a pair of tables. Jobs see both through the
-:class:`Bronze` protocol.
-"""
-
-import uuid
-from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import Protocol
 
-import pyarrow as pa
-from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotelake import schemas
-from quotelake.operators.uploads import scan_uploads
-from quotelake.sources.folder import Folder
-from quotelake.sources.partitions import overwrite_partitions, read_if_present
-
-BRONZE_FOLDER = "01-bronze"
-
-_BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
-_READ_OPTIONS = {"recursiveFileLookup": "true", "mode": "FAILFAST"}
-_BATCH_PREFIX = f"{BRONZE_FOLDER}/batch_day="
-# A name that Spark would hide or a store could not hold is kept percent-encoded behind this prefix.
-_ESCAPED_PREFIX = f"{BRONZE_FOLDER}/escaped="
-_PLAIN_NAME = rf"\A{BRONZE_FOLDER}/[A-Za-z0-9]([\w.-]*[A-Za-z0-9])?\z"
-_SECONDS_PER_HOUR = 3600
+from quotelake.schemas import RAW_FIELDS
 
 
 class Bronze(Protocol):
-    """What the Silver jobs need from Bronze."""
+    """What a job needs from Bronze, whether that is a folder of JSON files or a pair of tables."""
 
     def listing(self) -> DataFrame:
         """One row per file, with ``source_file`` and ``landed_at``."""
@@ -47,7 +26,7 @@ class Bronze(Protocol):
 
 
 @dataclass(frozen=True)
-class BronzeTables:
+class BronzeTables(Bronze):
     """Bronze as a table of files and a table of their records."""
 
     files: DataFrame
@@ -57,142 +36,12 @@ class BronzeTables:
         return self.files.select("source_file", "landed_at")
 
     def read(self, files: DataFrame | None = None) -> DataFrame:
-        return _of_files(self.records, files).select("source_file", F.lit(True).alias("readable"), *schemas.RAW_FIELDS)
+        return of_files(self.records, files).select("source_file", F.lit(True).alias("readable"), *RAW_FIELDS)
 
     def delivery(self, source_file: Column) -> Column:
         return source_file
 
 
-class BronzeFolder:
-    """The lake's Bronze folder. Files are named by their path below the lake root.
-
-    It holds two kinds of file:
-
-    * uploads, each one JSON array of records, under any name and suffix;
-    * extraction batches, ``batch_day=yyyyMMdd/``, whose parts are JSON Lines, so that many tasks
-      can write and read one batch.
-    """
-
-    def __init__(self, spark: SparkSession, lake_root: str) -> None:
-        self.spark = spark
-        self.path = f"{lake_root}/{BRONZE_FOLDER}"
-        self._root = Folder(spark, lake_root)
-
-    def listing(self) -> DataFrame:
-        """One row per file, with its ``length`` too. No content is read. Zero-byte files have no ``landed_at``."""
-        files = self._load("binaryFile", _BINARY_FILES)
-        sized = files.select(self._own_name(), F.col("modificationTime").alias("landed_at"), "length")
-        # A scan skips zero-byte files, but the file index behind it knows them.
-        names = self._indexed_files(files).select(self._name_of(F.col("value")))
-        return names.join(sized, "source_file", "left").fillna({"length": 0})
-
-    def read(self, files: DataFrame | None = None) -> DataFrame:
-        """All records, or those of ``files``. Files that landed in other hours than these are not even opened."""
-        may_be_wanted = F.lit(True)
-        if files is not None:
-            hours = files.where("length > 0").select(_hour_of("landed_at")).distinct().collect()
-            may_be_wanted = _hour_of("_metadata.file_modification_time").isin([hour for (hour,) in hours])
-        uploads = self._uploads(self._load("binaryFile", _BINARY_FILES).where(may_be_wanted))
-        zero_byte = (self.listing() if files is None else files).where("length = 0").select("source_file")
-        records = scan_uploads(_of_files(uploads, files).unionByName(zero_byte, allowMissingColumns=True))
-        if not self._root.has(f"{_BATCH_PREFIX}*"):
-            return records
-        batches = self._batch_records(self._load("json", schemas.BRONZE_JSON).where(may_be_wanted))
-        return records.unionByName(_of_files(batches, files))
-
-    def delivery(self, source_file: Column) -> Column:
-        """An upload's own name, or the batch folder for each part of a batch, so that its parts rank equal."""
-        batch = F.substring_index(source_file, "/", 2)
-        return F.when(source_file.startswith(_BATCH_PREFIX), batch).otherwise(source_file)
-
-    def watch_uploads(self, files_per_batch: int) -> DataFrame:
-        """A stream of ``source_file`` and ``body`` that delivers each non-empty upload once."""
-        return self._uploads(self._watch(self.path, "binaryFile", _BINARY_FILES, files_per_batch))
-
-    def watch_batches(self, files_per_batch: int) -> DataFrame:
-        """A stream of the records of extraction batches, with the batch folder as their ``source_file``."""
-        parts = self._watch(f"{self.path}/batch_day=*", "json", schemas.BRONZE_JSON, files_per_batch)
-        batch = self.delivery(F.col("source_file")).alias("source_file")
-        return self._batch_records(parts).select(batch, *schemas.RAW_FIELDS)
-
-    def write_batches(self, records: DataFrame, feed: str) -> None:
-        """Store raw records under ``batch_day=/feed=``, replacing the folders written and no others.
-
-        Raw fields get the quote service's member names back; other columns keep theirs.
-        """
-        members = records.withColumnsRenamed(schemas.RECORD_MEMBERS).withColumn("feed", F.lit(feed))
-        overwrite_partitions(members.hint("rebalance", "batch_day"), "batch_day", "feed").json(self.path)
-
-    def read_batches(self) -> DataFrame:
-        """The records of all extraction batches, with ``response_id`` and ``batch_day``."""
-        batch_day = F.substring(self._own_name(), len(_BATCH_PREFIX) + 1, len("yyyyMMdd")).alias("batch_day")
-        parts = self._load("json", f"response_id bigint, {schemas.BRONZE_JSON}")
-        return self._batch_records(parts, "response_id", batch_day).drop("source_file", "readable")
-
-    def write_uploads(self, uploads: DataFrame) -> None:
-        """Store each ``body`` as the file ``source_file``.
-
-        Spark's writers cannot name their files, so each task writes its own rows with Arrow. A file
-        appears whole or not at all, and a retried task just writes the same files again.
-        """
-        root_uri, root_path = self._root.uri.removesuffix(self._root.absolute_path) + "/", self._root.absolute_path
-
-        def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            store, _ = FileSystem.from_uri(root_uri)
-            store.create_dir(f"{root_path}/{BRONZE_FOLDER}")
-            for batch in batches:
-                for name, body in zip(batch["stored_as"].to_pylist(), batch["body"], strict=True):
-                    draft = f"{root_path}/{BRONZE_FOLDER}/.draft-{uuid.uuid4().hex}"
-                    with store.open_output_stream(draft, compression=None) as stream:
-                        stream.write(body.as_buffer())
-                    store.move(draft, f"{root_path}/{name}")
-                yield batch.select(["stored_as"])
-
-        name = F.col("source_file")
-        escaped = F.concat(F.lit(_ESCAPED_PREFIX), F.replace(F.url_encode(name), F.lit("_"), F.lit("%5F")))
-        files = uploads.select(F.when(name.rlike(_PLAIN_NAME), name).otherwise(escaped).alias("stored_as"), "body")
-        files.mapInArrow(write_files, "stored_as string").write.format("noop").mode("append").save()
-
-    def _load(self, file_format: str, schema: str) -> DataFrame:
-        return read_if_present(self.spark, self.path, schema, file_format, **_READ_OPTIONS)
-
-    def _watch(self, path: str, file_format: str, schema: str, files_per_batch: int) -> DataFrame:
-        # By default a stream ignores a file that is a week older than the newest one it has seen.
-        options = {"maxFileAge": "36500d", "maxFilesPerTrigger": files_per_batch, **_READ_OPTIONS}
-        return self.spark.readStream.load(path, file_format, schema, **options)
-
-    def _uploads(self, files: DataFrame) -> DataFrame:
-        named = files.select(self._own_name(), F.try_validate_utf8(F.col("content").cast("string")).alias("body"))
-        return named.where(~F.col("source_file").startswith(_BATCH_PREFIX))
-
-    def _batch_records(self, parts: DataFrame, *extra: Column | str) -> DataFrame:
-        fields = [F.col(f"`{member}`").alias(name) for name, member in schemas.RECORD_MEMBERS.items()]
-        named = parts.select(self._own_name(), F.lit(True).alias("readable"), *extra, *fields)
-        return named.where(F.col("source_file").startswith(_BATCH_PREFIX))
-
-    def _own_name(self) -> Column:
-        return self._name_of(F.col("_metadata.file_path"))
-
-    def _name_of(self, uri: Column) -> Column:
-        """``source_file`` for a percent-encoded file URI."""
-        path = F.regexp_replace(uri, r"\A[^/]*(//[^/]*)?", "")
-        decoded = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
-        stored_as = F.substr(decoded, F.lit(len(self._root.absolute_path.rstrip("/")) + 2))
-        unescaped = F.try_url_decode(F.substr(stored_as, F.lit(len(_ESCAPED_PREFIX) + 1)))
-        return F.coalesce(F.when(stored_as.startswith(_ESCAPED_PREFIX), unescaped), stored_as).alias("source_file")
-
-    def _indexed_files(self, files: DataFrame) -> DataFrame:
-        """``files.inputFiles()`` as a one-column table, built in the JVM so that no name crosses into Python."""
-        jvm = self.spark._jvm
-        uris = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(files._jdf.inputFiles())
-        table = self.spark._jsparkSession.createDataset(uris, jvm.org.apache.spark.sql.Encoders.STRING())
-        return DataFrame(table.toDF(), self.spark)
-
-
-def _of_files(rows: DataFrame, files: DataFrame | None) -> DataFrame:
+def of_files(rows: DataFrame, files: DataFrame | None) -> DataFrame:
+    """The rows whose ``source_file`` is among ``files``; all rows if no files are given."""
     return rows if files is None else rows.join(files, "source_file", "left_semi")
-
-
-def _hour_of(timestamp: str) -> Column:
-    """Hours since the epoch: 8,760 values a year, however many files there are."""
-    return F.floor(F.unix_seconds(timestamp) / _SECONDS_PER_HOUR)

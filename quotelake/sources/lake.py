@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from quotelake import schemas
 from quotelake.operators.marts import MARTS, Mart
-from quotelake.sources.bronze import BronzeFolder
+from quotelake.sources.bronze_folder import BronzeFolder
 from quotelake.sources.partitions import overwrite_partitions, read_if_present
 from quotelake.sources.snapshots import MonthlyTable, SnapshotLog, SnapshotTable
 
@@ -52,9 +52,9 @@ class Lake:
         """A plain Parquet dataset of the lake, empty if it was never written."""
         return read_if_present(self.spark, self.path(dataset), schema, pathGlobFilter="*.parquet")
 
-    @cached_property
+    @property
     def bronze(self) -> BronzeFolder:
-        """The folder of raw JSON."""
+        """The folder of raw JSON, as it is now."""
         return BronzeFolder(self.spark, self.root)
 
     @cached_property

@@ -10,9 +10,10 @@ def overwrite_partitions(rows: DataFrame, *columns: str) -> DataFrameWriter:
     return rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*columns)
 
 
-def read_if_present(
-    spark: SparkSession, path: str, schema: str, file_format: str = "parquet", **options: str
-) -> DataFrame:
-    """The declared columns of a folder, or no rows if it does not exist. Any other failure raises."""
+def read_if_present(spark: SparkSession, path: str, schema: str, **options: str) -> DataFrame:
+    """The declared columns of a folder, or no rows if it does not exist. Any other failure raises.
+
+    The files are Parquet unless ``options`` name another ``format``.
+    """
     paths = [path] if Folder(spark, path).exists() else []
-    return spark.read.load(paths, file_format, schema, **options)
+    return spark.read.format("parquet").load(paths, schema=schema, **options)

@@ -40,6 +40,11 @@ class Snapshot:
     schema: str
     parts: dict[str, str]
 
+    @property
+    def has_own_parts(self) -> bool:
+        """Whether the table wrote any of its parts itself."""
+        return bool(self.parts.keys() - {EXTERNAL})
+
     def only(self, names: Collection[str]) -> "Snapshot":
         """This version narrowed to the parts that may hold rows of the given ones."""
         wanted = {EXTERNAL, *names}
@@ -156,8 +161,7 @@ class MonthlyTable(SnapshotTable):
         The merged rows set the schema. Months that lack a new column read it as null.
         """
         base = self.current()
-        has_months = base.parts.keys() - {EXTERNAL}
-        touched = base.only(months_of(incoming)) if has_months else base
+        touched = base.only(months_of(incoming)) if base.has_own_parts else base
         rows = merge(self.read(touched), incoming)
         return Snapshot(base.version + 1, _ddl(rows), base.without(touched).parts | self._write(rows))
 

@@ -1,5 +1,6 @@
 """Streams of raw Bronze records."""
 
+from contextlib import nullcontext
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,12 +28,7 @@ def upsert_continuously(spark: SparkSession, lake_root: str, records: DataFrame,
     The checkpoint stands in for the ledger, so each source needs a ``name`` of its own.
     """
     lake = Lake(spark, lake_root)
-
-    def merge(batch: DataFrame, _: int) -> None:
-        with cached(batch) as quotes:
-            merge_batch(lake, quotes)
-
-    drain(lake, name, valid_quotes(records), merge)
+    drain(lake, name, valid_quotes(records), lambda batch, _: _parse_once_and_merge(lake, batch))
 
 
 def maintain_marts(spark: SparkSession, lake_root: str, records: DataFrame) -> None:
@@ -46,11 +42,11 @@ def maintain_marts(spark: SparkSession, lake_root: str, records: DataFrame) -> N
     subtotals = MonthlyTable(spark, lake.path(STREAMS, "marts", "subtotals"), schema)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as quotes:
-            merge_batch(lake, quotes)
-            silver = lake.silver.current()
-            # The first batch also takes in whatever Silver held before the stream began.
-            stale = silver.only(months_of(quotes)) if batch_id else silver
+        before = lake.silver.current()
+        _parse_once_and_merge(lake, batch)
+        after = lake.silver.current()
+        # The first batch also takes in whatever Silver held before the stream began.
+        stale = after.without(before) if batch_id else after
         subtotals.merge(monthly_subtotals(lake.silver.read(stale)), lambda _, fresh: fresh)
         write_marts(lake, summary_from_subtotals(subtotals.read()))
 
@@ -77,3 +73,9 @@ def pass_distinct_quotes(spark: SparkSession, lake_root: str, records: DataFrame
 
     drain(lake, "distinct_quotes", quotes, append)
     return table.read()
+
+
+def _parse_once_and_merge(lake: Lake, batch: DataFrame) -> None:
+    """A merge reads its input twice, except the very first, which is often the largest and needs no cache."""
+    with cached(batch) if lake.silver.current().has_own_parts else nullcontext():
+        merge_batch(lake, batch)

@@ -102,6 +102,15 @@ def test_old_files_are_not_opened_when_new_ones_are_read(lake):
     assert rows_of(records, "symbol") == [("NEW",)]
 
 
+def test_a_file_that_is_rewritten_after_the_listing_is_still_read(lake):
+    land(lake, "a", upload(("A", "2024-01-01", "1", "1")))
+    os.utime(Path(lake.bronze.path, "a"), (1e9, 1e9))
+    bronze = lake.bronze
+    listed = materialize(bronze.listing())
+    land(lake, "a", upload(("B", "2024-01-01", "1", "1")))
+    assert rows_of(bronze.read(listed), "symbol") == [("B",)]
+
+
 def test_a_stream_over_a_missing_table_fails(spark, tmp_path):
     with pytest.raises(MissingLayerError):
         Export(spark, str(tmp_path)).stream("bronze_quotes")
