@@ -20,8 +20,8 @@ def publish_marts(spark: SparkSession, lake_root: str) -> dict[str, int]:
     """Overwrite the three marts from one pass over all of Gold; return the rows read and symbols published."""
     lake = Lake(spark, lake_root)
     gold = lake.read_gold()
-    if not gold.inputFiles():
-        raise MissingLayerError(f"there is no Parquet file in {lake.path(GOLD)}")
+    if gold.isEmpty():
+        raise MissingLayerError(f"there is no Parquet data in {lake.path(GOLD)}")
     counts = Observation()
     measures = total("days").alias("gold_rows_read"), F.count("symbol").alias("symbols")
     write_marts(lake, symbol_summary(gold).observe(counts, *measures))

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from quotelake.functions.measures import total
 from quotelake.schemas import QUOTE_KEY
 
+# Even a small table has hundreds of days, and creating their folders is worth several tasks.
+_MIN_WRITERS = 32
+
 
 def daily_measures() -> list[Column]:
     """Aggregates over quotes: the mean, highest and lowest price and the mean volume."""
@@ -25,8 +28,8 @@ def cluster_by_day(scan: DataFrame) -> DataFrame:
     Each task then writes a few whole days or its share of a large one: few files and no hot task.
     Grouping by symbol and date needs no further shuffle.
     """
-    tasks = max(scan.sparkSession.sparkContext.defaultParallelism, scan.rdd.getNumPartitions())
-    return scan.repartitionByRange(tasks, "date", "symbol")
+    fewest = min(scan.sparkSession.sparkContext.defaultParallelism, _MIN_WRITERS)
+    return scan.repartitionByRange(max(fewest, scan.rdd.getNumPartitions()), "date", "symbol")
 
 
 def daily_gold(silver: DataFrame) -> DataFrame:

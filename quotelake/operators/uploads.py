@@ -15,11 +15,8 @@ def scan_uploads(uploads: DataFrame) -> DataFrame:
     no fields, so a cut-off file never passes for a short one. An empty array gives no row.
     """
     elements = parse_document(F.col("body"), f"array<struct<{BRONZE_JSON}>>")
-    parsed = with_computed(uploads, elements=elements)
-    records = parsed.select(
-        "source_file",
-        F.isnotnull("elements").alias("readable"),
-        F.explode(F.coalesce("elements", F.array(F.lit(None)))).alias("record"),
-    )
+    files = with_computed(uploads, elements=elements).withColumn("readable", F.isnotnull("elements"))
+    record = F.explode(F.coalesce("elements", F.array(F.lit(None))))
+    records = files.select("source_file", "readable", record.alias("record"))
     fields = [F.col("record")[member].alias(name) for name, member in RECORD_MEMBERS.items()]
     return records.select("source_file", "readable", *fields)

@@ -13,6 +13,8 @@ FROM silver_quotes WINDOW w AS (PARTITION BY symbol ORDER BY date)
 QUALIFY lag(date) OVER w IS NOT NULL AND next_date IS NOT NULL
 """
 
+HELD_OUT_MOVES = f"SELECT symbol, date, went_up FROM ({NEXT_MOVES}) WHERE date >= DATE '2025-01-01'"
+
 VOLUMES_TO_FORECAST = """
 SELECT symbol, date, volume, lag(volume) OVER w AS previous_volume
 FROM silver_quotes WINDOW w AS (PARTITION BY symbol ORDER BY date)
@@ -23,3 +25,5 @@ SYMBOL_TRAITS = f"""
 SELECT symbol, ln(avg(price)) AS log_price, ln(1 + avg(volume)) AS log_volume, median(abs(return_pct)) AS typical_move
 FROM {RETURNS} GROUP BY symbol HAVING count(return_pct) >= 20
 """
+
+QUOTES_TO_SCORE = "SELECT symbol, date, price, volume FROM silver_quotes WHERE price > 0"

@@ -29,9 +29,15 @@ def altered_from(quotes, first_day):
     return quotes.withColumns({name: F.when(later, noise).otherwise(F.col(name)) for name in ("price", "volume")})
 
 
-@pytest.mark.parametrize("max_directions", [256, 100], ids=["one pass", "iterated"])
-def test_loadings_match_a_dense_decomposition(quotes, export_dir, max_directions):
-    entries = run_sql(learning_sql.CLIPPED_RETURN_ENTRIES, export_dir).to_pandas()
+@pytest.mark.parametrize(
+    ("export", "max_directions"),
+    [("export_dir", 256), ("export_dir", 100), ("odd_export_dir", 256)],
+    ids=["one pass", "iterated", "odd"],
+)
+def test_loadings_match_a_dense_decomposition(spark, request, export, max_directions):
+    folder = request.getfixturevalue(export)
+    quotes = Export(spark, folder).table("silver_quotes")
+    entries = run_sql(learning_sql.CLIPPED_RETURN_ENTRIES, folder).to_pandas()
     matrix = entries.pivot(index="symbol", columns="date", values="value").fillna(0)
     expected = matrix @ np.linalg.svd(matrix).Vh[0]
     expected *= np.sign(expected.sum())
@@ -48,8 +54,7 @@ def test_a_motionless_market_has_no_explained_share(spark):
 
 def test_the_classifier_beats_the_base_rate_on_held_out_days(spark, export_dir):
     result = learning.next_move_classifier(spark, export_dir)
-    held_out = f"SELECT symbol, date, went_up FROM ({learning_sql.NEXT_MOVES}) WHERE date >= '{BACKTEST_START}'"
-    assert_matches_sql(result.drop("probability"), held_out, export_dir)
+    assert_matches_sql(result.drop("probability"), learning_sql.HELD_OUT_MOVES, export_dir)
     moves, scored = run_sql(learning_sql.NEXT_MOVES, export_dir).to_pandas(), result.toPandas()
     base_rate = moves[moves.next_date < BACKTEST_START].went_up.mean()
     assert scored.probability.between(0, 1).all()
@@ -77,6 +82,27 @@ def test_predictions_depend_on_neither_the_future_nor_the_partitioning(quotes, b
     assert original and original == altered
 
 
+@pytest.mark.parametrize(
+    ("query", "learned", "exact_part"),
+    [
+        (learning.next_move_classifier, ["probability"], learning_sql.HELD_OUT_MOVES),
+        (learning.volume_forecast, ["predicted_volume"], learning_sql.VOLUMES_TO_FORECAST),
+        (learning.symbol_segments, ["segment"], learning_sql.SYMBOL_TRAITS),
+        (
+            learning.quote_anomaly_scores,
+            ["price_score", "volume_score", "anomaly_score", "is_anomaly"],
+            learning_sql.QUOTES_TO_SCORE,
+        ),
+    ],
+    ids=["direction", "volume", "segments", "anomalies"],
+)
+def test_odd_histories_keep_their_rows_and_get_finite_scores(spark, odd_export_dir, query, learned, exact_part):
+    result = query(spark, odd_export_dir)
+    assert_matches_sql(result.drop(*learned), exact_part, odd_export_dir)
+    scores = result.select(learned).toPandas().to_numpy(dtype=float)
+    assert scores.size and np.isfinite(scores).all() and (scores >= 0).all()
+
+
 def test_without_training_data_the_priors_predict(spark):
     quotes = silver(spark, {"A": range(1, 25)})
     assert set(rows_of(backtest_direction(quotes, day(0)), "probability")) == {(0.5,)}

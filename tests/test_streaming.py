@@ -13,7 +13,7 @@ from quotelake import schemas
 from quotelake.jobs.extract import extract
 from quotelake.operators.gold import day_totals
 from quotelake.plans import streams_sql
-from quotelake.sources.export import TABLE_SCHEMAS
+from quotelake.sources.export import TABLE_SCHEMAS, Export
 from quotelake.sources.lake import GOLD, STREAMS, Lake
 from quotelake.streaming import gold, records, responses, uploads
 from tests.comparing import assert_matches_sql
@@ -81,6 +81,14 @@ def test_responses_reach_bronze_exactly_once(spark, lake, export_dir, feed_of):
     assert_matches_sql(lake.bronze.read_batches(), streams_sql.STREAMED_BRONZE, export_dir)
 
 
+def test_a_table_of_several_files_is_streamed_in_several_batches(spark, lake, export_dir, tmp_path):
+    pieces = Export(spark, str(tmp_path))
+    Export(spark, export_dir).table("bronze_quotes").repartition(3).write.parquet(pieces.path("bronze_quotes"))
+    quotes = records.pass_distinct_quotes(spark, lake.root, pieces.stream("bronze_quotes", batch_bytes=1))
+    assert_matches_sql(quotes, streams_sql.DISTINCT_QUOTES, export_dir)
+    assert any("batch_id=2" in path for path in quotes.inputFiles())
+
+
 def test_late_responses_count_in_their_own_hour(spark, lake, export_dir, feed_of):
     feed = feed_of("api_responses")
     hours = feed.play(lambda: responses.monitor_extraction(spark, lake.root, feed.stream()))
