@@ -1,0 +1,56 @@
+"""Uploads that are too large for one task.
+
+JSON cannot be split in general, but an array of flat records can: cut at every closing brace, it falls
+into one piece per record, and Spark's text reader makes those cuts in parallel. That is only trusted
+after the pieces have proved that they add up to a well-formed array.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from quotelake.functions.json_text import parse_document
+from quotelake.schemas import BRONZE_JSON
+
+CUT_AT = "}"
+
+_SPACE = r"[ \t\r\n]*+"
+
+
+def check_pieces(pieces: DataFrame) -> DataFrame:
+    """Whether each file is ``well_formed``, from the ``text`` and ``position`` of its pieces and its ``length``.
+
+    True if the pieces are an opening record, further records and the closing bracket. False if the
+    file does not even begin and end like an array. Otherwise null: a brace inside a string looks just
+    like damage, and only parsing the file in one go can tell them apart.
+    """
+    text = F.col("text")
+    is_record = parse_document(_as_array(text), f"array<struct<{BRONZE_JSON}>>").isNotNull()
+    is_opening = text.rlike(rf"\A{_SPACE}\[{_SPACE}\{{") & is_record
+    is_further = text.rlike(rf"\A{_SPACE},{_SPACE}\{{") & is_record
+    files = pieces.groupBy("source_file").agg(
+        F.min_by(text.rlike(rf"\A{_SPACE}\["), "position").alias("begins"),
+        F.max_by(text.rlike(rf"\]{_SPACE}\z"), "position").alias("ends"),
+        # The reader drops a byte order mark and a final brace without a trace, except in the length.
+        (F.sum(F.octet_length(text) + 1) - 1 == F.max("length")).alias("adds_up"),
+        F.min_by(is_opening, "position").alias("opens"),
+        F.max_by(text.rlike(rf"\A{_SPACE}\]{_SPACE}\z"), "position").alias("closes"),
+        (F.count_if(is_further) == F.count("*") - 2).alias("continues"),
+    )
+    return files.selectExpr(
+        "source_file",
+        """CASE WHEN NOT (begins AND ends AND adds_up) THEN false
+                WHEN opens AND continues AND closes THEN true END AS well_formed""",
+    )
+
+
+def as_small_uploads(pieces: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Each record of a well-formed file as a ``body`` of its own, and one null body per malformed file."""
+    records = pieces.join(verdicts.where("well_formed"), "source_file", "left_semi").where(F.col("text").contains("{"))
+    malformed = verdicts.where("NOT well_formed").select("source_file")
+    bodies = records.select("source_file", _as_array(F.col("text")).alias("body"))
+    return bodies.unionByName(malformed, allowMissingColumns=True)
+
+
+def _as_array(piece: Column) -> Column:
+    """A piece from its opening brace on, as an array of that one record."""
+    return F.concat(F.lit("["), F.substr(F.try_validate_utf8(piece), F.instr(piece, "{")), F.lit(f"{CUT_AT}]"))

@@ -18,13 +18,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake import schemas
+from quotelake.operators.large_uploads import CUT_AT, as_small_uploads, check_pieces
 from quotelake.operators.uploads import scan_uploads
 from quotelake.sources.bronze import Bronze, of_files
 from quotelake.sources.folder import Folder
 from quotelake.sources.partitions import overwrite_partitions, read_if_present
+from quotelake.sources.scratch import materialize
 
 BRONZE = "01-bronze"
 
+# A ``.json`` upload above this size is read by many tasks instead of one.
+LARGE_UPLOAD_BYTES = 64 * 2**20
+
 _WHOLE_FILES = {"format": "binaryFile", "recursiveFileLookup": "true"}
 _WHOLE_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _BATCH_PARTS = {"format": "json", "recursiveFileLookup": "true", "pathGlobFilter": "part-*", "mode": "FAILFAST"}
@@ -61,7 +66,7 @@ class BronzeFolder(Bronze):
     def read(self, files: DataFrame | None = None) -> DataFrame:
         """All records, or those of ``files``. Files that landed in other hours than these are not even opened."""
         may_be_wanted = F.lit(True) if files is None else _landed_with(files)
-        uploads = of_files(self._uploads(self._files.where(may_be_wanted)), files)
+        uploads = of_files(self._upload_bodies(may_be_wanted), files)
         zero_byte = (self.listing() if files is None else files).where("length = 0").select("source_file")
         records = scan_uploads(uploads.unionByName(zero_byte, allowMissingColumns=True))
         if not self._root.has(_FEED_FOLDERS):
@@ -138,6 +143,31 @@ class BronzeFolder(Bronze):
         reader = self.spark.readStream.options(maxFileAge="36500d", maxFilesPerTrigger=files_per_batch)
         return reader.load(path, schema=schema, **options)
 
+    def _upload_bodies(self, may_be_wanted: Column) -> DataFrame:
+        """``source_file`` and ``body`` of the non-empty uploads. A large one comes as many small bodies."""
+        is_large = (
+            (F.col("_metadata.file_size") > LARGE_UPLOAD_BYTES)
+            # The text reader would take some other suffixes for compression.
+            & F.col("_metadata.file_name").endswith(".json")
+            & ~F.col("_metadata.file_path").contains(_BATCH_PREFIX)
+        )
+        candidates = self._files.where(may_be_wanted)
+        if candidates.where(is_large).isEmpty():
+            return self._uploads(candidates)
+
+        texts = self.spark.read.text(self.path, lineSep=CUT_AT, recursiveFileLookup=True)
+        pieces = texts.where(may_be_wanted & is_large).select(
+            self._own_name(),
+            F.col("value").alias("text"),
+            F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("position"),
+            F.col("_metadata.file_size").alias("length"),
+        )
+        verdicts = materialize(check_pieces(pieces))
+        # Only a literal filter keeps Spark from opening the other large files. Normally there is no name in it.
+        undecided = [name for (name,) in verdicts.where("well_formed IS NULL").select("source_file").collect()]
+        whole = self._uploads(candidates.where(~is_large | self._own_name().isin(undecided)))
+        return whole.unionByName(as_small_uploads(pieces, verdicts))
+
     def _uploads(self, files: DataFrame) -> DataFrame:
         named = files.select(self._own_name(), F.try_validate_utf8(F.col("content").cast("string")).alias("body"))
         return named.where(~F.col("source_file").rlike(_BATCH_PART_NAME))

@@ -1,5 +1,6 @@
 """Snapshot tables, the Bronze folder and the scratch folder. The broken files are made up for these tests."""
 
+import json
 import os
 import shutil
 from pathlib import Path
@@ -7,10 +8,12 @@ from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import functions as F
 
 from quotelake import schemas
 from quotelake.errors import ConcurrentWriteError, LakeError, MissingLayerError
-from quotelake.sources import snapshots
+from quotelake.session import temporary_setting
+from quotelake.sources import bronze_folder, snapshots
 from quotelake.sources.export import Export
 from quotelake.sources.scratch import materialize, materialized, shared_folder
 from quotelake.sources.snapshots import MonthlyTable, SnapshotTable
@@ -92,6 +95,43 @@ def test_every_unreadable_file_gives_one_marked_row(lake):
     }
 
 
+def test_large_uploads_read_in_pieces_give_what_they_give_in_one_go(spark, lake, monkeypatch):
+    good = upload(*((f"É{number}", "2024-01-01", "1", str(number)) for number in range(60)))
+    cuttable = {"good": good, "pretty": json.dumps(json.loads(good), indent=2, ensure_ascii=False) + "\r\n"}
+    malformed = {"cut": good[:-30], "no_end": good[:-1], "brace": good + "}", "marked": "\ufeff" + good}
+    undecided = {
+        "in_string": good.replace("2024", "}, {", 1),
+        "nested": good.replace("{", '{"more": {"a": 1}, '),
+        "no_comma": good.replace("}, {", "} {", 1),
+        "twice": good + good,
+        "tail": good + "]",
+        "blank": "[" + " " * 200 + "]",
+    }
+    for name, body in (cuttable | malformed | undecided).items():
+        land(lake, f"{name}.json", body)
+    land(lake, "not_compressed.gz", good)
+    in_one_go = rows_of(lake.bronze.read())
+
+    monkeypatch.setattr(bronze_folder, "LARGE_UPLOAD_BYTES", 100)
+    with temporary_setting(spark, "spark.sql.files.maxPartitionBytes", "1500"):
+        assert rows_of(lake.bronze.read()) == in_one_go
+
+
+def test_a_large_upload_is_never_held_by_one_task(spark, lake, monkeypatch):
+    good = upload(*((f"S{number}", "2024-01-01", "1", "1") for number in range(200)))
+    land(lake, "good.json", good)
+    land(lake, "cut.json", good[:-5])
+    monkeypatch.setattr(bronze_folder, "LARGE_UPLOAD_BYTES", 1_000)
+    with (
+        temporary_setting(spark, "spark.sql.sources.binaryFile.maxLength", "1000"),
+        temporary_setting(spark, "spark.sql.files.maxPartitionBytes", "4000"),
+    ):
+        bronze = lake.bronze
+        records = bronze.read(materialize(bronze.listing())).withColumn("task", F.spark_partition_id())
+        files = records.groupBy("readable").agg(F.count("*"), F.count_distinct("task"))
+        assert rows_of(files) == [(False, 1, 1), (True, 200, 4)]
+
+
 def test_old_files_are_not_opened_when_new_ones_are_read(lake):
     land(lake, "old", upload(("OLD", "2024-01-01", "1", "1")))
     land(lake, "new", upload(("NEW", "2024-01-01", "1", "1")))
