@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from quotelake.jobs.concurrency import concurrently
 from quotelake.operators.responses import STATUSES, classify_responses, flatten_series, outcome_counts
 from quotelake.sources.lake import RESPONSE_LOG, Lake
 from quotelake.sources.partitions import overwrite_partitions
@@ -22,12 +23,14 @@ def extract(spark: SparkSession, lake_root: str, responses: DataFrame, feed: str
     lake = Lake(spark, lake_root)
     # The payloads are parsed once for each output, which is cheaper than caching the parsed series.
     classified = classify_responses(responses)
-    lake.bronze.write_batches(flatten_series(classified), feed)
-
-    outcomes = Observation()
     statuses = classified.drop("series").withColumn("feed", F.lit(feed)).hint("rebalance", "batch_day")
-    counted = statuses.observe(outcomes, *outcome_counts())
-    overwrite_partitions(counted, "batch_day", "feed").parquet(lake.path(RESPONSE_LOG))
+    outcomes = Observation()
+    status_writer = overwrite_partitions(statuses.observe(outcomes, *outcome_counts()), "batch_day", "feed")
+    concurrently(
+        responses.sparkSession,
+        lambda: lake.bronze.write_batches(flatten_series(classified), feed),
+        lambda: status_writer.parquet(lake.path(RESPONSE_LOG)),
+    )
 
     counts = {f"responses_{status}": outcomes.get[status] for status in STATUSES}
     counts["records_extracted"] = outcomes.get["quotes"]

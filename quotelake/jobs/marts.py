@@ -1,14 +1,14 @@
 """Gold to the marts."""
 
 import logging
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.errors import MissingLayerError
 from quotelake.functions.measures import total
+from quotelake.jobs.concurrency import concurrently
 from quotelake.operators.marts import MARTS, symbol_summary
 from quotelake.sources.lake import GOLD, Lake
 from quotelake.sources.scratch import materialized
@@ -31,7 +31,5 @@ def publish_marts(spark: SparkSession, lake_root: str) -> dict[str, int]:
 
 def write_marts(lake: Lake, summary: DataFrame) -> None:
     """Compute a per-symbol summary once and overwrite the marts from it, side by side."""
-    with materialized(summary.where("symbol IS NOT NULL")) as stored, ThreadPoolExecutor(len(MARTS)) as pool:
-        writes = [pool.submit(inheritable_thread_target(lake.spark)(lake.write_mart), mart, stored) for mart in MARTS]
-        for write in writes:
-            write.result()
+    with materialized(summary.where("symbol IS NOT NULL")) as stored:
+        concurrently(lake.spark, *(partial(lake.write_mart, mart, stored) for mart in MARTS))

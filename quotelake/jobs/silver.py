@@ -18,6 +18,7 @@ from quotelake.errors import FatalFileError, MissingLayerError
 from quotelake.functions.dates import utc_day, utc_midnight
 from quotelake.functions.measures import total
 from quotelake.jobs.audit import Run, audited, count_rows
+from quotelake.jobs.concurrency import concurrently
 from quotelake.operators.columns import conform_silver
 from quotelake.operators.ledger import pending_files
 from quotelake.operators.quality import FATAL_VERDICTS, file_quality, file_verdicts
@@ -74,9 +75,12 @@ def ingest(
             _refuse_fatal_files(records, pending)
         keep_range = keep_range or set(schemas.RANGE_COLUMNS) <= set(stored.columns)
         with cached(standardize(records, keep_range)) as typed:
-            readable = _report_quality(lake, run, typed, pending)
             quotes = _ranked_quotes(typed.withColumn("processed_at", F.lit(run.run_time)), bronze)
-            staged = lake.silver.stage_merge(quotes, lambda old, new: upsert(conform_silver(old), new))
+            readable, staged = concurrently(
+                spark,
+                lambda: _report_quality(lake, run, typed, pending),
+                lambda: lake.silver.stage_merge(quotes, lambda old, new: upsert(conform_silver(old), new)),
+            )
         on_step(Step.SILVER_STAGED)
         lake.silver.publish(staged)
         run.counts["silver_after"] = lake.silver.read(staged).count()
@@ -109,10 +113,12 @@ def rebuild(
         merged_at = utc_midnight(utc_day("landed_at")) if as_landed else F.lit(run.run_time)
         records = bronze.read().join(files.select("source_file", merged_at.alias("processed_at")), "source_file")
         with cached(standardize(records, keep_range)) as typed:
-            readable = _report_quality(lake, run, typed, files)
             quotes = best_per_key(_ranked_quotes(typed, bronze), precedence=("processed_at", *DELIVERY_PRECEDENCE))
-            lake.silver.replace(quotes)
-        run.counts["silver_after"] = lake.silver.read().count()
+            readable, staged = concurrently(
+                spark, lambda: _report_quality(lake, run, typed, files), lambda: lake.silver.stage_replacement(quotes)
+            )
+        lake.silver.publish(staged)
+        run.counts["silver_after"] = lake.silver.read(staged).count()
         lake.ledger.replace(readable)
         return run
 

@@ -119,9 +119,13 @@ class SnapshotTable:
         parts = {EXTERNAL: Folder(self.spark, parquet_path).uri}
         self.publish(Snapshot(self._log.latest_version() + 1, schema or self._schema_of(parquet_path), parts))
 
+    def stage_replacement(self, rows: DataFrame) -> Snapshot:
+        """Write ``rows`` as the whole of a next version. The old one is not read, so it may be damaged."""
+        return Snapshot(self._log.latest_version() + 1, _ddl(rows), self._write(rows))
+
     def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table. The old version is not read, so this also repairs a damaged table."""
-        self.publish(Snapshot(self._log.latest_version() + 1, _ddl(rows), self._write(rows)))
+        """Stage a replacement and publish it."""
+        self.publish(self.stage_replacement(rows))
 
     def append(self, rows: DataFrame) -> None:
         """Add all of ``rows`` or, after a failure, none of them."""

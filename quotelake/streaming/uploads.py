@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake import schemas
+from quotelake.jobs.concurrency import concurrently
 from quotelake.operators.quality import file_quality
 from quotelake.operators.quotes import is_valid, standardize
 from quotelake.operators.uploads import scan_uploads
@@ -52,9 +53,10 @@ def _watch(lake: Lake, name: str, files_per_batch: int, on_records: Callable[[Da
         return lake.read(report, f"{schemas.FILE_QUALITY}, batch string").drop("batch")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        folder = lake.path(report, f"batch={batch_id}")
         with cached(standardize(scan_uploads(batch))) as typed:
-            _store(file_quality(typed, batch), lake.path(report, f"batch={batch_id}"), "overwrite")
-            on_records(typed)
+            quality = file_quality(typed, batch)
+            concurrently(batch.sparkSession, lambda: _store(quality, folder, "overwrite"), lambda: on_records(typed))
 
     drain(lake, name, lake.bronze.watch_uploads(files_per_batch), handle)
 
