@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quotelake.jobs.extract import extract
 from quotelake.operators.responses import hourly_health
-from quotelake.session import temporary_setting
 from quotelake.sources.lake import EXTRACTION_HEALTH, Lake
 from quotelake.sources.snapshots import SnapshotTable
 from quotelake.streaming.runner import drain
@@ -33,6 +32,9 @@ def monitor_extraction(spark: SparkSession, lake_root: str, responses: DataFrame
     lake = Lake(spark, lake_root)
     hours = hourly_health(responses)
     table = SnapshotTable(spark, lake.path(EXTRACTION_HEALTH), hours.schema.toDDL())
-    with temporary_setting(responses.sparkSession, "spark.sql.shuffle.partitions", str(_STATE_PARTITIONS)):
-        drain(lake, "extraction_health", hours, lambda counts, _: table.replace(counts), output_mode="complete")
+
+    def publish(counts: DataFrame, _: int) -> None:
+        table.replace(counts)
+
+    drain(lake, "extraction_health", hours, publish, output_mode="complete", state_partitions=_STATE_PARTITIONS)
     return table.read()

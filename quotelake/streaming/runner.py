@@ -1,6 +1,7 @@
 """Running a stream until it has caught up."""
 
 from collections.abc import Callable
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame
 
@@ -8,17 +9,26 @@ from quotelake.session import temporary_setting
 from quotelake.sources.lake import STREAMS, Lake
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def drain(
-    lake: Lake, name: str, stream: DataFrame, on_batch: Callable[[DataFrame, int], None], output_mode: str = "append"
+    lake: Lake,
+    name: str,
+    stream: DataFrame,
+    on_batch: Callable[[DataFrame, int], None],
+    *,
+    output_mode: str = "append",
+    state_partitions: int | None = None,
 ) -> None:
     """Hand everything that the stream called ``name`` has not yet seen to ``on_batch``, then stop."""
     spark = stream.sparkSession
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(on_batch).trigger(availableNow=True)
     # By default a file stream starts one task per file just to look the file up.
     with temporary_setting(spark, _LISTING_TASKS, str(spark.sparkContext.defaultParallelism)):
-        query = writer.option("checkpointLocation", lake.path(STREAMS, name, "checkpoint")).start()
+        sized_state = temporary_setting(spark, _SHUFFLE_PARTITIONS, str(state_partitions))
+        with sized_state if state_partitions else nullcontext():
+            query = writer.option("checkpointLocation", lake.path(STREAMS, name, "checkpoint")).start()
         try:
             query.awaitTermination()
         finally:

@@ -1,6 +1,7 @@
 """Extraction, Gold, the marts and the full refresh on a real folder. The bad responses are made up."""
 
 import json
+import os
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -12,6 +13,7 @@ from quotelake.errors import ColumnError, FatalFileError, MissingLayerError
 from quotelake.jobs.audit import read_runs
 from quotelake.jobs.extract import extract
 from quotelake.jobs.gold import build_gold, refresh_changed_days
+from quotelake.jobs.housekeeping import compact_bronze
 from quotelake.jobs.marts import publish_marts
 from quotelake.jobs.refresh import refresh_lake
 from quotelake.jobs.silver import ingest
@@ -163,6 +165,19 @@ def test_housekeeping_repeats_without_doubling_and_leaves_bronze_alone(spark, la
     assert files_below(lake.bronze.path) == bronze
 
 
+def test_the_archive_adds_new_files_and_keeps_those_that_left_bronze(spark, lake):
+    land(lake, "old.json", upload(("OLD", "bad date", " 1 ", "")))
+    old = Path(lake.bronze.path, "old.json")
+    os.utime(old, (NOON.timestamp(), NOON.timestamp()))
+    compact_bronze(spark, lake.root)
+    old.unlink()
+    land(lake, "new.json", upload(("NEW", "2024-01-01", "1", "1")))
+    archive = compact_bronze(spark, lake.root)
+    assert rows_of(archive, "symbol") == [("NEW",), ("OLD",)]
+    april = archive.where("landing_month = '2025-04'")
+    assert rows_of(april, "raw_date", "raw_open", "raw_close", "raw_volume") == [("bad date", None, " 1 ", "")]
+
+
 def test_a_query_runs_from_the_command_line(spark, export_dir, tmp_path):
     command(spark, "query", "dashboard.top_bottom_performers", export_dir, "--output", str(tmp_path / "result"))
     assert pq.read_table(tmp_path / "result").num_rows == 10

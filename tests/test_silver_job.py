@@ -14,9 +14,10 @@ from quotelake.errors import FatalFileError, MissingLayerError
 from quotelake.jobs.audit import read_runs
 from quotelake.jobs.housekeeping import import_ledger
 from quotelake.jobs.silver import Step, ingest, rebuild
-from quotelake.plans.ingestion import DrillStop, stop_at
+from quotelake.plans.ingestion import DrillStop, silver_widen_to_ohlcv, stop_at, strict_ingest_abort
 from quotelake.sources.lake import FILE_QUALITY_LOG, RUN_LOG
-from tests.samples import NOON, arrow_table, day, files_below, land, rows_of, upload
+from tests.odd_export import write_export
+from tests.samples import NOON, arrow_table, day, files_below, land, rows_of, silver_rows, upload
 
 NEXT_DAY = NOON + timedelta(days=1)
 
@@ -138,6 +139,18 @@ def test_a_widened_silver_stays_wide(spark, loaded):
     ]
 
 
+def test_runs_on_an_export_with_nothing_pending_still_give_their_columns(spark, tmp_path):
+    tables = {
+        "bronze_files": [("done", NOON)],
+        "bronze_uploads": [("done", "plain text")],
+        "processed_files": [("done",)],
+        "silver_quotes": silver_rows({"A": [1]}),
+    }
+    folder = write_export(tmp_path, tables)
+    assert rows_of(silver_widen_to_ohlcv(spark, folder)) == [("A", day(0), None, None, None, 1.0, 100)]
+    assert rows_of(strict_ingest_abort(spark, folder)) == [("ok", 0, None, None, None, None)]
+
+
 def test_a_replay_gives_what_daily_runs_left(spark, lake):
     arrivals = [{"m": "1", "z": "2"}, {"a": "3", "b": "4"}]
     for number, files in enumerate(arrivals):

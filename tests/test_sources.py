@@ -163,7 +163,12 @@ def test_scratch_tables_lie_in_the_shared_folder_and_go_with_their_block(spark):
     assert not path.exists()
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def test_only_a_local_session_may_go_without_a_shared_folder():
+    def session(master, settings):
+        context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+        return SimpleNamespace(conf=settings, sparkContext=context)
+
+    assert shared_folder(session("yarn", {"spark.checkpoint.dir": "hdfs:///shared"})) == "hdfs:///shared"
+    assert shared_folder(session("local[2]", {})).startswith("file:")
     with pytest.raises(LakeError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+        shared_folder(session("yarn", {}))
