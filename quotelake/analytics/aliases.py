@@ -27,7 +27,7 @@ def group_aliases(silver: DataFrame, min_days: int = 5) -> DataFrame:
     searched = holdings.select("symbol", F.inline(F.slice("quotes", 1, F.size("quotes") - min_days + 1)))
 
     to_hubs = searched.where("symbol != hub").select("symbol", "hub")
-    roots = connected_components(_linked(to_hubs, holdings, min_days))
+    roots = _roots(_linked(to_hubs, holdings, min_days))
 
     members = _with_root(searched.select("symbol", "bucket"), roots)
     mixed, found = materialize_measured(_mixed_buckets(members))
@@ -35,7 +35,7 @@ def group_aliases(silver: DataFrame, min_days: int = 5) -> DataFrame:
         sized = members.join(mixed, "bucket")
         across = F.expr("b.root = b.largest OR a.root < b.root")
         met = tiled_join(sized.where("root != largest"), sized, "symbol", across)
-        roots = connected_components(roots.union(_linked(met.select("a.symbol", "b.symbol"), holdings, min_days)))
+        roots = _roots(roots.union(_linked(met.select("a.symbol", "b.symbol"), holdings, min_days)))
 
     sizes = materialize(roots.groupBy("root").agg((F.count("*") + 1).alias("size")))
     grouped = _with_root(silver.select("symbol").distinct(), roots).join(sizes, "root", "left")
@@ -52,6 +52,10 @@ def merge_aliases(silver: DataFrame, groups: DataFrame) -> DataFrame:
     return best_per_key(renamed, precedence=precedence)
 
 
+def _roots(links: DataFrame) -> DataFrame:
+    return connected_components(links).toDF("symbol", "root")
+
+
 def _shared_holdings(silver: DataFrame) -> DataFrame:
     """Per symbol, the traded ``quotes`` that others hold too, rarest first. There is at most one per date."""
     quote = ["price", "volume", "date"]

@@ -1,66 +1,76 @@
-"""Connected components of a graph of symbols."""
+"""Connected components of a graph whose nodes are texts or numbers."""
 
 from collections.abc import Iterator
+from itertools import islice
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.sources.scratch import materialize
+from quotelake.sources.scratch import materialize, materialize_measured
 
+EDGES_PER_TASK = 1_000_000
+_BATCHES_IN_MEMORY = 200
 
-def connected_components(links: DataFrame) -> DataFrame:
-    """For ``links`` of two columns, each linked ``symbol`` and the ``root``, or smallest symbol, of its component.
+
+def connected_components(links: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+    """For ``links`` of two columns, each linked ``node`` and the ``root``, or smallest node, of its component.
 
     Roots themselves get no row. The graph is rewired until every component is a star around its root.
     Each task collapses the edges it holds, and large-star and small-star steps (Kiveris et al., 2014)
     join what spans tasks. No step adds edges, and a chain shrinks geometrically.
     """
-    edges = materialize(_collapse_locally(links.toDF("symbol", "root").hint("rebalance")))
+    edges = _collapse_locally(links.toDF("node", "root"), edges_per_task)
     while not _all_stars(edges):
-        edges = materialize(_collapse_locally(_small_star(materialize(_large_star(edges)))))
+        edges = _collapse_locally(_small_star(materialize(_large_star(edges))), edges_per_task)
     return edges
 
 
-def _collapse_locally(edges: DataFrame) -> DataFrame:
-    """Replace each Arrow batch of edges by stars that connect the same nodes."""
-
-    def collapse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parents: dict[str, str] = {}
+def _collapse_locally(edges: DataFrame, edges_per_task: int) -> DataFrame:
+    """Deal the edges out evenly and replace each task's share by stars that connect the same nodes."""
 
-        def root_of(node: str) -> str:
-            while (parent := parents.get(node, node)) != node:
-                parents[node] = node = parents.get(parent, parent)
-            return node
+    def roots_of(ends: np.ndarray, n_nodes: int) -> np.ndarray:
+        roots = np.arange(n_nodes)
+        while (ends := ends[:, ends[0] != ends[1]]).size:
+            np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+            while not np.array_equal(roots, higher := roots[roots]):
+                roots = higher
+            ends = roots[ends]
+        return roots
 
-        for batch in batches:
-            parents.clear()
-            for ends in zip(batch["symbol"], batch["root"], strict=True):
-                smaller, larger = sorted(map(root_of, ends))
-                if smaller != larger:
-                    parents[larger] = smaller
-            yield pd.DataFrame([(node, root_of(node)) for node in parents], columns=["symbol", "root"])
+    def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while some := list(islice(batches, _BATCHES_IN_MEMORY)):
+            ends = pa.chunked_array([batch[side] for side in ("node", "root") for batch in some])
+            nodes = ends.unique().sort()
+            roots = roots_of(pc.index_in(ends, nodes).to_numpy().astype(np.int64).reshape(2, -1), len(nodes))
+            leaves = np.flatnonzero(roots != np.arange(len(nodes)))
+            yield pa.record_batch({"node": nodes.take(leaves), "root": nodes.take(roots[leaves])})
 
-    return edges.mapInPandas(collapse, "symbol string, root string")
+    stored, measures = materialize_measured(edges)
+    node_type = edges.schema["node"].dataType.simpleString()
+    shares = stored.repartition(measures["rows"] // edges_per_task + 1)
+    return materialize(shares.mapInArrow(collapse, f"node {node_type}, root {node_type}"))
 
 
 def _all_stars(edges: DataFrame) -> bool:
     """Whether each node with a smaller neighbour has no other edge."""
-    ends = edges.select(F.posexplode(F.array("root", "symbol")).alias("is_larger", "node"))
-    nodes = ends.groupBy("node").agg(F.max("is_larger").alias("has_smaller"), F.count("*").alias("degree"))
+    ends = edges.select(F.posexplode(F.array("root", "node")).alias("is_larger", "end"))
+    nodes = ends.groupBy("end").agg(F.max("is_larger").alias("has_smaller"), F.count("*").alias("degree"))
     return nodes.where("has_smaller = 1 AND degree > 1").isEmpty()
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point each node's larger neighbours at its smallest neighbour."""
     # Written down, this side makes the join a plain one, in which Spark can split a hub with many edges.
-    smallest = materialize(edges.groupBy(F.col("symbol").alias("via")).agg(F.min("root").alias("smallest")))
+    smallest = materialize(edges.groupBy(F.col("node").alias("via")).agg(F.min("root").alias("smallest")))
     hops = edges.withColumnRenamed("root", "via").join(smallest, "via", "left")
-    return hops.select("symbol", F.coalesce("smallest", "via").alias("root"))
+    return hops.select("node", F.coalesce("smallest", "via").alias("root"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Point each node and its smaller neighbours at the smallest of them."""
-    smallest = materialize(edges.groupBy("symbol").agg(F.min("root").alias("smallest")))
-    moved = F.when(F.col("root") == F.col("smallest"), F.col("symbol")).otherwise(F.col("root"))
-    return edges.join(smallest, "symbol").select(moved.alias("symbol"), F.col("smallest").alias("root")).distinct()
+    smallest = materialize(edges.groupBy("node").agg(F.min("root").alias("smallest")))
+    moved = F.when(F.col("root") == F.col("smallest"), F.col("node")).otherwise(F.col("root"))
+    return edges.join(smallest, "node").select(moved.alias("node"), F.col("smallest").alias("root")).distinct()

@@ -14,7 +14,6 @@ from quotelake.analytics.components import connected_components
 from quotelake.analytics.indicators import exponential_averages
 from quotelake.analytics.splits import adjust_for_splits
 from quotelake.plans.dashboard import split_adjusted_performers
-from quotelake.session import temporary_setting
 from tests.odd_export import write_export
 from tests.samples import NOON, day, rows_of, silver, silver_rows, table
 
@@ -44,13 +43,14 @@ def test_exponential_averages_follow_the_recurrence_over_decades(spark):
         np.testing.assert_allclose(averages[:, column], expected, rtol=1e-11)
 
 
-def test_components_span_tasks_and_batches(spark):
-    nodes = [f"N{number:03d}" for number in range(120)]
+@pytest.mark.parametrize(("kind", "name"), [("string", "N{:03d}".format), ("long", int)])
+def test_components_span_tasks(spark, kind, name):
+    nodes = [name(number) for number in range(120)]
     random.Random(4).shuffle(nodes)
     chain, star = nodes[:70], nodes[70:]
     links = [*zip(chain, chain[1:], strict=False), *((max(star), node) for node in star)]
-    with temporary_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "8"):
-        roots = connected_components(table(spark, random.Random(5).sample(links, len(links)), "a string, b string"))
+    shuffled = table(spark, random.Random(5).sample(links, len(links)), f"a {kind}, b {kind}")
+    roots = connected_components(shuffled, edges_per_task=16)
     assert rows_of(roots) == sorted((node, min(part)) for part in (chain, star) for node in part if node != min(part))
 
 
