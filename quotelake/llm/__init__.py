@@ -8,10 +8,3 @@ Unless an operator says otherwise, it reads ``doc_id`` and ``text`` and treats o
 - Other columns are never read, whatever their names. Filters and rewrites hand them on unchanged.
 - An empty table gives an empty result with the usual columns.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Tasks carry the helpers they call with them, so executors need no copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

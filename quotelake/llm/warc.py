@@ -12,7 +12,6 @@ from datetime import UTC, datetime, timedelta
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -21,6 +20,7 @@ from quotelake.llm.sparse_joins import with_finding
 from quotelake.llm.warc_records import DamagedArchiveError, Record, encode_record, http_head, read_records
 from quotelake.sources.folder import Folder
 from quotelake.sources.scratch import materialize
+from quotelake.sources.store import locate
 
 MIN_REVISIT_BYTES = 100
 ARCHIVE_BYTES = 2**30
@@ -78,7 +78,7 @@ def write_archives(
         records = (encode_record(*_record_of(row), compression_level) for row in _rows(batches))
         for first in records:
             archive = f"{root}/archives/{uuid.uuid4().hex}.warc.gz"
-            store, path = _locate(archive)
+            store, path = locate(archive)
             store.create_dir(path.rpartition("/")[0])
             with store.open_output_stream(path, compression=None, buffer_size=2**20) as stream:
                 n_records, n_bytes = 1, stream.write(first)
@@ -106,7 +106,7 @@ def read_archives(manifest: DataFrame, with_payload: bool = False) -> DataFrame:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for archive in (row["archive"] for row in _rows(batches)):
-            store, path = _locate(archive)
+            store, path = locate(archive)
             rows, held = [], 0
             with store.open_input_stream(path, compression=None, buffer_size=2**20) as stream:
                 for record in read_records(stream):
@@ -124,7 +124,7 @@ def read_archives(manifest: DataFrame, with_payload: bool = False) -> DataFrame:
 
 def fetch_record(archive: str, offset: int) -> Record:
     """The one record at a place that an index entry names."""
-    store, path = _locate(archive)
+    store, path = locate(archive)
     with store.open_input_file(path) as stream:
         stream.seek(offset)
         return next(read_records(stream, offset))
@@ -149,14 +149,6 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
             yield from batch.slice(start, _ROWS_IN_PYTHON).to_pylist()
 
 
-def _locate(uri: str) -> tuple[FileSystem, str]:
-    """The Arrow file system and path for a location as Hadoop writes it, which is without escapes."""
-    scheme, separator, rest = uri.partition(":/")
-    if not separator or scheme == "file":
-        return LocalFileSystem(), f"/{rest.lstrip('/')}" if separator else uri
-    return FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:/{quote(rest, '/:@')}")
-
-
 def _identity(page: dict) -> tuple[str, str, str]:
     """A page's record id, target URI and date. The id follows from the page, so a revisit can name its response."""
     uri = quote(page["url"], _URI_CHARACTERS)
