@@ -51,13 +51,13 @@ class ToxicityTraining:
 
     max_examples: int = 50_000
     max_terms: int = 20_000
-    min_evidence: float = 15.0
-    common_terms: int = 32
+    min_evidence: float = 20.0
+    common_terms: int = 8
     rank: int = 8
     steps: int = 600
     batch_size: int = 512
     learning_rate: float = 0.1
-    weight_penalty: float = 0.1
+    weight_penalty: float = 0.02
     factor_penalty: float = 1.0
     seed: int = 0
 
