@@ -102,12 +102,12 @@ class RoleAutomaton:
 
 
 def _possible_steps(given: str | None, costs: RepairCosts) -> list[Step]:
-    steps = []
-    for (source, target), inserted in _FILLERS.items():
-        role = ROLES[target]
-        relabelling = costs.relabel * (role != given)
-        if source == target:
-            steps.append(Step(source, target, relabelling + costs.merge, role, (), True, role != given))
-        cost = relabelling + costs.insert * len(inserted)
-        steps.append(Step(source, target, cost, role, inserted, False, role != given))
-    return steps
+    """Every way to take a turn of the ``given`` role: merged into the last message, or as a new one."""
+
+    def step(source: int, target: int, inserted: tuple[str, ...], is_merge: bool) -> Step:
+        is_relabel = ROLES[target] != given
+        cost = costs.merge * is_merge + costs.insert * len(inserted) + costs.relabel * is_relabel
+        return Step(source, target, cost, ROLES[target], inserted, is_merge, is_relabel)
+
+    merges = [step(state, state, (), is_merge=True) for state in ROLES]
+    return merges + [step(*states, inserted, is_merge=False) for states, inserted in _FILLERS.items()]
