@@ -2,54 +2,62 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelake.analytics.returns import priced
 from quotelake.functions.evaluation import using
 from quotelake.functions.measures import median_of_sorted
-from quotelake.functions.windows import history, rows_before, rows_from
-
-# How far an overnight move may be from a split ratio: that day's own trading comes on top of the split.
-RATIO_TOLERANCE = 0.15
-# Ordinary trading can reach three for two, so that ratio must be met closely and be confirmed by volume.
+from quotelake.functions.windows import history, rows_before, rows_from, whole_history
+
+# That day's own trading comes on top of a split, so a move may miss the ratio by this many of the symbol's median
+# daily moves, held within these bounds.
+TOLERATED_MOVES = 6
+MIN_TOLERANCE, MAX_TOLERANCE = 0.02, 0.08
+# A split multiplies the shares traded, and a crash does not. Volume must follow at least this share of the ratio.
+MIN_VOLUME_RESPONSE = 0.25
+# Ordinary trading can reach three for two, and anything after a longer absence. Those need clearer evidence.
 SMALL_RATIO = 1.5
 SMALL_RATIO_TOLERANCE = 0.03
-# After a longer absence a move may be plain drift, so volume must confirm it too.
-MAX_UNCONFIRMED_GAP_DAYS = 7
+MAX_ORDINARY_GAP_DAYS = 7
+CLEAR_VOLUME_RESPONSE = 0.6
 
 _LEVEL_ROWS = 5
-_VOLUME_ROWS = 10
+_VOLUME_ROWS = 20
 
 
 def with_split_ratios(silver: DataFrame) -> DataFrame:
     """Add ``split_ratio``, the new shares per old one, on the first quote after each split; null elsewhere.
 
-    A split is a move by about n for 1, 1 for n or 3 for 2 that separates two price levels. A wrong
+    A split is a move by about n for 1, 1 for n or 3 for 2 that separates two price levels, with a
+    lasting move of volume the other way. A crash or a rally leaves the level of volume as it was. A wrong
     price is no split: the median of the quotes after it, or of those before its rebound, ignores it.
     A move on a symbol's last quote is left alone until a later one bears it out.
     """
     price = F.col("price")
-    log_volume = F.ln(F.nullif("volume", F.lit(0)))
+    traded = F.nullif("volume", F.lit(0))
     quotes = priced(silver)
     evidence = quotes.withColumns(
         {
             "fall": F.ln(F.lag(price).over(history()) / price),
             "gap_days": F.datediff("date", F.lag("date").over(history())),
-            "before": _prices(rows_before(_LEVEL_ROWS)),
-            "after": _prices(rows_from(_LEVEL_ROWS)),
-            "volume_rise": F.avg(log_volume).over(rows_from(_VOLUME_ROWS))
-            - F.avg(log_volume).over(rows_before(_VOLUME_ROWS)),
+            "before": F.collect_list(price).over(rows_before(_LEVEL_ROWS)),
+            "after": F.collect_list(price).over(rows_from(_LEVEL_ROWS)),
+            "traded_before": F.collect_list(traded).over(rows_before(_VOLUME_ROWS)),
+            "traded_after": F.collect_list(traded).over(rows_from(_VOLUME_ROWS)),
         }
-    )
+    ).withColumn("usual_move", F.median(F.abs("fall")).over(whole_history()))
     size, direction = F.abs("fall"), F.signum("fall")
-    small = size < math.log(2) - RATIO_TOLERANCE
+    small = size < math.log(2) - MAX_TOLERANCE
     multiple = F.when(small, SMALL_RATIO).otherwise(F.rint(F.exp(size)))
-    near = F.abs(size - F.ln(multiple)) <= F.when(small, SMALL_RATIO_TOLERANCE).otherwise(RATIO_TOLERANCE)
+    widest = F.when(small, SMALL_RATIO_TOLERANCE).otherwise(MAX_TOLERANCE)
+    tolerance = F.least(F.greatest(TOLERATED_MOVES * F.col("usual_move"), F.lit(MIN_TOLERANCE)), widest)
+    near = F.abs(size - F.ln(multiple)) <= tolerance
     lasting = direction * F.ln(_level("before") / _level("after")) > 0.6 * size
-    confirmed = direction * F.col("volume_rise") > 0.5 * size
-    doubtful = small | (F.col("gap_days") > MAX_UNCONFIRMED_GAP_DAYS)
-    is_split = near & lasting & (confirmed | ~doubtful)
+    doubtful = small | (F.col("gap_days") > MAX_ORDINARY_GAP_DAYS)
+    needed = F.when(doubtful, CLEAR_VOLUME_RESPONSE).otherwise(MIN_VOLUME_RESPONSE)
+    confirmed = direction * F.ln(_level("traded_after") / _level("traded_before")) > needed * size
+    is_split = near & lasting & confirmed
     return evidence.select(*quotes.columns, F.when(is_split, F.pow(multiple, direction)).alias("split_ratio"))
 
 
@@ -72,10 +80,6 @@ def restated(adjusted: DataFrame) -> DataFrame:
     return adjusted.selectExpr("symbol", "date", "adjusted_price AS price", "adjusted_volume AS volume")
 
 
-def _prices(window: WindowSpec) -> Column:
-    return F.collect_list("price").over(window)
-
-
-def _level(prices: str) -> Column:
-    """The median of neighbouring prices. A single price is no level."""
-    return F.when(F.size(prices) > 1, using(F.sort_array(prices), median_of_sorted))
+def _level(values: str) -> Column:
+    """The median of neighbouring values. A single value is no level."""
+    return F.when(F.size(values) > 1, using(F.sort_array(values), median_of_sorted))

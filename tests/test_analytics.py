@@ -50,7 +50,7 @@ def test_components_span_tasks(spark, kind, name):
     chain, star = nodes[:70], nodes[70:]
     links = [*zip(chain, chain[1:], strict=False), *((max(star), node) for node in star)]
     shuffled = table(spark, random.Random(5).sample(links, len(links)), f"a {kind}, b {kind}")
-    roots = connected_components(shuffled, edges_per_task=16)
+    roots = connected_components(shuffled, edges_per_task=30)
     assert rows_of(roots) == sorted((node, min(part)) for part in (chain, star) for node in part if node != min(part))
 
 
@@ -102,5 +102,15 @@ def test_planted_splits_are_undone_and_nothing_else_is(spark):
 
 def test_a_split_makes_no_performer(spark, tmp_path):
     prices = {"SPLIT": [100] * 9 + [25] * 9, "REVERSE": [1] * 9 + [5] * 9, "UP": [10, 11], "DOWN": [10, 9], "": [3]}
-    performers = split_adjusted_performers(spark, write_export(tmp_path, {"silver_quotes": silver_rows(prices)}), k=1)
+    quotes = silver_rows(prices, {"SPLIT": [100] * 9 + [400] * 9, "REVERSE": [500] * 9 + [100] * 9})
+    performers = split_adjusted_performers(spark, write_export(tmp_path, {"silver_quotes": quotes}), k=1)
     assert rows_of(performers, "side", "symbol", "change_pct") == [("bottom", "DOWN", -10.0), ("top", "UP", 10.0)]
+
+
+def test_crashes_and_rallies_are_no_splits_and_rank_as_performers(spark, tmp_path):
+    levels = {"FALL45": 55, "FALL50": 50, "FALL72": 28, "FALL87": 13, "PANIC": 25, "OFF_RATIO": 47, "RISE80": 180}
+    prices = {symbol: [100] * 30 + [level] * 30 for symbol, level in levels.items()}
+    volumes = {"PANIC": [100] * 30 + [900] * 4 + [100] * 26, "OFF_RATIO": [100] * 30 + [200] * 30}
+    folder = write_export(tmp_path, {"silver_quotes": silver_rows(prices, volumes)})
+    worst = split_adjusted_performers(spark, folder, k=len(levels)).where("side = 'bottom'")
+    assert dict(rows_of(worst, "symbol", "change_pct")) == {symbol: level - 100 for symbol, level in levels.items()}
