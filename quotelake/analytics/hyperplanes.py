@@ -6,19 +6,27 @@ pass on only if their signatures are close, and are then compared exactly.
 """
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.analytics.pairs import tiled_join
+from quotelake.analytics.vectors import dense_blocks
 from quotelake.functions.evaluation import with_computed
+from quotelake.functions.measures import array_sum
 from quotelake.sources.scratch import materialize, materialize_measured
 
+# How many unrelated vectors a vector may expect to meet in one band.
+CHANCE_MEETINGS = 0.5
+
 _WORDS = 16
 _BITS = 64 * _WORDS
 _SEED = 20_240_506
+# The background agreement is measured on about this many vectors. It shapes the work, not the chance of a miss.
+_SAMPLE_VECTORS = 1_000
 
 
 def close_vectors(vectors: DataFrame, threshold: float, miss_rate: float) -> DataFrame:
@@ -28,69 +36,94 @@ def close_vectors(vectors: DataFrame, threshold: float, miss_rate: float) -> Dat
     is true. One right at the threshold is missed with a chance of about ``miss_rate``, and a closer
     one far more rarely.
     """
-    signed, counted = materialize_measured(vectors.withColumn("signature", _signature("days", "returns")))
+    signed, counted = materialize_measured(with_signatures(vectors))
     pairs = _candidates(signed, counted["rows"], math.acos(threshold) / math.pi, miss_rate)
     for side in "ab":
         vector = signed.select(*(F.col(name).alias(f"{name}_{side}") for name in ("id", "days", "returns")))
         pairs = pairs.join(vector, f"id_{side}")
-    scored = with_computed(pairs, similarity=_cosine("days_a", "returns_a", "days_b", "returns_b"))
+    scored = with_computed(pairs, similarity=_cosine())
     return scored.where(F.col("similarity") >= threshold).select("id_a", "id_b", "similarity")
 
 
-def _candidates(signed: DataFrame, vectors: int, differing_share: float, miss_rate: float) -> DataFrame:
-    """The distinct pairs that agree on some band and differ in few enough bits overall."""
-    masks = F.posexplode(_band_masks(vectors, 1 - differing_share, miss_rate)).alias("band", "mask")
-    masked = ", ".join(f"signature[{word}] & mask[{word}]" for word in range(_WORDS))
-    members = signed.select("id", "signature", masks).selectExpr("id", f"xxhash64(band, {masked}) AS bucket")
-    # Most buckets hold one vector. Only the members of the others have their signatures shuffled.
-    shared = materialize(members.groupBy("bucket").count().where("count > 1"))
-    sized = members.join(shared, "bucket").selectExpr("id", "bucket", "count AS left_rows", "count AS right_rows")
-    side = sized.join(signed.select("id", "signature"), "id")
+def with_signatures(vectors: DataFrame) -> DataFrame:
+    """Add each vector's ``signature``, by one matrix product per block of vectors."""
 
-    distance = F.expr(" + ".join(f"bit_count(a.signature[{word}] ^ b.signature[{word}])" for word in range(_WORDS)))
-    expected = _BITS * differing_share
-    close = F.expr("a.id < b.id") & (distance <= expected + 5 * math.sqrt(expected))
-    return tiled_join(side, side, "id", close).selectExpr("a.id AS id_a", "b.id AS id_b").distinct()
+    def coordinates(day: int) -> np.ndarray:
+        """A day seeds its own coordinate of every hyperplane, so all tasks agree without sharing them."""
+        return np.random.default_rng([_SEED, int(day) + 2**31]).standard_normal(_BITS)
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            calendar = np.unique(batch["days"].flatten())
+            planes = np.stack([coordinates(day) for day in calendar])
+            words = [np.packbits(block @ planes > 0).view(np.int64) for block in dense_blocks(batch, calendar)]
+            signatures = pa.FixedSizeListArray.from_arrays(np.concatenate(words), _WORDS)
+            yield batch.append_column("signature", signatures.cast(pa.list_(pa.int64())))
+
+    return vectors.mapInArrow(sign, f"{vectors.schema.toNullable().toDDL()}, signature array<bigint>")
 
 
-def _band_masks(vectors: int, agreement: float, miss_rate: float) -> Column:
-    """One signature mask per band, as a constant.
+def band_width(signed: DataFrame, vectors: int, differing_share: float) -> int:
+    """The fewest bits per band that hold a vector's meetings with unrelated ones to ``CHANCE_MEETINGS``.
 
-    Bands widen with the logarithm of the number of vectors, which keeps the chance meetings per
-    vector and band about constant, and there are as many as it takes to reach ``miss_rate``.
+    Symbols share the market's moves, so unrelated ones agree on more than half of their bits. How much more is
+    measured on a sample.
     """
-    width = math.ceil(math.log2(max(vectors, 2))) + 3
-    count = math.ceil(-math.log(miss_rate) / agreement**width)
+    is_drawn = F.pmod(F.xxhash64("id"), F.lit(max(vectors, 1))) < _SAMPLE_VECTORS
+    words = signed.where(is_drawn).select(F.explode("signature")).toArrow()[0].to_numpy()
+    signs = 2 * np.unpackbits(words.view(np.uint8)).reshape(-1, _BITS).astype(np.float32) - 1
+    distances = ((_BITS - signs @ signs.T) / 2)[np.triu_indices(len(signs), 1)].astype(np.int64)
+    unrelated, pairs = np.unique(distances[distances > _max_distance(differing_share)], return_counts=True)
+    width = 8
+    while vectors * (pairs @ (1 - unrelated / _BITS) ** width) > CHANCE_MEETINGS * len(distances):
+        width += 1
+    return width
+
+
+def band_members(signed: DataFrame, masks: Column) -> DataFrame:
+    """Each vector's ``bucket`` in each ``band``."""
+    masked = ", ".join(f"signature[{word}] & mask[{word}]" for word in range(_WORDS))
+    banded = signed.select("id", "signature", F.posexplode(masks).alias("band", "mask"))
+    return banded.selectExpr("id", "band", f"xxhash64(band, {masked}) AS bucket")
+
+
+def band_masks(width: int, count: int) -> Column:
+    """So many random signature masks of ``width`` bits, as a constant."""
     chosen = np.tile(np.arange(_BITS) < width, (count, 1))
     masks = np.packbits(np.random.default_rng(_SEED).permuted(chosen, axis=1), axis=1).view(np.int64)
     return F.from_json(F.lit(str(masks.tolist())), "array<array<bigint>>")
 
 
-def _signature(*vector: str) -> Column:
-    def coordinates(day: int) -> np.ndarray:
-        """A day seeds its own coordinate of every hyperplane, so all tasks agree without sharing them."""
-        return np.random.default_rng([_SEED, int(day) + 2**31]).standard_normal(_BITS, dtype=np.float32)
+def _candidates(signed: DataFrame, vectors: int, differing_share: float, miss_rate: float) -> DataFrame:
+    """The pairs that agree on some band and differ in few enough bits overall, each from its first such band."""
+    width = band_width(signed, vectors, differing_share)
+    masks = band_masks(width, math.ceil(-math.log(miss_rate) / (1 - differing_share) ** width))
+    members = band_members(signed, masks)
+    # Most buckets hold one vector. Only the members of the others have their signatures shuffled.
+    shared = materialize(members.groupBy("bucket").count().where("count > 1"))
+    sized = members.join(shared, "bucket").withColumns({"left_rows": F.col("count"), "right_rows": F.col("count")})
+    side = sized.drop("count").join(signed.select("id", "signature"), "id")
 
-    @F.pandas_udf("array<bigint>")
-    def signature(days: pd.Series, returns: pd.Series) -> pd.Series:
-        calendar = np.unique(np.concatenate(days.to_list()))
-        planes = np.stack([coordinates(day) for day in calendar])
-        sides = [
-            values.astype(np.float32) @ planes[calendar.searchsorted(own_days)] > 0
-            for own_days, values in zip(days, returns, strict=True)
-        ]
-        return pd.Series(list(np.packbits(sides, axis=1).view(np.int64)))
+    differences = [F.expr(f"a.signature[{word}] ^ b.signature[{word}]") for word in range(_WORDS)]
+    close = F.expr("a.id < b.id") & (sum(map(F.bit_count, differences)) <= _max_distance(differing_share))
+    met = tiled_join(side, side, "id", close).select("a.id", "b.id", "a.band", F.array(*differences))
 
-    return signature(*vector)
+    def agrees_on(mask: Column) -> Column:
+        return F.forall(F.zip_with("differences", mask, lambda bits, own: bits.bitwiseAND(own)), lambda bits: bits == 0)
 
+    first_met = met.toDF("id_a", "id_b", "band", "differences").where(~F.exists(F.slice(masks, 1, "band"), agrees_on))
+    return first_met.select("id_a", "id_b")
 
-def _cosine(*vectors: str) -> Column:
-    def of_pair(days_a: np.ndarray, a: np.ndarray, days_b: np.ndarray, b: np.ndarray) -> float:
-        _, in_a, in_b = np.intersect1d(days_a, days_b, assume_unique=True, return_indices=True)
-        return a[in_a] @ b[in_b] / math.sqrt((a @ a) * (b @ b))
 
-    @F.pandas_udf("double")
-    def cosine(days_a: pd.Series, a: pd.Series, days_b: pd.Series, b: pd.Series) -> pd.Series:
-        return pd.Series(map(of_pair, days_a, a, days_b, b), dtype="float64")
+def _max_distance(differing_share: float) -> float:
+    """The number of differing bits that a pair at the threshold as good as never exceeds."""
+    expected = _BITS * differing_share
+    return expected + 5 * math.sqrt(expected)
+
 
-    return cosine(*vectors)
+def _cosine() -> Column:
+    """The cosine of the vectors whose columns end in ``_a`` and ``_b``."""
+    a, b = (F.map_from_arrays(f"days_{side}", f"returns_{side}") for side in "ab")
+    products = F.map_values(F.map_zip_with(a, b, lambda _, x, y: F.coalesce(x * y, F.lit(0.0))))
+    energy_a, energy_b = (array_sum(F.transform(f"returns_{side}", lambda value: value * value)) for side in "ab")
+    return array_sum(products) / F.sqrt(energy_a * energy_b)

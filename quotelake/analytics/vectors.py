@@ -1,5 +1,9 @@
 """Each symbol's returns as one sparse vector over dates."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +13,8 @@ from quotelake.functions.measures import clip
 # A split or a wrong price must not outweigh the rest of a history.
 RETURN_LIMIT_PCT = 10.0
 
+_BLOCK_CELLS = 2**21
+
 
 def return_vectors(silver: DataFrame, min_returns: int) -> DataFrame:
     """``days`` (since the epoch, ascending) and the clipped ``returns`` on them, for symbols with enough returns.
@@ -19,3 +25,13 @@ def return_vectors(silver: DataFrame, min_returns: int) -> DataFrame:
     vectors = returns_only(silver).groupBy("symbol").agg(F.sort_array(F.collect_list(entry)).alias("entries"))
     enough = vectors.where(F.size("entries") >= min_returns)
     return enough.select("symbol", F.col("entries.day").alias("days"), F.col("entries.value").alias("returns"))
+
+
+def dense_blocks(vectors: pa.RecordBatch, calendar: np.ndarray) -> Iterator[np.ndarray]:
+    """A batch of vectors as matrices of bounded size, with a row per vector and a column per day of ``calendar``."""
+    height = max(_BLOCK_CELLS // len(calendar), 1)
+    for some in (vectors.slice(start, height) for start in range(0, len(vectors), height)):
+        rows = np.repeat(np.arange(len(some)), some["days"].value_lengths())
+        block = np.zeros((len(some), len(calendar)))
+        block[rows, calendar.searchsorted(some["days"].flatten())] = some["returns"].flatten()
+        yield block

@@ -3,11 +3,11 @@
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.analytics.vectors import return_vectors
+from quotelake.analytics.vectors import dense_blocks, return_vectors
 from quotelake.errors import LakeError
 from quotelake.functions.measures import array_sum
 from quotelake.sources.scratch import materialize_measured
@@ -59,15 +59,13 @@ def _leading_direction(vectors: DataFrame, calendar: np.ndarray, max_directions:
 def _gram_times(vectors: DataFrame, calendar: np.ndarray, basis: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """``X.T @ X @ basis`` and the column sums of ``X``, the matrix whose rows are ``vectors``."""
 
-    def partial_products(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def partial_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         partial = np.zeros((len(calendar), basis.shape[1] + 1))
-        for batch in batches:
-            for days, returns in zip(batch["days"], batch["returns"], strict=True):
-                rows = calendar.searchsorted(days)
-                partial[rows] += np.outer(returns, np.append(returns @ basis[rows], 1))
-        yield pd.DataFrame({"day": calendar, "cells": list(partial)})
+        for block in (block for batch in batches for block in dense_blocks(batch, calendar)):
+            partial += block.T @ np.column_stack((block @ basis, np.ones(len(block))))
+        yield pa.record_batch({"day": calendar, "cells": list(partial)})
 
-    partials = vectors.select("days", "returns").mapInPandas(partial_products, "day bigint, cells array<double>")
+    partials = vectors.select("days", "returns").mapInArrow(partial_products, "day bigint, cells array<double>")
     cells = partials.repartition("day").select("day", F.posexplode("cells").alias("column", "value"))
     sums = cells.groupBy("day", "column").agg(F.sum("value").alias("value"))
     rows = sums.groupBy("day").agg(F.sort_array(F.collect_list(F.struct("column", "value")))["value"])

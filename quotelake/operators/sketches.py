@@ -1,14 +1,17 @@
-"""One-pass estimates over Bronze. Tasks shuffle fixed-size sketches, never the values themselves."""
+"""One-pass figures on the size of Bronze. Tasks shuffle sketches or counts, never the records themselves."""
+
+import math
+from fractions import Fraction
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.functions.dates import utc_day, week_start
+from quotelake.functions.measures import total
+from quotelake.sources.scratch import materialize_measured
 
 # 2**14 registers give a standard error of 0.8%.
 _HLL_BITS = 14
-# A frequent-items sketch of this size is off by well under 0.05% of all rows.
-_TRACKED_SYMBOLS = 10_000
 
 
 def distinct_per_week(files: DataFrame, records: DataFrame) -> DataFrame:
@@ -33,15 +36,12 @@ def distinct_per_week(files: DataFrame, records: DataFrame) -> DataFrame:
 
 
 def dominant_symbols(records: DataFrame, min_share: float = 0.01) -> DataFrame:
-    """The symbols that hold at least ``min_share`` of the records, with their estimated counts.
+    """The symbols that hold at least ``min_share`` of the records, with their exact counts.
 
-    The cut is a tenth below ``min_share``, so that the sketch's error cannot lose such a symbol.
+    Each task folds its own records of a symbol before the shuffle, and the counts meet in many tasks. A
+    frequent-items sketch would be smaller, but Spark merges those of all tasks in a single one.
     """
-    cut = 0.9 * min_share
-    candidates = int(1 / cut) + 1
-    tracked = max(_TRACKED_SYMBOLS, 50 * candidates)
-    sketched = records.where("symbol IS NOT NULL").agg(
-        F.expr(f"approx_top_k(symbol, {candidates}, {tracked})").alias("top"), F.count("*").alias("total_records")
-    )
-    symbols = sketched.select(F.inline("top").alias("symbol", "records"), "total_records")
-    return symbols.where(F.col("records") >= cut * F.col("total_records"))
+    counts = records.where("symbol IS NOT NULL").groupBy("symbol").agg(F.count("*").alias("records"))
+    counts, measured = materialize_measured(counts, records=total("records"))
+    fewest = math.ceil(Fraction(str(min_share)) * measured["records"])
+    return counts.where(F.col("records") >= fewest).withColumn("total_records", F.lit(measured["records"]).cast("long"))

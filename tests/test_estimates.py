@@ -3,11 +3,13 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from quotelake.analytics import pairs
+from quotelake.analytics import hyperplanes, pairs
 from quotelake.analytics.similarity import similar_pairs
 from quotelake.plans import analysis, analysis_sql, ingestion, ingestion_sql, monitoring, monitoring_sql
+from quotelake.sources.scratch import materialize
 from tests.comparing import assert_matches_sql, run_sql
 from tests.odd_export import write_export
 from tests.samples import rows_of, silver, silver_rows
@@ -73,6 +75,18 @@ def test_borderline_pairs_are_found_and_copies_are_paired_once(spark, tmp_path,
     assert borderline > 100 and len(truth) <= 0.02 * borderline
 
 
+@pytest.mark.parametrize("symbols", [1_000, 10_000])
+def test_chance_meetings_per_band_do_not_grow_with_a_correlated_market(spark, symbols):
+    random, days, bands = np.random.default_rng(1), 100, 60
+    returns = 0.6 * random.normal(size=days) + random.normal(size=(symbols, days))
+    vectors = pa.table({"id": np.arange(symbols), "days": [np.arange(days)] * symbols, "returns": list(returns)})
+    signed = materialize(hyperplanes.with_signatures(spark.createDataFrame(vectors)))
+    width = hyperplanes.band_width(signed, symbols, math.acos(0.9) / math.pi)
+    buckets = hyperplanes.band_members(signed, hyperplanes.band_masks(width, bands)).groupBy("bucket").count()
+    (meetings,) = buckets.selectExpr("sum(count * (count - 1))").first()
+    assert 0.4 < meetings / (symbols * bands * hyperplanes.CHANCE_MEETINGS) < 1.3
+
+
 def test_short_and_motionless_histories_are_similar_to_nothing(spark):
     quotes = silver(spark, {"FLAT": [1] * 70, "FLAT2": [2] * 70, "SHORT": range(1, 61), "SHORT2": range(1, 61)})
     assert similar_pairs(quotes).isEmpty()
