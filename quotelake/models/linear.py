@@ -8,12 +8,10 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.functions.measures import varies
 from quotelake.sources.scratch import materialize_measured
 
 # Distributed sums differ in their last digits from run to run; rounded weights do not.
 _WEIGHT_DECIMALS = 6
-_MIN_EXAMPLES_PER_FEATURE = 10
 
 
 @dataclass(frozen=True)
@@ -33,13 +31,11 @@ def fit_and_score(
 ) -> DataFrame:
     """Fit ``estimator`` to the ``label`` of the training examples and add every example's linear ``score``.
 
-    With too few training examples, or only one label among them, ``prior`` does the scoring.
+    Whatever training examples there are, even one, are fitted. Only without any does ``prior`` do the scoring.
     """
-    examples, training = materialize_measured(
-        examples, size=F.count_if(is_training), varied=varies(F.when(is_training, F.col("label")))
-    )
+    examples, training = materialize_measured(examples, size=F.count_if(is_training))
     model = prior
-    if training["varied"] and training["size"] >= _MIN_EXAMPLES_PER_FEATURE * len(features):
+    if training["size"]:
         vector = array_to_vector(F.array(*features)).alias("features")
         fitted = estimator.fit(examples.where(is_training).select("label", vector))
         weights = fitted.coefficients.toArray().round(_WEIGHT_DECIMALS).tolist()

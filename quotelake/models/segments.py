@@ -5,6 +5,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.analytics.returns import with_returns
+from quotelake.errors import LakeError
 from quotelake.functions.measures import clip, median_of_sorted, varies
 from quotelake.sources.scratch import materialize_measured
 
@@ -15,7 +16,7 @@ _AXES = tuple(f"standard_{name}" for name in TRAITS)
 _CELLS_PER_DEVIATION = 2
 _OUTERMOST_CELL = 8
 _STARTS = 30
-_MAX_PASSES = 100
+_MAX_PASSES = 1_000
 _SETTLED_SHIFT = 2e-3
 # Distributed means differ in their last digits from run to run; rounded ones do not.
 _DECIMALS = 8
@@ -37,7 +38,8 @@ def assign_segments(traits: DataFrame, segments: int = 4) -> DataFrame:
 
     K-means is only as good as its start, and restarts on the full data would multiply the passes. So the
     starts are tried on a small histogram, and only the best one is refined on all symbols. Unlike a
-    sampled start, this gives the same segments however the input is partitioned.
+    sampled start, this gives the same segments however the input is partitioned. Segments that have
+    not settled are never returned.
     """
     moments = {name: F.array(F.avg(name), F.when(varies(name), F.stddev_pop(name))) for name in TRAITS}
     traits, measured = materialize_measured(traits, **moments)
@@ -50,8 +52,8 @@ def assign_segments(traits: DataFrame, segments: int = 4) -> DataFrame:
     for _ in range(_MAX_PASSES):
         previous, (centres, _) = centres, _means_by(points, _nearest(centres))
         if centres.shape == previous.shape and np.abs(centres - previous).max() < _SETTLED_SHIFT:
-            break
-    return points.withColumn("segment", _nearest(centres)).drop(*_AXES)
+            return points.withColumn("segment", _nearest(centres)).drop(*_AXES)
+    raise LakeError(f"the segments have not settled after {_MAX_PASSES} passes")
 
 
 def _standardized(name: str, mean: float, deviation: float | None) -> Column:

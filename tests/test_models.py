@@ -6,6 +6,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from quotelake.errors import LakeError
+from quotelake.models import segments
 from quotelake.models.anomalies import score_quotes
 from quotelake.models.direction import backtest_direction
 from quotelake.models.factor import factor_loadings
@@ -109,6 +111,27 @@ def test_without_training_data_the_priors_predict(spark):
     assert rows_of(backtest_volume(quotes, day(0)), "predicted_volume") == [(pytest.approx(100),)] * 4
 
 
+def test_thirty_training_rows_give_fitted_models(spark):
+    quotes = silver(spark, {"A": [10, 11] * 30}, {"A": [100, 1_000] * 30})
+    moves = rows_of(backtest_direction(quotes, day(32)), "went_up", "probability")
+    assert moves and all(abs(probability - went_up) < 0.1 for went_up, probability in moves)
+    forecasts = rows_of(backtest_volume(quotes, day(50)), "volume", "predicted_volume")
+    assert forecasts and all(predicted == pytest.approx(volume, rel=0.05) for volume, predicted in forecasts)
+
+
+def test_a_single_training_row_is_fitted_too(spark):
+    quotes = silver(spark, {"A": range(30, 1, -1)})
+    assert set(rows_of(backtest_direction(quotes, day(3)), "probability")) == {(0.0,)}
+    assert rows_of(backtest_volume(quotes, day(21)), "predicted_volume") == [(pytest.approx(100, rel=1e-4),)] * 8
+
+
+def test_segments_that_have_not_settled_are_not_returned(quotes, monkeypatch):
+    monkeypatch.setattr(segments, "_MAX_PASSES", 2)
+    monkeypatch.setattr(segments, "_SETTLED_SHIFT", 0)
+    with pytest.raises(LakeError, match="not settled"):
+        assign_segments(symbol_traits(quotes))
+
+
 def test_segments_are_tight_stable_and_independent_of_partitioning(spark, quotes, export_dir):
     result = learning.symbol_segments(spark, export_dir)
     assert_matches_sql(result.drop("segment"), learning_sql.SYMBOL_TRAITS, export_dir)
