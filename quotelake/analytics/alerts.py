@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from quotelake.analytics.returns import priced
 from quotelake.functions.evaluation import with_computed
-from quotelake.functions.measures import median_of_sorted
+from quotelake.functions.measures import checked_sum, median_of_sorted
 from quotelake.functions.windows import history, rows_before
 
 
@@ -47,7 +47,7 @@ def frozen_runs(silver: DataFrame, min_days: int = 5) -> DataFrame:
             F.max("date").alias("end_date"),
             F.count("*").alias("days"),
             F.min("price").alias("price"),
-            F.try_sum("volume").alias("total_volume"),
+            checked_sum("volume").alias("total_volume"),
         )
     )
     return runs.where(F.col("days") >= min_days).drop("run_no")

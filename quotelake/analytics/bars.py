@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.functions.dates import month_start, week_start
-from quotelake.functions.measures import earliest, latest
+from quotelake.functions.measures import checked_sum, earliest, latest
 from quotelake.operators.quotes import DELIVERY_PRECEDENCE, best_per_key, valid_quotes
 from quotelake.schemas import RANGE_COLUMNS
 
@@ -27,7 +27,7 @@ def roll_up(daily: DataFrame) -> DataFrame:
             F.max("high").alias("high"),
             F.min("low").alias("low"),
             latest("price").alias("close"),
-            F.try_sum("volume").alias("volume"),
+            checked_sum("volume").alias("volume"),
             F.count("*").alias("days"),
         )
     )

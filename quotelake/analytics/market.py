@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from quotelake.analytics.returns import returns_only
 from quotelake.functions.dates import month_start
-from quotelake.functions.measures import pearson, varies
+from quotelake.functions.measures import checked_sum, pearson, varies
 
 
 def equal_weight_index(silver: DataFrame) -> DataFrame:
@@ -48,7 +48,7 @@ def betas(silver: DataFrame, min_returns: int = 20) -> DataFrame:
 def turnover_by_month(silver: DataFrame) -> DataFrame:
     """Each symbol's monthly volume, traded value, volume-weighted price and share of the month's traded value."""
     months = silver.groupBy("symbol", month_start("date").alias("month_start")).agg(
-        F.try_sum("volume").alias("total_volume"),
+        checked_sum("volume").alias("total_volume"),
         F.sum(F.col("price") * F.col("volume")).alias("turnover"),
         F.expr("try_divide(sum(price * volume), sum(double(volume))) AS weighted_price"),
     )

@@ -29,6 +29,12 @@ def total(value: Column | str) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 
 
+def checked_sum(name: str) -> Column:
+    """Aggregate: the sum of a bigint column. One that no bigint can hold fails the job, in ANSI mode or not."""
+    overflow = F.raise_error(f"the sum of {name} does not fit a bigint")
+    return F.coalesce(F.try_sum(name), F.when(F.count(name) > 0, overflow))
+
+
 def varies(value: Column | str) -> Column:
     """Aggregate: whether the values differ. Exact, where a merged variance can be a rounding error above 0."""
     return F.min(value) < F.max(value)

@@ -31,8 +31,14 @@ def parse_whole_number(text: Column) -> Column:
     """The bigint in ``text`` if it is a whole-valued number in range, such as ``1000``, ``1e3`` or ``1000.0``.
 
     The value is read as a decimal, so it stays exact beyond 2**53. Its rough size is checked first,
-    because a decimal cast would work through every digit of ``1e-999999999``.
+    because a decimal cast would work through every digit of ``1e-999999999``. That cast rounds, so the
+    text is whole only if it has the same significant digits as the result.
     """
-    size, exact = F.abs(text.cast("double")), text.try_cast("decimal(38, 19)")
-    other_notation = F.when(size == 0, 0).when(size.between(1, 1e19) & (exact % 1 == 0), exact.try_cast("bigint"))
+
+    def significant(number: Column) -> Column:
+        return F.btrim(F.regexp_replace(number, r"[eE].*|\D", ""), F.lit("0"))
+
+    rounded = F.when(F.abs(text.cast("double")).between(1, 1e19), text.try_cast("decimal(20)").try_cast("bigint"))
+    whole = F.zeroifnull(rounded)
+    other_notation = F.when(significant(text) == significant(whole.cast("string")), whole)
     return F.when(text.rlike(_DIGITS), text.try_cast("bigint")).when(text.rlike(_NUMBER), other_notation)
