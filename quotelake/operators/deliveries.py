@@ -4,6 +4,8 @@ Each fetch repeats months of history, so one symbol and date can come in any num
 steps here either aggregate before they shuffle or go through :mod:`quotelake.operators.ordering`.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +25,7 @@ def version_spread(records: DataFrame) -> DataFrame:
 
 def novelty_per_file(records: DataFrame) -> DataFrame:
     """How many of each file's quotes are new, changed or repeated, against the previous file that had them."""
-    deliveries = with_hot_keys_sliced(records, "symbol", lambda some, ordering: _in_succession(some, ordering).rows)
+    deliveries = _per_symbol(records, lambda quotes, ordering: _in_succession(quotes, ordering).rows)
     return deliveries.groupBy("source_file").agg(
         F.count_if(F.isnull("previous")).alias("new_quotes"),
         F.count_if(F.col("previous.quote") != F.col("quote")).alias("changed_quotes"),
@@ -33,7 +35,7 @@ def novelty_per_file(records: DataFrame) -> DataFrame:
 
 def revisions(records: DataFrame) -> DataFrame:
     """The successive versions of each quote: consecutive files that agree on price and volume form one."""
-    return with_hot_keys_sliced(records, "symbol", _versions)
+    return _per_symbol(records, _versions)
 
 
 def weekly_snapshots(files: DataFrame, records: DataFrame) -> DataFrame:
@@ -72,16 +74,21 @@ def arrival_lags(files: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
-def _in_succession(records: DataFrame, ordering: Ordering) -> OrderedGroups:
+def _per_symbol(records: DataFrame, compute: Callable[[DataFrame, Ordering], DataFrame]) -> DataFrame:
+    """Only typed, valid quotes are shuffled. Hot symbols are found on the raw column, which needs no parsing."""
+    return with_hot_keys_sliced(valid_quotes(records), records.select("symbol"), compute)
+
+
+def _in_succession(valid: DataFrame, ordering: Ordering) -> OrderedGroups:
     """Each file's ``quote`` for a symbol and date, with the ``previous`` file's."""
-    per_file = best_per_key(valid_quotes(records), key=(*QUOTE_KEY, "source_file"), precedence=("price", "volume"))
+    per_file = best_per_key(valid, key=(*QUOTE_KEY, "source_file"), precedence=("price", "volume"))
     quotes = per_file.select(*QUOTE_KEY, "source_file", F.struct("price", "volume").alias("quote"))
     return ordering(quotes, QUOTE_KEY, ["source_file"]).with_preceding_max("previous", F.struct("source_file", "quote"))
 
 
-def _versions(records: DataFrame, ordering: Ordering) -> DataFrame:
+def _versions(valid: DataFrame, ordering: Ordering) -> DataFrame:
     opens = ~F.col("previous.quote").eqNullSafe(F.col("quote"))
-    numbered = _in_succession(records, ordering).with_running_count("own_version", opens).rows
+    numbered = _in_succession(valid, ordering).with_running_count("own_version", opens).rows
     own_version = F.col("own_version")
     # The delivery that opens a version also reports to the one before, as its replacement.
     versions = F.when(opens & (own_version > 1), F.array(own_version, own_version - 1)).otherwise(F.array(own_version))

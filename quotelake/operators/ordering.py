@@ -101,13 +101,17 @@ def with_position(rows: DataFrame, name: str, order: Sequence[Column | str], gro
     return in_slices(rows, group, order).with_running_count(name, F.lit(True)).rows
 
 
-def with_hot_keys_sliced(rows: DataFrame, key: str, compute: Callable[[DataFrame, Ordering], DataFrame]) -> DataFrame:
-    """``compute(rows, ordering)``, with plain windows for most values of ``key`` and slices for the hot ones.
+def with_hot_keys_sliced(
+    rows: DataFrame, keys: DataFrame, compute: Callable[[DataFrame, Ordering], DataFrame]
+) -> DataFrame:
+    """``compute(rows, ordering)``, with plain windows for most values of a key and slices for the hot ones.
 
     Slicing costs several shuffles, so only the keys that need it pay for it; the others are shuffled once.
-    The groups that ``compute`` orders must each lie within one value of ``key``.
+    The groups that ``compute`` orders must each lie within one value of the key. ``keys`` is that one
+    column, of ``rows`` or of any table with more rows that is cheaper to read.
     """
-    hot, found = materialize_measured(rows.groupBy(key).count().where(F.col("count") > MAX_ROWS_PER_KEY))
+    (key,) = keys.columns
+    hot, found = materialize_measured(keys.groupBy(key).count().where(F.col("count") > MAX_ROWS_PER_KEY))
     if not found["rows"]:
         return compute(rows.repartition(key), OrderedGroups)
     ordinary = compute(rows.join(hot, key, "left_anti").repartition(key), OrderedGroups)

@@ -27,12 +27,13 @@ def summarize_runs(lines: DataFrame) -> DataFrame:
     A run lasts from "run started" to the next such entry or the end of its log. It is ``failed`` if it
     logged an error, else ``ok`` if it logged its end, else ``killed``. A log may be of any length.
     """
-    return with_hot_keys_sliced(lines, "log_file", _runs)
+    return with_hot_keys_sliced(_events(lines), lines.select("log_file"), _runs)
 
 
-def _runs(lines: DataFrame, ordering: Ordering) -> DataFrame:
+def _events(lines: DataFrame) -> DataFrame:
+    """What each entry means for its run. No text is left, so none is shuffled."""
     message = F.col("message")
-    events = log_entries(lines).select(
+    return log_entries(lines).select(
         "log_file",
         "line_no",
         "logged_at",
@@ -41,6 +42,9 @@ def _runs(lines: DataFrame, ordering: Ordering) -> DataFrame:
         (F.col("level") == "ERROR").alias("error"),
         *(_counter(message, name) for name in _COUNTERS),
     )
+
+
+def _runs(events: DataFrame, ordering: Ordering) -> DataFrame:
     placed = ordering(events, ["log_file"], ["line_no"]).with_preceding_max("earlier_start", F.col("starts")).rows
     in_runs = placed.withColumn("start_line", F.coalesce("starts", "earlier_start")).where("start_line IS NOT NULL")
     started_at, ended_at = F.min_by("logged_at", "starts"), F.min_by("logged_at", "ends")
