@@ -12,10 +12,12 @@ from quotelake import schemas
 from quotelake.jobs.audit import audited, read_runs
 from quotelake.jobs.extract import extract
 from quotelake.jobs.gold import build_gold, refresh_changed_days
-from quotelake.jobs.housekeeping import compact_bronze, import_ledger, quarantine
+from quotelake.jobs.housekeeping import compact_bronze, quarantine, reclaim_silver
 from quotelake.jobs.marts import publish_marts
 from quotelake.jobs.refresh import refresh_lake
+from quotelake.jobs.retraction import withdraw_files
 from quotelake.jobs.silver import ingest, rebuild
+from quotelake.jobs.takeover import import_ledger, take_over
 from quotelake.session import build_session
 from quotelake.sources.lake import Lake
 from quotelake.streaming.uploads import ingest_folder
@@ -47,11 +49,12 @@ def build_parser() -> argparse.ArgumentParser:
     refresh = job("refresh", "run every stage in order")
     refresh.add_argument("--responses", help=responses_help)
     refresh.add_argument("--strict", action="store_true", help=strict_help)
+    refresh.add_argument("--full", action="store_true", help="rewrite all of Silver's days in Gold")
     job("extract", "flatten responses into Bronze").add_argument("--responses", required=True, help=responses_help)
     silver = job("ingest", "upsert the pending Bronze files into Silver")
     silver.add_argument("--strict", action="store_true", help=strict_help)
     silver.add_argument("--keep-range", action="store_true", help=range_help)
-    replay = job("rebuild", "replace Silver and the ledger from all of Bronze")
+    replay = job("rebuild", "replace Silver and the ledger from all of Bronze and its archive")
     replay.add_argument("--keep-range", action="store_true", help=range_help)
     replay.add_argument("--as-landed", action="store_true", help="let later landing days win, as daily runs would")
     gold = job("gold", "write Silver's days to Gold")
@@ -60,6 +63,11 @@ def build_parser() -> argparse.ArgumentParser:
     job("watch", "upsert new Bronze files into Silver as a stream, then stop")
     job("compact", "copy Bronze into a columnar archive")
     job("quarantine", "store the Bronze records that break a quality rule")
+    withdraw = job("withdraw", "take the quotes of faulty Bronze files out of every layer")
+    withdraw.add_argument("files", help="text file with one name per line, each a path below the lake root")
+    reclaim = job("reclaim", "list the Silver folders that the latest versions do not need")
+    reclaim.add_argument("--keep", type=int, default=2, help="versions that stay readable; default: 2")
+    job("take-over", "convert the Silver, Gold and ledger that single-machine scripts wrote")
     job("import-ledger", "add the file names of a JSON list to the ledger").add_argument("names", help="the JSON file")
     job("runs", "show the latest audited runs").add_argument("--job", default="ingest", help="default: ingest")
 
@@ -98,11 +106,16 @@ def _run_job(lake: Lake, options: argparse.Namespace) -> None:
     spark, root, run_time = lake.spark, lake.root, options.run_time
     match options.command:
         case "refresh":
-            refresh_lake(spark, root, run_time, responses=_responses(spark, options), strict=options.strict)
+            responses = _responses(spark, options)
+            refresh_lake(spark, root, run_time, responses=responses, strict=options.strict, full=options.full)
         case "ingest":
             ingest(spark, root, run_time, strict=options.strict, keep_range=options.keep_range)
         case "rebuild":
             rebuild(spark, root, run_time, as_landed=options.as_landed, keep_range=options.keep_range)
+        case "withdraw":
+            withdraw_files(spark, root, spark.read.text(options.files).toDF("source_file"), run_time)
+        case "take-over":
+            take_over(spark, root, run_time)
         case "runs":
             read_runs(lake, options.job).orderBy("run_no", ascending=False).show(truncate=False, vertical=True)
         case stage:
@@ -128,6 +141,8 @@ def _run_stage(lake: Lake, options: argparse.Namespace) -> dict[str, int]:
             return {"records_archived": compact_bronze(spark, root).count()}
         case "quarantine":
             return {"records_quarantined": quarantine(spark, root).count()}
+        case "reclaim":
+            return {"folders_unneeded": reclaim_silver(spark, root, options.keep).count()}
         case "import-ledger":
             return {"ledger_entries": import_ledger(spark, root, options.names).count()}
     raise ValueError(f"unknown command: {options.command}")

@@ -11,6 +11,10 @@ class MissingLayerError(LakeError):
     """A job's input layer is absent or holds no file."""
 
 
+class UnreadableLayerError(LakeError):
+    """A layer that something else wrote is damaged, or in a form that must first be converted."""
+
+
 class ConcurrentWriteError(LakeError):
     """Another writer published a version of the table while this one was being prepared."""
 

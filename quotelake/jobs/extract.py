@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.jobs.concurrency import concurrently
-from quotelake.operators.responses import STATUSES, classify_responses, flatten_series, outcome_counts
+from quotelake.operators.responses import STATUSES, batch_day, classify_responses, flatten_series, outcome_counts
 from quotelake.sources.lake import RESPONSE_LOG, Lake
 from quotelake.sources.partitions import overwrite_partitions
 
@@ -17,18 +17,19 @@ def extract(spark: SparkSession, lake_root: str, responses: DataFrame, feed: str
     """Flatten ``responses`` into one Bronze batch per extraction day; return the counts of the extraction.
 
     A response that failed or lacks the series is noted in the response log and stops nothing. Each
-    day's records replace what the same ``feed`` stored for that day before, so pass whole days. A day
-    on which nothing loaded keeps its batch.
+    day's records replace what the same ``feed`` stored for that day before, even if nothing loaded, so
+    pass whole days. A day whose records are unchanged keeps its files, and the ledger still knows them.
     """
     lake = Lake(spark, lake_root)
     # The payloads are parsed once for each output, which is cheaper than caching the parsed series.
     classified = classify_responses(responses)
     statuses = classified.drop("series").withColumn("feed", F.lit(feed)).hint("rebalance", "batch_day")
+    days = responses.select(batch_day())
     outcomes = Observation()
     status_writer = overwrite_partitions(statuses.observe(outcomes, *outcome_counts()), "batch_day", "feed")
     concurrently(
         responses.sparkSession,
-        lambda: lake.bronze.write_batches(flatten_series(classified), feed),
+        lambda: lake.bronze.write_batches(flatten_series(classified), days, feed),
         lambda: status_writer.parquet(lake.path(RESPONSE_LOG)),
     )
 

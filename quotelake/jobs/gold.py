@@ -1,22 +1,24 @@
 """Silver to Gold.
 
-Gold notes, as the last step of each job, which version of Silver it was built from. That is how a job
-can tell what is new, however many ingestions came in between, and why one that stopped midway is
-simply run again.
+As the last step of each job, Gold notes which version of Silver it was built from and which files each of
+its months then had. That is how a job can tell what is new, however many ingestions came in between, and
+what has been altered or lost since. A job that stopped midway is simply run again.
 """
 
 import logging
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.errors import MissingLayerError
+from quotelake.functions.dates import month_label
 from quotelake.operators.columns import conform_silver
 from quotelake.operators.gold import changed_days, cluster_by_day, daily_gold, dates_of, on_dates
 from quotelake.sources.lake import Lake
 from quotelake.sources.scratch import materialize
-from quotelake.sources.snapshots import Snapshot
+from quotelake.sources.snapshots import EXTERNAL, Snapshot
 
 log = logging.getLogger(__name__)
 
@@ -24,11 +26,12 @@ log = logging.getLogger(__name__)
 def build_gold(spark: SparkSession, lake_root: str, *, incremental: bool = False) -> dict[str, int]:
     """Replace every day that Silver holds and keep Gold's other days; return the number of rows written.
 
-    ``incremental`` gives the same Gold, but skips the months that were not merged into since the last build.
+    ``incremental`` gives the same Gold, but skips the months whose Silver and Gold files are both as the last
+    build left them.
     """
     lake = Lake(spark, lake_root)
     source = _required_silver(lake)
-    wanted = source.without(_last_source(lake, source)) if incremental else source
+    wanted = source.without(_trusted_source(lake, source)[0]) if incremental else source
     written = _write_days(lake, conform_silver(lake.silver.read(wanted)))
     _note_source(lake, source)
     return {"gold_rows_written": written}
@@ -37,20 +40,32 @@ def build_gold(spark: SparkSession, lake_root: str, *, incremental: bool = False
 def refresh_changed_days(spark: SparkSession, lake_root: str) -> DataFrame:
     """Rewrite only the days whose prices or volumes differ from the Silver that Gold was last built from.
 
-    Returns those days with their counts of changes. Months that both versions share are not read.
+    Returns those days with their counts of changes. Months that both versions share are not read. A month that was
+    altered in Gold, or whose earlier Silver has been reclaimed, counts as new.
     """
     lake = Lake(spark, lake_root)
     source = _required_silver(lake)
-    last_source = _last_source(lake, source)
-    before = conform_silver(lake.silver.read(last_source.without(source)))
-    after = conform_silver(lake.silver.read(source.without(last_source)))
-    changes = materialize(changed_days(before, after))
-    if dates := dates_of(changes):
-        _write_days(lake, on_dates(after, dates))
+    trusted, altered = _trusted_source(lake, source)
+    before = conform_silver(lake.silver.read(lake.silver.still_stored(trusted.without(source))))
+    after = conform_silver(lake.silver.read(source.without(trusted)))
+    changes = materialize(changed_days(before.where(~month_label(F.col("date")).isin(altered)), after))
+    rewrite_days(spark, lake_root, dates_of(changes))
     _note_source(lake, source)
     return changes
 
 
+def rewrite_days(spark: SparkSession, lake_root: str, dates: Sequence[str]) -> dict[str, int]:
+    """Make some ``yyyy-MM-dd`` days of Gold what Silver holds for them, even if that is nothing."""
+    if not dates:
+        return {"gold_rows_written": 0}
+    lake = Lake(spark, lake_root)
+    months = _required_silver(lake).only({date.rpartition("-")[0] for date in dates})
+    quotes = on_dates(conform_silver(lake.silver.read(months)), dates)
+    written = _write_days(lake, quotes)
+    lake.write_empty_gold_days(set(dates) - set(dates_of(quotes)))
+    return {"gold_rows_written": written}
+
+
 def _required_silver(lake: Lake) -> Snapshot:
     if not lake.silver.exists():
         raise MissingLayerError(f"there is no Silver at {lake.silver.path}")
@@ -64,11 +79,20 @@ def _write_days(lake: Lake, silver: DataFrame) -> int:
     return written.get["rows"]
 
 
-def _last_source(lake: Lake, source: Snapshot) -> Snapshot:
-    """The Silver that Gold was last built from; an empty one if it never was."""
+def _trusted_source(lake: Lake, source: Snapshot) -> tuple[Snapshot, list[str]]:
+    """The parts of the last source that Gold still reflects, and the months of Gold that have been altered.
+
+    A part that something else wrote may have been replaced under the same name, so it is never taken as unchanged.
+    """
     version = lake.gold_sources.latest_version()
-    return lake.gold_sources.read(version) if version else replace(source, parts={})
+    if not version:
+        return replace(source, parts={}), []
+    last = lake.gold_sources.read(version)
+    altered = last.notes_unlike(lake.gold_fingerprints())
+    doubtful = {*altered, *({EXTERNAL} & source.parts.keys())}
+    return replace(last, parts={name: path for name, path in last.parts.items() if name not in doubtful}), altered
 
 
 def _note_source(lake: Lake, source: Snapshot) -> None:
-    lake.gold_sources.add(replace(source, version=lake.gold_sources.latest_version() + 1))
+    version = lake.gold_sources.latest_version() + 1
+    lake.gold_sources.add(replace(source, version=version, notes=lake.gold_fingerprints()))

@@ -1,32 +1,36 @@
-"""Upkeep around Bronze. Bronze itself is never changed, and running a job twice gives the same as once."""
+"""Upkeep of a lake in use. Bronze itself is never changed, and running a job twice gives the same as once."""
+
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelake import schemas
-from quotelake.functions.dates import month_label, utc_day
-from quotelake.functions.json_text import parse_document
 from quotelake.operators.quality import rejected_records
+from quotelake.sources.archive import ARCHIVED, REPLACED, UNREADABLE
 from quotelake.sources.bronze import Bronze
 from quotelake.sources.lake import Lake
-from quotelake.sources.scratch import materialize
+from quotelake.sources.scratch import cached, materialize, materialize_measured
+
+log = logging.getLogger(__name__)
 
 
 def compact_bronze(spark: SparkSession, lake_root: str, *, bronze: Bronze | None = None) -> DataFrame:
     """Add the raw records of all files that the archive lacks, under their ``landing_month``; return the archive.
 
-    Records of a file that the listing lacks go to the month ``unlisted``. What is archived stays, also
-    after its file has left Bronze.
+    No other file is opened. Records of a file that the listing lacks go to the month ``unlisted``. What is
+    archived stays after its file has left Bronze, unless a changed extraction has replaced that file.
     """
     lake = Lake(spark, lake_root)
-    bronze = bronze or lake.bronze
-    files = bronze.listing().select("source_file", month_label(utc_day("landed_at")).alias("landing_month"))
-    archived = lake.archive.read().select("source_file", F.lit(True).alias("archived")).distinct()
-    known = materialize(files.join(archived, "source_file", "full"))
-    records = bronze.read().join(known, "source_file", "left").where("readable AND archived IS NULL")
-    columns = ["landing_month", "source_file", *schemas.RAW_FIELDS]
-    lake.archive.append(records.fillna({"landing_month": "unlisted"}).select(columns))
-    return lake.archive.read().select(columns)
+    bronze, archive = bronze or lake.bronze, lake.archive
+    new, found = materialize_measured(archive.lacking(bronze.known_files()))
+    replaced = bronze.replaced(archive.files()).withColumn("entry", F.lit(REPLACED))
+    if found["rows"]:
+        landings = new.select("source_file", "landed_at")
+        with cached(bronze.read(new)) as records:
+            unreadable = records.where("NOT readable").select("source_file", F.lit(UNREADABLE).alias("entry"))
+            notes = landings.join(materialize(unreadable), "source_file", "left").fillna({"entry": ARCHIVED})
+            archive.add(records.where("readable").join(landings, "source_file"), notes.unionByName(replaced))
+    return archive.records()
 
 
 def quarantine(spark: SparkSession, lake_root: str, *, bronze: Bronze | None = None) -> DataFrame:
@@ -36,11 +40,16 @@ def quarantine(spark: SparkSession, lake_root: str, *, bronze: Bronze | None = N
     return lake.quarantine.read()
 
 
-def import_ledger(spark: SparkSession, lake_root: str, names_path: str) -> DataFrame:
-    """Take over a lake whose ingested files were noted in one JSON list of names; return the ledger."""
+def reclaim_silver(spark: SparkSession, lake_root: str, keep: int) -> DataFrame:
+    """Find the Silver data that none of the latest ``keep`` versions needs; store and return the list.
+
+    A row has a ``folder``, its ``bytes`` and whether it was ``removed``. The library removes only what this very
+    application wrote, as after a backfill or a stream. What earlier applications wrote stays on the list for the
+    store's own tools, which may delete those folders at any time. Do not run this beside another writer of Silver.
+    """
     lake = Lake(spark, lake_root)
-    listed = parse_document(F.col("value"), "array<string>")
-    checked = F.coalesce(listed, F.raise_error(f"{names_path} is not a JSON list of file names"))
-    names = spark.read.text(names_path, wholetext=True).select(F.explode(checked).alias("source_file")).distinct()
-    lake.ledger.append(names.join(lake.ledger.read(), "source_file", "left_anti"))
-    return lake.ledger.read()
+    folders = lake.silver.unneeded_folders(keep)
+    report = [(folder.uri, folder.size(), folder.remove_if_own()) for folder in folders]
+    log.info("unneeded Silver folders: %d, removed: %d", len(report), sum(removed for *_, removed in report))
+    lake.reclaimable.replace(spark.createDataFrame(report, lake.reclaimable.read().schema))
+    return lake.reclaimable.read()

@@ -1,30 +1,38 @@
 """Gold to the marts."""
 
 import logging
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from quotelake import schemas
 from quotelake.errors import MissingLayerError
 from quotelake.functions.measures import total
 from quotelake.jobs.concurrency import concurrently
-from quotelake.operators.marts import MARTS, symbol_summary
-from quotelake.sources.lake import GOLD, Lake
+from quotelake.operators.marts import MARTS, monthly_subtotals, summary_from_subtotals, symbol_summary
+from quotelake.sources.lake import GOLD, MART_SUBTOTALS, Lake
 from quotelake.sources.scratch import materialized
+from quotelake.sources.snapshots import MonthlyTable
 
 log = logging.getLogger(__name__)
 
 
-def publish_marts(spark: SparkSession, lake_root: str) -> dict[str, int]:
-    """Overwrite the three marts from one pass over all of Gold; return the rows read and symbols published."""
+def publish_marts(spark: SparkSession, lake_root: str, *, incremental: bool = False) -> dict[str, int]:
+    """Overwrite the three marts from all of Gold; return the Gold rows that they cover and the symbols published.
+
+    ``incremental`` is for right after a build of Gold. It keeps subtotals per symbol and month, and scans only the
+    months whose files, as that build noted them, are not those that the subtotals came from.
+    """
     lake = Lake(spark, lake_root)
     gold = lake.read_gold()
     if gold.isEmpty():
         raise MissingLayerError(f"there is no Parquet data in {lake.path(GOLD)}")
     counts = Observation()
     measures = total("days").alias("gold_rows_read"), F.count("symbol").alias("symbols")
-    write_marts(lake, symbol_summary(gold).observe(counts, *measures))
+    summary = summary_from_subtotals(_current_subtotals(lake, gold)) if incremental else symbol_summary(gold)
+    write_marts(lake, summary.observe(counts, *measures))
     log.info("marts published: %s", counts.get)
     return counts.get
 
@@ -33,3 +41,12 @@ def write_marts(lake: Lake, summary: DataFrame) -> None:
     """Compute a per-symbol summary once and overwrite the marts from it, side by side."""
     with materialized(summary.where("symbol IS NOT NULL")) as stored:
         concurrently(lake.spark, *(partial(lake.write_mart, mart, stored) for mart in MARTS))
+
+
+def _current_subtotals(lake: Lake, gold: DataFrame) -> DataFrame:
+    table = MonthlyTable(lake.spark, lake.path(MART_SUBTOTALS), schemas.MONTHLY_SUBTOTALS)
+    build = lake.gold_sources.read(lake.gold_sources.latest_version())
+    if stale := table.current().notes_unlike(build.notes):
+        fresh = monthly_subtotals(gold.where(F.format_string("%04d-%02d", "year", "month").isin(stale)))
+        table.publish(replace(table.stage_merge(fresh, lambda _, new: new, stale), notes=build.notes))
+    return table.read()

@@ -21,16 +21,18 @@ def refresh_lake(
     responses: DataFrame | None = None,
     bronze: Bronze | None = None,
     strict: bool = False,
+    full: bool = False,
 ) -> Run:
     """Extract ``responses``, if any are given, then ingest pending files, rewrite Gold and publish the marts.
 
     Each stage reads what the one before it stored. A failure stops the later stages and is audited
     with the counts gathered so far. Every stage is idempotent, so the remedy is to run again.
+    Gold gets the months that are new in Silver or were altered in Gold, or with ``full`` all of them.
     """
     with audited(Lake(spark, lake_root), "refresh", run_time) as run:
         if responses is not None:
             run.counts |= extract(spark, lake_root, responses)
         run.counts |= ingest(spark, lake_root, run_time, bronze=bronze, strict=strict).counts
-        run.counts |= build_gold(spark, lake_root, incremental=True)
+        run.counts |= build_gold(spark, lake_root, incremental=not full)
         run.counts |= publish_marts(spark, lake_root)
         return run

@@ -9,6 +9,7 @@ import logging
 from collections.abc import Callable
 from datetime import datetime
 from enum import Enum
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -21,11 +22,13 @@ from quotelake.jobs.audit import Run, audited, count_rows
 from quotelake.jobs.concurrency import concurrently
 from quotelake.operators.columns import conform_silver
 from quotelake.operators.ledger import pending_files
-from quotelake.operators.quality import FATAL_VERDICTS, file_quality, file_verdicts
+from quotelake.operators.quality import FATAL_VERDICTS, file_quality, file_verdicts, with_form_flags
 from quotelake.operators.quotes import DELIVERY_PRECEDENCE, best_per_key, is_valid, standardize, upsert
+from quotelake.sources.archive import whole_history
 from quotelake.sources.bronze import Bronze
 from quotelake.sources.lake import FILE_QUALITY_LOG, Lake
 from quotelake.sources.scratch import cached, materialize_measured
+from quotelake.sources.snapshots import Snapshot, months_of
 
 log = logging.getLogger(__name__)
 
@@ -50,6 +53,7 @@ def ingest(
     """Validate the Bronze files that the ledger lacks and upsert their quotes into Silver.
 
     Unreadable files are reported and stay out of the ledger, so a repaired file is picked up later.
+    A run without a readable new file publishes nothing. Withdrawn files are never taken.
 
     Args:
         run_time: becomes ``processed_at`` of every quote written.
@@ -62,7 +66,7 @@ def ingest(
     bronze = bronze or lake.bronze
     with audited(lake, "ingest", run_time) as run:
         listing, ledger, stored = bronze.listing(), lake.ledger.read(), lake.silver.read()
-        pending = pending_files(listing, ledger)
+        pending = pending_files(listing, ledger.union(lake.withdrawn.read()))
         run.counts |= count_rows(files_listed=listing, ledger_entries=ledger, files_new=pending, silver_before=stored)
         _require_files(run)
         run.counts |= {"records_read": 0, "records_valid": 0, "silver_after": run.counts["silver_before"]}
@@ -70,20 +74,20 @@ def ingest(
             run.status = "idle"
             return run
 
-        records = bronze.read(pending)
-        if strict:
-            _refuse_fatal_files(records, pending)
+        records = with_form_flags(bronze.read(pending)) if strict else bronze.read(pending)
         keep_range = keep_range or set(schemas.RANGE_COLUMNS) <= set(stored.columns)
         with cached(standardize(records, keep_range)) as typed:
-            quotes = _ranked_quotes(typed.withColumn("processed_at", F.lit(run.run_time)), bronze)
-            readable, staged = concurrently(
-                spark,
-                lambda: _report_quality(lake, run, typed, pending),
-                lambda: lake.silver.stage_merge(quotes, lambda old, new: upsert(conform_silver(old), new)),
-            )
+            if strict:
+                _refuse_fatal_files(typed, pending)
+            quotes = ranked_quotes(typed.withColumn("processed_at", F.lit(run.run_time)), bronze)
+            report = partial(_report_quality, lake, run, typed, pending)
+            readable, staged = concurrently(spark, report, partial(_stage_upsert, lake, quotes))
+        if run.counts["files_unreadable"] == run.counts["files_new"]:
+            return run
         on_step(Step.SILVER_STAGED)
-        lake.silver.publish(staged)
-        run.counts["silver_after"] = lake.silver.read(staged).count()
+        if staged or not lake.silver.exists():
+            lake.silver.publish(staged or Snapshot(1, quotes.schema.toNullable().toDDL(), {}))
+            run.counts["silver_after"] = lake.silver.read().count()
         on_step(Step.SILVER_PUBLISHED)
         lake.ledger.append(readable)
         return run
@@ -98,22 +102,25 @@ def rebuild(
     as_landed: bool = False,
     keep_range: bool = False,
 ) -> Run:
-    """Replace Silver and the ledger from all of Bronze. The old Silver stays readable until the new one is whole.
+    """Replace Silver and the ledger from Bronze's whole history: the archive and the files that it lacks.
 
+    The old Silver stays readable until the new one is whole, and its open, high and low are kept if it has them.
     All files count as one run, unless ``as_landed`` asks for what daily runs would have left. Then a
     quote is stamped with its file's landing day and later days win, whatever the file names. Either
     way it is one aggregation, not a merge per day. The other arguments are those of :func:`ingest`.
     """
     lake = Lake(spark, lake_root)
-    bronze = bronze or lake.bronze
     with audited(lake, "rebuild", run_time) as run:
-        files, listed = materialize_measured(bronze.listing())
+        bronze = whole_history(bronze or lake.bronze, lake.archive)
+        files, listed = materialize_measured(bronze.listing().join(lake.withdrawn.read(), "source_file", "left_anti"))
         run.counts["files_listed"] = listed["rows"]
         _require_files(run)
-        merged_at = utc_midnight(utc_day("landed_at")) if as_landed else F.lit(run.run_time)
-        records = bronze.read().join(files.select("source_file", merged_at.alias("processed_at")), "source_file")
-        with cached(standardize(records, keep_range)) as typed:
-            quotes = best_per_key(_ranked_quotes(typed, bronze), precedence=("processed_at", *DELIVERY_PRECEDENCE))
+        records = bronze.read(files).withColumn("processed_at", F.lit(run.run_time))
+        if as_landed:
+            landings = files.select("source_file", utc_midnight(utc_day("landed_at")).alias("processed_at"))
+            records = records.drop("processed_at").join(landings, "source_file")
+        with cached(standardize(records, keep_range or lake.keeps_range())) as typed:
+            quotes = best_per_key(ranked_quotes(typed, bronze), precedence=("processed_at", *DELIVERY_PRECEDENCE))
             readable, staged = concurrently(
                 spark, lambda: _report_quality(lake, run, typed, files), lambda: lake.silver.stage_replacement(quotes)
             )
@@ -123,6 +130,20 @@ def rebuild(
         return run
 
 
+def ranked_quotes(typed: DataFrame, bronze: Bronze) -> DataFrame:
+    """The valid quotes in Silver's columns, under the name by which their delivery ranks."""
+    delivery = bronze.delivery(F.col("source_file")).alias("source_file")
+    day_range = [name for name in schemas.RANGE_COLUMNS if name in typed.columns]
+    return typed.where(is_valid()).select(*schemas.QUOTE_KEY, "price", "volume", "processed_at", delivery, *day_range)
+
+
+def _stage_upsert(lake: Lake, quotes: DataFrame) -> Snapshot | None:
+    """The next version of Silver, written but not published; none if there is no quote to merge."""
+    if not (months := months_of(quotes)):
+        return None
+    return lake.silver.stage_merge(quotes, lambda old, new: upsert(conform_silver(old), new), months)
+
+
 def _require_files(run: Run) -> None:
     if not run.counts["files_listed"]:
         raise MissingLayerError("Bronze holds no files")
@@ -148,10 +169,3 @@ def _report_quality(lake: Lake, run: Run, typed: DataFrame, files: DataFrame) ->
     if run.counts["files_unreadable"]:
         log.warning("%d Bronze files are unreadable; see %s", run.counts["files_unreadable"], lake.path(report))
     return lake.read(report, schemas.FILE_QUALITY).where("readable").select("source_file")
-
-
-def _ranked_quotes(typed: DataFrame, bronze: Bronze) -> DataFrame:
-    """The valid quotes in Silver's columns, under the name by which their delivery ranks."""
-    delivery = bronze.delivery(F.col("source_file")).alias("source_file")
-    day_range = [name for name in schemas.RANGE_COLUMNS if name in typed.columns]
-    return typed.where(is_valid()).select(*schemas.QUOTE_KEY, "price", "volume", "processed_at", delivery, *day_range)

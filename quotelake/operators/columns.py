@@ -14,7 +14,13 @@ REQUIRED_SILVER_COLUMNS = ("symbol", "date", "price", "volume", "processed_at")
 
 
 def conform_silver(silver: DataFrame) -> DataFrame:
-    """``silver`` with lower-cased, trimmed column names and a ``date`` of date type.
+    """``silver`` after :func:`normalize_names`, with a ``date`` of date type."""
+    renamed = normalize_names(silver)
+    return renamed.withColumn("date", _as_date(F.col("date"), renamed.schema["date"].dataType))
+
+
+def normalize_names(silver: DataFrame) -> DataFrame:
+    """``silver`` with lower-cased, trimmed column names.
 
     Extra columns are allowed. Raises :class:`ColumnError`, naming all of them, if required columns
     are missing or names have become equal.
@@ -24,8 +30,7 @@ def conform_silver(silver: DataFrame) -> DataFrame:
     clashing = [name for name, uses in Counter(names).items() if uses > 1]
     if missing or clashing:
         raise ColumnError(missing, clashing)
-    renamed = silver.toDF(*names)
-    return renamed.withColumn("date", _as_date(F.col("date"), renamed.schema["date"].dataType))
+    return silver.toDF(*names)
 
 
 def _as_date(value: Column, data_type: DataType) -> Column:

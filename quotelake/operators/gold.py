@@ -36,6 +36,11 @@ def daily_gold(silver: DataFrame) -> DataFrame:
     """Gold's row for each symbol and date of ``silver``. Rows without a symbol or date belong to no day."""
     keyed = silver.dropna(subset=list(QUOTE_KEY))
     days = keyed.groupBy(*QUOTE_KEY).agg(*daily_measures(), F.max("processed_at").alias("last_run_at"))
+    return with_date_parts(days)
+
+
+def with_date_parts(days: DataFrame) -> DataFrame:
+    """Add the ``year``, ``month`` and ``day`` that name a row's folder."""
     return days.withColumns({"year": F.year("date"), "month": F.month("date"), "day": F.dayofmonth("date")})
 
 

@@ -61,14 +61,15 @@ def symbol_summary(gold: DataFrame) -> DataFrame:
     )
 
 
-def monthly_subtotals(silver: DataFrame) -> DataFrame:
+def monthly_subtotals(gold: DataFrame) -> DataFrame:
     """What each symbol's month, named by its first ``date``, contributes to the summary."""
-    subtotals = silver.groupBy("symbol", month_start("date").alias("month")).agg(
+    subtotals = gold.groupBy("symbol", month_start("date").alias("month")).agg(
         F.count("*").alias("days"),
-        F.sum("price").alias("price_sum"),
-        F.sum(F.col("volume").cast("double")).alias("volume_sum"),
-        earliest("price").alias("first_price"),
-        latest("price").alias("last_price"),
+        F.count("avg_price").alias("priced_days"),
+        F.sum("avg_price").alias("price_sum"),
+        total("avg_volume").alias("volume_sum"),
+        earliest("avg_price").alias("first_price"),
+        latest("avg_price").alias("last_price"),
     )
     return subtotals.withColumnRenamed("month", "date")
 
@@ -78,7 +79,7 @@ def summary_from_subtotals(subtotals: DataFrame) -> DataFrame:
     return _with_change(
         subtotals.groupBy("symbol").agg(
             F.sum("days").alias("days"),
-            (F.sum("price_sum") / F.sum("days")).alias("avg_price"),
+            F.try_divide(F.sum("price_sum"), F.sum("priced_days")).alias("avg_price"),
             F.sum("volume_sum").alias("avg_volume"),
             earliest("first_price").alias("first_price"),
             latest("last_price").alias("last_price"),

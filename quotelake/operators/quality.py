@@ -32,19 +32,26 @@ def file_quality(typed: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
+def with_form_flags(records: DataFrame) -> DataFrame:
+    """Add what :func:`file_verdicts` needs of the raw text: which required fields are there, and ``bad_date``."""
+    raw_date = F.col("raw_date")
+    flags = {f"has_{name}": F.isnotnull(name) for name in REQUIRED_FIELDS}
+    return records.withColumns({**flags, "bad_date": (raw_date != "") & parse_day(raw_date).isNull()})
+
+
 def file_verdicts(records: DataFrame, files: DataFrame) -> DataFrame:
     """Whether each file is fit for a strict run, with its number of ``records`` and ``bad_dates``.
 
+    The records come from :func:`with_form_flags`, and may have lost their raw text since.
     A field that no record has points to a changed feed, and a malformed date to a changed format.
     Missing dates and bad numbers are ordinary dirt, which validation discards row by row.
     """
-    raw_date = F.col("raw_date")
     counted = _per_file(
         records,
         files,
         F.count_if("readable").alias("records"),
-        F.count_if((raw_date != "") & parse_day(raw_date).isNull()).alias("bad_dates"),
-        F.least(*map(F.count, REQUIRED_FIELDS)).alias("scarcest_field"),
+        F.count_if("bad_date").alias("bad_dates"),
+        F.least(*(F.count_if(f"has_{name}") for name in REQUIRED_FIELDS)).alias("scarcest_field"),
     )
     return counted.selectExpr(
         "source_file",

@@ -116,3 +116,15 @@ def change_feed(stored: DataFrame, winners: DataFrame) -> DataFrame:
     return new.join(old, list(QUOTE_KEY), "left").select(
         *QUOTE_KEY, change_type.alias("change_type"), "old_price", "new_price", "old_volume", "new_volume"
     )
+
+
+def retraction_log(lost: DataFrame, restored: DataFrame) -> DataFrame:
+    """Each ``lost`` quote with the one that takes its place: ``restored``, even if equal, or else ``removed``."""
+    names = {"price": "price", "volume": "volume", "source_file": "file"}
+    old, new = (
+        rows.select(*QUOTE_KEY, *(F.col(name).alias(f"{age}_{label}") for name, label in names.items()))
+        for age, rows in (("old", lost), ("new", restored))
+    )
+    action = F.when(F.isnull("new_file"), "removed").otherwise("restored").alias("action")
+    changes = old.join(new, list(QUOTE_KEY), "left")
+    return changes.select(*QUOTE_KEY, action, *changes.drop(*QUOTE_KEY).columns)

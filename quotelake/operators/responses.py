@@ -17,6 +17,11 @@ _ANY_OBJECT = f"struct<`{SERIES_MEMBER}` string>"
 _SALTS = 1024
 
 
+def batch_day() -> Column:
+    """The extraction day of a response: the UTC day of ``fetched_at`` as ``yyyyMMdd``."""
+    return day_label(utc_day("fetched_at")).alias("batch_day")
+
+
 def classify_responses(responses: DataFrame) -> DataFrame:
     """Replace ``payload`` with ``series``, ``status``, ``quote_count`` and the extraction's ``batch_day``.
 
@@ -34,7 +39,7 @@ def classify_responses(responses: DataFrame) -> DataFrame:
         {
             "status": status,
             "quote_count": F.when(series.isNotNull(), F.size(series)).otherwise(0).cast("bigint"),
-            "batch_day": day_label(utc_day("fetched_at")),
+            "batch_day": batch_day(),
         }
     ).drop("payload")
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from quotelake.functions.evaluation import with_computed
 from quotelake.functions.json_text import parse_document
 from quotelake.schemas import BRONZE_JSON, RECORD_MEMBERS
+from quotelake.sources.scratch import materialize
 
 
 def scan_uploads(uploads: DataFrame) -> DataFrame:
@@ -20,3 +21,10 @@ def scan_uploads(uploads: DataFrame) -> DataFrame:
     records = files.select("source_file", "readable", record.alias("record"))
     fields = [F.col("record")[member].alias(name) for name, member in RECORD_MEMBERS.items()]
     return records.select("source_file", "readable", *fields)
+
+
+def whole_or_unreadable(records: DataFrame) -> DataFrame:
+    """The scan of files that came in several pieces: one unreadable piece leaves just the file's marked row."""
+    records = materialize(records)
+    marks = materialize(records.where("NOT readable").distinct())
+    return records.join(marks, "source_file", "left_anti").union(marks)

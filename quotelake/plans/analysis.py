@@ -8,22 +8,22 @@ from quotelake.sources.export import Export
 
 def daily_returns(spark: SparkSession, export_dir: str) -> DataFrame:
     """The day-to-day and cumulative percentage change of every quote."""
-    return returns.running_changes(Export(spark, export_dir).spread("silver_quotes"))
+    return returns.running_changes(Export(spark, export_dir).table("silver_quotes"))
 
 
 def rolling_indicators(spark: SparkSession, export_dir: str) -> DataFrame:
     """Moving averages, trading range and volatility for every symbol and day."""
-    return indicators.moving_statistics(Export(spark, export_dir).spread("silver_quotes"))
+    return indicators.moving_statistics(Export(spark, export_dir).table("silver_quotes"))
 
 
 def ema_prices(spark: SparkSession, export_dir: str) -> DataFrame:
     """The 12- and 26-row exponential moving averages over each symbol's whole history."""
-    return indicators.exponential_averages(Export(spark, export_dir).spread("silver_quotes"))
+    return indicators.exponential_averages(Export(spark, export_dir).table("silver_quotes"))
 
 
 def max_drawdown(spark: SparkSession, export_dir: str) -> DataFrame:
     """Each symbol's worst fall from a previous peak, and when it recovered."""
-    return indicators.deepest_drawdowns(Export(spark, export_dir).spread("silver_quotes"))
+    return indicators.deepest_drawdowns(Export(spark, export_dir).table("silver_quotes"))
 
 
 def price_trend_fit(spark: SparkSession, export_dir: str) -> DataFrame:
@@ -33,27 +33,27 @@ def price_trend_fit(spark: SparkSession, export_dir: str) -> DataFrame:
 
 def volume_spikes(spark: SparkSession, export_dir: str) -> DataFrame:
     """The days on which a symbol traded far more than it usually does."""
-    return alerts.unusual_volumes(Export(spark, export_dir).spread("silver_quotes"))
+    return alerts.unusual_volumes(Export(spark, export_dir).table("silver_quotes"))
 
 
 def clipped_return_stats(spark: SparkSession, export_dir: str) -> DataFrame:
     """Each symbol's typical return and volatility after its outliers have been removed."""
-    return outliers.sigma_clipped_returns(Export(spark, export_dir).spread("silver_quotes"))
+    return outliers.sigma_clipped_returns(Export(spark, export_dir).table("silver_quotes"))
 
 
 def split_adjusted_prices(spark: SparkSession, export_dir: str) -> DataFrame:
     """Every quote with its price and volume restated for the splits inferred after it."""
-    return splits.adjust_for_splits(Export(spark, export_dir).spread("silver_quotes"))
+    return splits.adjust_for_splits(Export(spark, export_dir).table("silver_quotes"))
 
 
 def approx_daily_quantiles(spark: SparkSession, export_dir: str) -> DataFrame:
     """Each day's 5th percentile, median and 95th percentile of returns across the market."""
-    return market.return_quantiles(Export(spark, export_dir).spread("silver_quotes"))
+    return market.return_quantiles(Export(spark, export_dir).table("silver_quotes"))
 
 
 def market_beta(spark: SparkSession, export_dir: str) -> DataFrame:
     """How strongly each symbol follows the market average, and what it earns beyond it."""
-    return market.betas(Export(spark, export_dir).spread("silver_quotes"))
+    return market.betas(Export(spark, export_dir).table("silver_quotes"))
 
 
 def liquid_correlations(spark: SparkSession, export_dir: str, k: int = 200) -> DataFrame:
@@ -63,7 +63,7 @@ def liquid_correlations(spark: SparkSession, export_dir: str, k: int = 200) -> D
 
 def approx_similar_symbols(spark: SparkSession, export_dir: str) -> DataFrame:
     """The pairs among all symbols that move almost alike, such as share classes and trackers."""
-    return similarity.similar_pairs(Export(spark, export_dir).spread("silver_quotes"))
+    return similarity.similar_pairs(Export(spark, export_dir).table("silver_quotes"))
 
 
 def alias_groups(spark: SparkSession, export_dir: str) -> DataFrame:

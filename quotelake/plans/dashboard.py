@@ -10,7 +10,7 @@ from quotelake.sources.export import Export
 
 def price_variation(spark: SparkSession, export_dir: str) -> DataFrame:
     """Straight from raw Bronze: by what percentage each symbol moved between its first and last day."""
-    quotes = latest_quotes(Export(spark, export_dir).spread("bronze_quotes"))
+    quotes = latest_quotes(Export(spark, export_dir).table("bronze_quotes"))
     return _variation(marts.as_daily_measures(quotes))
 
 
@@ -26,7 +26,7 @@ def top_bottom_performers(spark: SparkSession, export_dir: str, k: int = 5) -> D
 
 def split_adjusted_performers(spark: SparkSession, export_dir: str, k: int = 5) -> DataFrame:
     """The ``k`` best and ``k`` worst symbols of Silver, with prices restated so that a split is no move."""
-    adjusted = splits.adjust_for_splits(Export(spark, export_dir).spread("silver_quotes"))
+    adjusted = splits.adjust_for_splits(Export(spark, export_dir).table("silver_quotes"))
     return marts.best_and_worst(_variation(marts.as_daily_measures(splits.restated(adjusted))), k)
 
 
@@ -49,12 +49,12 @@ def monthly_performers(spark: SparkSession, export_dir: str, k: int = 5) -> Data
 
 def trailing_changes(spark: SparkSession, export_dir: str) -> DataFrame:
     """Each symbol's change over the last week, month, quarter and year to date."""
-    return returns.changes_to_date(Export(spark, export_dir).spread("silver_quotes"))
+    return returns.changes_to_date(Export(spark, export_dir).table("silver_quotes"))
 
 
 def market_daily_index(spark: SparkSession, export_dir: str) -> DataFrame:
     """The market day by day: advancers, decliners and a compounded equal-weight index."""
-    return market.equal_weight_index(Export(spark, export_dir).spread("silver_quotes"))
+    return market.equal_weight_index(Export(spark, export_dir).table("silver_quotes"))
 
 
 def monthly_turnover(spark: SparkSession, export_dir: str) -> DataFrame:
@@ -64,7 +64,7 @@ def monthly_turnover(spark: SparkSession, export_dir: str) -> DataFrame:
 
 def period_bars(spark: SparkSession, export_dir: str) -> DataFrame:
     """Weekly and monthly open, high, low, close and volume bars."""
-    return bars.roll_up(bars.daily_bars(Export(spark, export_dir).spread("bronze_quotes")))
+    return bars.roll_up(bars.daily_bars(Export(spark, export_dir).table("bronze_quotes")))
 
 
 def filled_price_panel(spark: SparkSession, export_dir: str) -> DataFrame:

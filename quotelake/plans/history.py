@@ -8,7 +8,7 @@ from quotelake.sources.export import Export
 
 def daily_version_aggregate(spark: SparkSession, export_dir: str) -> DataFrame:
     """Gold's daily measures over every delivered version of a quote: how far the files disagree."""
-    return deliveries.version_spread(Export(spark, export_dir).spread("bronze_quotes"))
+    return deliveries.version_spread(Export(spark, export_dir).table("bronze_quotes"))
 
 
 def quote_revision_history(spark: SparkSession, export_dir: str) -> DataFrame:
@@ -24,10 +24,10 @@ def file_novelty(spark: SparkSession, export_dir: str) -> DataFrame:
 def prices_as_known(spark: SparkSession, export_dir: str) -> DataFrame:
     """Weekly point-in-time snapshots of each symbol's latest price, free of later corrections."""
     export = Export(spark, export_dir)
-    return deliveries.weekly_snapshots(export.table("bronze_files"), export.spread("bronze_quotes"))
+    return deliveries.weekly_snapshots(export.table("bronze_files"), export.table("bronze_quotes"))
 
 
 def arrival_lag_profile(spark: SparkSession, export_dir: str) -> DataFrame:
     """How long each trading day's quotes took to first reach the lake."""
     export = Export(spark, export_dir)
-    return deliveries.arrival_lags(export.table("bronze_files"), export.spread("bronze_quotes"))
+    return deliveries.arrival_lags(export.table("bronze_files"), export.table("bronze_quotes"))

@@ -17,7 +17,6 @@ from quotelake.jobs.housekeeping import compact_bronze
 from quotelake.jobs.silver import Step, ingest, rebuild
 from quotelake.operators.ledger import pending_files
 from quotelake.operators.quotes import change_feed, clean_records, latest_quotes, to_ohlcv
-from quotelake.sources.bronze import BronzeTables
 from quotelake.sources.export import Export
 
 # The run time that jobs on an export get by default. It is fixed, so that their results repeat.
@@ -42,7 +41,7 @@ def extract_to_bronze(spark: SparkSession, export_dir: str) -> DataFrame:
     """Flatten the responses into one Bronze JSON batch per extraction day and read the batches back."""
     export = Export(spark, export_dir)
     lake = export.restore()
-    extract(spark, lake.root, export.spread("api_responses"))
+    extract(spark, lake.root, export.table("api_responses"))
     return lake.bronze.read_batches().drop("response_id")
 
 
@@ -54,18 +53,17 @@ def bronze_json_scan(spark: SparkSession, export_dir: str) -> DataFrame:
 def bronze_compaction(spark: SparkSession, export_dir: str) -> DataFrame:
     """Compact all Bronze records into a columnar archive by landing month and read it back."""
     export = Export(spark, export_dir)
-    bronze = BronzeTables(export.table("bronze_files"), export.table("bronze_quotes"))
-    return compact_bronze(spark, export.restore().root, bronze=bronze)
+    return compact_bronze(spark, export.restore().root, bronze=export.bronze())
 
 
 def typed_ohlcv(spark: SparkSession, export_dir: str) -> DataFrame:
     """Every Bronze record with a typed date, open, high, low, close and volume."""
-    return to_ohlcv(Export(spark, export_dir).spread("bronze_quotes"))
+    return to_ohlcv(Export(spark, export_dir).table("bronze_quotes"))
 
 
 def clean_bronze_records(spark: SparkSession, export_dir: str) -> DataFrame:
     """What is left of each Bronze file after typing, validation and the removal of its repeats."""
-    return clean_records(Export(spark, export_dir).spread("bronze_quotes"))
+    return clean_records(Export(spark, export_dir).table("bronze_quotes"))
 
 
 def json_files_to_silver(spark: SparkSession, export_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:

@@ -13,24 +13,24 @@ BACKTEST_START = date(2025, 1, 1)
 
 def market_factor_loadings(spark: SparkSession, export_dir: str) -> DataFrame:
     """Each symbol's exposure to the strongest common movement in all symbols' returns."""
-    return factor.factor_loadings(Export(spark, export_dir).spread("silver_quotes"))
+    return factor.factor_loadings(Export(spark, export_dir).table("silver_quotes"))
 
 
 def next_move_classifier(spark: SparkSession, export_dir: str, cutoff: date = BACKTEST_START) -> DataFrame:
     """The predicted chance of a rise after each quote from ``cutoff`` on, beside what happened."""
-    return direction.backtest_direction(Export(spark, export_dir).spread("silver_quotes"), cutoff)
+    return direction.backtest_direction(Export(spark, export_dir).table("silver_quotes"), cutoff)
 
 
 def volume_forecast(spark: SparkSession, export_dir: str, cutoff: date = BACKTEST_START) -> DataFrame:
     """The forecast volume of each quote from ``cutoff`` on, beside the real and the previous one."""
-    return volume.backtest_volume(Export(spark, export_dir).spread("silver_quotes"), cutoff)
+    return volume.backtest_volume(Export(spark, export_dir).table("silver_quotes"), cutoff)
 
 
 def symbol_segments(spark: SparkSession, export_dir: str) -> DataFrame:
     """Four peer groups of symbols by price level, liquidity and typical daily move."""
-    return segments.assign_segments(segments.symbol_traits(Export(spark, export_dir).spread("silver_quotes")))
+    return segments.assign_segments(segments.symbol_traits(Export(spark, export_dir).table("silver_quotes")))
 
 
 def quote_anomaly_scores(spark: SparkSession, export_dir: str) -> DataFrame:
     """How abnormal every stored quote's price and volume are for its symbol."""
-    return anomalies.score_quotes(Export(spark, export_dir).spread("silver_quotes"))
+    return anomalies.score_quotes(Export(spark, export_dir).table("silver_quotes"))

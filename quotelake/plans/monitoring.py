@@ -8,14 +8,14 @@ from quotelake.sources.export import Export
 
 def response_status(spark: SparkSession, export_dir: str) -> DataFrame:
     """Every response as loaded, lacking the series or failed, with its number of quotes."""
-    classified = responses.classify_responses(Export(spark, export_dir).spread("api_responses"))
+    classified = responses.classify_responses(Export(spark, export_dir).table("api_responses"))
     return classified.select("response_id", "symbol", "status", "quote_count")
 
 
 def refetch_list(spark: SparkSession, export_dir: str) -> DataFrame:
     """The listed symbols to request again."""
     export = Export(spark, export_dir)
-    return responses.symbols_to_refetch(export.table("symbol_universe"), export.spread("api_responses"))
+    return responses.symbols_to_refetch(export.table("symbol_universe"), export.table("api_responses"))
 
 
 def ledger_reconcile(spark: SparkSession, export_dir: str) -> DataFrame:

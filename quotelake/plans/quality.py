@@ -13,14 +13,14 @@ from quotelake.sources.export import Export
 
 def upload_preflight(spark: SparkSession, export_dir: str) -> DataFrame:
     """Which Bronze files would break a strict run, and why."""
-    uploads = Export(spark, export_dir).spread("bronze_uploads")
-    return quality.file_verdicts(scan_uploads(uploads), uploads)
+    uploads = Export(spark, export_dir).table("bronze_uploads")
+    return quality.file_verdicts(quality.with_form_flags(scan_uploads(uploads)), uploads)
 
 
 def file_quality_counts(spark: SparkSession, export_dir: str) -> DataFrame:
     """Total, valid and discarded records of every Bronze file."""
     export = Export(spark, export_dir)
-    typed = standardize(export.spread("bronze_quotes")).withColumn("readable", F.lit(True))
+    typed = standardize(export.table("bronze_quotes")).withColumn("readable", F.lit(True))
     return quality.file_quality(typed, export.table("bronze_files")).drop("readable")
 
 
@@ -32,18 +32,18 @@ def quarantine_records(spark: SparkSession, export_dir: str) -> DataFrame:
 
 def bronze_field_profile(spark: SparkSession, export_dir: str) -> DataFrame:
     """Nulls, empty and unparsable text, distinct values and length of each Bronze field."""
-    return quality.field_profile(Export(spark, export_dir).spread("bronze_quotes"))
+    return quality.field_profile(Export(spark, export_dir).table("bronze_quotes"))
 
 
 def ohlc_violations(spark: SparkSession, export_dir: str) -> DataFrame:
     """The Bronze quotes whose open, high, low and close contradict each other."""
-    return quality.range_violations(Export(spark, export_dir).spread("bronze_quotes"))
+    return quality.range_violations(Export(spark, export_dir).table("bronze_quotes"))
 
 
 def bronze_silver_reconcile(spark: SparkSession, export_dir: str) -> DataFrame:
     """The quotes that Silver has lost, altered or holds without support from the processed Bronze files."""
     export = Export(spark, export_dir)
-    records = export.spread("bronze_quotes")
+    records = export.table("bronze_quotes")
     return reconcile.silver_findings(records, export.table("processed_files"), export.table("silver_quotes"))
 
 
@@ -60,9 +60,9 @@ def missing_day_gaps(spark: SparkSession, export_dir: str) -> DataFrame:
 
 def price_jump_alerts(spark: SparkSession, export_dir: str) -> DataFrame:
     """Abrupt price jumps, with one-day spikes told from lasting shifts."""
-    return alerts.price_jumps(Export(spark, export_dir).spread("silver_quotes"))
+    return alerts.price_jumps(Export(spark, export_dir).table("silver_quotes"))
 
 
 def frozen_price_runs(spark: SparkSession, export_dir: str) -> DataFrame:
     """The stretches in which a symbol's price never moves."""
-    return alerts.frozen_runs(Export(spark, export_dir).spread("silver_quotes"))
+    return alerts.frozen_runs(Export(spark, export_dir).table("silver_quotes"))

@@ -28,6 +28,7 @@ def text_columns(names: Iterable[str]) -> str:
 
 RESPONSES = "response_id bigint, symbol string, fetched_at timestamp, payload string"
 UPLOADS = "source_file string, body string"
+BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 BRONZE_LISTING = "source_file string, landed_at timestamp"
 BRONZE_RECORDS = text_columns(("source_file", *RAW_FIELDS))
 BRONZE_JSON = text_columns(RECORD_MEMBERS.values())
@@ -39,9 +40,17 @@ GOLD = (
     "symbol string, date date, avg_price double, max_price double, min_price double, avg_volume double, "
     "last_run_at timestamp, year int, month int, day int"
 )
+MONTHLY_SUBTOTALS = (
+    "symbol string, date date, days bigint, priced_days bigint, price_sum double, volume_sum double, "
+    "first_price double, last_price double"
+)
 SYMBOL_LIST = "symbol string"
 RUN_LOGS = "log_file string, line_no bigint, log_line string"
 RESPONSE_STATUS = "response_id bigint, symbol string, status string, quote_count bigint"
 FILE_QUALITY = (
     "source_file string, readable boolean, total_records bigint, valid_records bigint, invalid_records bigint"
 )
+RETRACTIONS = (
+    "symbol string, date date, action string, old_price double, old_volume bigint, old_file string, "
+    "new_price double, new_volume bigint, new_file string"
+)

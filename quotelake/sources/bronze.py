@@ -23,6 +23,15 @@ class Bronze(Protocol):
 
     def delivery(self, source_file: Column) -> Column:
         """The name by which a file's quotes rank against those of other files."""
+        return source_file
+
+    def known_files(self) -> DataFrame:
+        """The listing, plus a row without ``landed_at`` for any other file that has records."""
+        return self.listing()
+
+    def replaced(self, files: DataFrame) -> DataFrame:
+        """Those of some earlier ``files`` that have given way to others."""
+        return files.limit(0)
 
 
 @dataclass(frozen=True)
@@ -38,8 +47,8 @@ class BronzeTables(Bronze):
     def read(self, files: DataFrame | None = None) -> DataFrame:
         return of_files(self.records, files).select("source_file", F.lit(True).alias("readable"), *RAW_FIELDS)
 
-    def delivery(self, source_file: Column) -> Column:
-        return source_file
+    def known_files(self) -> DataFrame:
+        return self.listing().join(self.records.select("source_file").distinct(), "source_file", "full")
 
 
 def of_files(rows: DataFrame, files: DataFrame | None) -> DataFrame:

@@ -2,49 +2,46 @@
 
 The folder holds two kinds of file:
 
-* *uploads*, each one JSON array of records, under any name and suffix;
+* *uploads*, each one JSON array of records, under any name and suffix and of any size;
 * the parts of extraction *batches*, ``batch_day=yyyyMMdd/feed=<name>/part-*``. They are JSON Lines, so
-  that many tasks can write and read one batch.
+  that many tasks can write and read one batch. All parts of a day rank as one file, ``quotes_yyyyMMdd.json``.
+
+Tasks list the folder and open exactly the files that are asked for. Only the days of batches are ever collected.
 """
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import cached_property
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake import schemas
-from quotelake.operators.large_uploads import CUT_AT, as_small_uploads, check_pieces
-from quotelake.operators.uploads import scan_uploads
+from quotelake.functions.measures import total
+from quotelake.operators.uploads import scan_uploads, whole_or_unreadable
+from quotelake.sources import json_arrays
 from quotelake.sources.bronze import Bronze, of_files
 from quotelake.sources.folder import Folder
-from quotelake.sources.partitions import overwrite_partitions, read_if_present
+from quotelake.sources.partitions import overwrite_partitions
 from quotelake.sources.scratch import materialize
+from quotelake.sources.store import list_files, locate
 
 BRONZE = "01-bronze"
 
-# A ``.json`` upload above this size is read by many tasks instead of one.
-LARGE_UPLOAD_BYTES = 64 * 2**20
-
-_WHOLE_FILES = {"format": "binaryFile", "recursiveFileLookup": "true"}
-_WHOLE_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_FILE_ENTRIES = {"format": "binaryFile", "recursiveFileLookup": "true"}
 _BATCH_PARTS = {"format": "json", "recursiveFileLookup": "true", "pathGlobFilter": "part-*", "mode": "FAILFAST"}
 _BATCH_PART_SCHEMA = f"response_id bigint, {schemas.BRONZE_JSON}"
 
 _BATCH_PREFIX = f"{BRONZE}/batch_day="
-_FEED_FOLDERS = f"{_BATCH_PREFIX}*/feed=*"
 _FEED_NAME = "[A-Za-z0-9_-]+"
 _BATCH_PART_NAME = rf"\A{_BATCH_PREFIX}\d+/feed={_FEED_NAME}/part-[\w.-]+\z"
 
-# An upload whose name Spark would hide, or a store could not hold, is kept percent-encoded behind this prefix.
+# An upload whose name a store could not hold is kept percent-encoded behind this prefix.
 _ESCAPED_PREFIX = f"{BRONZE}/escaped="
-_PLAIN_UPLOAD_NAME = rf"\A{BRONZE}/[A-Za-z0-9]([\w.-]*[A-Za-z0-9])?\z"
-
-_SECONDS_PER_HOUR = 3600
+_PLAIN_UPLOAD_NAME = rf"\A{BRONZE}/(?!_SUCCESS\z)\w([\w.-]*[A-Za-z0-9])?\z"
+_HIDDEN_FROM_SPARK = r"/_[^/=]*(/|\z)"
 
 
 class BronzeFolder(Bronze):
@@ -53,68 +50,85 @@ class BronzeFolder(Bronze):
     def __init__(self, spark: SparkSession, lake_root: str) -> None:
         self.spark = spark
         self.path = f"{lake_root}/{BRONZE}"
-        self._feed_folders = f"{lake_root}/{_FEED_FOLDERS}"
         self._root = Folder(spark, lake_root)
 
     def listing(self) -> DataFrame:
-        """One row per file, with its ``length`` too. No content is read. Zero-byte files have no ``landed_at``."""
-        sized = self._files.select(self._own_name(), F.col("modificationTime").alias("landed_at"), "length")
-        # A scan skips zero-byte files, but the file index behind it knows them.
-        names = _input_files(self._files).select(self._name_of(F.col("value")))
-        return names.join(sized, "source_file", "left").fillna({"length": 0})
+        """One row per file, with its ``length`` and the name it is ``stored_as`` too. No content is read."""
+        return self._files
 
     def read(self, files: DataFrame | None = None) -> DataFrame:
-        """All records, or those of ``files``. Files that landed in other hours than these are not even opened."""
-        may_be_wanted = F.lit(True) if files is None else _landed_with(files)
-        uploads = of_files(self._upload_bodies(may_be_wanted), files)
-        zero_byte = (self.listing() if files is None else files).where("length = 0").select("source_file")
-        records = scan_uploads(uploads.unionByName(zero_byte, allowMissingColumns=True))
-        if not self._root.has(_FEED_FOLDERS):
-            return records
-        batches = of_files(_batch_records(self._parts().where(may_be_wanted)), files)
-        return records.unionByName(batches.drop("response_id").withColumn("readable", F.lit(True)))
+        """All records, or those of some rows of the listing. No other upload and no other day's batch is opened."""
+        files = self._files if files is None else files
+        upload_length = F.when(~_is_part(), F.col("length"))
+        upload_bytes, largest, days = files.agg(
+            total(upload_length), F.max(upload_length), F.collect_set(F.when(_is_part(), _batch_day()))
+        ).first()
+        batches = of_files(self._batch_records(days), files).withColumn("readable", F.lit(True))
+        batches = batches.select("source_file", "readable", *schemas.RAW_FIELDS)
+        if largest is None:
+            return batches
+        uploads = self._upload_records(files.where(~_is_part()), upload_bytes, largest)
+        return uploads.union(batches) if days else uploads
 
     def delivery(self, source_file: Column) -> Column:
-        """An upload's own name, or the batch folder for each part of a batch, so that its parts rank equal."""
-        batch = F.substring_index(source_file, "/", 2)
+        """An upload's own name, or for the parts of a batch the name that sorts among the uploads of its day."""
+        batch = F.concat(F.lit(f"{BRONZE}/quotes_"), _batch_day(source_file), F.lit(".json"))
         return F.when(source_file.startswith(_BATCH_PREFIX), batch).otherwise(source_file)
 
+    def replaced(self, files: DataFrame) -> DataFrame:
+        """The parts among ``files`` whose batch now consists of other parts."""
+        parts = self._files.where(_is_part())
+        feeds = parts.select(F.substring_index("source_file", "/", 3).alias("feed_folder")).distinct()
+        gone = files.where(_is_part()).join(parts, "source_file", "left_anti")
+        return gone.join(feeds, F.substring_index("source_file", "/", 3) == F.col("feed_folder"), "left_semi")
+
     def read_batches(self) -> DataFrame:
         """The records of all extraction batches, with ``response_id`` and ``batch_day``."""
-        batch_day = F.substring("source_file", len(_BATCH_PREFIX) + 1, len("yyyyMMdd"))
-        return _batch_records(self._parts()).select("response_id", batch_day.alias("batch_day"), *schemas.RAW_FIELDS)
+        records = self._batch_records(["*"] if self._has_batch("*", "*") else [])
+        return records.select("response_id", _batch_day().alias("batch_day"), *schemas.RAW_FIELDS)
 
     def watch_uploads(self, files_per_batch: int) -> DataFrame:
-        """A stream of ``source_file`` and ``body`` that delivers each non-empty upload once."""
-        return self._uploads(self._watch(self.path, _WHOLE_FILE_SCHEMA, _WHOLE_FILES, files_per_batch))
+        """A stream that names each upload once, in the columns of the listing, except the :meth:`unwatched` ones."""
+        entries = self._watch(self.path, schemas.BINARY_FILES, _FILE_ENTRIES, files_per_batch)
+        path = F.regexp_replace("_metadata.file_path", r"\A[^/]*(//[^/]*)?", "")
+        decoded = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+        stored_as = F.substr(decoded, F.lit(len(self._root.absolute_path.rstrip("/")) + 2))
+        return _as_listing(entries.withColumnRenamed("modificationTime", "landed_at"), stored_as).where(~_is_part())
+
+    def unwatched(self) -> DataFrame:
+        """The uploads that a file stream passes over: empty ones, and those under a name that begins with ``_``."""
+        return self._files.where(~_is_part() & ((F.col("length") == 0) | F.col("stored_as").rlike(_HIDDEN_FROM_SPARK)))
 
     def watch_batches(self, files_per_batch: int) -> DataFrame:
-        """A stream of the records of extraction batches, with the batch folder as their ``source_file``."""
-        parts = self._watch(self._feed_folders, _BATCH_PART_SCHEMA, _BATCH_PARTS, files_per_batch)
+        """A stream of the records of extraction batches, under the name by which their batch ranks."""
+        parts = self._watch(self._feed_folder("*", "*"), _BATCH_PART_SCHEMA, _BATCH_PARTS, files_per_batch)
         batch = self.delivery(F.col("source_file"))
-        return _batch_records(parts).select(batch.alias("source_file"), *schemas.RAW_FIELDS)
+        return _part_records(parts).select(batch.alias("source_file"), *schemas.RAW_FIELDS)
 
-    def write_batches(self, records: DataFrame, feed: str) -> None:
-        """Store raw records under their ``batch_day`` and ``feed``, replacing those folders and no others.
+    def write_batches(self, records: DataFrame, days: DataFrame, feed: str) -> None:
+        """Make ``records`` the whole of ``feed`` on each ``batch_day`` of ``days``, and leave other days alone.
 
-        Raw fields get the quote service's member names back; other columns keep theirs.
+        A day whose records are already stored, in whatever order, keeps its files, so that nobody takes them for a
+        new delivery. Raw fields get the quote service's member names back; other columns keep theirs.
         """
         if not re.fullmatch(_FEED_NAME, feed):
             raise ValueError(f"a feed's name must match {_FEED_NAME}: {feed!r}")
+        if self._has_batch("*", feed):
+            repeated = [day for (day,) in days.select("batch_day").distinct().collect() if self._has_batch(day, feed)]
+            records = self._without_unchanged_days(records, repeated, feed) if repeated else records
         members = records.withColumnsRenamed(schemas.RECORD_MEMBERS).withColumn("feed", F.lit(feed))
         overwrite_partitions(members.hint("rebalance", "batch_day"), "batch_day", "feed").json(self.path)
 
     def write_uploads(self, uploads: DataFrame) -> None:
         """Store each ``body`` as the file ``source_file``.
 
-        Spark's writers cannot name their files, so each task writes its own rows with Arrow, which must
-        know the root's scheme. A file appears whole or not at all, and a retried task writes it again.
+        Spark's writers cannot name their files, so each task writes its own rows. A file appears whole or
+        not at all, and a retried task writes it again.
         """
-        root = self._root.absolute_path
-        store_uri = self._root.uri.removesuffix(root) + "/"
+        root_uri = self._root.uri
 
         def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            store, _ = FileSystem.from_uri(store_uri)
+            store, root = locate(root_uri)
             store.create_dir(f"{root}/{BRONZE}")
             for batch in batches:
                 for name, body in zip(batch["stored_as"].to_pylist(), batch["body"], strict=True):
@@ -132,79 +146,65 @@ class BronzeFolder(Bronze):
 
     @cached_property
     def _files(self) -> DataFrame:
-        return read_if_present(self.spark, self.path, _WHOLE_FILE_SCHEMA, **_WHOLE_FILES)
+        entries = list_files(self.spark, f"{self._root.uri}/{BRONZE}")
+        return materialize(_as_listing(entries, F.concat(F.lit(f"{BRONZE}/"), "name")))
+
+    def _upload_records(self, uploads: DataFrame, total_bytes: int, largest: int) -> DataFrame:
+        root, tasks = self._root.uri, json_arrays.tasks_for(uploads, total_bytes)
+        is_one_piece = F.col("length") <= json_arrays.STRETCH_BYTES
+        whole = json_arrays.whole_files(uploads.where(is_one_piece))
+        records = scan_uploads(json_arrays.read_pieces(whole, root, tasks))
+        if largest <= json_arrays.STRETCH_BYTES:
+            return records
+        pieces = json_arrays.cut_files(uploads.where(~is_one_piece), root, tasks)
+        return records.union(whole_or_unreadable(scan_uploads(json_arrays.read_pieces(pieces, root, tasks))))
+
+    def _without_unchanged_days(self, records: DataFrame, repeated: list[str], feed: str) -> DataFrame:
+        """``records`` less the days that are stored just so, plus a blank row for each day that has become empty."""
+        stored = _fingerprints(self._batch_records(repeated, feed).withColumn("batch_day", _batch_day()))
+        fresh = _fingerprints(records.where(F.col("batch_day").isin(repeated)))
+        unchanged = [day for day in repeated if stored.get(day) == fresh.get(day)]
+        emptied = self.spark.tvf.explode(F.lit([*stored.keys() - fresh.keys()]).cast("array<string>")).toDF("batch_day")
+        return records.where(~F.col("batch_day").isin(unchanged)).unionByName(emptied, allowMissingColumns=True)
 
-    def _parts(self) -> DataFrame:
-        paths = [self._feed_folders] if self._root.has(_FEED_FOLDERS) else []
-        return self.spark.read.load(paths, schema=_BATCH_PART_SCHEMA, **_BATCH_PARTS)
+    def _feed_folder(self, day: str, feed: str) -> str:
+        return f"{self.path}/batch_day={day}/feed={feed}"
+
+    def _has_batch(self, day: str, feed: str) -> bool:
+        return self._root.has(f"{_BATCH_PREFIX}{day}/feed={feed}")
+
+    def _batch_records(self, days: Sequence[str], feed: str = "*") -> DataFrame:
+        folders = [self._feed_folder(day, feed) for day in days]
+        return _part_records(self.spark.read.load(folders, schema=_BATCH_PART_SCHEMA, **_BATCH_PARTS))
 
     def _watch(self, path: str, schema: str, options: dict[str, str], files_per_batch: int) -> DataFrame:
         # By default a stream ignores a file that is a week older than the newest one it has seen.
         reader = self.spark.readStream.options(maxFileAge="36500d", maxFilesPerTrigger=files_per_batch)
         return reader.load(path, schema=schema, **options)
 
-    def _upload_bodies(self, may_be_wanted: Column) -> DataFrame:
-        """``source_file`` and ``body`` of the non-empty uploads. A large one comes as many small bodies."""
-        is_large = (
-            (F.col("_metadata.file_size") > LARGE_UPLOAD_BYTES)
-            # The text reader would take some other suffixes for compression.
-            & F.col("_metadata.file_name").endswith(".json")
-            & ~F.col("_metadata.file_path").contains(_BATCH_PREFIX)
-        )
-        candidates = self._files.where(may_be_wanted)
-        if candidates.where(is_large).isEmpty():
-            return self._uploads(candidates)
-
-        texts = self.spark.read.text(self.path, lineSep=CUT_AT, recursiveFileLookup=True)
-        pieces = texts.where(may_be_wanted & is_large).select(
-            self._own_name(),
-            F.col("value").alias("text"),
-            F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("position"),
-            F.col("_metadata.file_size").alias("length"),
-        )
-        verdicts = materialize(check_pieces(pieces))
-        # Only a literal filter keeps Spark from opening the other large files. Normally there is no name in it.
-        undecided = [name for (name,) in verdicts.where("well_formed IS NULL").select("source_file").collect()]
-        whole = self._uploads(candidates.where(~is_large | self._own_name().isin(undecided)))
-        return whole.unionByName(as_small_uploads(pieces, verdicts))
-
-    def _uploads(self, files: DataFrame) -> DataFrame:
-        named = files.select(self._own_name(), F.try_validate_utf8(F.col("content").cast("string")).alias("body"))
-        return named.where(~F.col("source_file").rlike(_BATCH_PART_NAME))
-
-    def _own_name(self) -> Column:
-        return self._name_of(F.col("_metadata.file_path"))
-
-    def _name_of(self, uri: Column) -> Column:
-        """``source_file`` for a percent-encoded file URI."""
-        path = F.regexp_replace(uri, r"\A[^/]*(//[^/]*)?", "")
-        decoded = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
-        stored_as = F.substr(decoded, F.lit(len(self._root.absolute_path.rstrip("/")) + 2))
-        unescaped = F.try_url_decode(F.substr(stored_as, F.lit(len(_ESCAPED_PREFIX) + 1)))
-        return F.coalesce(F.when(stored_as.startswith(_ESCAPED_PREFIX), unescaped), stored_as).alias("source_file")
 
+def _as_listing(entries: DataFrame, stored_as: Column) -> DataFrame:
+    unescaped = F.try_url_decode(F.substr(stored_as, F.lit(len(_ESCAPED_PREFIX) + 1)))
+    source_file = F.coalesce(F.when(stored_as.startswith(_ESCAPED_PREFIX), unescaped), stored_as)
+    return entries.select(source_file.alias("source_file"), "landed_at", "length", stored_as.alias("stored_as"))
 
-def _batch_records(parts: DataFrame) -> DataFrame:
-    """The records of a scan of batch parts. A part's name needs no decoding, which would cost more than its JSON."""
-    source_file = F.substring_index("_metadata.file_path", "/", -4).alias("source_file")
-    fields = [F.col(f"`{member}`").alias(name) for name, member in schemas.RECORD_MEMBERS.items()]
-    return parts.select(source_file, "response_id", *fields)
+
+def _is_part() -> Column:
+    return F.col("source_file").rlike(_BATCH_PART_NAME)
 
 
-def _landed_with(files: DataFrame) -> Column:
-    """A filter that Spark applies to its listing: the file is from an hour in which one of ``files`` landed."""
+def _batch_day(source_file: Column | str = "source_file") -> Column:
+    return F.substring(source_file, len(_BATCH_PREFIX) + 1, len("yyyyMMdd"))
 
-    def hour_of(timestamp: str) -> Column:
-        return F.floor(F.unix_seconds(timestamp) / _SECONDS_PER_HOUR)
 
-    # At most 8,784 values a year, however many files there are.
-    hours = files.where("length > 0").select(hour_of("landed_at")).distinct().collect()
-    return hour_of("_metadata.file_modification_time").isin([hour for (hour,) in hours])
+def _part_records(parts: DataFrame) -> DataFrame:
+    """The records of a scan of batch parts. Every record has a date; a blank line stands for an empty batch."""
+    source_file = F.substring_index("_metadata.file_path", "/", -4).alias("source_file")
+    fields = [F.col(f"`{member}`").alias(name) for name, member in schemas.RECORD_MEMBERS.items()]
+    return parts.select(source_file, "response_id", *fields).where("raw_date IS NOT NULL")
 
 
-def _input_files(scan: DataFrame) -> DataFrame:
-    """``scan.inputFiles()`` as a one-column table, built in the JVM so that no name crosses into Python."""
-    spark = scan.sparkSession
-    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
-    table = spark._jsparkSession.createDataset(uris, spark._jvm.org.apache.spark.sql.Encoders.STRING())
-    return DataFrame(table.toDF(), spark)
+def _fingerprints(records: DataFrame) -> dict[str, tuple]:
+    """For each ``batch_day``, the number of its records and the sum of their hashes, which ignores their order."""
+    digest = F.xxhash64(F.to_json(F.struct(*schemas.RAW_FIELDS))).cast("decimal(28)")
+    return {day: tuple(rest) for day, *rest in records.groupBy("batch_day").agg(F.count("*"), F.sum(digest)).collect()}

@@ -7,6 +7,9 @@ from contextlib import contextmanager
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# The folders that this process has created for its own writes.
+_own_folders: set[str] = set()
+
 
 class Folder:
     """A folder given by path or URI. Data never moves through this class, only names and markers."""
@@ -67,6 +70,17 @@ class Folder:
         if self._files.exists(target) or not self._files.rename(draft, target):
             raise FileExistsError(target.toString())
 
+    def create_own_child(self) -> str:
+        """Pick a name that no subfolder has, and remember that what is written there is this process's own."""
+        name = uuid.uuid4().hex
+        _own_folders.add(self._child(name).toString())
+        return name
+
+    def remove_if_own(self) -> bool:
+        """Remove the folder if it is, or lies directly in, one from :meth:`create_own_child`; say whether it went."""
+        is_own = not _own_folders.isdisjoint((self.uri, self._location.getParent().toString()))
+        return is_own and self._files.delete(self._location, True)
+
     def create_child_until_exit(self) -> str:
         """Create a new, uniquely named subfolder that is removed when the application ends; return its URI."""
         child = self._create_unique_child()

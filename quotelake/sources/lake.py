@@ -7,18 +7,24 @@
     03-gold/year=/month=/day=/   daily measures
     04-analytics/<mart>/         per-symbol marts
     archive/, quarantine/        compacted and rejected Bronze records
-    metadata/                    the ledger of ingested files and the streams' state
-    logs/                        run audit, per-file quality and response status
+    metadata/                    ingested and withdrawn files, the marts' subtotals and the streams' state
+    logs/                        run audit, per-file quality, response status, retractions and retention
 """
 
+from collections.abc import Collection
+from contextlib import suppress
 from functools import cached_property, reduce
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quotelake import schemas
 from quotelake.operators.marts import MARTS, Mart
+from quotelake.sources.archive import Archive
 from quotelake.sources.bronze_folder import BronzeFolder
+from quotelake.sources.folder import Folder
 from quotelake.sources.partitions import overwrite_partitions, read_if_present
 from quotelake.sources.snapshots import MonthlyTable, SnapshotLog, SnapshotTable
 
@@ -29,12 +35,16 @@ DISTINCT_QUOTES = "distinct_quotes"
 ARCHIVE = "archive"
 QUARANTINE = "quarantine"
 LEDGER = "metadata/processed_files"
+WITHDRAWN = "metadata/withdrawn_files"
+MART_SUBTOTALS = "metadata/mart_subtotals"
 STREAMS = "metadata/streams"
 RUN_LOG = "logs/runs"
 FILE_QUALITY_LOG = "logs/file_quality"
 STREAM_QUALITY_LOG = "logs/stream_quality"
 RESPONSE_LOG = "logs/responses"
 EXTRACTION_HEALTH = "logs/extraction_health"
+RETRACTION_LOG = "logs/retractions"
+RETENTION_LOG = "logs/reclaimable"
 
 
 class Lake:
@@ -62,6 +72,21 @@ class Lake:
         """The names of the Bronze files that Silver has taken in."""
         return SnapshotTable(self.spark, self.path(LEDGER), schemas.LEDGER)
 
+    @cached_property
+    def withdrawn(self) -> SnapshotTable:
+        """The names of the Bronze files that no job may take in."""
+        return SnapshotTable(self.spark, self.path(WITHDRAWN), schemas.LEDGER)
+
+    @cached_property
+    def retractions(self) -> SnapshotTable:
+        """What withdrawing files did to each quote."""
+        return SnapshotTable(self.spark, self.path(RETRACTION_LOG), schemas.RETRACTIONS)
+
+    @cached_property
+    def reclaimable(self) -> SnapshotTable:
+        """The folders of Silver that the last retention run found unneeded."""
+        return SnapshotTable(self.spark, self.path(RETENTION_LOG), "folder string, bytes bigint, removed boolean")
+
     @cached_property
     def silver(self) -> MonthlyTable:
         """The current quote of every symbol and date."""
@@ -73,16 +98,23 @@ class Lake:
         return SnapshotLog(self.spark, self.path(GOLD, "_sources"))
 
     @cached_property
-    def archive(self) -> SnapshotTable:
+    def archive(self) -> Archive:
         """Raw Bronze records in columnar form."""
-        schema = f"{schemas.BRONZE_RECORDS}, landing_month string"
-        return SnapshotTable(self.spark, self.path(ARCHIVE), schema, partition_by="landing_month")
+        return Archive(self.spark, self.path(ARCHIVE))
 
     @cached_property
     def quarantine(self) -> SnapshotTable:
         """The raw Bronze records that break a quality rule."""
         return SnapshotTable(self.spark, self.path(QUARANTINE), f"{schemas.BRONZE_RECORDS}, broken_rules string")
 
+    def keeps_range(self) -> bool:
+        """Whether Silver has open, high and low. Versions whose description is damaged are passed over."""
+        for number in reversed(range(1, self.silver.latest_version() + 1)):
+            with suppress(Py4JJavaError, ValueError):
+                columns = StructType.fromDDL(self.silver.version(number).schema).names
+                return set(schemas.RANGE_COLUMNS) <= set(columns)
+        return False
+
     def read_gold(self) -> DataFrame:
         """Every Parquet file of Gold. Filters on ``year``, ``month`` and ``day`` skip whole folders."""
         return self.read(GOLD, schemas.GOLD)
@@ -93,6 +125,22 @@ class Lake:
         padded = gold.withColumns({name: F.lpad(name, width, "0") for name, width in widths.items()})
         overwrite_partitions(padded, *widths).parquet(self.path(GOLD))
 
+    def write_empty_gold_days(self, dates: Collection[str]) -> None:
+        """Replace those of some ``yyyy-MM-dd`` days that Gold has by a table without rows."""
+        nothing = self.spark.createDataFrame([], schemas.GOLD).drop("year", "month", "day").coalesce(1)
+        for folder in (self.path(GOLD, "year={}/month={}/day={}".format(*date.split("-"))) for date in dates):
+            if Folder(self.spark, folder).exists():
+                nothing.write.mode("overwrite").parquet(folder)
+
+    def gold_fingerprints(self) -> dict[str, str]:
+        """For each ``yyyy-MM`` month of Gold, a value that changes whenever one of its files does. None is opened."""
+        options = {"format": "binaryFile", "recursiveFileLookup": "true", "pathGlobFilter": "*.parquet"}
+        files = read_if_present(self.spark, self.path(GOLD), schemas.BINARY_FILES, **options)
+        name = F.substring_index("path", "/", -4)
+        month = F.regexp_replace(name, r"\Ayear=(\d+)/month=(\d+)/.*|.+", "$1-$2")
+        digest = F.bit_xor(F.xxhash64(name, "modificationTime", "length"))
+        return dict(files.groupBy(month).agg(F.hex(digest)).collect())
+
     def write_mart(self, mart: Mart, summary: DataFrame) -> None:
         """Overwrite one mart from the per-symbol summary. Its files, read in name order, are in the mart's order."""
         mart.project(summary).write.mode("overwrite").parquet(self.path(ANALYTICS, mart.name))

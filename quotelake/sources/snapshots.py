@@ -11,34 +11,36 @@ Superseded folders are left in place, which keeps running readers and earlier ve
 """
 
 import json
-import uuid
-from collections.abc import Callable, Collection
-from dataclasses import asdict, dataclass, replace
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
 from urllib.parse import urlparse
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from quotelake.errors import ConcurrentWriteError
+from quotelake.errors import ConcurrentWriteError, UnreadableLayerError
 from quotelake.functions.dates import month_label, month_start
 from quotelake.sources.folder import Folder
 
 # The name of a part that was written by something else and may hold any rows.
 EXTERNAL = "external"
-# An append folds the table into one part instead of letting it grow beyond this many.
-MAX_APPENDED_PARTS = 32
+# An append folds the small parts into one once there are this many. Larger parts are never written again.
+MAX_SMALL_PARTS = 32
+SMALL_PART_BYTES = 128 * 2**20
 
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
 class Snapshot:
-    """One version of a table: its schema as DDL and the folder of each named part."""
+    """One version of a table: its schema as DDL, the folder of each named part, and any notes of its user."""
 
     version: int
     schema: str
     parts: dict[str, str]
+    notes: dict[str, str] = field(default_factory=dict)
 
     @property
     def has_own_parts(self) -> bool:
@@ -50,6 +52,10 @@ class Snapshot:
         wanted = {EXTERNAL, *names}
         return replace(self, parts={name: path for name, path in self.parts.items() if name in wanted})
 
+    def notes_unlike(self, notes: dict[str, str]) -> list[str]:
+        """The names under which this version's notes and the given ones differ, or only one has an entry."""
+        return [name for name in {*self.notes, *notes} if self.notes.get(name) != notes.get(name)]
+
     def without(self, other: "Snapshot") -> "Snapshot":
         """This version narrowed to the parts that ``other`` does not share."""
         return replace(self, parts={name: path for name, path in self.parts.items() if other.parts.get(name) != path})
@@ -81,14 +87,14 @@ class SnapshotLog:
 class SnapshotTable:
     """A table that can be replaced or appended to in one step. It expects one writer at a time.
 
-    With ``partition_by``, each write is laid out in folders by that column, which filters can skip.
+    With ``partition_by``, each write is laid out in folders by those columns, which filters can skip.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: str | None = None) -> None:
+    def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = ()) -> None:
         self.spark = spark
         self.path = path
         self._empty_schema = schema
-        self._partition_columns = [partition_by] if partition_by else []
+        self._partition_columns = partition_by
         self._log = SnapshotLog(spark, f"{path}/_snapshots")
 
     def exists(self) -> bool:
@@ -104,6 +110,32 @@ class SnapshotTable:
             return Snapshot(0, self._schema_of(f"{self.path}/*.parquet"), {EXTERNAL: "*.parquet"})
         return Snapshot(0, self._empty_schema, {})
 
+    def latest_version(self) -> int:
+        """The number of the latest published version, 0 if there is none. Versions count from 1 without gaps."""
+        return self._log.latest_version()
+
+    def version(self, number: int) -> Snapshot:
+        """One published version."""
+        return self._log.read(number)
+
+    def still_stored(self, snapshot: Snapshot) -> Snapshot:
+        """An earlier version narrowed to the parts that have not been reclaimed."""
+        gone = [name for name in snapshot.parts.keys() - {EXTERNAL} if not self._folder(snapshot.parts[name]).exists()]
+        return replace(snapshot, parts={name: path for name, path in snapshot.parts.items() if name not in gone})
+
+    def unneeded_folders(self, keep: int) -> list[Folder]:
+        """The data that none of the latest ``keep`` versions names, including writes that were never published."""
+        if keep < 1:
+            raise ValueError("at least one version must be kept")
+        kept = range(1, self.latest_version() + 1)[-keep:]
+        needed = {path for number in kept for path in self.version(number).parts.values()}
+        partly_needed = {path.rpartition("/")[0] for path in needed}
+        paths = []
+        for write in (f"data/{name}" for name in self._folder("data").names("*")):
+            is_split = write in partly_needed
+            paths += [f"{write}/{name}" for name in self._folder(write).names("*=*")] if is_split else [write]
+        return [self._folder(path) for path in paths if path not in needed]
+
     def read(self, snapshot: Snapshot | None = None) -> DataFrame:
         """The rows of a version, by default the latest. An absent table is empty; a damaged one raises."""
         snapshot = snapshot or self.current()
@@ -128,29 +160,46 @@ class SnapshotTable:
         self.publish(self.stage_replacement(rows))
 
     def append(self, rows: DataFrame) -> None:
-        """Add all of ``rows`` or, after a failure, none of them."""
-        base = self.current()
-        kept = base.parts
-        if len(kept) >= MAX_APPENDED_PARTS:
-            rows, kept = self.read(base).unionByName(rows), {}
-        self.publish(Snapshot(base.version + 1, base.schema, kept | self._write(rows)))
+        """Add all of ``rows`` or, after a failure, none of them. Without rows, no version is published."""
+        base, added = self.current(), Observation()
+        folded = self._parts_to_fold(base)
+        rows = rows.observe(added, F.count("*").alias("rows"))
+        written = self._write(rows.unionByName(self.read(folded)) if folded.parts else rows)
+        if added.get["rows"]:
+            self.publish(Snapshot(base.version + 1, base.schema, base.without(folded).parts | written))
+        else:
+            self._folder(*written).remove_if_own()
 
     def publish(self, snapshot: Snapshot) -> None:
         """Make a prepared version visible to readers."""
         self._log.add(snapshot)
 
+    def _folder(self, path: str) -> Folder:
+        return Folder(self.spark, f"{self.path}/{path}")
+
+    def _parts_to_fold(self, base: Snapshot) -> Snapshot:
+        """The table's own small parts, if there are too many of them; otherwise none."""
+        candidates = base.parts.keys() - {EXTERNAL} if len(base.parts) >= MAX_SMALL_PARTS else ()
+        small = [name for name in candidates if self._folder(base.parts[name]).size() < SMALL_PART_BYTES]
+        return replace(base, parts={name: base.parts[name] for name in small} if len(small) >= MAX_SMALL_PARTS else {})
+
     def _write(self, rows: DataFrame) -> dict[str, str]:
         folder = self._write_folder(rows, *self._partition_columns)
         return {folder: folder}
 
     def _write_folder(self, rows: DataFrame, *partition_by: str) -> str:
         """Write a new data folder. Rebalancing evens out its files: small inputs merge, a huge partition splits."""
-        folder = f"data/{uuid.uuid4().hex}"
+        folder = f"data/{self._folder('data').create_own_child()}"
         rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by).parquet(f"{self.path}/{folder}")
         return folder
 
     def _schema_of(self, parquet_path: str) -> str:
-        return _ddl(self.spark.read.parquet(parquet_path))
+        try:
+            return _ddl(self.spark.read.parquet(parquet_path))
+        except AnalysisException as error:
+            if error.getCondition() != "PARQUET_TYPE_ILLEGAL":
+                raise
+            raise UnreadableLayerError(f"{parquet_path} has types that Spark cannot read; run take-over") from error
 
 
 class MonthlyTable(SnapshotTable):
@@ -159,13 +208,14 @@ class MonthlyTable(SnapshotTable):
     A merge rewrites only the months it touches, so its cost follows the new data, not the history.
     """
 
-    def stage_merge(self, incoming: DataFrame, merge: Merge) -> Snapshot:
+    def stage_merge(self, incoming: DataFrame, merge: Merge, months: Collection[str] | None = None) -> Snapshot:
         """Write ``merge(stored, incoming)`` for the months of ``incoming``; readers see it once it is published.
 
-        The merged rows set the schema. Months that lack a new column read it as null.
+        The merged rows set the schema. Months that lack a new column read it as null. A caller that knows the
+        ``months`` of ``incoming`` spares a pass over it.
         """
         base = self.current()
-        touched = base.only(months_of(incoming)) if base.has_own_parts else base
+        touched = base.only(months_of(incoming) if months is None else months) if base.has_own_parts else base
         rows = merge(self.read(touched), incoming)
         return Snapshot(base.version + 1, _ddl(rows), base.without(touched).parts | self._write(rows))
 

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.jobs.marts import write_marts
-from quotelake.operators.marts import monthly_subtotals, summary_from_subtotals
+from quotelake.operators.marts import as_daily_measures, monthly_subtotals, summary_from_subtotals
 from quotelake.operators.quotes import keep_best, valid_quotes
-from quotelake.schemas import QUOTE_KEY
+from quotelake.schemas import MONTHLY_SUBTOTALS, QUOTE_KEY
 from quotelake.sources.batch_log import BatchLog
 from quotelake.sources.lake import DISTINCT_QUOTES, STREAMS, Lake
 from quotelake.sources.scratch import cached
@@ -28,7 +28,7 @@ def upsert_continuously(spark: SparkSession, lake_root: str, records: DataFrame,
     The checkpoint stands in for the ledger, so each source needs a ``name`` of its own.
     """
     lake = Lake(spark, lake_root)
-    drain(lake, name, valid_quotes(records), lambda batch, _: _parse_once_and_merge(lake, batch))
+    drain(lake, name, valid_quotes(records, lake.keeps_range()), lambda batch, _: _parse_once_and_merge(lake, batch))
 
 
 def maintain_marts(spark: SparkSession, lake_root: str, records: DataFrame) -> None:
@@ -38,8 +38,7 @@ def maintain_marts(spark: SparkSession, lake_root: str, records: DataFrame) -> N
     are kept per month, those of the batch's months are taken anew from Silver, and the marts add them up.
     """
     lake = Lake(spark, lake_root)
-    schema = monthly_subtotals(lake.silver.read()).schema.toDDL()
-    subtotals = MonthlyTable(spark, lake.path(STREAMS, "marts", "subtotals"), schema)
+    subtotals = MonthlyTable(spark, lake.path(STREAMS, "marts", "subtotals"), MONTHLY_SUBTOTALS)
 
     def update(batch: DataFrame, batch_id: int) -> None:
         before = lake.silver.current()
@@ -47,10 +46,10 @@ def maintain_marts(spark: SparkSession, lake_root: str, records: DataFrame) -> N
         after = lake.silver.current()
         # The first batch also takes in whatever Silver held before the stream began.
         stale = after.without(before) if batch_id else after
-        subtotals.merge(monthly_subtotals(lake.silver.read(stale)), lambda _, fresh: fresh)
+        subtotals.merge(monthly_subtotals(as_daily_measures(lake.silver.read(stale))), lambda _, fresh: fresh)
         write_marts(lake, summary_from_subtotals(subtotals.read()))
 
-    drain(lake, "marts", valid_quotes(records), update)
+    drain(lake, "marts", valid_quotes(records, lake.keeps_range()), update)
 
 
 def pass_distinct_quotes(spark: SparkSession, lake_root: str, records: DataFrame) -> DataFrame:

@@ -1,4 +1,7 @@
-"""Streams over the JSON array files that arrive in the Bronze folder. Each file name is handled once."""
+"""Streams over the JSON array files that arrive in the Bronze folder. Each file name is handled once.
+
+Only names are streamed. The files are read like those of a batch run, once and in pieces if they are large.
+"""
 
 import logging
 from collections.abc import Callable
@@ -7,10 +10,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake import schemas
-from quotelake.jobs.concurrency import concurrently
 from quotelake.operators.quality import file_quality
 from quotelake.operators.quotes import is_valid, standardize
-from quotelake.operators.uploads import scan_uploads
 from quotelake.sources.lake import STREAM_QUALITY_LOG, Lake
 from quotelake.sources.scratch import cached, materialized
 from quotelake.streaming.records import merge_batch, upsert_continuously
@@ -29,7 +30,8 @@ def ingest_uploads(spark: SparkSession, lake_root: str, files_per_batch: int = F
     lake = Lake(spark, lake_root)
 
     def merge(typed: DataFrame) -> None:
-        merge_batch(lake, typed.where(is_valid()).drop("readable"))
+        if not (quotes := typed.where(is_valid()).drop("readable")).isEmpty():
+            merge_batch(lake, quotes)
 
     return _watch(lake, "uploads", files_per_batch, merge)
 
@@ -46,25 +48,25 @@ def count_uploads(spark: SparkSession, lake_root: str, files_per_batch: int = FI
 
 
 def _watch(lake: Lake, name: str, files_per_batch: int, on_records: Callable[[DataFrame], None]) -> DataFrame:
-    """Report the quality of each new upload and hand its standardized records on; return the whole report."""
+    """Hand the standardized records of each new upload on and report its quality; return the whole report."""
     report = f"{STREAM_QUALITY_LOG}/{name}"
 
     def reported() -> DataFrame:
         return lake.read(report, f"{schemas.FILE_QUALITY}, batch string").drop("batch")
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        folder = lake.path(report, f"batch={batch_id}")
-        with cached(standardize(scan_uploads(batch))) as typed:
-            quality = file_quality(typed, batch)
-            concurrently(batch.sparkSession, lambda: _store(quality, folder, "overwrite"), lambda: on_records(typed))
+    def handle(files: DataFrame, batch: int | str, mode: str = "overwrite") -> None:
+        # A micro-batch belongs to a session of its own.
+        own = Lake(files.sparkSession, lake.root)
+        with materialized(files.join(own.withdrawn.read(), "source_file", "left_anti")) as wanted:
+            if wanted.isEmpty():
+                return
+            with cached(standardize(own.bronze.read(wanted), own.keeps_range())) as typed:
+                on_records(typed)
+                _store(file_quality(typed, wanted), lake.path(report, f"batch={batch}"), mode)
 
     drain(lake, name, lake.bronze.watch_uploads(files_per_batch), handle)
-
-    # A file stream yields no row for a zero-byte file, so those are taken from the listing.
-    zero_byte = lake.bronze.listing().where("length = 0").select("source_file", F.lit(False).alias("readable"))
-    with materialized(zero_byte.join(reported(), "source_file", "left_anti")) as unreported:
-        if not unreported.isEmpty():
-            _store(unreported, lake.path(report, "batch=zero_byte"), "append")
+    # For the files that a stream cannot see, the report, which is written last, stands in for the checkpoint.
+    handle(lake.bronze.unwatched().join(reported(), "source_file", "left_anti"), "unwatched", "append")
     return reported()
 
 

@@ -76,7 +76,7 @@ def test_the_parts_of_one_batch_rank_equal(spark, lake):
         responses = table(spark, [(1, "A", NOON, payload({"2024-01-01": close}))], schemas.RESPONSES)
         extract(spark, lake.root, responses, feed)
     ingest(spark, lake.root, NOON)
-    assert rows_of(lake.silver.read(), "price", "source_file") == [(9.0, "01-bronze/batch_day=20250405")]
+    assert rows_of(lake.silver.read(), "price", "source_file") == [(9.0, "01-bronze/quotes_20250405.json")]
 
 
 def test_a_refresh_from_the_command_line_fills_every_layer_and_repeats(spark, lake):
@@ -161,7 +161,7 @@ def test_housekeeping_repeats_without_doubling_and_leaves_bronze_alone(spark, la
         command(spark, job, lake.root)
     assert [run["counts"] for run in read_runs(lake, "compact").collect()] == [{"records_archived": 12}] * 2
     assert [run["counts"] for run in read_runs(lake, "quarantine").collect()] == [{"records_quarantined": 5}] * 2
-    assert len(list(Path(lake.path(ARCHIVE)).glob("data/*/landing_month=*/*.parquet"))) == 1
+    assert len(list(Path(lake.path(ARCHIVE)).glob("data/*/entry=record/*/*.parquet"))) == 1
     assert files_below(lake.bronze.path) == bronze
 
 

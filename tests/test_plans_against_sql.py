@@ -21,6 +21,8 @@ from quotelake.plans import (
     quality_sql,
     streams,
     streams_sql,
+    upkeep,
+    upkeep_sql,
 )
 from tests.comparing import assert_matches_sql
 
@@ -94,6 +96,10 @@ STATEMENTS = {
     streams.stream_distinct_quotes: streams_sql.DISTINCT_QUOTES,
     streams.stream_symbol_marts: streams_sql.MARTS_OF_RECORDS,
     streams.stream_silver_to_gold: streams_sql.GOLD_DAY_TOTALS,
+    upkeep.silver_second_increment: upkeep_sql.SILVER_AFTER_TWO_RUNS,
+    upkeep.extraction_rerun_to_silver: upkeep_sql.SILVER_OF_UPLOADS_AND_BATCHES,
+    upkeep.bronze_delivery_retraction: upkeep_sql.RETRACTED_QUOTES,
+    upkeep.silver_version_retention: upkeep_sql.LAST_TWO_STATES,
 }
 
 

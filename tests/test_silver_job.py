@@ -12,8 +12,8 @@ from py4j.protocol import Py4JJavaError
 from quotelake import schemas
 from quotelake.errors import FatalFileError, MissingLayerError
 from quotelake.jobs.audit import read_runs
-from quotelake.jobs.housekeeping import import_ledger
 from quotelake.jobs.silver import Step, ingest, rebuild
+from quotelake.jobs.takeover import import_ledger
 from quotelake.plans.ingestion import DrillStop, silver_widen_to_ohlcv, stop_at, strict_ingest_abort
 from quotelake.sources.lake import FILE_QUALITY_LOG, RUN_LOG
 from tests.odd_export import write_export
@@ -65,6 +65,20 @@ def test_a_rerun_touches_neither_silver_nor_the_ledger(spark, loaded):
     assert Path(loaded.path(RUN_LOG, "run_date=2025-04-06")).is_dir()
 
 
+def test_a_run_with_only_unreadable_files_publishes_nothing(spark, loaded):
+    land(loaded, "stray.txt", "plain text")
+    before = stored_state(loaded)
+    assert ingest(spark, loaded.root, NEXT_DAY).counts["files_unreadable"] == 1
+    assert stored_state(loaded) == before
+
+
+def test_a_first_run_without_valid_quotes_leaves_an_empty_silver(spark, lake):
+    land(lake, "_empty.json", "[]")
+    ingest(spark, lake.root, NOON)
+    assert lake.silver.exists() and rows_of(lake.silver.read(), "symbol", "source_file") == []
+    assert rows_of(lake.ledger.read()) == [("01-bronze/_empty.json",)]
+
+
 def test_a_late_file_corrects_its_month_and_an_invalid_correction_removes_nothing(spark, loaded):
     before = loaded.silver.current()
     land(loaded, "a.json", upload(("A", "2024-01-01", "9", "2"), ("A", "2024-02-01", "n/a", "1")))

@@ -8,12 +8,10 @@ from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
-from pyspark.sql import functions as F
 
 from quotelake import schemas
 from quotelake.errors import ConcurrentWriteError, LakeError, MissingLayerError
-from quotelake.session import temporary_setting
-from quotelake.sources import bronze_folder, snapshots
+from quotelake.sources import json_arrays, snapshots
 from quotelake.sources.export import Export
 from quotelake.sources.scratch import materialize, materialized, shared_folder
 from quotelake.sources.snapshots import MonthlyTable, SnapshotTable
@@ -33,7 +31,7 @@ def test_an_absent_table_is_empty(spark, tmp_path):
 
 
 def test_appends_are_folded_without_losing_rows(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(snapshots, "MAX_APPENDED_PARTS", 2)
+    monkeypatch.setattr(snapshots, "MAX_SMALL_PARTS", 2)
     appended = SnapshotTable(spark, str(tmp_path), DATED)
     for value in range(4):
         appended.append(table(spark, [(day(0), value)], DATED))
@@ -41,6 +39,20 @@ def test_appends_are_folded_without_losing_rows(spark, tmp_path, monkeypatch):
     assert len(appended.current().parts) == 2
 
 
+def test_an_append_leaves_large_parts_alone_and_an_empty_one_leaves_no_trace(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(snapshots, "MAX_SMALL_PARTS", 2)
+    monkeypatch.setattr(snapshots, "SMALL_PART_BYTES", 5_000)
+    appended = SnapshotTable(spark, str(tmp_path), DATED)
+    appended.append(table(spark, [(day(0), value) for value in range(5_000)], DATED))
+    large = appended.current().parts
+    for value in range(3):
+        appended.append(table(spark, [(day(0), value)], DATED))
+    assert large.items() < appended.current().parts.items() and len(appended.current().parts) == 2
+    before = files_below(str(tmp_path))
+    appended.append(table(spark, [], DATED))
+    assert files_below(str(tmp_path)) == before and appended.read().count() == 5_003
+
+
 def test_a_merge_rewrites_only_its_months_and_may_add_columns(spark, tmp_path):
     monthly = MonthlyTable(spark, str(tmp_path), DATED)
     monthly.replace(table(spark, [(day(0), 1), (day(40), 2)], DATED))
@@ -95,41 +107,50 @@ def test_every_unreadable_file_gives_one_marked_row(lake):
     }
 
 
-def test_large_uploads_read_in_pieces_give_what_they_give_in_one_go(spark, lake, monkeypatch):
-    good = upload(*((f"É{number}", "2024-01-01", "1", str(number)) for number in range(60)))
-    cuttable = {"good": good, "pretty": json.dumps(json.loads(good), indent=2, ensure_ascii=False) + "\r\n"}
-    malformed = {"cut": good[:-30], "no_end": good[:-1], "brace": good + "}", "marked": "\ufeff" + good}
-    undecided = {
-        "in_string": good.replace("2024", "}, {", 1),
-        "nested": good.replace("{", '{"more": {"a": 1}, '),
-        "no_comma": good.replace("}, {", "} {", 1),
-        "twice": good + good,
-        "tail": good + "]",
+@pytest.mark.parametrize("stretch_bytes", [7, 150])
+def test_uploads_read_in_pieces_give_what_a_json_parser_gives(lake, monkeypatch, stretch_bytes):
+    good = upload(*((f"É{number}", "2024-01-01", "1", str(number)) for number in range(12)))
+    bodies = {
+        "good.txt": good,
+        "not_compressed.gz": good,
+        "pretty": json.dumps(json.loads(good), indent=2, ensure_ascii=False) + "\r\n",
+        "in_strings": upload(*(('"}, {],['.join(["\\" * count] * 2), "", "1", "1") for count in (0, 1, 2, 3, 70))),
+        "nested": good.replace("{", '{"more": {"a": [1, {"b": 2}], "c": 3}, '),
         "blank": "[" + " " * 200 + "]",
+        "cut": good[:-30],
+        "no_end": good[:-1],
+        "brace": good + "}",
+        "marked": "\ufeff" + good,
+        "no_comma": good.replace("}, {", "} {", 1),
+        "two_commas": good.replace("}, {", "}," + " " * 200 + ", {", 1),
+        "last_comma": good[:-1] + " " * 200 + ",]",
+        "two_arrays": f"{good},{good}",
+        "open_string": good.replace('"1"', '"1', 1),
     }
-    for name, body in (cuttable | malformed | undecided).items():
-        land(lake, f"{name}.json", body)
-    land(lake, "not_compressed.gz", good)
-    in_one_go = rows_of(lake.bronze.read())
-
-    monkeypatch.setattr(bronze_folder, "LARGE_UPLOAD_BYTES", 100)
-    with temporary_setting(spark, "spark.sql.files.maxPartitionBytes", "1500"):
-        assert rows_of(lake.bronze.read()) == in_one_go
-
-
-def test_a_large_upload_is_never_held_by_one_task(spark, lake, monkeypatch):
-    good = upload(*((f"S{number}", "2024-01-01", "1", "1") for number in range(200)))
-    land(lake, "good.json", good)
-    land(lake, "cut.json", good[:-5])
-    monkeypatch.setattr(bronze_folder, "LARGE_UPLOAD_BYTES", 1_000)
-    with (
-        temporary_setting(spark, "spark.sql.sources.binaryFile.maxLength", "1000"),
-        temporary_setting(spark, "spark.sql.files.maxPartitionBytes", "4000"),
-    ):
-        bronze = lake.bronze
-        records = bronze.read(materialize(bronze.listing())).withColumn("task", F.spark_partition_id())
-        files = records.groupBy("readable").agg(F.count("*"), F.count_distinct("task"))
-        assert rows_of(files) == [(False, 1, 1), (True, 200, 4)]
+    expected = []
+    for name, body in bodies.items():
+        land(lake, name, body)
+        try:
+            expected += [(f"01-bronze/{name}", True, quote["symbol"]) for quote in json.loads(body)]
+        except ValueError:
+            expected.append((f"01-bronze/{name}", False, None))
+    monkeypatch.setattr(json_arrays, "STRETCH_BYTES", stretch_bytes)
+    monkeypatch.setattr(json_arrays, "tasks_for", lambda *_: 4)
+    assert rows_of(lake.bronze.read(), "source_file", "readable", "symbol") == sorted(expected)
+
+
+def test_no_piece_of_a_large_upload_is_much_longer_than_a_stretch(lake, monkeypatch):
+    land(lake, "large.txt", upload(*((f"S}},{{{number}", "2024-01-01", "1", "1") for number in range(200))))
+    monkeypatch.setattr(json_arrays, "STRETCH_BYTES", 1_000)
+    pieces = json_arrays.cut_files(lake.bronze.listing(), lake.root, tasks=4)
+    sizes = [end - start for start, end in rows_of(pieces, "start", "end")]
+    assert len(sizes) > 15 and max(sizes) < 1_100
+
+
+def test_underscore_names_are_listed_and_the_leavings_of_writers_are_not(lake):
+    for name in ("_q.json", "_drop/q.json", "_SUCCESS", ".q.json.crc", "_temporary/0/part", "q.json._COPYING_"):
+        land(lake, name, "[]")
+    assert rows_of(lake.bronze.listing(), "source_file") == [("01-bronze/_drop/q.json",), ("01-bronze/_q.json",)]
 
 
 def test_old_files_are_not_opened_when_new_ones_are_read(lake):

@@ -139,7 +139,7 @@ def test_watching_the_folder_takes_batches_and_uploads_however_old_they_look(spa
     report = uploads.ingest_folder(spark, lake.root)
     assert rows_of(lake.silver.read(), "symbol", "source_file") == [
         ("A", "01-bronze/first.json"),
-        ("B", "01-bronze/batch_day=20250405"),
+        ("B", "01-bronze/quotes_20250405.json"),
         ("C", "01-bronze/late.json"),
     ]
     assert rows_of(report, "readable") == [(True,), (True,)]
