@@ -79,7 +79,7 @@ def format_conversations(
     sizes = clean.groupBy("conv_id").count()
     long_ids, seen = materialize_measured(sizes.where(F.col("count") > turns_per_part).select("conv_id"))
     whole = _gathered(clean.join(long_ids, "conv_id", "left_anti").withColumn("part", F.lit(0)))
-    parts = whole.withColumns({"entry": F.lit(START), "exit": F.lit(None).cast("int")})
+    parts = _from_start_to_end(whole)
     if seen["rows"]:
         parts = parts.unionByName(_cut(clean.join(long_ids, "conv_id", "left_semi"), automaton, turns_per_part))
 
@@ -127,19 +127,45 @@ def _cut(turns: DataFrame, automaton: RoleAutomaton, turns_per_part: int) -> Dat
             matrices = [automaton.transfer_costs(roles).ravel() for roles in batch["roles"].to_pylist()]
             yield batch.drop_columns("roles").append_column("matrix", pa.array(matrices, pa.list_(pa.float64())))
 
-    def choose(summaries: pa.Table) -> pa.Table:
-        summaries = summaries.sort_by("part")
-        entries = automaton.entry_states(from_lists(summaries["matrix"])[0])
-        chosen = summaries.drop_columns("matrix").append_column("entry", pa.array(entries, pa.int32()))
-        return chosen.append_column("exit", pa.array([*entries[1:], None], pa.int32()))
-
     numbered = with_position(turns.distinct(), "position", _order(), ["conv_id"])
     part = F.floor((F.col("position") - 1) / turns_per_part).cast("int")
     parts = materialize(_gathered(numbered.withColumn("part", part)))
     keys = parts.select("conv_id", "part").schema.toDDL()
     summaries = parts.drop("texts").mapInArrow(summarise, f"{keys}, matrix array<double>")
-    states = summaries.groupBy("conv_id").applyInArrow(choose, f"{keys}, entry int, exit int")
-    return parts.join(materialize(states), ["conv_id", "part"])
+    return parts.join(_path_states(summaries, automaton, max(turns_per_part, 2)), ["conv_id", "part"])
+
+
+def _path_states(summaries: DataFrame, automaton: RoleAutomaton, fan_in: int) -> DataFrame:
+    """The ``entry`` and ``exit`` of each part, given its ``matrix``. A conversation's last part has no exit.
+
+    No task sees more than ``fan_in`` matrices. Bundles of that many are multiplied into the parts of a shorter
+    conversation, whose states, found in the same way, bound the path through each bundle.
+    """
+
+    def multiply(bundle: pa.Table) -> pa.Table:
+        product = automaton.joint_costs(from_lists(bundle.sort_by("part")["matrix"])[0])
+        return pa.table({"conv_id": bundle["conv_id"][:1], "part": bundle["bundle"][:1], "matrix": [product.ravel()]})
+
+    def choose(bundle: pa.Table) -> pa.Table:
+        bundle = bundle.sort_by("part")
+        entry, exit_state = bundle["entry"][0].as_py(), bundle["exit"][0].as_py()
+        entries = automaton.entry_states(from_lists(bundle["matrix"])[0], entry, exit_state)
+        chosen = bundle.select(["conv_id", "part"]).append_column("entry", pa.array(entries, pa.int32()))
+        return chosen.append_column("exit", pa.array([*entries[1:], exit_state], pa.int32()))
+
+    bundled = summaries.withColumn("bundle", F.floor(F.col("part") / fan_in).cast("int"))
+    bundled, seen = materialize_measured(bundled, last_bundle=F.max("bundle"))
+    bounded = _from_start_to_end(bundled)
+    if seen["last_bundle"]:
+        shorter = bundled.groupBy("conv_id", "bundle").applyInArrow(multiply, summaries.schema)
+        bounds = _path_states(shorter, automaton, fan_in).withColumnRenamed("part", "bundle")
+        bounded = bundled.join(bounds, ["conv_id", "bundle"])
+    schema = bounded.select("conv_id", "part", "entry", "exit").schema.toNullable()
+    return materialize(bounded.groupBy("conv_id", "bundle").applyInArrow(choose, schema))
+
+
+def _from_start_to_end(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({"entry": F.lit(START), "exit": F.lit(None).cast("int")})
 
 
 def _render(steps: list[Step], part: dict, template: ChatTemplate) -> dict:

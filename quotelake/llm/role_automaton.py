@@ -3,6 +3,7 @@
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -11,6 +12,7 @@ import numpy as np
 START, SYSTEM, USER, ASSISTANT = STATES = range(4)
 ROLES = {SYSTEM: "system", USER: "user", ASSISTANT: "assistant"}
 
+_MATRICES = (-1, len(STATES), len(STATES))
 # For a state and the role of the next message, the empty messages that must come between them.
 _FILLERS = {
     (START, SYSTEM): (),
@@ -65,9 +67,7 @@ class RoleAutomaton:
     def repair(self, roles: Sequence[str], entry: int = START, exit_state: int | None = None) -> list[Step]:
         """The cheapest steps from ``entry`` to ``exit_state``, one per role. Without an exit, an ending is added."""
         totals, choices = self._forward(roles, entry)
-        path = []
-        if exit_state is None:
-            path.append(min(self._endings, key=lambda ending: totals[ending.source] + ending.cost))
+        path = [self._best_ending(totals)] if exit_state is None else []
         for arrivals in reversed(choices):
             path.append(arrivals[path[-1].source if path else exit_state])
         return path[::-1]
@@ -76,18 +76,26 @@ class RoleAutomaton:
         """The least cost of these roles from each state to each state, infinite where there is no way."""
         return np.array([self._forward(roles, entry)[0] for entry in STATES], float)
 
-    def entry_states(self, matrices: np.ndarray) -> list[int]:
-        """Where the cheapest path through a whole conversation enters each part, given their transfer costs."""
-        totals, sources = np.where(np.array(STATES) == START, 0, math.inf), []
-        for matrix in matrices.reshape(-1, len(STATES), len(STATES)):
+    @staticmethod
+    def joint_costs(matrices: np.ndarray) -> np.ndarray:
+        """The transfer costs of consecutive parts taken as one: the min-plus product of their own."""
+        return reduce(lambda first, then: (first[:, :, None] + then).min(axis=1), matrices.reshape(_MATRICES))
+
+    def entry_states(self, matrices: np.ndarray, entry: int, exit_state: int | None) -> list[int]:
+        """Where the cheapest path, with the ends of :meth:`repair`, enters each part, given their transfer costs."""
+        totals, sources = np.where(np.array(STATES) == entry, 0, math.inf), []
+        for matrix in matrices.reshape(_MATRICES):
             through = totals[:, None] + matrix
             totals = through.min(axis=0)
-            sources.append(bytes(through.argmin(axis=0).tolist()))
-        states = [int(np.argmin(totals + [ending.cost for ending in self._endings]))]
+            sources.append(through.argmin(axis=0).tolist())
+        states = [self._best_ending(totals).source if exit_state is None else exit_state]
         for source in reversed(sources):
             states.append(source[states[-1]])
         return states[:0:-1]
 
+    def _best_ending(self, totals: Sequence[float]) -> Step:
+        return min(self._endings, key=lambda ending: totals[ending.source] + ending.cost)
+
     def _forward(self, roles: Sequence[str], entry: int) -> tuple[list[float], list[dict[int, Step]]]:
         """The least cost of reaching each state, and for each turn the best step into each state."""
         totals, choices = [0 if state == entry else math.inf for state in STATES], []
