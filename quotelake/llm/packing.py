@@ -36,7 +36,7 @@ class SequenceLimits:
     tokens: int = 2048
     pieces: int = 256
     attention_share: float = 1.0
-    weights: tuple[float, float, float] = (1.0, 1e-4, 1e-4)
+    weights: tuple[float, float, float] = (1.0, 0.25, 0.25)
 
     def __post_init__(self) -> None:
         if min(self.tokens, self.pieces) < 1 or self.attention_share <= 0 or min(self.weights) < 0:
