@@ -37,7 +37,7 @@ _COORDINATES = {
 
 @dataclass(frozen=True)
 class QualityRules:
-    """The base rules, the ``support`` of the estimates, and the chance that a normal document is taken for an outlier."""
+    """The base rules, the ``support`` of the estimates, and the chance of rejecting a normal document."""
 
     min_words: int = 10
     max_repeat_percent: int = 20
@@ -62,14 +62,15 @@ def outlier_verdicts(
     """For each row, its statistics, ``base_failed``, its ``distance`` and whether it is ``kept``.
 
     A row that fails the base rules, as an empty text does, has no distance and no say in the estimates. Null is a
-    language or source like any other. A repeated row counts each time. A document that is alone in its group is its
-    group's centre, and kept.
+    language or source like any other. Equal vectors count once, so that a flood of copies cannot become the norm. A
+    document that is alone in its group is its group's centre, and kept.
     """
     grouped = docs.select("doc_id", "text", F.xxhash64(F.to_json(F.struct(*by))).alias("group"))
     statistics = materialize(text_statistics(grouped, "group").withColumn("base_failed", rules.fails_base()))
     points = statistics.where("NOT base_failed").withColumn("vector", F.array(*map(F.expr, _COORDINATES)))
     method = Concentration(tuple(_COORDINATES.values()), rules.support)
-    estimates = robust_estimates(points.select(F.col("doc_id").alias("id"), "group", "vector"), method, rules.block_rows)
+    distinct = materialize(points.select("group", "vector").distinct()).withColumn("id", F.xxhash64("vector"))
+    estimates = robust_estimates(distinct, method, rules.block_rows)
     judged = robust_distances(points, estimates).unionByName(statistics.where("base_failed"), allowMissingColumns=True)
     kept = F.coalesce(F.col("distance") <= rules.max_distance, F.lit(False))
     return judged.select("doc_id", *STATISTICS, "base_failed", "distance", kept.alias("kept"))

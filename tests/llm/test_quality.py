@@ -37,7 +37,8 @@ def agreement_with_labels(verdicts, folder):
 
 
 def test_statistics_of_odd_texts(spark):
-    texts = [*ODD_TEXTS, "a a a a a", "a a a a a a", "b c d e", "f b c d e f", "<x>\r\n<x>\n \n \n<x>", "a b c d e " * 2]
+    texts = [*ODD_TEXTS, "a a a a a", "a a a a a a", "b c d e", "f b c d e f"]
+    texts += ["<x>\r\n<x>\n \n \n<x>", "a b c d e " * 2]
     expected = [(doc_id, *counted_plainly(text)) for doc_id, text in enumerate(texts)]
     assert rows_of(text_statistics(awkward_documents(spark, texts)), "doc_id", *COUNTS) == [*expected, expected[-1]]
 
@@ -85,9 +86,14 @@ def test_a_document_is_judged_against_its_own_language_and_source(spark):
     assert rows_of(verdicts.where("NOT kept"), "doc_id", "base_failed") == [(200, False), (202, True)]
 
 
+def test_a_flood_of_copies_does_not_become_the_norm(spark):
+    texts = [prose(seed, 80) for seed in range(30)] + [" | ".join(words(0, 80))] * 200
+    assert rows_of(outlier_verdicts(documents(spark, texts)).where("kept"), "doc_id") == [(seed,) for seed in range(30)]
+
+
 def test_every_odd_row_with_an_id_gets_a_verdict(spark):
     verdicts = outlier_verdicts(awkward_documents(spark, [*ODD_TEXTS, prose(2, 100)]))
-    assert rows_of(verdicts, "doc_id", "kept") == [*((doc_id, doc_id == 6) for doc_id in range(8)), (8, True), (8, True)]
+    assert rows_of(verdicts, "doc_id", "kept") == [(doc_id, doc_id in (6, 8)) for doc_id in (*range(9), 8)]
 
 
 def test_accuracies_are_recovered_without_labels_and_beat_the_majority(spark):
@@ -97,7 +103,8 @@ def test_accuracies_are_recovered_without_labels_and_beat_the_majority(spark):
     votes = truth[:, None] * np.where(is_right, 1, -1) * is_cast
     model = fit_label_model(spark.createDataFrame(pa.table({"votes": list(votes)})), 5)
     np.testing.assert_allclose([model.good_share, *model.accuracies], [0.7, *accuracies], atol=0.02)
-    assert np.mean((model.posteriors(votes) > 0.5) == (truth > 0)) > np.mean((votes.sum(axis=1) >= 0) == (truth > 0)) + 0.03
+    weighed, majority = model.posteriors(votes) > 0.5, votes.sum(axis=1) >= 0
+    assert np.mean(weighed == (truth > 0)) > np.mean(majority == (truth > 0)) + 0.03
 
 
 def test_the_classifier_agrees_with_labels_that_it_never_saw(spark, export_dir):
