@@ -123,8 +123,8 @@ def redact_personal_data(docs: DataFrame, settings: Bootstrapping = Bootstrappin
 
     @F.pandas_udf("string")
     def redacted(texts: pd.Series, found: pd.Series) -> pd.Series:
-        pairs = zip(texts, found, strict=True)
-        return pd.Series([text and _redact(text.decode(errors="replace"), spans) for text, spans in pairs], dtype=object)
+        decoded = (text and text.decode(errors="replace") for text in texts)
+        return pd.Series([text and _redact(text, spans) for text, spans in zip(decoded, found, strict=True)])
 
     name = unused_name(docs, "spans")
     marked = with_finding(docs, find_personal_data(docs, settings), name)

@@ -28,7 +28,8 @@ from quotelake.sources.scratch import scratch_path
 
 def benchmark_contamination(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """For each document, how many words lie in a ten-word window of the benchmark, and from how many items."""
-    report = contamination_report(read_table(spark, corpus_dir, "documents"), read_table(spark, corpus_dir, "benchmark"))
+    docs = read_table(spark, corpus_dir, "documents")
+    report = contamination_report(docs, read_table(spark, corpus_dir, "benchmark"))
     names = F.array_join(F.sort_array(F.col("items").cast("array<string>")), ",")
     return report.select(
         "doc_id",
@@ -62,8 +63,8 @@ def toxicity_predictions(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Each document's toxicity, learned from the labels of two thirds of the documents."""
     docs, held_out = read_table(spark, corpus_dir, "documents"), in_fold(3, 1)
     model = train_toxicity(docs, read_table(spark, corpus_dir, "labels").where(~held_out))
-    predicted = (F.col("score") >= TOXIC_FROM).cast("int")
-    return toxicity_scores(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    return toxicity_scores(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
 def quality_outliers(spark: SparkSession, corpus_dir: str) -> DataFrame:
@@ -75,8 +76,8 @@ def quality_outliers(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens."""
-    limits = SequenceLimits()
-    pieces = token_pieces(read_table(spark, corpus_dir, "documents"), tokenizer_file(), limits.tokens, word_by_word=True)
+    docs, limits = read_table(spark, corpus_dir, "documents"), SequenceLimits()
+    pieces = token_pieces(docs, tokenizer_file(), limits.tokens, word_by_word=True)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), limits)
 
 
@@ -87,7 +88,8 @@ def personal_data_spans(spark: SparkSession, corpus_dir: str) -> DataFrame:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"])), ",")
+        written = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(written, ",")
 
     return personal_data_report(read_table(spark, corpus_dir, "documents")).select(
         "doc_id",

@@ -86,7 +86,8 @@ def fit_label_model(voted: DataFrame, n_labellers: int) -> LabelModel:
     while True:
         by_class = np.stack((1 - good, good), axis=1) * counts[:, None]
         tallies = np.einsum("rc,rlv->lcv", by_class, is_vote) + _PRIOR_VOTES
-        model = LabelModel((by_class[:, 1].sum() + 1) / (counts.sum() + 2), tallies / tallies.sum(axis=2, keepdims=True))
+        good_share = (by_class[:, 1].sum() + 1) / (counts.sum() + 2)
+        model = LabelModel(good_share, tallies / tallies.sum(axis=2, keepdims=True))
         before, good = good, model.posteriors(votes)
         if counts @ np.abs(good - before) <= _TOLERANCE * counts.sum():
             return model

@@ -46,7 +46,8 @@ def test_hits_are_verified_and_merged_into_spans(spark, benchmark, monkeypatch,
 
 def test_every_row_with_an_id_is_reported(spark, benchmark):
     report = contamination_report(awkward_documents(spark, TEXTS), benchmark, width=3)
-    assert rows_of(report, "doc_id", "n_words", "n_hit") == [(0, 0, 0), (1, 5, 0), (2, 2, 0), (3, 2, 2), *[(4, 8, 7)] * 2]
+    expected = [(0, 0, 0), (1, 5, 0), (2, 2, 0), (3, 2, 2), (4, 8, 7), (4, 8, 7)]
+    assert rows_of(report, "doc_id", "n_words", "n_hit") == expected
 
 
 def test_documents_or_spans_are_removed_and_other_columns_stay(spark, benchmark):

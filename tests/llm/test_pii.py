@@ -27,7 +27,9 @@ def plain_spans(text):
         luhn = sum(digits[::2]) + sum(2 * digit - 9 * (digit > 4) for digit in digits[1::2])
         if kind == "ip":
             return all(int(part) <= 255 for part in match.split("."))
-        return {"email": True, "card": 14 <= len(digits) <= 19 and luhn % 10 == 0, "phone": 10 <= len(digits) <= 15}[kind]
+        if kind == "card":
+            return 14 <= len(digits) <= 19 and luhn % 10 == 0
+        return kind == "email" or 10 <= len(digits) <= 15
 
     matches = ((match, kind) for kind, pattern in PLAIN_PATTERNS.items() for match in re.finditer(pattern, text))
     return sorted(((*match.span(), kind) for match, kind in matches if is_valid(kind, match[0])), key=lambda s: s[0])
@@ -58,7 +60,8 @@ def test_long_runs_take_linear_time(unit):
 
 
 def test_quantities_dates_and_invalid_matches_are_no_possible_identifiers():
-    text = "2024-01-31 31.01.2024 1999-2004 3.14159 v10.2.33 1200km 300.1.2.3 4111111111111112 ab1 (kim_42) 123-45-6789."
+    text = "2024-01-31 31.01.2024 1999-2004 3.14159 v10.2.33 1200km 300.1.2.3 4111111111111112 ab1"
+    text += " (kim_42) 123-45-6789."
     assert [text[start:end] for start, end, _ in possible_identifiers(text, [])] == ["kim_42", "123-45-6789"]
 
 

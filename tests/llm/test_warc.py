@@ -86,7 +86,7 @@ def test_histories_are_globally_ordered_even_where_one_url_spans_many_ranges(spa
     draw = random.Random(0)
     paths = ["hot" if page_id % 3 == 0 else f"p{draw.randrange(150)}" for page_id in range(900)]
     times = [UNKNOWN_TIME + timedelta(days=draw.randint(-3, 3)) for _ in paths]
-    rows = [(f"http://a.example/{path}", time, n - 450, "old") for n, (path, time) in enumerate(zip(paths, times, strict=True))]
+    rows = [(f"http://a.example/{path}", times[number], number - 450, "old") for number, path in enumerate(paths)]
     rows += [rows[0], rows[1], ("http://a.example/hot", None, None, "old"), (None, NOON, 1, "old")]
     captures = table(spark, rows, "url string, captured_at timestamp, page_id long, position string").repartition(7)
     histories = capture_histories(captures.withColumn("key", F.lit(1)), captures_per_range=60)
@@ -94,5 +94,5 @@ def test_histories_are_globally_ordered_even_where_one_url_spans_many_ranges(spa
     ordered = [row[:3] for row in rows_of(captures)]
     urls = [url for url, *_ in ordered]
     assert rows_of(histories, "position", "url", "captured_at", "page_id", "capture_no", "n_captures", "key") == [
-        (position, *row, position - urls.index(row[0]) + 1, urls.count(row[0]), 1) for position, row in enumerate(ordered)
+        (place, *row, place - urls.index(row[0]) + 1, urls.count(row[0]), 1) for place, row in enumerate(ordered)
     ]
