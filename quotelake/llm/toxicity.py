@@ -33,9 +33,11 @@ from quotelake.llm.corpus import bounded_sample, texts_of
 from quotelake.llm.optimizer import Adam
 from quotelake.llm.sparse_joins import KeyFilter, without_documents
 from quotelake.llm.words import ALPHANUMERIC, Spans, TextBlock, text_blocks
-from quotelake.sources.scratch import cached, materialize_measured
+from quotelake.sources.scratch import cached, materialize_measured, materialized
 
 TOXIC_FROM = 0.7
+# Nine bytes each. With more labels than this, the labelled texts are shuffled to them instead.
+MAX_BROADCAST_LABELS = 2_000_000
 
 _STEM_BYTES = 4
 _BLOCKS_PER_COUNT = 16
@@ -96,23 +98,20 @@ def train_toxicity(
 ) -> FactorizationMachine:
     """Fit the machine to the texts that ``labels`` (``doc_id``, ``toxic``) mark with 0 or 1.
 
-    Null labels are ignored, and a document with conflicting labels counts as toxic. Without any labelled text, every
-    text scores 0.5.
+    Null labels are ignored, and a document with conflicting labels counts as toxic. A repeated document row counts
+    each time. Without any labelled text, every text scores 0.5.
     """
     verdicts = labels.dropna(subset=["doc_id", "toxic"]).groupBy(F.col("doc_id").cast("long").alias("doc_id"))
     verdicts, seen = materialize_measured(verdicts.agg(F.max(F.col("toxic").cast("int") != 0).alias("toxic")))
-    examples = KeyFilter.of(verdicts, "doc_id", seen["rows"]).possible(texts_of(docs), "doc_id").join(verdicts, "doc_id")
-    examples, totals = materialize_measured(examples, toxic=F.count_if("toxic"))
-    terms = _telling_terms(examples, totals["toxic"], totals["rows"] - totals["toxic"], training)
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = pd.Index(terms)
-        for block in text_blocks(batches):
-            present, offsets = _known_terms(block, known)
-            yield block.rows.select(["doc_id", "toxic"]).append_column("present", to_lists(present, offsets))
-
-    encoded = examples.mapInArrow(encode, "doc_id long, toxic boolean, present array<int>")
-    sample = bounded_sample(encoded, training.max_examples, totals["rows"]).toArrow()
+    if seen["rows"] <= MAX_BROADCAST_LABELS:
+        labelled = texts_of(docs).join(F.broadcast(verdicts), "doc_id")
+    else:
+        labelled = KeyFilter.of(verdicts, "doc_id", seen["rows"]).possible(texts_of(docs), "doc_id")
+        labelled = labelled.join(verdicts, "doc_id")
+    with materialized(labelled) as examples:
+        n_examples, n_toxic = examples.agg(F.count("*"), F.count_if("toxic")).first()
+        terms = _telling_terms(examples, n_toxic, n_examples - n_toxic, training)
+        sample = bounded_sample(_encoded(examples, terms), training.max_examples, n_examples).toArrow()
     return _fit(terms, *from_lists(sample["present"]), sample["toxic"].to_numpy(), training)
 
 
@@ -148,6 +147,18 @@ def _known_terms(block: TextBlock, known: pd.Index) -> tuple[np.ndarray, np.ndar
     return distinct_rows(places[places >= 0], offsets_of(row_sums(places >= 0, offsets)))
 
 
+def _encoded(examples: DataFrame, terms: np.ndarray) -> DataFrame:
+    """Each example with the places in ``terms`` that are ``present`` instead of its text."""
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = pd.Index(terms)
+        for block in text_blocks(batches):
+            present, offsets = _known_terms(block, known)
+            yield block.rows.select(["doc_id", "toxic"]).append_column("present", to_lists(present, offsets))
+
+    return examples.mapInArrow(encode, "doc_id long, toxic boolean, present array<int>")
+
+
 def _telling_terms(examples: DataFrame, n_toxic: int, n_clean: int, training: ToxicityTraining) -> np.ndarray:
     """The sorted terms that the model gets, chosen on all labelled texts."""
 

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from quotelake.llm import queries
+from quotelake.llm import queries, toxicity
 from quotelake.llm.corpus import in_fold, read_table
 from quotelake.llm.toxicity import FactorizationMachine, ToxicityTraining, drop_toxic, toxicity_scores, train_toxicity
 from tests.llm.corpora import ODD_TEXTS, SCHEMAS, awkward_documents, documents, prose, read_arrow
@@ -58,7 +58,8 @@ def test_gradients_match_finite_differences():
         assert loss(nudged) - loss(model) == pytest.approx((gradient * nudge).sum(), rel=1e-3)
 
 
-def test_one_insult_at_the_end_of_a_long_text_is_enough_and_odd_rows_stay(spark):
+def test_one_insult_at_the_end_of_a_long_text_is_enough_and_odd_rows_stay(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "MAX_BROADCAST_LABELS", 0)
     training = [prose(seed, 40) + " zorg" * (seed % 5 == 0) for seed in range(200)]
     verdicts = [*((seed, int(seed % 5 == 0)) for seed in range(200)), (0, 0), (1, None), (None, 1), (999, 1)]
     bounded = ToxicityTraining(max_examples=150)
