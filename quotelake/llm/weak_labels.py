@@ -1,7 +1,8 @@
 """Combining the votes of heuristic labellers whose accuracies nobody knows (Dawid and Skene, 1979).
 
 A labeller votes ``GOOD`` or ``BAD``, or abstains. Given the true class, labellers are taken to vote independently.
-Expectation-maximisation then finds, from their agreement alone, how each of them votes on either class.
+Expectation-maximisation then finds, from their agreement alone, how often each of them is right on either class.
+Abstaining says nothing; otherwise a clean corpus would be split into classes by which labellers stay silent.
 """
 
 from collections.abc import Mapping
@@ -17,9 +18,9 @@ BAD, ABSTAIN, GOOD = -1, 0, 1
 # The distinct patterns of votes are collected, and there are at most three to this power.
 MAX_LABELLERS = 12
 
-# Imagined votes per class, in the order of the three constants. They keep every chance above zero and say that a
-# labeller is right more often than wrong, which also decides which class is the good one.
-_PRIOR_VOTES = np.array([[0.5, 1.0, 0.25], [0.25, 1.0, 0.5]])
+# Imagined votes (bad, good) on each class (bad, good). They keep every chance above zero and say that a labeller is
+# right more often than wrong, which also decides which class is the good one.
+_PRIOR_VOTES = np.array([[0.5, 0.25], [0.25, 0.5]])
 _TOLERANCE = 1e-9
 
 
@@ -37,7 +38,7 @@ class Labeller:
 
 @dataclass(frozen=True)
 class LabelModel:
-    """The share of good rows, and the ``chances`` of each vote by labeller and class (bad, good)."""
+    """The share of good rows, and the ``chances`` of a cast vote by labeller, class and vote (both bad, good)."""
 
     good_share: float
     chances: np.ndarray
@@ -46,11 +47,11 @@ class LabelModel:
     def accuracies(self) -> np.ndarray:
         """How often each labeller is right when it does not abstain."""
         joint = self.chances * np.array([1 - self.good_share, self.good_share])[:, None]
-        return (joint[:, 0, 0] + joint[:, 1, 2]) / joint[:, :, ::2].sum(axis=(1, 2))
+        return joint[:, 0, 0] + joint[:, 1, 1]
 
     @property
     def _evidence(self) -> np.ndarray:
-        return np.log(self.chances[:, 1] / self.chances[:, 0])
+        return np.insert(np.log(self.chances[:, 1] / self.chances[:, 0]), ABSTAIN - BAD, 0, axis=1)
 
     @property
     def _prior_log_odds(self) -> float:
@@ -81,7 +82,7 @@ def fit_label_model(voted: DataFrame, n_labellers: int) -> LabelModel:
     patterns = sorted(voted.groupBy("votes").count().collect())
     votes = np.array([row["votes"] for row in patterns], np.int64).reshape(-1, n_labellers)
     counts = np.array([row["count"] for row in patterns], float)
-    is_vote = votes[:, :, None] == np.array([BAD, ABSTAIN, GOOD])
+    is_vote = votes[:, :, None] == np.array([BAD, GOOD])
     good = np.where((votes == BAD).any(axis=1), 0.0, 1.0)
     while True:
         by_class = np.stack((1 - good, good), axis=1) * counts[:, None]

@@ -123,6 +123,11 @@ def test_the_scorer_judges_unseen_and_odd_texts(spark):
     assert rows_of(verdicts, "doc_id", "kept") == [*((doc_id, doc_id >= 5) for doc_id in range(7)), (6, True)]
 
 
+def test_a_clean_corpus_of_short_and_long_texts_is_not_split(spark):
+    texts = [prose(seed, 20 + 180 * (seed % 2)).replace(". ", ".\n") for seed in range(200)]
+    assert train_quality_classifier(documents(spark, texts)).weak_labels.where("weak_label < 0.9").isEmpty()
+
+
 def test_an_untrained_scorer_is_undecided(spark):
     scorer = train_quality_classifier(documents(spark, [])).scorer
     assert rows_of(quality_scores(documents(spark, ["", "word"]), scorer)) == [(0, 0.0), (1, 0.5)]
