@@ -115,12 +115,10 @@ def rebuild(
         files, listed = materialize_measured(bronze.listing().join(lake.withdrawn.read(), "source_file", "left_anti"))
         run.counts["files_listed"] = listed["rows"]
         _require_files(run)
-        records = bronze.read(files).withColumn("processed_at", F.lit(run.run_time))
-        if as_landed:
-            landings = files.select("source_file", utc_midnight(utc_day("landed_at")).alias("processed_at"))
-            records = records.drop("processed_at").join(landings, "source_file")
-        with cached(standardize(records, keep_range or lake.keeps_range())) as typed:
-            quotes = best_per_key(ranked_quotes(typed, bronze), precedence=("processed_at", *DELIVERY_PRECEDENCE))
+        with cached(standardize(bronze.read(files), keep_range or lake.keeps_range())) as typed:
+            as_one_run = typed.withColumn("processed_at", F.lit(run.run_time))
+            stamped = stamp_as_landed(typed, files) if as_landed else as_one_run
+            quotes = best_per_key(ranked_quotes(stamped, bronze), precedence=("processed_at", *DELIVERY_PRECEDENCE))
             readable, staged = concurrently(
                 spark, lambda: _report_quality(lake, run, typed, files), lambda: lake.silver.stage_replacement(quotes)
             )
@@ -130,6 +128,12 @@ def rebuild(
         return run
 
 
+def stamp_as_landed(records: DataFrame, files: DataFrame) -> DataFrame:
+    """Add the start of the day on which each record's file landed, as ``processed_at``."""
+    landings = files.select("source_file", utc_midnight(utc_day("landed_at")).alias("processed_at"))
+    return records.join(landings, "source_file")
+
+
 def ranked_quotes(typed: DataFrame, bronze: Bronze) -> DataFrame:
     """The valid quotes in Silver's columns, under the name by which their delivery ranks."""
     delivery = bronze.delivery(F.col("source_file")).alias("source_file")

@@ -47,7 +47,9 @@ class Archive:
         return self.table.read().where(F.col("entry") == entry)
 
     def _current(self, entry: str) -> DataFrame:
-        return self._entries(entry).join(self._entries(REPLACED), "source_file", "left_anti")
+        rows, replaced = self._entries(entry), self._entries(REPLACED).select("source_file")
+        # Written down, the few names are not mistaken for a table as large as the archive.
+        return rows if replaced.isEmpty() else rows.join(materialize(replaced), "source_file", "left_anti")
 
 
 class _History(Bronze):
@@ -55,7 +57,8 @@ class _History(Bronze):
 
     def __init__(self, live: Bronze, archive: Archive) -> None:
         self._live, self._archive = live, archive
-        archived = archive.files().join(live.replaced(archive.files()), "source_file", "left_anti")
+        noted = archive.files()
+        archived = noted.join(live.replaced(noted), "source_file", "left_anti")
         others = live.listing().join(archived, "source_file", "left_anti").withColumn("archived", F.lit(False))
         both = others.unionByName(archived.withColumn("archived", F.lit(True)), allowMissingColumns=True)
         self._files = materialize(both)

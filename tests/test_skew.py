@@ -5,12 +5,15 @@ from contextlib import ExitStack
 import pytest
 
 from quotelake import schemas
+from quotelake.jobs.housekeeping import compact_bronze
+from quotelake.jobs.silver import stamp_as_landed
 from quotelake.operators.deliveries import arrival_lags
 from quotelake.operators.ledger import pending_files
 from quotelake.operators.quotes import latest_quotes, standardize
 from quotelake.operators.reconcile import silver_findings
 from quotelake.operators.sketches import distinct_per_week
 from quotelake.session import temporary_setting
+from quotelake.sources.archive import Archive
 from quotelake.sources.bronze import BronzeTables
 from quotelake.sources.scratch import cached, materialize
 from tests.samples import silver, table
@@ -41,10 +44,10 @@ def bronze(spark):
 
 @pytest.fixture
 def assert_split(capsys):
-    def run_and_check(result):
+    def run_and_check(result, joins=1):
         assert result.toArrow().num_rows > 0
         result.explain()
-        assert "skew=true" in capsys.readouterr().out
+        assert capsys.readouterr().out.count("skew=true") >= joins
 
     return run_and_check
 
@@ -56,6 +59,16 @@ def test_ingestion_splits_a_huge_pending_file(spark, bronze, assert_split):
         assert_split(typed)
 
 
+def test_a_replay_splits_a_huge_file(bronze, assert_split):
+    with cached(standardize(bronze.read(bronze.files))) as typed:
+        assert_split(stamp_as_landed(typed, bronze.files), joins=2)
+
+
+def test_compaction_splits_a_huge_file(spark, lake, bronze, assert_split, monkeypatch):
+    monkeypatch.setattr(Archive, "add", lambda _, records, notes: assert_split(records, joins=2))
+    compact_bronze(spark, lake.root, bronze=bronze)
+
+
 @pytest.mark.parametrize("report", [arrival_lags, distinct_per_week])
 def test_reports_by_landing_time_split_a_huge_file(bronze, assert_split, report):
     assert_split(report(bronze.files, bronze.records))
