@@ -6,6 +6,10 @@ more than part of one stage. Odd rows are treated as ``quotelake.llm`` describes
 id go, repeated rows share their fate, and other columns are handed on up to the last stage.
 """
 
+import argparse
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 
 from quotelake.llm.corpus import read_table
@@ -15,14 +19,32 @@ from quotelake.llm.packing import SequenceLimits, pack_pieces
 from quotelake.llm.pii import redact_personal_data
 from quotelake.llm.tokenization import token_pieces, tokenizer_file
 from quotelake.llm.toxicity import drop_toxic, train_toxicity
+from quotelake.session import build_session, temporary_setting
 from quotelake.sources.scratch import materialize
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+BATCH_BYTES = 4 * 2**20
+
+
+def in_small_batches(stage: Stage) -> Stage:
+    """Hand a stage's texts to Python a few megabytes at a time, because both sides hold a batch off the heap."""
+
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        with temporary_setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES)):
+            return stage(spark, docs, sf_dir)
+
+    return run_stage
 
+
+@in_small_batches
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn toxicity from the labelled documents and drop every document that the model rejects."""
     return drop_toxic(docs, train_toxicity(docs, read_table(spark, sf_dir, "labels")))
 
 
+@in_small_batches
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group that is linked by a similarity of 0.8 between five-word shingles."""
     return drop_near_duplicates(docs)
@@ -33,11 +55,13 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
+@in_small_batches
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by placeholders. Every document stays."""
     return redact_personal_data(docs)
 
 
+@in_small_batches
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of a document, with its token ids and its place in a sequence of 2,048 tokens."""
     limits = SequenceLimits()
@@ -59,3 +83,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("corpus", help="path or URI of the corpus folder")
+    parser.add_argument("output", help="new folder for the packed pieces as Parquet")
+    options = parser.parse_args()
+    run(build_session(), options.corpus).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
