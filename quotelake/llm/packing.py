@@ -14,8 +14,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import LongType, StructType
 
 from quotelake.llm.corpus import identified, unused_name
 from quotelake.sources.scratch import materialize_measured
@@ -57,23 +55,26 @@ def pack_pieces(
     ``piece``. Columns named like the two new ones are replaced. A length that is null or outside 1 to
     ``limits.tokens`` raises ``ValueError``.
     """
+    row = unused_name(pieces, "row")
+    # Written down, each row keeps its number, and only numbers and lengths have to go through Python.
+    numbered = identified(pieces).drop("sequence_id", "offset").withColumn(row, F.monotonically_increasing_id())
     is_misfit = ~F.coalesce(F.col("length").between(1, limits.tokens), F.lit(False))
-    stored, seen = materialize_measured(identified(pieces).drop("sequence_id", "offset"), misfits=F.count_if(is_misfit))
+    stored, seen = materialize_measured(numbered, misfits=F.count_if(is_misfit))
     if seen["misfits"]:
         raise ValueError(f"{seen['misfits']} pieces do not have between 1 and {limits.tokens} tokens")
-    shard, n_shards = unused_name(stored, "shard"), seen["rows"] // pieces_per_shard + 1
+    n_shards = seen["rows"] // pieces_per_shard + 1
 
-    def place(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
-        rows = rows.drop_columns(shard).sort_by(_LONGEST_FIRST)
-        sequences, offsets = best_fit(rows["length"].to_numpy(), limits)
-        rows = rows.append_column("sequence_id", pa.array(sequences * n_shards + key[0].as_py()))
-        return rows.append_column("offset", pa.array(offsets)).cast(to_arrow_schema(schema))
+    def place(key: tuple[pa.Scalar, ...], shard: pa.Table) -> pa.Table:
+        shard = shard.sort_by([*_LONGEST_FIRST, (row, "ascending")])
+        sequences, offsets = best_fit(shard["length"].to_numpy(), limits)
+        return pa.table({row: shard[row], "sequence_id": sequences * n_shards + key[0].as_py(), "offset": offsets})
 
-    schema = StructType([*stored.schema]).add("sequence_id", LongType()).add("offset", LongType())
-    dealt = stored.withColumn(shard, F.pmod(F.xxhash64("doc_id", "piece"), F.lit(n_shards)))
-    # The rows may be tiny while the work on them is not, so Spark must not merge the shards by their bytes.
+    shard_no = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(n_shards))
+    dealt = stored.select(row, "doc_id", "piece", "length", shard_no.alias("shard"))
+    # The rows are tiny while the work on them is not, so Spark must not merge the shards by their bytes.
     tasks = min(n_shards, int(stored.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    return dealt.repartition(tasks, shard).groupBy(shard).applyInArrow(place, schema)
+    shards = dealt.repartition(tasks, "shard").groupBy("shard")
+    return stored.join(shards.applyInArrow(place, f"`{row}` long, sequence_id long, offset long"), row).drop(row)
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:

@@ -5,21 +5,20 @@ from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from quotelake.llm.arrays import offsets_of, ranges, take_rows
+from quotelake.llm.arrays import offsets_of, ranges
 from quotelake.llm.corpus import texts_of
-from quotelake.llm.words import TextBlock, text_blocks
+from quotelake.llm.words import Spans, TextBlock, byte_class, release_memory, text_blocks
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 
-# About 70 bytes each, in every Python worker.
-_REMEMBERED_WORDS = 1_500_000
-_WORDS_PER_CALL = 1024
-_BLOCK_BYTES = 2**22
+# Together about 50 MB in every Python worker. A full pool is emptied.
+_WORD_SLOTS, _POOLED_IDS = 2**21, 2**23
+_WORDS_PER_CALL = 128
+_IS_LETTER, _IS_STOP = (np.frombuffer(byte_class(pattern), bool) for pattern in (rb"[A-Za-z]", rb"[.,]"))
 
 
 def tokenizer_file(name: str = WORD_TOKENIZER, folder: str | None = None) -> str:
@@ -36,8 +35,8 @@ def token_pieces(
     little-endian unsigned 32-bit numbers. Only a last piece can be shorter. An empty text is the end id alone, and a
     repeated row gives its pieces again.
 
-    Set ``word_by_word`` for a tokenizer that drops white space and never joins across it. Each worker then encodes
-    a distinct word only once, which gives the same ids in a fraction of the time.
+    Set ``word_by_word`` for a tokenizer that drops white space and joins neither across it nor a letter with a full
+    stop or comma. Each worker then remembers the words it has encoded, which gives the same ids much faster.
     """
     if max_tokens < 1:
         raise ValueError("max_tokens must be at least 1")
@@ -48,9 +47,10 @@ def token_pieces(
         state = shared.value
         if "encoder" not in state:
             state["encoder"] = (_WordEncoder if word_by_word else _TextEncoder)(state["definition"])
-        for block in text_blocks(batches, _BLOCK_BYTES):
+        for block in text_blocks(batches):
             ids, offsets = state["encoder"].encode(block)
-            yield _pieces(block.rows["doc_id"], np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1, max_tokens)
+            ended = np.insert(ids.astype("<u4"), offsets[1:], end_id)
+            yield _pieces(block.rows["doc_id"], ended, np.diff(offsets) + 1, max_tokens)
 
     return texts_of(docs).mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
 
@@ -62,6 +62,8 @@ class _TextEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._id_type = np.min_scalar_type(max(self._tokenizer.get_vocab().values()))
+        release_memory()
 
     def encode(self, block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
         """The ids of each text, as ragged rows."""
@@ -72,52 +74,63 @@ class _TextEncoder:
 
 
 class _WordEncoder(_TextEncoder):
-    """Encodes new words with the tokenizer and looks the others up."""
+    """Encodes new words with the tokenizer and looks the others up.
+
+    A word's hash picks one slot, which remembers the last word that went there and where its ids lie in a pool.
+    """
 
     def __init__(self, definition: str) -> None:
         super().__init__(definition)
-        self._hashes, self._uses = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-        self._ids, self._offsets = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+        self._slots = np.zeros(_WORD_SLOTS, [("hash", np.uint64), ("start", np.int32), ("length", np.int32)])
+        self._pool = np.empty(_POOLED_IDS, self._id_type)
+        self._n_pooled = 0
 
     def encode(self, block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
-        if len(self._hashes) > _REMEMBERED_WORDS:
-            self._forget_rare_words()
-        words = block.words()
-        codes, distinct = pd.factorize(block.hashes(words))
-        entries = np.full(len(distinct) + 1, -1)
-        entries[pd.Index(distinct).get_indexer(self._hashes)] = np.arange(len(self._hashes))
-        new = np.flatnonzero(entries[:-1] < 0)
-        entries[new] = len(self._hashes) + np.arange(len(new))
-
-        example = np.zeros(len(distinct), np.int64)
-        example[codes] = np.arange(len(codes))
-        spans = zip(words.starts[example[new]].tolist(), words.ends[example[new]].tolist(), strict=True)
-        self._learn(distinct[new], [block.data[start:end].decode(errors="replace") for start, end in spans])
-        self._uses[entries[:-1]] += 1
-        places, offsets = take_rows(self._offsets, entries[codes])
-        return self._ids[places], offsets[words.offsets]
-
-    def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
-        ids, lengths = [self._ids], [np.diff(self._offsets)]
-        for start in range(0, len(words), _WORDS_PER_CALL):
+        words = _words_and_stops(block)
+        hashes = block.hashes(words)
+        slots = (hashes % len(self._slots)).view(np.int64)
+        entries = self._slots.take(slots)
+        missed = np.flatnonzero(entries["hash"] != hashes)
+        _, firsts, which = np.unique(hashes[missed], return_index=True, return_inverse=True)
+        new = missed[firsts]
+        spans = zip(words.starts[new].tolist(), words.ends[new].tolist(), strict=True)
+        ids, lengths = self._tokenize([block.data[start:end].decode(errors="replace") for start, end in spans])
+
+        first, end = self._n_pooled, self._n_pooled + len(ids)
+        pool = self._pool if end <= len(self._pool) else np.pad(self._pool, (0, end - len(self._pool)))
+        pool[first:end] = ids
+        learned = np.rec.fromarrays((hashes[new], first + offsets_of(lengths)[:-1], lengths), self._slots.dtype)
+        entries[missed] = learned[which]
+        if pool is self._pool:
+            self._slots[slots[new]], self._n_pooled = learned, end
+        else:
+            self._slots[:], self._n_pooled = 0, 0
+        return pool[ranges(entries["start"], entries["length"])], offsets_of(entries["length"])[words.offsets]
+
+    def _tokenize(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all ``words``, and how many each has."""
+        ids, lengths = [], []
+        for start in range(0, max(len(words), 1), _WORDS_PER_CALL):
             some = words[start : start + _WORDS_PER_CALL]
             encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
             ids.append(np.array(encoding.ids, np.uint32))
             lengths.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
-        self._hashes, self._uses = np.concatenate((self._hashes, hashes)), np.pad(self._uses, (0, len(hashes)))
-        self._ids, self._offsets = np.concatenate(ids), offsets_of(np.concatenate(lengths))
+        return np.concatenate(ids), np.concatenate(lengths)
+
 
-    def _forget_rare_words(self) -> None:
-        kept = np.argsort(-self._uses)[: _REMEMBERED_WORDS // 2]
-        places, self._offsets = take_rows(self._offsets, kept)
-        self._hashes, self._uses, self._ids = self._hashes[kept], self._uses[kept] // 2, self._ids[places]
+def _words_and_stops(block: TextBlock) -> Spans:
+    """The words, with a full stop or comma after a last letter as a word of its own. Far fewer are then distinct."""
+    words, data = block.words(), np.frombuffer(block.data, np.uint8)
+    split = np.flatnonzero(_IS_STOP[data[words.ends - 1]] & _IS_LETTER[data[words.ends - 2]])
+    starts = np.insert(words.starts, split + 1, words.ends[split] - 1)
+    return Spans(starts, np.insert(words.ends, split, words.ends[split] - 1), np.searchsorted(starts, block.offsets))
 
 
 def _pieces(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, max_tokens: int) -> pa.RecordBatch:
     counts = -(-sizes // max_tokens)
     document, piece = np.repeat(np.arange(len(sizes)), counts), ranges(0, counts)
     lengths = np.minimum(sizes[document] - piece * max_tokens, max_tokens)
-    buffers = [None, pa.py_buffer(4 * offsets_of(lengths)), pa.py_buffer(ids.astype("<u4", copy=False))]
+    buffers = [None, pa.py_buffer(4 * offsets_of(lengths)), pa.py_buffer(ids)]
     return pa.record_batch(
         {
             "doc_id": doc_ids.take(document),

@@ -96,6 +96,13 @@ def text_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int = BLOCK_BYTE
         for start, end in pairwise([*firsts.tolist(), batch.num_rows]):
             data = b"\n".join([*texts[start:end].to_pylist(), b""])
             yield TextBlock(batch[start:end], data, offsets[start : end + 1] - offsets[start])
+    release_memory()
+
+
+def release_memory() -> None:
+    """Hand freed memory back. Workers are reused, and would otherwise keep the most that any task has needed."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:

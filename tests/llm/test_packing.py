@@ -3,6 +3,7 @@
 import math
 import random
 import zlib
+from functools import partial
 
 import numpy as np
 import pytest
@@ -39,8 +40,9 @@ def test_the_sample_corpus_is_packed_without_gaps_into_nearly_the_fewest_sequenc
 
 @pytest.mark.parametrize(("name", "word_by_word"), [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
 def test_odd_texts_get_the_ids_of_the_tokenizer(spark, monkeypatch, name, word_by_word):
-    monkeypatch.setattr(tokenization, "_REMEMBERED_WORDS", 50)
-    monkeypatch.setattr(tokenization, "_BLOCK_BYTES", 300)
+    monkeypatch.setattr(tokenization, "_WORD_SLOTS", 101)
+    monkeypatch.setattr(tokenization, "_POOLED_IDS", 400)
+    monkeypatch.setattr(tokenization, "text_blocks", partial(tokenization.text_blocks, block_bytes=300))
     texts = [*ODD_TEXTS, *(prose(seed, 60) for seed in range(12)), *TRICKY_TEXTS]
     pieces = token_pieces(awkward_documents(spark, texts), tokenizer_file(name), 500, word_by_word=word_by_word)
     numbered = [*enumerate(texts), (len(texts) - 1, texts[-1])]
