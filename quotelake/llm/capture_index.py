@@ -18,9 +18,11 @@ from pyspark.sql.types import ArrayType, IntegerType, LongType, StructType
 from quotelake.llm.arrays import offsets_of
 from quotelake.llm.loser_tree import merge_runs
 from quotelake.operators.ordering import with_position
-from quotelake.sources.scratch import materialize
+from quotelake.sources.scratch import materialize, materialize_measured
 
 CAPTURES_PER_RANGE = 50_000
+# One key per range is broadcast. Beyond this many, which is 13 billion captures, the ranges grow instead.
+MAX_RANGES = 2**18
 ADDED_COLUMNS = ("url_key", "position", "capture_no", "n_captures")
 
 _SAMPLES_PER_RANGE = 20
@@ -53,8 +55,8 @@ def capture_histories(captures: DataFrame, captures_per_range: int = CAPTURES_PE
     """
     entry = F.struct(*(captures[f"`{name}`"] for name in captures.drop(*ADDED_COLUMNS).columns))
     keyed = captures.select(url_key(F.col("url")).alias("url_key"), entry.alias("entry"))
-    keyed = materialize(keyed.withColumn("key", _sort_key()))
-    splitters = _splitters(keyed, captures_per_range)
+    keyed, seen = materialize_measured(keyed.withColumn("key", _sort_key()))
+    splitters = _splitters(keyed, max(captures_per_range, seen["rows"] // MAX_RANGES + 1))
     merged = materialize(_merged(_sorted_runs(keyed, splitters), keyed.schema))
 
     # One row per range, like the splitters: few enough for one task and a broadcast.

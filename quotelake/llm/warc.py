@@ -172,8 +172,8 @@ def _record_of(page: dict) -> tuple[dict, bytes]:
     if not original:
         return fields, head + page["payload"]
     names = ("WARC-Refers-To", "WARC-Refers-To-Target-URI", "WARC-Refers-To-Date")
-    reference = dict(zip(names, _identity(original), strict=True))
-    return {**fields, "WARC-Profile": _REVISIT_PROFILE, **reference, "Refers-To-Page-ID": original["doc_id"]}, head
+    referral = dict(zip(names, _identity(original), strict=True))
+    return {**fields, "WARC-Profile": _REVISIT_PROFILE, **referral, "Refers-To-Page-ID": original["doc_id"]}, head
 
 
 def _capture_of(record: Record, archive: str) -> dict:
