@@ -1,9 +1,9 @@
 """Reading files that each hold one JSON array, however large.
 
-An array can be cut at any comma between its own elements. To find such commas, a file is surveyed in *stretches*, each
+An array can be cut at any comma between its own elements. To find such commas, a file is outlined in *stretches*, each
 by one task and under both assumptions: that it begins inside a string, and that it does not. Running sums over a
 file's stretches then tell which was true. The *pieces* between the cuts get brackets of their own and go to Spark's
-JSON parser. A file is well formed exactly if all its pieces are, so the survey never has to judge anything.
+JSON parser. A file is well formed exactly if all its pieces are, so the outline never has to judge anything.
 """
 
 import re
@@ -26,7 +26,7 @@ _NESTING = np.array([(value in b"[{") - (value in b"]}") for value in range(256)
 _IS_MARK = np.array([value in b'[]{},"' for value in range(256)])
 
 _OUTLOOK = pa.struct({"depth_change": pa.int64(), "comma_depth": pa.int64(), "comma": pa.int64()})
-_SURVEY = pa.struct({"quotes": pa.int64(), "outlooks": pa.list_(_OUTLOOK)})
+_OUTLINE = pa.struct({"quotes": pa.int64(), "outlooks": pa.list_(_OUTLOOK)})
 
 
 def whole_files(files: DataFrame) -> DataFrame:
@@ -38,14 +38,14 @@ def cut_files(files: DataFrame, root_uri: str, tasks: int) -> DataFrame:
     """``files`` as pieces of about a stretch."""
     stretch_bytes = STRETCH_BYTES
 
-    def survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = locate(root_uri)
         for batch in batches:
-            surveys = []
+            outlines = []
             for stretch in batch.to_pylist():
                 with store.open_input_file(f"{root}/{stretch['stored_as']}") as file:
-                    surveys.append(_survey(file, stretch["start"], stretch_bytes))
-            yield batch.append_column("survey", pa.array(surveys, _SURVEY))
+                    outlines.append(_outline(file, stretch["start"], stretch_bytes))
+            yield batch.append_column("outline", pa.array(outlines, _OUTLINE))
 
     def before(value: Column) -> Column:
         return F.zeroifnull(F.sum(value).over(in_file.rowsBetween(Window.unboundedPreceding, -1)))
@@ -54,9 +54,9 @@ def cut_files(files: DataFrame, root_uri: str, tasks: int) -> DataFrame:
     firsts = whole_files(files).drop("end")
     last_byte = F.greatest(F.col("length") - 1, F.lit(0))
     stretches = firsts.withColumn("start", F.explode(F.sequence("start", last_byte, F.lit(stretch_bytes))))
-    schema = stretches.withColumn("survey", F.lit(None).cast(from_arrow_type(_SURVEY))).schema
-    surveyed = stretches.repartition(tasks).mapInArrow(survey, schema)
-    known = surveyed.withColumn("seen", F.get("survey.outlooks", (before(F.col("survey.quotes")) % 2).cast("int")))
+    schema = stretches.withColumn("outline", F.lit(None).cast(from_arrow_type(_OUTLINE))).schema
+    outlined = stretches.repartition(tasks).mapInArrow(outline, schema)
+    known = outlined.withColumn("seen", F.get("outline.outlooks", (before(F.col("outline.quotes")) % 2).cast("int")))
     commas = known.withColumn("depth", before(F.col("seen.depth_change")) + F.col("seen.comma_depth"))
     cuts = commas.where("depth = 1").withColumn("start", F.col("seen.comma") + 1).select(firsts.columns)
     return firsts.union(cuts).withColumn("end", F.coalesce(F.lead("start").over(in_file) - 1, "length"))
@@ -100,7 +100,7 @@ def _body(file: pa.NativeFile, start: int, end: int, listed_length: int) -> byte
     return body if (is_first and is_last) or not _EMPTY_ARRAY.fullmatch(body) else None
 
 
-def _survey(file: pa.NativeFile, start: int, size: int) -> dict:
+def _outline(file: pa.NativeFile, start: int, size: int) -> dict:
     """A stretch's quotes, and under either assumption its change of depth and its first outermost comma."""
     escape = b"\\" * _is_escaped(file, start)
     text = np.frombuffer(re.sub(rb"(?s)\\.", b"__", escape + file.read_at(size, start)), np.uint8)[len(escape) :]
