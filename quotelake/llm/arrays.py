@@ -26,6 +26,11 @@ def sigmoid(logits: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * logits)
 
 
+def gather(values: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """``values[places]`` for places that are known to be in range, in the mode that NumPy runs fastest."""
+    return values.take(places, mode="wrap")
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where rows of these lengths start, and where the last one ends."""
     offsets = np.zeros(len(lengths) + 1, np.int64)
