@@ -11,7 +11,8 @@ The steps below lose no link, and none of them lists the pairs of a group:
 3. The rest are ordered by exact shingle frequency and dealt into bounded blocks around the most typical document
    that they share a prefix shingle with. Each block is searched together with that document, which joins the blocks
    of even a huge family of near copies.
-4. Where a prefix shingle still has holders in different blocks *and* different groups, those meet in further tiles.
+4. Where a prefix shingle still has holders in different blocks *and* different groups, those are dealt anew, a
+   family apart from its outsiders, and the blocks that may hold a link meet in pairs.
 """
 
 from collections.abc import Callable, Iterator
@@ -31,6 +32,9 @@ from quotelake.llm.sparse_joins import only_documents, without_documents
 from quotelake.llm.words import TextBlock, text_blocks, window_hashes
 from quotelake.sources.scratch import materialize, materialize_measured
 
+# A family's first blocks are small, because members that fail to link are compared with their whole block.
+_FIRST_BLOCK_DOCUMENTS = 100
+
 
 @dataclass(frozen=True)
 class JaccardJoin:
@@ -177,7 +181,7 @@ def _linked_roots(sets: DataFrame, join: JaccardJoin) -> DataFrame:
     disputed, measures = materialize_measured(_disputed_postings(sets.join(labelled, "doc_id"), join))
     if not measures["rows"]:
         return roots
-    return connected_components(roots.union(_search(_visits(disputed), sets, join)))
+    return connected_components(roots.union(_search(_visits(_dealt_anew(disputed, join)), sets, join)))
 
 
 def _blocks(sets: DataFrame, join: JaccardJoin) -> DataFrame:
@@ -187,10 +191,17 @@ def _blocks(sets: DataFrame, join: JaccardJoin) -> DataFrame:
         F.max_by("doc_id", "typicality").alias("hub"), F.max("typicality").alias("best"), F.count("*").alias("holders")
     )
     offers = postings.drop("typicality").join(materialize(buckets.where("holders > 1")), "shingle")
-    hubs = materialize(offers.groupBy("doc_id", "n_shared").agg(F.max(F.struct("best", "hub"))["hub"].alias("hub")))
-    loads = materialize(hubs.groupBy("hub").agg(F.ceil(F.sum("n_shared") / join.block_shingles).alias("n_blocks")))
-    block = F.xxhash64("hub", F.pmod(F.xxhash64("doc_id"), F.col("n_blocks")))
-    return materialize(hubs.join(loads, "hub").select("doc_id", "hub", block.alias("block")))
+    hubs = offers.groupBy("doc_id", "n_shared").agg(F.max(F.struct("best", "hub"))["hub"].alias("hub"))
+    load = F.greatest(F.col("n_shared") / join.block_shingles, F.lit(1 / _FIRST_BLOCK_DOCUMENTS))
+    return _in_blocks(hubs, ["hub"], load)
+
+
+def _in_blocks(members: DataFrame, keys: list[str], load: Column) -> DataFrame:
+    """``doc_id``, ``keys`` and a ``block`` of documents with the same keys, whose ``load`` adds up to about 1."""
+    members = materialize(members)
+    counts = materialize(members.groupBy(*keys).agg(F.ceil(F.sum(load)).alias("n_blocks")))
+    block = F.xxhash64(*keys, F.pmod(F.xxhash64("doc_id"), F.col("n_blocks")))
+    return materialize(members.join(counts, keys).select("doc_id", *keys, block.alias("block")))
 
 
 def _disputed_postings(sets: DataFrame, join: JaccardJoin) -> DataFrame:
@@ -201,11 +212,19 @@ def _disputed_postings(sets: DataFrame, join: JaccardJoin) -> DataFrame:
     """
     entries = sets.select("*", F.posexplode("prefix").alias("position", "shingle"))
     reach = join.largest_partner("size", "n_shared - position")
-    postings = entries.select("shingle", "doc_id", "size", "block", "label", "typicality", reach.alias("reach"))
+    postings = entries.withColumn("reach", reach)
     is_disputed = (F.min("label") < F.max("label")) & (F.min("block") < F.max("block"))
     buckets = postings.groupBy("shingle").agg(F.max_by("label", "typicality").alias("main"), is_disputed.alias("open"))
-    disputed = postings.drop("typicality").join(materialize(buckets.where("open").drop("open")), "shingle")
-    return disputed.withColumn("is_main", F.col("label") == F.col("main")).drop("main")
+    disputed = postings.join(materialize(buckets.where("open").drop("open")), "shingle")
+    is_main = (F.col("label") == F.col("main")).alias("is_main")
+    return disputed.select("shingle", "doc_id", "size", "n_shared", "hub", "label", "reach", is_main)
+
+
+def _dealt_anew(postings: DataFrame, join: JaccardJoin) -> DataFrame:
+    """``postings`` in full blocks. A hub's outsiders are packed together, so that its family meets few such blocks."""
+    members = postings.groupBy("doc_id", "hub", "n_shared").agg(F.bool_and("is_main").alias("is_insider"))
+    blocks = _in_blocks(members, ["hub", "is_insider"], F.col("n_shared") / join.block_shingles)
+    return materialize(postings.join(blocks.select("doc_id", "block"), "doc_id"))
 
 
 def _visits(postings: DataFrame) -> DataFrame:
@@ -221,7 +240,7 @@ def _visits(postings: DataFrame) -> DataFrame:
     )
     sides = F.when(F.col("is_main"), F.lit([False])).otherwise(F.lit([False, True]))
     matches = postings.withColumn("side", F.explode(sides)).join(materialize(hosts), ["shingle", "side"])
-    possible = matches.where("host != block AND NOT only_label <=> label AND smallest <= reach AND size <= farthest")
+    possible = matches.where("NOT only_label <=> label AND smallest <= reach AND size <= farthest")
     tile = F.xxhash64(F.least("block", "host"), F.greatest("block", "host"))
     return possible.select("doc_id", "label", tile.alias("tile")).distinct()
 
