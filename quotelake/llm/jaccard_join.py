@@ -23,6 +23,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from quotelake.analytics.components import connected_components
 from quotelake.llm.arrays import distinct_rows, from_lists, mix, offsets_of, owners, ranges, row_sums, to_lists
@@ -34,6 +35,9 @@ from quotelake.sources.scratch import materialize, materialize_measured
 
 # A family's first blocks are small, because members that fail to link are compared with their whole block.
 _FIRST_BLOCK_DOCUMENTS = 100
+_LINK = pa.schema(
+    {"doc_a": pa.int64(), "doc_b": pa.int64(), "similarity": pa.float64(), "label": pa.int64(), "root": pa.int64()}
+)
 
 
 @dataclass(frozen=True)
@@ -64,31 +68,44 @@ class JaccardJoin:
         return F.expr(f"CAST({overlap} AS BIGINT) * {top + bottom} div {top} - {size}")
 
 
-def similarity_groups(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFrame:
-    """One row per ``doc_id``, however often its row is repeated.
+@dataclass(frozen=True)
+class SimilarDocuments:
+    """The result of the join.
+
+    ``groups`` has one row per ``doc_id``, however often its row is repeated. ``n_shingles`` is the size of its set,
+    ``copy_of`` the smallest id with the same set, and ``component_id`` the smallest id that can be reached by links.
+    Both are the document's own id if there is no smaller one.
 
-    ``n_shingles`` is the size of its set, ``copy_of`` the smallest id with the same set, and ``component_id`` the
-    smallest id that can be reached by links. Both are the document's own id if there is no smaller one.
+    ``links`` (``doc_a``, ``doc_b``, ``similarity``) shows why: verified pairs, about one per document, that connect
+    the different sets of each group.
     """
+
+    groups: DataFrame
+    links: DataFrame
+
+
+def find_similar(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> SimilarDocuments:
+    """Join all of ``docs`` with themselves."""
     texts = texts_of(docs)
     members = materialize(_fingerprints(texts, join).dropDuplicates(["doc_id"]))
     same_set = ["fingerprint", "checksum", "size"]
     firsts = materialize(members.where("size > 0").groupBy(*same_set).agg(F.min("doc_id").alias("first")))
     sets = _ordered_sets(only_documents(texts, _sociable(texts, firsts, join)), join)
-    roots = _linked_roots(sets, join).toDF("first", "root")
+    roots, links = _roots_and_links(sets, join)
     # An empty set stands for itself, so that the second join has no run of null keys.
     copies = members.join(firsts, same_set, "left").withColumn("first", F.coalesce("first", "doc_id"))
-    return copies.join(roots, "first", "left").select(
+    groups = copies.join(roots.toDF("first", "root"), "first", "left").select(
         "doc_id",
         F.col("size").alias("n_shingles"),
         F.coalesce("root", "first").alias("component_id"),
         F.col("first").alias("copy_of"),
     )
+    return SimilarDocuments(groups, links.drop("label", "root"))
 
 
 def drop_near_duplicates(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFrame:
     """The rows of the document with the smallest id in each group."""
-    return without_documents(docs, similarity_groups(docs, join).where("doc_id != component_id"))
+    return without_documents(docs, find_similar(docs, join).groups.where("doc_id != component_id"))
 
 
 def shingle_sets(block: TextBlock, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -171,17 +188,18 @@ def _ordered_sets(texts: DataFrame, join: JaccardJoin) -> DataFrame:
     return materialize(ordered.where(prefix_length > 0).withColumn("prefix", F.slice("shared", 1, prefix_length)))
 
 
-def _linked_roots(sets: DataFrame, join: JaccardJoin) -> DataFrame:
-    """Each linked document and the smallest id of its group, which itself gets no row."""
+def _roots_and_links(sets: DataFrame, join: JaccardJoin) -> tuple[DataFrame, DataFrame]:
+    """Each linked document with the smallest id of its group, which itself gets no row; and the links found."""
     blocks = _blocks(sets, join)
     guests = blocks.select(F.explode(F.array("doc_id", "hub")).alias("doc_id"), F.col("block").alias("tile"))
     within = _search(guests.distinct().withColumn("label", F.col("doc_id")), sets, join)
-    roots = connected_components(within).toDF("doc_id", "root")
+    roots = connected_components(within.select("label", "root")).toDF("doc_id", "root")
     labelled = blocks.join(roots, "doc_id", "left").withColumn("label", F.coalesce("root", "doc_id"))
     disputed, measures = materialize_measured(_disputed_postings(sets.join(labelled, "doc_id"), join))
     if not measures["rows"]:
-        return roots
-    return connected_components(roots.union(_search(_visits(_dealt_anew(disputed, join)), sets, join)))
+        return roots, within
+    across = _search(_visits(_dealt_anew(disputed, join)), sets, join)
+    return connected_components(roots.union(across.select("label", "root"))), within.union(across)
 
 
 def _blocks(sets: DataFrame, join: JaccardJoin) -> DataFrame:
@@ -246,12 +264,13 @@ def _visits(postings: DataFrame) -> DataFrame:
 
 
 def _search(guests: DataFrame, sets: DataFrame, join: JaccardJoin) -> DataFrame:
-    """Search each ``tile`` of ``guests``; return the labels that its links connect."""
+    """Search each ``tile`` of ``guests``; return the links that connect its labels."""
 
     def search(tile: pa.Table) -> pa.Table:
         index = Tile(*from_lists(tile["shared"]), tile["size"].to_numpy(), join.ratio, join.orders)
-        merged = np.array(list(index.merged_labels(tile["label"].to_numpy())), np.int64).reshape(-1, 2)
-        return pa.table({"label": merged[:, 0], "root": merged[:, 1]})
+        ids = tile["doc_id"].to_numpy()
+        links = [(ids[row], ids[other], *rest) for row, other, *rest in index.spanning_links(tile["label"].to_numpy())]
+        return pa.Table.from_struct_array(pa.array(links, pa.struct(_LINK)))
 
-    filled = guests.join(sets, "doc_id").select("tile", "label", "size", "shared")
-    return filled.groupBy("tile").applyInArrow(search, "label long, root long")
+    filled = guests.join(sets, "doc_id").select("tile", "doc_id", "label", "size", "shared")
+    return materialize(filled.groupBy("tile").applyInArrow(search, from_arrow_schema(_LINK)))

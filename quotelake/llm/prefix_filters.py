@@ -8,12 +8,23 @@ The first order goes on from rare to frequent, the others by independent hashes.
 
 from collections.abc import Iterator
 from fractions import Fraction
+from typing import NamedTuple
 
 import numpy as np
 
 from quotelake.llm.arrays import GOLDEN, mix, offsets_of, owners, ranges, row_sums, sort_rows, take_rows
 
 
+class Link(NamedTuple):
+    """Two rows that are ``similarity`` alike, and so put the ``label`` of the second under a smaller ``root`` label."""
+
+    row: int
+    other: int
+    similarity: float
+    label: int
+    root: int
+
+
 class PrefixIndex:
     """An inverted index of the prefixes of sets that are sorted by one global order."""
 
@@ -35,21 +46,50 @@ class PrefixIndex:
         self._shingles, self._holders = self._shingles[stays], self._holders[stays]
 
 
+class OverlapCounter:
+    """Exact intersection sizes.
+
+    A set is held as its difference from the *core*, the shingles that most of the sets have. Among near copies that
+    leaves a few edits to compare instead of whole texts.
+    """
+
+    def __init__(self, shingles: np.ndarray, offsets: np.ndarray) -> None:
+        rows, n_rows = owners(offsets), len(offsets) - 1
+        _, codes, holders = np.unique(shingles, return_inverse=True, return_counts=True)
+        is_core = 2 * holders > n_rows
+        core, in_core = np.flatnonzero(is_core), is_core[codes]
+        lacks = np.ones((n_rows, len(core)), bool)
+        lacks[rows[in_core], np.cumsum(is_core)[codes[in_core]] - 1] = False
+        lacking_rows, lacked = np.nonzero(lacks)
+        is_extra = ~in_core & (holders[codes] > 1)
+        differing_rows = np.concatenate((lacking_rows, rows[is_extra]))
+        self._differences = np.concatenate((core[lacked], codes[is_extra]))[np.argsort(differing_rows, kind="stable")]
+        self._offsets = offsets_of(np.bincount(differing_rows, minlength=n_rows))
+        self._core_size, self._n_lacked, self._marked = len(core), lacks.sum(axis=1), np.zeros(len(holders), bool)
+
+    def between(self, row: int, others: np.ndarray) -> np.ndarray:
+        """How many shingles ``row`` has in common with each of ``others``."""
+        own = self._differences[self._offsets[row] : self._offsets[row + 1]]
+        positions, offsets = take_rows(self._offsets, others)
+        self._marked[own] = True
+        same_differences = row_sums(self._marked[self._differences[positions]], offsets)
+        self._marked[own] = False
+        return self._core_size - self._n_lacked[row] - self._n_lacked[others] + same_differences
+
+
 class Tile:
     """Sets given by their full ``sizes`` and, rarest first, the ``shared`` shingles that other documents have too."""
 
     def __init__(
         self, shared: np.ndarray, offsets: np.ndarray, sizes: np.ndarray, threshold: Fraction, orders: int
     ) -> None:
-        self._offsets, self._sizes, self._threshold = offsets, sizes, threshold
-        self._n_shared = np.diff(offsets)
+        self._sizes, self._n_shared, self._threshold = sizes, np.diff(offsets), threshold
         needed = -(-sizes * threshold.numerator // threshold.denominator)
         prefix_lengths = np.maximum(self._n_shared - needed + 1, 0)
         seeds = np.arange(1, orders, dtype=np.uint64) * GOLDEN
         reordered = (sort_rows(mix(shared.view(np.uint64) ^ seed), offsets) for seed in seeds)
         self._indexes = [PrefixIndex(ordered, offsets, prefix_lengths) for ordered in (shared, *reordered)]
-        distinct, self._codes = np.unique(shared, return_inverse=True)
-        self._marked = np.zeros(len(distinct), bool)
+        self._overlaps = OverlapCounter(shared, offsets)
 
     def candidates(self, row: int, among: np.ndarray) -> np.ndarray:
         """The rows of the mask ``among`` that meet ``row`` under every order and whose size allows a link."""
@@ -63,17 +103,14 @@ class Tile:
         rows = np.flatnonzero(among)
         return rows[self._suffices(np.minimum(self._n_shared[rows], self._n_shared[row]), row, rows)]
 
-    def verified(self, row: int, others: np.ndarray) -> np.ndarray:
-        """Those of ``others`` whose similarity to ``row`` reaches the threshold."""
-        own = self._codes[self._offsets[row] : self._offsets[row + 1]]
-        positions, offsets = take_rows(self._offsets, others)
-        self._marked[own] = True
-        overlaps = row_sums(self._marked[self._codes[positions]], offsets)
-        self._marked[own] = False
-        return others[self._suffices(overlaps, row, others)]
+    def verified(self, row: int, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Those of ``others`` whose similarity to ``row`` reaches the threshold, and their similarities."""
+        overlaps = self._overlaps.between(row, others)
+        linked = self._suffices(overlaps, row, others)
+        return others[linked], (overlaps / (self._sizes[row] + self._sizes[others] - overlaps))[linked]
 
-    def merged_labels(self, labels: np.ndarray) -> Iterator[tuple[int, int]]:
-        """Each label that links connect with a smaller one, and the smallest. Rows of one label count as connected.
+    def spanning_links(self, labels: np.ndarray) -> Iterator[Link]:
+        """One link for each label that links connect with a smaller one. Rows of one label count as connected.
 
         A search spreads from each label in turn and probes only rows that no search has reached. A family of near
         copies is therefore settled with about one verification per member, not one per pair.
@@ -96,10 +133,12 @@ class Tile:
             frontier = reach(labels[first]) if unreached[first] else []
             while frontier and n_unreached:
                 row = frontier.pop()
-                if len(others := self.candidates(row, unreached)) and len(linked := self.verified(row, others)):
-                    found = np.unique(labels[linked])
+                if len(others := self.candidates(row, unreached)):
+                    linked, similarities = self.verified(row, others)
+                    found, picks = np.unique(labels[linked], return_index=True)
                     frontier += reach(found)
-                    yield from ((label, int(labels[first])) for label in found.tolist())
+                    for label, pick in zip(found, picks, strict=True):
+                        yield Link(row, linked[pick], similarities[pick], label, labels[first])
 
     def _suffices(self, overlaps: np.ndarray, row: int, others: np.ndarray) -> np.ndarray:
         unions = self._sizes[row] + self._sizes[others] - overlaps

@@ -12,7 +12,7 @@ from quotelake.llm.capture_index import capture_histories
 from quotelake.llm.chat import format_conversations
 from quotelake.llm.corpus import in_fold, read_table
 from quotelake.llm.decontamination import contamination_report
-from quotelake.llm.jaccard_join import JaccardJoin, similarity_groups
+from quotelake.llm.jaccard_join import JaccardJoin, find_similar
 from quotelake.llm.language_model import context_scores, train_context_model
 from quotelake.llm.packing import SequenceLimits, pack_pieces
 from quotelake.llm.pii import LEARNED_KIND, personal_data_report
@@ -117,7 +117,7 @@ def weak_label_quality(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Each document's group, where documents link from a Jaccard similarity of 0.85 between their 4-word shingles."""
-    return similarity_groups(read_table(spark, corpus_dir, "documents"), JaccardJoin(width=4, threshold=0.85))
+    return find_similar(read_table(spark, corpus_dir, "documents"), JaccardJoin(width=4, threshold=0.85)).groups
 
 
 def repaired_conversations(spark: SparkSession, corpus_dir: str) -> DataFrame:

@@ -9,18 +9,19 @@ import pytest
 
 from quotelake.llm import queries
 from quotelake.llm.arrays import offsets_of
-from quotelake.llm.jaccard_join import JaccardJoin, drop_near_duplicates, similarity_groups
+from quotelake.llm.jaccard_join import JaccardJoin, drop_near_duplicates, find_similar
 from quotelake.llm.prefix_filters import Tile
 from tests.llm.corpora import ODD_TEXTS, awkward_documents, documents, read_arrow, words
 from tests.samples import rows_of
 
 
-def brute_force(texts, width, threshold):
-    def shingles(text):
-        tokens = (text or "").encode().lower().split()
-        return {tuple(tokens[start : start + width]) for start in range(max(len(tokens) - width + 1, bool(tokens)))}
+def shingles(text, width):
+    tokens = (text or "").encode().lower().split()
+    return {tuple(tokens[start : start + width]) for start in range(max(len(tokens) - width + 1, bool(tokens)))}
+
 
-    sets = {doc_id: shingles(text) for doc_id, text in texts.items()}
+def brute_force(texts, width, threshold):
+    sets = {doc_id: shingles(text, width) for doc_id, text in texts.items()}
     roots = {doc_id: doc_id for doc_id in sets}
     for (one, a), (other, b) in combinations(sets.items(), 2):
         if a and min(len(a), len(b)) >= 0.99 * threshold * max(len(a), len(b)) and (common := len(a & b)):
@@ -60,13 +61,19 @@ def test_no_link_is_lost_however_families_are_cut_into_blocks(spark, join):
     texts = families(join.width)
     expected = brute_force(dict(enumerate(texts)), join.width, join.threshold)
     assert 8 <= len({root for *_, root in expected}) < len(set(texts)) - 20
-    assert rows_of(similarity_groups(documents(spark, texts), join).drop("copy_of")) == expected
+    similar = find_similar(documents(spark, texts), join)
+    assert rows_of(similar.groups.drop("copy_of")) == expected
+    links = rows_of(similar.links)
+    assert len(links) >= similar.groups.where("doc_id = copy_of AND doc_id != component_id").count()
+    for one, other, similarity in links:
+        a, b = shingles(texts[one], join.width), shingles(texts[other], join.width)
+        assert similarity == len(a & b) / len(a | b) >= join.threshold
 
 
 def test_odd_texts_and_a_pair_exactly_on_the_threshold(spark):
     distinct = [f"w{number}" for number in range(23)]
     texts = [*ODD_TEXTS, *ODD_TEXTS, "A b", "a\tB ", "a b a", *(" ".join(distinct[:size]) for size in (23, 20, 17))]
-    groups = similarity_groups(awkward_documents(spark, texts), JaccardJoin(4, 0.85))
+    groups = find_similar(awkward_documents(spark, texts), JaccardJoin(4, 0.85)).groups
     assert rows_of(groups.drop("copy_of")) == brute_force(dict(enumerate(texts)), 4, 0.85)
     assert rows_of(groups.where("doc_id IN (17, 20, 21)"), "component_id", "copy_of") == [(16, 16), (19, 20), (21, 21)]
 
@@ -97,5 +104,6 @@ def test_a_family_of_near_copies_is_not_verified_pair_by_pair(monkeypatch):
     tile = tile_of([[*range(100), 100 + member // 2] for member in range(2_000)], orders=3)
     verify, verified = tile.verified, []
     monkeypatch.setattr(tile, "verified", lambda row, others: verified.extend(others) or verify(row, others))
-    assert sorted(tile.merged_labels(np.arange(2_000))) == [(member, 0) for member in range(1, 2_000)]
+    merged = sorted((link.label, link.root) for link in tile.spanning_links(np.arange(2_000)))
+    assert merged == [(member, 0) for member in range(1, 2_000)]
     assert len(verified) < 2_000
