@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from quotelake.llm.arrays import from_lists, row_sums
 from quotelake.sources.scratch import materialize, materialize_measured
 
-BLOCK_ROWS = 8192
+BLOCK_ROWS = 1024
 
 _RANDOM_STARTS = 8
 _BANDS_PER_DOUBLING = 32
@@ -107,7 +107,7 @@ class Concentration:
 
 
 def robust_estimates(points: DataFrame, method: Concentration, block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """For stored ``points`` (``id``, ``group``, ``vector``), each group's ``mean``, flat ``covariance`` and ``log_det``."""
+    """For stored ``points`` (``id``, ``group``, ``vector``), each group's ``mean`` and flat ``covariance``."""
 
     def search(rows: pa.Table) -> pa.Table:
         values, _ = from_lists(rows.sort_by("id")["vector"])
@@ -127,7 +127,7 @@ def robust_estimates(points: DataFrame, method: Concentration, block_rows: int =
     while True:
         estimates, seen = materialize_measured(estimates, moving=F.count_if(~F.col("settled")))
         if not seen["moving"]:
-            return estimates.select("group", "mean", "covariance", "log_det")
+            return estimates.select("group", "mean", "covariance")
         moved = _step(blocks.select("group", "vectors"), estimates.where("NOT settled"), method)
         estimates = estimates.where("settled").unionByName(moved)
 
