@@ -48,12 +48,14 @@ class ToxicityTraining:
     """The bounds and strengths of training.
 
     ``max_examples`` bounds the labelled texts on which the machine is fitted. ``max_terms`` bounds the terms that are
-    kept for reaching ``min_evidence``, a G statistic against the label, and ``common_terms`` more are kept regardless.
+    kept for reaching ``min_evidence``, a G statistic against the label, and ``min_odds_ratio`` in either direction;
+    with enough labels, the faintest leaning would pass the first alone. ``common_terms`` more are kept regardless.
     """
 
     max_examples: int = 50_000
     max_terms: int = 20_000
     min_evidence: float = 20.0
+    min_odds_ratio: float = 2.0
     common_terms: int = 8
     rank: int = 8
     steps: int = 600
@@ -177,8 +179,11 @@ def _telling_terms(examples: DataFrame, n_toxic: int, n_clean: int, training: To
         F.sum("count_all").alias("texts"), F.sum(F.col("count_all") * F.col("toxic").cast("int")).alias("toxic")
     )
     with cached(counts.where("texts > 1")) as repeated:
-        evidence = _g_statistic(F.col("toxic"), F.col("texts") - F.col("toxic"), n_toxic, n_clean)
-        telling = repeated.where(evidence >= training.min_evidence).orderBy(evidence.desc(), "term")
+        toxic, clean = F.col("toxic").cast("double"), (F.col("texts") - F.col("toxic")).cast("double")
+        evidence = _g_statistic(toxic, clean, n_toxic, n_clean)
+        odds = toxic * (n_clean - clean), clean * (n_toxic - toxic)
+        is_strong = F.greatest(*odds) >= training.min_odds_ratio * F.least(*odds)
+        telling = repeated.where((evidence >= training.min_evidence) & is_strong).orderBy(evidence.desc(), "term")
         common = repeated.orderBy(F.desc("texts"), "term")
         chosen = telling.limit(training.max_terms).union(common.limit(training.common_terms))
         return np.unique(chosen.select("term").toArrow()["term"].to_numpy())
