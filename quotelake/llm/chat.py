@@ -78,7 +78,7 @@ def format_conversations(
     clean = _normalised(turns)
     sizes = clean.groupBy("conv_id").count()
     long_ids, seen = materialize_measured(sizes.where(F.col("count") > turns_per_part).select("conv_id"))
-    whole = _gathered(clean.join(long_ids, "conv_id", "left_anti").withColumn("part", F.lit(0)))
+    whole = _gathered(clean.join(long_ids, "conv_id", "left_anti"), "conv_id").withColumn("part", F.lit(0))
     parts = _from_start_to_end(whole)
     if seen["rows"]:
         parts = parts.unionByName(_cut(clean.join(long_ids, "conv_id", "left_semi"), automaton, turns_per_part))
@@ -111,12 +111,12 @@ def _order() -> list[Column]:
     return [F.isnull("turn"), F.col("turn"), F.col("role"), F.xxhash64("text")]
 
 
-def _gathered(turns: DataFrame) -> DataFrame:
-    """One row per part, with the ``roles`` and ``texts`` of its distinct turns in order."""
+def _gathered(turns: DataFrame, *keys: str) -> DataFrame:
+    """One row per part, which ``keys`` identify, with the ``roles`` and ``texts`` of its distinct turns in order."""
     ordered = F.sort_array(F.collect_set(F.struct(*_order(), "text"))).alias("turns")
     # Asked for by name, this shuffle leaves Spark free to split the join before it at a very long conversation.
-    parts = turns.repartition("conv_id", "part").groupBy("conv_id", "part").agg(ordered)
-    return parts.select("conv_id", "part", F.col("turns.role").alias("roles"), F.col("turns.text").alias("texts"))
+    parts = turns.repartition(*keys).groupBy(*keys).agg(ordered)
+    return parts.select(*keys, F.col("turns.role").alias("roles"), F.col("turns.text").alias("texts"))
 
 
 def _cut(turns: DataFrame, automaton: RoleAutomaton, turns_per_part: int) -> DataFrame:
@@ -129,7 +129,7 @@ def _cut(turns: DataFrame, automaton: RoleAutomaton, turns_per_part: int) -> Dat
 
     numbered = with_position(turns.distinct(), "position", _order(), ["conv_id"])
     part = F.floor((F.col("position") - 1) / turns_per_part).cast("int")
-    parts = materialize(_gathered(numbered.withColumn("part", part)))
+    parts = materialize(_gathered(numbered.withColumn("part", part), "conv_id", "part"))
     keys = parts.select("conv_id", "part").schema.toDDL()
     summaries = parts.drop("texts").mapInArrow(summarise, f"{keys}, matrix array<double>")
     return parts.join(_path_states(summaries, automaton, max(turns_per_part, 2)), ["conv_id", "part"])
