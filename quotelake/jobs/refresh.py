@@ -34,5 +34,5 @@ def refresh_lake(
             run.counts |= extract(spark, lake_root, responses)
         run.counts |= ingest(spark, lake_root, run_time, bronze=bronze, strict=strict).counts
         run.counts |= build_gold(spark, lake_root, incremental=not full)
-        run.counts |= publish_marts(spark, lake_root)
+        run.counts |= publish_marts(spark, lake_root, incremental=not full)
         return run
