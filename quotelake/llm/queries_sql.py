@@ -5,18 +5,23 @@ import string
 _LOWERED = f"translate(coalesce(text, ''), '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
 _NON_SPACE = r"'[^\x20\x09-\x0D]+'"
 _ALPHANUMERIC = r"'[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'"
-_PHRASES = "list_transform(range(len(words) - width + 1), lambda i: array_to_string(words[i + 1:i + width], ' '))"
+
+
+def _words_ahead(table: str, key: str) -> str:
+    """Each ``start`` in the ``words`` of a table's rows, with the ten or fewer words ``ahead`` of it."""
+    return f"""(
+        SELECT *, list(word) OVER (PARTITION BY {key} ORDER BY start ROWS BETWEEN 0 PRECEDING AND 9 FOLLOWING) AS ahead
+        FROM (SELECT * EXCLUDE (words), unnest(words) AS word, unnest(range(len(words))) AS start FROM {table}))"""
+
 
 CONTAMINATION_PER_DOCUMENT = f"""
 WITH docs AS (SELECT doc_id, regexp_extract_all({_LOWERED}, {_ALPHANUMERIC}) AS words FROM documents),
-items AS (SELECT item_id, regexp_extract_all({_LOWERED}, {_ALPHANUMERIC}) AS words, least(len(words), 10) AS width
+items AS (SELECT row_number() OVER () AS item_row, item_id, regexp_extract_all({_LOWERED}, {_ALPHANUMERIC}) AS words,
+                 least(len(words), 10) AS width
           FROM benchmark),
-windows AS (
-    SELECT item_id, width, unnest({_PHRASES}) AS phrase
-    FROM items WHERE width > 0),
-places AS (
-    SELECT doc_id, unnest(range(len(words) - width + 1)) AS start, width, unnest({_PHRASES}) AS phrase
-    FROM docs, (SELECT DISTINCT width FROM windows)),
+windows AS (SELECT item_id, width, ahead AS phrase FROM {_words_ahead("items", "item_row")} WHERE len(ahead) = width),
+places AS (SELECT doc_id, start, width, ahead[1:width] AS phrase
+           FROM {_words_ahead("docs", "doc_id")}, (SELECT DISTINCT width FROM windows)),
 hits AS (
     SELECT doc_id, count(DISTINCT word) AS n_hit, count(DISTINCT item) AS n_items,
            string_agg(DISTINCT item, ',' ORDER BY item) AS items
