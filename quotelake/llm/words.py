@@ -99,6 +99,14 @@ def text_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int = BLOCK_BYTE
     release_memory()
 
 
+def reuse_memory() -> None:
+    """Have large temporary arrays reuse memory instead of faulting in fresh pages, until :func:`release_memory`.
+
+    The GNU allocator maps each large block anew, unless it has seen a still larger one, of under 32 MB, being freed.
+    """
+    np.empty(31 * 2**20, np.uint8)
+
+
 def release_memory() -> None:
     """Hand freed memory back. Workers are reused, and would otherwise keep the most that any task has needed."""
     pa.default_memory_pool().release_unused()
