@@ -28,7 +28,7 @@ def sigmoid(logits: np.ndarray) -> np.ndarray:
 
 def gather(values: np.ndarray, places: np.ndarray) -> np.ndarray:
     """``values[places]`` for places that are known to be in range, in the mode that NumPy runs fastest."""
-    return values.take(places, mode="wrap")
+    return values.take(places, mode="clip")
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
