@@ -84,22 +84,32 @@ class SimilarDocuments:
     links: DataFrame
 
 
-def find_similar(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> SimilarDocuments:
-    """Join all of ``docs`` with themselves."""
+def find_similar(docs: DataFrame, join: JaccardJoin = JaccardJoin(), count_links: bool = False) -> SimilarDocuments:
+    """Join all of ``docs`` with themselves.
+
+    With ``count_links``, the groups also have ``n_links``: exactly how many other documents each one links with, 0 for
+    an empty set. Equal sets are counted without comparing them and no pair leaves its task, but every link between
+    different sets has to be verified, so that work grows with the square of a family of near copies.
+    """
     texts = texts_of(docs)
     members = materialize(_fingerprints(texts, join).dropDuplicates(["doc_id"]))
     same_set = ["fingerprint", "checksum", "size"]
-    firsts = materialize(members.where("size > 0").groupBy(*same_set).agg(F.min("doc_id").alias("first")))
+    classes = members.where("size > 0").groupBy(*same_set)
+    firsts = materialize(classes.agg(F.min("doc_id").alias("first"), F.count("*").alias("n_copies")))
     sets = _ordered_sets(only_documents(texts, _sociable(texts, firsts, join)), join)
-    roots, links = _roots_and_links(sets, join)
+    blocks = _blocks(sets, join)
+    roots, links = _roots_and_links(sets, blocks, join)
     # An empty set stands for itself, so that the second join has no run of null keys.
     copies = members.join(firsts, same_set, "left").withColumn("first", F.coalesce("first", "doc_id"))
-    groups = copies.join(roots.toDF("first", "root"), "first", "left").select(
-        "doc_id",
+    columns = [
         F.col("size").alias("n_shingles"),
         F.coalesce("root", "first").alias("component_id"),
         F.col("first").alias("copy_of"),
-    )
+    ]
+    if count_links:
+        copies = copies.join(_partner_counts(sets, blocks, firsts, join), "first", "left")
+        columns.append((F.zeroifnull(F.col("n_copies") - 1) + F.zeroifnull("n_partners")).alias("n_links"))
+    groups = copies.join(roots.toDF("first", "root"), "first", "left").select("doc_id", *columns)
     return SimilarDocuments(groups, links.drop("label", "root"))
 
 
@@ -188,9 +198,8 @@ def _ordered_sets(texts: DataFrame, join: JaccardJoin) -> DataFrame:
     return materialize(ordered.where(prefix_length > 0).withColumn("prefix", F.slice("shared", 1, prefix_length)))
 
 
-def _roots_and_links(sets: DataFrame, join: JaccardJoin) -> tuple[DataFrame, DataFrame]:
+def _roots_and_links(sets: DataFrame, blocks: DataFrame, join: JaccardJoin) -> tuple[DataFrame, DataFrame]:
     """Each linked document with the smallest id of its group, which itself gets no row; and the links found."""
-    blocks = _blocks(sets, join)
     guests = blocks.select(F.explode(F.array("doc_id", "hub")).alias("doc_id"), F.col("block").alias("tile"))
     within = _search(guests.distinct().withColumn("label", F.col("doc_id")), sets, join)
     roots = connected_components(within.select("label", "root")).toDF("doc_id", "root")
@@ -222,15 +231,18 @@ def _in_blocks(members: DataFrame, keys: list[str], load: Column) -> DataFrame:
     return materialize(members.join(counts, keys).select("doc_id", *keys, block.alias("block")))
 
 
+def _postings(sets: DataFrame, join: JaccardJoin) -> DataFrame:
+    """One row per prefix ``shingle``. Its ``reach`` is the largest possible partner if it is the first in common."""
+    entries = sets.select("*", F.posexplode("prefix").alias("position", "shingle")).drop("shared", "prefix")
+    return entries.withColumn("reach", join.largest_partner("size", "n_shared - position"))
+
+
 def _disputed_postings(sets: DataFrame, join: JaccardJoin) -> DataFrame:
-    """The prefix entries of shingles that several blocks and several groups hold.
+    """The postings of shingles that several blocks and several groups hold.
 
-    ``reach`` is the largest partner that is possible if this shingle is the first in common. ``is_main`` marks the
-    group of the shingle's most typical holder.
+    ``is_main`` marks the group of the shingle's most typical holder.
     """
-    entries = sets.select("*", F.posexplode("prefix").alias("position", "shingle"))
-    reach = join.largest_partner("size", "n_shared - position")
-    postings = entries.withColumn("reach", reach)
+    postings = _postings(sets, join)
     is_disputed = (F.min("label") < F.max("label")) & (F.min("block") < F.max("block"))
     buckets = postings.groupBy("shingle").agg(F.max_by("label", "typicality").alias("main"), is_disputed.alias("open"))
     disputed = postings.join(materialize(buckets.where("open").drop("open")), "shingle")
@@ -263,12 +275,34 @@ def _visits(postings: DataFrame) -> DataFrame:
     return possible.select("doc_id", "label", tile.alias("tile")).distinct()
 
 
+def _partner_counts(sets: DataFrame, blocks: DataFrame, firsts: DataFrame, join: JaccardJoin) -> DataFrame:
+    """For each ``first`` that may have a link, ``n_partners``: the documents with other sets that it links with."""
+
+    def count(tile: pa.Table) -> pa.Table:
+        totals = _indexed(tile, join).partner_weights(tile["side"].to_numpy(), tile["n_copies"].to_numpy())
+        return pa.table({"first": tile["doc_id"], "n_partners": totals})
+
+    members = blocks.join(sets, "doc_id").select("doc_id", "hub", "n_shared")
+    full_blocks = _in_blocks(members, ["hub"], F.col("n_shared") / join.block_shingles)
+    weights = firsts.select(F.col("first").alias("doc_id"), "n_copies")
+    placed = materialize(sets.join(full_blocks, "doc_id").join(weights, "doc_id"))
+    visits = _visits(_postings(placed, join).withColumns({"label": F.col("doc_id"), "is_main": F.lit(False)}))
+    # Two members of a block count only where that block meets itself, so that every pair is counted once.
+    side = F.when(F.col("tile") == F.xxhash64("block", "block"), F.col("doc_id")).otherwise(F.col("block"))
+    filled = visits.join(placed, "doc_id").select("tile", "doc_id", side.alias("side"), "n_copies", "size", "shared")
+    counted = filled.groupBy("tile").applyInArrow(count, "first long, n_partners long")
+    return materialize(counted.groupBy("first").agg(F.sum("n_partners").alias("n_partners")))
+
+
+def _indexed(tile: pa.Table, join: JaccardJoin) -> Tile:
+    return Tile(*from_lists(tile["shared"]), tile["size"].to_numpy(), join.ratio, join.orders)
+
+
 def _search(guests: DataFrame, sets: DataFrame, join: JaccardJoin) -> DataFrame:
     """Search each ``tile`` of ``guests``; return the links that connect its labels."""
 
     def search(tile: pa.Table) -> pa.Table:
-        index = Tile(*from_lists(tile["shared"]), tile["size"].to_numpy(), join.ratio, join.orders)
-        ids = tile["doc_id"].to_numpy()
+        index, ids = _indexed(tile, join), tile["doc_id"].to_numpy()
         links = [(ids[row], ids[other], *rest) for row, other, *rest in index.spanning_links(tile["label"].to_numpy())]
         return pa.Table.from_struct_array(pa.array(links, pa.struct(_LINK)))
 

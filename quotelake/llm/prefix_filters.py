@@ -140,6 +140,16 @@ class Tile:
                     for label, pick in zip(found, picks, strict=True):
                         yield Link(row, linked[pick], similarities[pick], label, labels[first])
 
+    def partner_weights(self, sides: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """For each row, the summed ``weights`` of the rows that it links with and that lie on another side."""
+        totals = np.zeros(len(sides), np.int64)
+        for row in np.flatnonzero(sides < sides.max()).tolist():
+            if len(others := self.candidates(row, sides > sides[row])):
+                linked, _ = self.verified(row, others)
+                totals[row] += weights[linked].sum()
+                totals[linked] += weights[row]
+        return totals
+
     def _suffices(self, overlaps: np.ndarray, row: int, others: np.ndarray) -> np.ndarray:
         unions = self._sizes[row] + self._sizes[others] - overlaps
         return overlaps * self._threshold.denominator >= unions * self._threshold.numerator

@@ -70,6 +70,20 @@ def test_no_link_is_lost_however_families_are_cut_into_blocks(spark, join):
         assert similarity == len(a & b) / len(a | b) >= join.threshold
 
 
+@pytest.mark.parametrize("block_shingles", [500_000, 400], ids=["whole blocks", "small blocks"])
+def test_every_link_is_counted_once_at_both_ends(spark, block_shingles):
+    texts = [None, "", " ", "x", "X", *families(7)]
+    sets, expected = [shingles(text, 3) for text in texts], [0] * len(texts)
+    for (one, a), (other, b) in combinations(enumerate(sets), 2):
+        if a and 5 * len(a & b) >= 4 * len(a | b):
+            expected[one] += 1
+            expected[other] += 1
+    join = JaccardJoin(3, 0.8, block_shingles=block_shingles)
+    groups = find_similar(awkward_documents(spark, texts), join, count_links=True).groups
+    assert expected[:5] == [0, 0, 0, 1, 1] and max(expected) > 20
+    assert rows_of(groups, "doc_id", "n_links") == list(enumerate(expected))
+
+
 def test_odd_texts_and_a_pair_exactly_on_the_threshold(spark):
     distinct = [f"w{number}" for number in range(23)]
     texts = [*ODD_TEXTS, *ODD_TEXTS, "A b", "a\tB ", "a b a", *(" ".join(distinct[:size]) for size in (23, 20, 17))]
