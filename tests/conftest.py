@@ -15,6 +15,7 @@ def spark():
     """A local session in a time zone far from UTC, so that any reliance on the session's zone shows."""
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.default.parallelism": "8",
         "spark.sql.session.timeZone": "Pacific/Auckland",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
