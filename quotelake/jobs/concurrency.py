@@ -7,12 +7,20 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+from quotelake.session import temporary_setting
+
+_EXCLUDED_RULES = "spark.sql.optimizer.excludedRules"
+# This rule evaluates expressions over an in-memory table while planning. Two plans that are built on one DataFrame
+# would then use one JSON parser at once and get each other's rows, whereas every task has its own.
+_EVALUATE_WHILE_PLANNING = "org.apache.spark.sql.catalyst.optimizer.ConvertToLocalRelation"
+
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit all ``actions`` at once, so that each uses the executors the others leave idle; return their results.
 
     They inherit the caller's job group. If one fails, its error is raised only after all have ended.
     """
-    with ThreadPoolExecutor(len(actions)) as pool:
+    excluded = ",".join(filter(None, (spark.conf.get(_EXCLUDED_RULES, None), _EVALUATE_WHILE_PLANNING)))
+    with temporary_setting(spark, _EXCLUDED_RULES, excluded), ThreadPoolExecutor(len(actions)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]

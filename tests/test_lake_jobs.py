@@ -71,6 +71,15 @@ def test_extraction_reports_bad_responses_and_replaces_only_its_days(spark, lake
     ]
 
 
+def test_concurrent_writes_never_give_a_symbol_the_quotes_of_another(spark, lake):
+    closes = sorted((f"S{number}", str(number)) for number in range(5_000))
+    responses = [(int(close), symbol, NOON, payload({"2024-01-01": close})) for symbol, close in closes]
+    feeds = ("a", "b", "c")
+    for feed in feeds:
+        extract(spark, lake.root, table(spark, responses, schemas.RESPONSES), feed)
+    assert rows_of(lake.bronze.read_batches(), "symbol", "raw_close") == sorted(closes * len(feeds))
+
+
 def test_the_parts_of_one_batch_rank_equal(spark, lake):
     for feed, close in {"a": "9", "z": "1"}.items():
         responses = table(spark, [(1, "A", NOON, payload({"2024-01-01": close}))], schemas.RESPONSES)
