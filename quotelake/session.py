@@ -11,6 +11,7 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Quotes compress so well that a megabyte of them is still worth several tasks.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A refresh runs more than the default of 100 generated classes, and an evicted one is compiled anew.
     "spark.sql.codegen.cache.maxEntries": "2000",
