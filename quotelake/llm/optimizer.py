@@ -22,3 +22,26 @@ class Adam:
             mean += (1 - _MOMENTUM) * (gradient - mean)
             square += (1 - _MEMORY) * (gradient**2 - square)
             values -= rate * mean / (np.sqrt(square) + 1e-8)
+
+
+class SparseAdaGrad:
+    """Proximal AdaGrad (Duchi et al., 2011) with a lasso on the length of each row.
+
+    A row's steps are multiplied by its scale and its penalties divided by it. ``ridge`` adds a penalty on the squared
+    length, so many times as strong, which shares weight among rows that explain the same. Updates ``values`` in place.
+    """
+
+    def __init__(self, values: np.ndarray, scales: np.ndarray, ridge: float = 0.0) -> None:
+        self._scales, self._ridge = scales.astype(values.dtype), ridge
+        self.values, self._energies = values, np.ones(len(values), values.dtype)
+
+    def step(self, rows: np.ndarray, gradients: np.ndarray, penalties: np.ndarray, rate: float) -> None:
+        """Move some distinct ``rows`` against their gradients, then shrink each by its penalty, at most to zero."""
+        gradients = gradients.astype(self.values.dtype, order="C")
+        energies = self._energies[rows] + np.einsum("ij,ij->i", gradients, gradients)
+        rates = rate / np.sqrt(energies)
+        moved = self.values.take(rows, axis=0) - (rates * self._scales[rows])[:, None] * gradients
+        lengths = np.sqrt(np.einsum("ij,ij->i", moved, moved))
+        shrinks = rates * penalties.astype(moved.dtype)
+        moved *= (np.maximum(1 - shrinks / (lengths + 1e-12), 0) / (1 + self._ridge * shrinks))[:, None]
+        self.values[rows], self._energies[rows] = moved, energies

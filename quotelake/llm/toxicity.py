@@ -1,21 +1,20 @@
 """Toxicity scores from a factorization machine over hashed terms (Rendle, 2010).
 
-A text's terms are the distinct 64-bit hashes of its words and of their stems. Each term has a weight and a short
+A text's terms are the distinct 32-bit hashes of its words and of their stems. Each term has a weight and a short
 vector, and every pair of terms adds the product of their vectors. The model can thus learn that an insult next to the
 name of a group is toxic while neither is on its own, which no sum of weights can express.
 
-Spark counts the terms of all labelled texts and keeps those that tell the classes apart, together with the commonest
-ones, which may matter only in pairs. The machine is then fitted on a bounded sample of those texts.
+Every term of the fitted texts takes part in the fit, whether or not it tells the classes apart on its own. Lasso
+penalties hold the weights and vectors that explain nothing at exactly zero, so the model stores only the others.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import islice
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.llm.arrays import (
@@ -23,76 +22,86 @@ from quotelake.llm.arrays import (
     distinct_rows,
     from_lists,
     offsets_of,
-    owners,
     row_sums,
     sigmoid,
     take_rows,
     to_lists,
 )
 from quotelake.llm.corpus import bounded_sample, texts_of
-from quotelake.llm.optimizer import Adam
+from quotelake.llm.optimizer import SparseAdaGrad
 from quotelake.llm.sparse_joins import KeyFilter, without_documents
-from quotelake.llm.words import ALPHANUMERIC, Spans, TextBlock, text_blocks
-from quotelake.sources.scratch import cached, materialize_measured, materialized
+from quotelake.llm.words import ALPHANUMERIC, Spans, TextBlock, release_memory, reuse_memory, text_blocks
+from quotelake.sources.scratch import materialize_measured, materialized
 
 TOXIC_FROM = 0.7
 # Nine bytes each. With more labels than this, the labelled texts are shuffled to them instead.
 MAX_BROADCAST_LABELS = 2_000_000
 
-_STEM_BYTES = 4
-_BLOCKS_PER_COUNT = 16
+# Four bytes are too few for the stem of a compound, or of a word with letters beyond ASCII.
+_STEM_BYTES = (4, 6)
+# A parameter moves in proportion to its scale and is penalised in inverse proportion (the adaptive lasso, Zou 2006).
+# A weight's scale grows with its term's own log odds ratio, and a vector's with its number of texts, both judged as if
+# so many ordinary texts had the term too. No scale is zero.
+_PRIOR_TEXTS = 5
+_LEAST_SCALE, _PAIR_SCALE, _FIRST_LENGTH = 0.1, 0.25, 0.03
+_LEANING_POWER, _RIDGE = 3, 2.0
 
 
 @dataclass(frozen=True)
 class ToxicityTraining:
     """The bounds and strengths of training.
 
-    ``max_examples`` bounds the labelled texts on which the machine is fitted. ``max_terms`` bounds the terms that are
-    kept for reaching ``min_evidence``, a G statistic against the label, and ``min_odds_ratio`` in either direction;
-    with enough labels, the faintest leaning would pass the first alone. ``common_terms`` more are kept regardless.
+    ``max_examples`` bounds the labelled texts on which the machine is fitted. The vectors join the weights after half
+    of the ``steps``. A term's penalties grow with the square root of its number of texts, as the slope of a
+    meaningless term does, so rare and common terms need equally strong evidence.
     """
 
     max_examples: int = 50_000
-    max_terms: int = 20_000
-    min_evidence: float = 20.0
-    min_odds_ratio: float = 2.0
-    common_terms: int = 8
     rank: int = 8
     steps: int = 600
     batch_size: int = 512
-    learning_rate: float = 0.1
+    learning_rate: float = 2.0
     weight_penalty: float = 0.02
-    factor_penalty: float = 1.0
+    factor_penalty: float = 0.1
     seed: int = 0
 
 
 @dataclass(frozen=True)
 class FactorizationMachine:
-    """The ``terms`` that the model knows, a ``bias`` of one entry, and each term's ``weights`` and ``factors``."""
+    """A ``bias`` of one entry, and the ``weights`` and ``factors`` of some ``terms``. Those of all others are zero."""
 
     terms: np.ndarray
     bias: np.ndarray
     weights: np.ndarray
     factors: np.ndarray
 
-    def logits(self, present: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    def logits(self, present: np.ndarray, offsets: np.ndarray, sizes: np.ndarray | None = None) -> np.ndarray:
         """The log odds of each text, given the places in ``terms`` of those that it has.
 
         The sum over all pairs takes linear time, as half of a squared sum less a sum of squares. It is divided by the
-        number of terms, so that it grows no faster with the length of a text than the weights do.
+        square root of the number of terms, which ``sizes`` gives if the texts have more than are ``present``.
         """
-        vectors = self.factors[present]
-        pairs = (row_sums(vectors, offsets) ** 2 - row_sums(vectors**2, offsets)).sum(axis=1) / 2
-        return self.bias + row_sums(self.weights[present], offsets) + pairs / np.maximum(np.diff(offsets), 1)
+        sizes = np.diff(offsets) if sizes is None else sizes
+        sums, squares = self._vector_sums(present, offsets)
+        pairs = (_squares(sums) - squares) / 2
+        return self.bias + row_sums(self.weights[present], offsets) + pairs / np.sqrt(np.maximum(sizes, 1))
 
     def gradients(self, present: np.ndarray, offsets: np.ndarray, labels: np.ndarray) -> list[np.ndarray]:
         """The gradient of the mean logistic loss for the bias, the weights and the factors."""
         errors = (sigmoid(self.logits(present, offsets)) - labels) / len(labels)
-        text, vectors = owners(offsets), self.factors[present]
-        pair_errors = errors / np.maximum(np.diff(offsets), 1)
-        pulls = (row_sums(vectors, offsets)[text] - vectors) * pair_errors[text, None]
-        by_term = [np.bincount(present, values, len(self.terms)) for values in (errors[text], *pulls.T)]
-        return [errors.sum(keepdims=True), by_term[0], np.reshape(by_term[1:], self.factors.shape[::-1]).T]
+        sizes = np.diff(offsets)
+        pair_errors = errors / np.sqrt(np.maximum(sizes, 1))
+        pulls = self._vector_sums(present, offsets)[0] * pair_errors[:, None]
+        by_text = (errors, pair_errors, *pulls.T)
+        by_term = np.stack([np.bincount(present, values.repeat(sizes), len(self.terms)) for values in by_text])
+        return [errors.sum(keepdims=True), by_term[0], (by_term[2:] - by_term[1] * self.factors.T).T]
+
+    def _vector_sums(self, present: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each text's sum of vectors and of their squared lengths. Most vectors are zero and need no adding."""
+        squares = _squares(self.factors)
+        places = np.flatnonzero((squares > 0)[present])
+        present, offsets = present[places], np.searchsorted(places, offsets)
+        return row_sums(self.factors.take(present, axis=0), offsets), row_sums(squares[present], offsets)
 
 
 def train_toxicity(
@@ -111,19 +120,22 @@ def train_toxicity(
         labelled = KeyFilter.of(verdicts, "doc_id", seen["rows"]).possible(texts_of(docs), "doc_id")
         labelled = labelled.join(verdicts, "doc_id")
     with materialized(labelled) as examples:
-        n_examples, n_toxic = examples.agg(F.count("*"), F.count_if("toxic")).first()
-        terms = _telling_terms(examples, n_toxic, n_examples - n_toxic, training)
-        sample = bounded_sample(_encoded(examples, terms), training.max_examples, n_examples).toArrow()
-    return _fit(terms, *from_lists(sample["present"]), sample["toxic"].to_numpy(), training)
+        sample = bounded_sample(_encoded(examples), training.max_examples, examples.count()).toArrow()
+    sample = sample.combine_chunks()
+    release_memory()
+    return _fit(*from_lists(sample["terms"]), sample["toxic"].to_numpy(), training)
 
 
 def toxicity_scores(docs: DataFrame, model: FactorizationMachine) -> DataFrame:
     """For each row, the ``score`` of its whole text, from 0 to 1. An empty text gets the score of the bias."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = pd.Index(model.terms)
+        stored = pd.Index(model.terms)
         for block in text_blocks(batches):
-            scores = sigmoid(model.logits(*_known_terms(block, known)))
+            terms, offsets = _terms(block)
+            places = stored.get_indexer(terms)
+            present = places[places >= 0], offsets_of(row_sums(places >= 0, offsets))
+            scores = sigmoid(model.logits(*present, np.diff(offsets)))
             yield pa.record_batch({"doc_id": block.rows["doc_id"], "score": scores})
 
     return texts_of(docs).mapInArrow(score, "doc_id long, score double")
@@ -134,83 +146,69 @@ def drop_toxic(docs: DataFrame, model: FactorizationMachine, toxic_from: float =
     return without_documents(docs, toxicity_scores(docs, model).where(F.col("score") >= toxic_from))
 
 
-def _terms(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of each word and of its stem, as ragged rows with repeats."""
-    words, lowered = block.words(ALPHANUMERIC), block.lower()
-    stems = Spans(words.starts, np.minimum(words.ends, words.starts + _STEM_BYTES), words.offsets)
-    hashes = np.column_stack((lowered.hashes(words), lowered.hashes(stems) + GOLDEN))
-    return hashes.ravel().view(np.int64), 2 * words.offsets
-
-
-def _known_terms(block: TextBlock, known: pd.Index) -> tuple[np.ndarray, np.ndarray]:
-    """The places in ``known`` of each text's distinct terms."""
-    terms, offsets = _terms(block)
-    places = known.get_indexer(terms).astype(np.int32)
-    return distinct_rows(places[places >= 0], offsets_of(row_sums(places >= 0, offsets)))
-
-
-def _encoded(examples: DataFrame, terms: np.ndarray) -> DataFrame:
-    """Each example with the places in ``terms`` that are ``present`` instead of its text."""
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = pd.Index(terms)
-        for block in text_blocks(batches):
-            present, offsets = _known_terms(block, known)
-            yield block.rows.select(["doc_id", "toxic"]).append_column("present", to_lists(present, offsets))
-
-    return examples.mapInArrow(encode, "doc_id long, toxic boolean, present array<int>")
-
+def _logit(shares: np.ndarray) -> np.ndarray:
+    return np.log(shares / (1 - shares))
 
-def _telling_terms(examples: DataFrame, n_toxic: int, n_clean: int, training: ToxicityTraining) -> np.ndarray:
-    """The sorted terms that the model gets, chosen on all labelled texts."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def occurrences(block: TextBlock) -> pa.RecordBatch:
-            terms, offsets = distinct_rows(*_terms(block))
-            return pa.record_batch({"term": terms, "toxic": block.rows["toxic"].take(owners(offsets))})
+def _squares(vectors: np.ndarray) -> np.ndarray:
+    return np.einsum("ij,ij->i", vectors, vectors)
 
-        listed = map(occurrences, text_blocks(batches))
-        while some := list(islice(listed, _BLOCKS_PER_COUNT)):
-            grouped = pa.Table.from_batches(some).group_by(["term", "toxic"], use_threads=False)
-            yield from grouped.aggregate([([], "count_all")]).select(["term", "toxic", "count_all"]).to_batches()
 
-    counts = examples.mapInArrow(count, "term long, toxic boolean, count_all long").groupBy("term")
-    counts = counts.agg(
-        F.sum("count_all").alias("texts"), F.sum(F.col("count_all") * F.col("toxic").cast("int")).alias("toxic")
-    )
-    with cached(counts.where("texts > 1")) as repeated:
-        toxic, clean = F.col("toxic").cast("double"), (F.col("texts") - F.col("toxic")).cast("double")
-        evidence = _g_statistic(toxic, clean, n_toxic, n_clean)
-        odds = toxic * (n_clean - clean), clean * (n_toxic - toxic)
-        is_strong = F.greatest(*odds) >= training.min_odds_ratio * F.least(*odds)
-        telling = repeated.where((evidence >= training.min_evidence) & is_strong).orderBy(evidence.desc(), "term")
-        common = repeated.orderBy(F.desc("texts"), "term")
-        chosen = telling.limit(training.max_terms).union(common.limit(training.common_terms))
-        return np.unique(chosen.select("term").toArrow()["term"].to_numpy())
+def _terms(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct hashes of each text's words and of their stems, as ragged rows."""
+    words, lowered = block.words(ALPHANUMERIC), block.lower()
+    stems = (Spans(words.starts, np.minimum(words.ends, words.starts + size), words.offsets) for size in _STEM_BYTES)
+    hashes = [lowered.hashes(words), *(lowered.hashes(spans) + GOLDEN for spans in stems)]
+    terms = np.column_stack([column.astype(np.int32) for column in hashes])
+    return distinct_rows(terms.ravel(), len(hashes) * words.offsets)
 
 
-def _g_statistic(toxic: Column, clean: Column, n_toxic: int, n_clean: int) -> Column:
-    """The likelihood-ratio statistic of the table of texts with and without a term, by label."""
+def _encoded(examples: DataFrame) -> DataFrame:
+    """Each example with its ``terms`` instead of its text."""
 
-    def log_likelihood(ones: Column, zeros: Column) -> Column:
-        return sum(F.when(count > 0, count * F.log(count / (ones + zeros))).otherwise(0.0) for count in (ones, zeros))
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in text_blocks(batches):
+            yield block.rows.select(["doc_id", "toxic"]).append_column("terms", to_lists(*_terms(block)))
 
-    split = log_likelihood(toxic, clean) + log_likelihood(n_toxic - toxic, n_clean - clean)
-    return 2 * (split - log_likelihood(F.lit(n_toxic), F.lit(n_clean)))
+    return examples.mapInArrow(encode, "doc_id long, toxic boolean, terms array<int>")
 
 
 def _fit(
-    terms: np.ndarray, present: np.ndarray, offsets: np.ndarray, labels: np.ndarray, training: ToxicityTraining
+    hashes: np.ndarray, offsets: np.ndarray, labels: np.ndarray, training: ToxicityTraining
 ) -> FactorizationMachine:
-    """Mini-batch descent. The penalties weigh against the summed loss, so they fade as examples are added."""
+    """Mini-batch descent on the summed loss. The weights go first, so that pairs explain only what they cannot."""
+    reuse_memory()
     random = np.random.default_rng(training.seed)
-    prior = np.log([(labels.sum() + 1) / (len(labels) - labels.sum() + 1)])
-    model = FactorizationMachine(terms, prior, np.zeros(len(terms)), random.normal(0, 0.1, (len(terms), training.rank)))
-    optimizer = Adam([model.bias, model.weights, model.factors], training.learning_rate, training.steps)
-    for _ in range(training.steps if len(labels) else 0):
-        batch = random.choice(len(labels), min(training.batch_size, len(labels)), replace=False)
-        places, batch_offsets = take_rows(offsets, batch)
-        bias, weights, factors = model.gradients(present[places], batch_offsets, labels[batch])
-        weights = weights + training.weight_penalty / len(labels) * np.sign(model.weights)
-        optimizer.step([bias, weights, factors + training.factor_penalty / len(labels) * model.factors])
-    return model
+    terms, counts = np.unique(hashes, return_counts=True)
+    batches = []
+    for texts in np.array_split(random.permutation(len(labels)), max(-(-len(labels) // training.batch_size), 1)):
+        places, batch_offsets = take_rows(offsets, texts)
+        seen, present = np.unique(hashes[places], return_inverse=True)
+        batches.append((terms.searchsorted(seen).astype(np.int32), present.astype(np.int32), batch_offsets, texts))
+    prior = (labels.sum() + 1) / (len(labels) + 2)
+    toxic = np.bincount(terms.searchsorted(np.sort(hashes[labels.repeat(np.diff(offsets))])), minlength=len(terms))
+    leanings = _logit((toxic + _PRIOR_TEXTS * prior) / (counts + _PRIOR_TEXTS)) - _logit(prior)
+    weight_scales, factor_scales = _LEAST_SCALE + np.abs(leanings) ** _LEANING_POWER / 4, counts / (counts + _PRIOR_TEXTS)
+    bias = SparseAdaGrad(np.array([[_logit(prior)]]), np.ones(1))
+    weights = SparseAdaGrad(np.zeros((len(terms), 1)), weight_scales, _RIDGE)
+    factors = SparseAdaGrad(random.standard_normal((len(terms), training.rank), "f4"), _PAIR_SCALE * factor_scales)
+    factors.values *= _FIRST_LENGTH * factor_scales[:, None]
+    half = max(training.steps // 2, len(batches))
+    for step in range(-half, half) if len(labels) else ():
+        rows, present, batch_offsets, batch = batches[step % len(batches)]
+        rows, present, progress = rows.astype(np.intp), present.astype(np.intp), step / half
+        vectors = factors.values.take(rows, axis=0) if step >= 0 else np.zeros((len(rows), 0))
+        part = FactorizationMachine(terms[rows], bias.values[0], weights.values.take(rows), vectors)
+        slopes = [len(batch) * mean for mean in part.gradients(present, batch_offsets, labels[batch])]
+
+        # A batch bears the share of a term's penalty that it has of the term's texts.
+        shares = np.bincount(present) / np.sqrt(counts[rows])
+        rate = training.learning_rate * min(1, 2 * (1 - progress))
+        bias.step(np.array([0]), slopes[0][:, None], np.zeros(1), rate)
+        weights.step(rows, slopes[1][:, None], training.weight_penalty * shares, rate)
+        if step >= 0:
+            # Small vectors have small slopes, and the full penalty would end them before any pair is found.
+            penalty = training.factor_penalty * min(1, 3 * progress) ** 2
+            factors.step(rows, slopes[2], penalty * shares, rate)
+    nonzero = weights.values.any(axis=1) | factors.values.any(axis=1)
+    return FactorizationMachine(terms[nonzero], bias.values[0], weights.values[nonzero, 0], factors.values[nonzero])

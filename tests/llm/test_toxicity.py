@@ -44,6 +44,28 @@ def test_pairs_are_learned_that_no_sum_of_weights_can_express(spark):
     assert held_out_accuracy(ToxicityTraining(rank=0)) < 0.8
 
 
+def test_pairs_are_learned_among_commoner_words(spark):
+    draw = random.Random(1)
+    pairs = [(draw.randrange(2), draw.randrange(2)) for _ in range(600)]
+    texts = [
+        f"{('zorg', 'quix')[a]} the of and to in is it for on as {prose(seed, 15)} {('wumps', 'fyps')[b]}"
+        for seed, (a, b) in enumerate(pairs)
+    ]
+    truth = np.array([a == b for a, b in pairs])
+    docs, labels = documents(spark, texts), labels_of(spark, enumerate(truth[:400].astype(int).tolist()))
+    scores = rows_of(toxicity_scores(docs.where("doc_id >= 400"), train_toxicity(docs, labels)))
+    assert np.mean((np.array(scores)[:, 1] >= 0.5) == truth[400:]) > 0.98
+
+
+def test_rare_insults_of_a_minority_language_are_learned(spark):
+    rare = ["þwügh", "çöxjy", "ghyçp", "jüwþø", "øxçuh"]
+    insults = ["zorg"] * 40 + rare * 3 + [""] * 345
+    docs = documents(spark, [f"{prose(seed, 30)} {insult}" for seed, insult in enumerate(insults)])
+    model = train_toxicity(docs, labels_of(spark, enumerate(int(bool(insult)) for insult in insults)))
+    unseen = documents(spark, [f"{prose(900 + seed, 30)} {insult}" for seed, insult in enumerate(rare + [""] * 20)])
+    assert rows_of(drop_toxic(unseen, model), "doc_id") == [(doc_id,) for doc_id in range(5, 25)]
+
+
 def test_gradients_match_finite_differences():
     normal = np.random.default_rng(0).normal
     model = FactorizationMachine(np.arange(4), normal(size=1), normal(size=4), normal(size=(4, 2)))
