@@ -6,10 +6,18 @@ name of a group is toxic while neither is on its own, which no sum of weights ca
 
 Every term of the fitted texts takes part in the fit, whether or not it tells the classes apart on its own. Lasso
 penalties hold the weights and vectors that explain nothing at exactly zero, so the model stores only the others.
+
+Spark builds the mini-batches. The descent holds the parameters and one mini-batch in memory, never all the texts.
 """
 
+import io
+import math
+import tempfile
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
+from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -17,16 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.llm.arrays import (
-    GOLDEN,
-    distinct_rows,
-    from_lists,
-    offsets_of,
-    row_sums,
-    sigmoid,
-    take_rows,
-    to_lists,
-)
+from quotelake.llm.arrays import GOLDEN, distinct_rows, from_lists, offsets_of, row_sums, sigmoid, to_lists
 from quotelake.llm.corpus import bounded_sample, texts_of
 from quotelake.llm.optimizer import SparseAdaGrad
 from quotelake.llm.sparse_joins import KeyFilter, without_documents
@@ -45,6 +44,7 @@ _STEM_BYTES = (4, 6)
 _PRIOR_TEXTS = 5
 _LEAST_SCALE, _PAIR_SCALE, _FIRST_LENGTH = 0.1, 0.25, 0.03
 _LEANING_POWER, _RIDGE = 3, 2.0
+_BATCHES_PER_FETCH = 3
 
 
 @dataclass(frozen=True)
@@ -104,6 +104,28 @@ class FactorizationMachine:
         return row_sums(self.factors.take(present, axis=0), offsets), row_sums(squares[present], offsets)
 
 
+class _Batch(NamedTuple):
+    """Some texts: their sorted distinct ``terms``, the places among those that each text has, and their labels."""
+
+    terms: np.ndarray
+    present: np.ndarray
+    offsets: np.ndarray
+    labels: np.ndarray
+
+    def packed(self) -> bytes:
+        """The content of a file that :meth:`read` takes."""
+        content = io.BytesIO()
+        for values in self:
+            np.save(content, values)
+        return content.getvalue()
+
+    @classmethod
+    def read(cls, path: Path) -> "_Batch":
+        """The batch in a file."""
+        with path.open("rb") as content:
+            return cls(*(np.load(content) for _ in cls._fields))
+
+
 def train_toxicity(
     docs: DataFrame, labels: DataFrame, training: ToxicityTraining = ToxicityTraining()
 ) -> FactorizationMachine:
@@ -119,11 +141,13 @@ def train_toxicity(
     else:
         labelled = KeyFilter.of(verdicts, "doc_id", seen["rows"]).possible(texts_of(docs), "doc_id")
         labelled = labelled.join(verdicts, "doc_id")
-    with materialized(labelled) as examples:
-        sample = bounded_sample(_encoded(examples), training.max_examples, examples.count()).toArrow()
-    sample = sample.combine_chunks()
-    release_memory()
-    return _fit(*from_lists(sample["terms"]), sample["toxic"].to_numpy(), training)
+    random = np.random.default_rng(training.seed)
+    with (
+        materialized(labelled.withColumn("row", F.monotonically_increasing_id())) as examples,
+        _spooled(_mini_batches(examples, training, random)) as batches,
+    ):
+        release_memory()
+        return _fit(batches, training, random)
 
 
 def toxicity_scores(docs: DataFrame, model: FactorizationMachine) -> DataFrame:
@@ -168,25 +192,61 @@ def _encoded(examples: DataFrame) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
-            yield block.rows.select(["doc_id", "toxic"]).append_column("terms", to_lists(*_terms(block)))
-
-    return examples.mapInArrow(encode, "doc_id long, toxic boolean, terms array<int>")
-
-
-def _fit(
-    hashes: np.ndarray, offsets: np.ndarray, labels: np.ndarray, training: ToxicityTraining
-) -> FactorizationMachine:
+            yield block.rows.select(["batch", "place", "toxic"]).append_column("terms", to_lists(*_terms(block)))
+
+    return examples.mapInArrow(encode, "batch long, place long, toxic boolean, terms array<int>")
+
+
+def _mini_batches(examples: DataFrame, training: ToxicityTraining, random: np.random.Generator) -> DataFrame:
+    """Deal the examples out at random, by their ``row`` numbers: one row per ``batch``, with its packed ``content``."""
+    chosen = bounded_sample(examples.select("doc_id", "row"), training.max_examples, examples.count())
+    rows = random.permutation(chosen.toArrow()["row"].to_numpy().copy())
+    sizes = [len(some) for some in np.array_split(rows, max(math.ceil(len(rows) / training.batch_size), 1))]
+    seats = pa.table({"row": rows, "batch": np.arange(len(sizes)).repeat(sizes), "place": np.arange(len(rows))})
+
+    def pack(texts: pa.Table) -> pa.Table:
+        texts = texts.sort_by("place")
+        hashes, offsets = from_lists(texts["terms"])
+        terms, present = np.unique(hashes, return_inverse=True)
+        batch = _Batch(terms, present.astype(np.int32), offsets, texts["toxic"].to_numpy())
+        return pa.table({"batch": texts["batch"][:1], "content": [batch.packed()]})
+
+    dealt = _encoded(examples.join(F.broadcast(examples.sparkSession.createDataFrame(seats)), "row"))
+    dealt = dealt.repartition(math.ceil(len(sizes) / _BATCHES_PER_FETCH), "batch")
+    return dealt.groupBy("batch").applyInArrow(pack, "batch long, content binary")
+
+
+@contextmanager
+def _spooled(batches: DataFrame) -> Iterator[list[Path]]:
+    """The batches in order, as temporary files. They are fetched a few at a time, and only once for all passes."""
+    with tempfile.TemporaryDirectory() as folder:
+        paths = {}
+        for number, content in batches.toLocalIterator(prefetchPartitions=True):
+            paths[number] = Path(folder, str(number))
+            paths[number].write_bytes(content)
+        yield [paths[number] for number in sorted(paths)]
+
+
+def _term_counts(batches: list[Path]) -> tuple[np.ndarray, np.ndarray, np.ndarray, float]:
+    """All terms in order, how many texts and how many toxic ones have each, and the smoothed share of toxic texts."""
+    terms = np.zeros(0, np.int32)
+    for batch in map(_Batch.read, batches):
+        terms = np.append(terms, batch.terms)
+        terms = distinct_rows(terms, np.array([0, len(terms)]))[0]
+    counts, toxic = np.zeros((2, len(terms)), np.int64)
+    classes = np.ones(2, np.int64)
+    for seen, present, offsets, labels in map(_Batch.read, batches):
+        rows = terms.searchsorted(seen)
+        counts[rows] += np.bincount(present)
+        toxic[rows] += np.bincount(present[labels.repeat(np.diff(offsets))], minlength=len(rows))
+        classes += np.bincount(labels, minlength=2)
+    return terms, counts, toxic, classes[1] / classes.sum()
+
+
+def _fit(batches: list[Path], training: ToxicityTraining, random: np.random.Generator) -> FactorizationMachine:
     """Mini-batch descent on the summed loss. The weights go first, so that pairs explain only what they cannot."""
     reuse_memory()
-    random = np.random.default_rng(training.seed)
-    terms, counts = np.unique(hashes, return_counts=True)
-    batches = []
-    for texts in np.array_split(random.permutation(len(labels)), max(-(-len(labels) // training.batch_size), 1)):
-        places, batch_offsets = take_rows(offsets, texts)
-        seen, present = np.unique(hashes[places], return_inverse=True)
-        batches.append((terms.searchsorted(seen).astype(np.int32), present.astype(np.int32), batch_offsets, texts))
-    prior = (labels.sum() + 1) / (len(labels) + 2)
-    toxic = np.bincount(terms.searchsorted(np.sort(hashes[labels.repeat(np.diff(offsets))])), minlength=len(terms))
+    terms, counts, toxic, prior = _term_counts(batches)
     leanings = _logit((toxic + _PRIOR_TEXTS * prior) / (counts + _PRIOR_TEXTS)) - _logit(prior)
     weight_scales, factor_scales = _LEAST_SCALE + np.abs(leanings) ** _LEANING_POWER / 4, counts / (counts + _PRIOR_TEXTS)
     bias = SparseAdaGrad(np.array([[_logit(prior)]]), np.ones(1))
@@ -194,12 +254,12 @@ def _fit(
     factors = SparseAdaGrad(random.standard_normal((len(terms), training.rank), "f4"), _PAIR_SCALE * factor_scales)
     factors.values *= _FIRST_LENGTH * factor_scales[:, None]
     half = max(training.steps // 2, len(batches))
-    for step in range(-half, half) if len(labels) else ():
-        rows, present, batch_offsets, batch = batches[step % len(batches)]
-        rows, present, progress = rows.astype(np.intp), present.astype(np.intp), step / half
+    for step in range(-half, half) if batches else ():
+        seen, present, offsets, labels = _Batch.read(batches[step % len(batches)])
+        rows, present, progress = terms.searchsorted(seen), present.astype(np.intp), step / half
         vectors = factors.values.take(rows, axis=0) if step >= 0 else np.zeros((len(rows), 0))
-        part = FactorizationMachine(terms[rows], bias.values[0], weights.values.take(rows), vectors)
-        slopes = [len(batch) * mean for mean in part.gradients(present, batch_offsets, labels[batch])]
+        part = FactorizationMachine(seen, bias.values[0], weights.values.take(rows), vectors)
+        slopes = [len(labels) * mean for mean in part.gradients(present, offsets, labels)]
 
         # A batch bears the share of a term's penalty that it has of the term's texts.
         shares = np.bincount(present) / np.sqrt(counts[rows])

@@ -1,6 +1,7 @@
 """The factorization machine on held-out labels. The insults and groups here are made-up words."""
 
 import random
+import tracemalloc
 from dataclasses import replace
 
 import numpy as np
@@ -93,3 +94,20 @@ def test_one_insult_at_the_end_of_a_long_text_is_enough_and_odd_rows_stay(spark,
 def test_without_labels_every_text_scores_a_half(spark):
     docs = documents(spark, ODD_TEXTS)
     assert rows_of(toxicity_scores(docs, train_toxicity(docs, labels_of(spark, []))), "score") == [(0.5,)] * 8
+
+
+def test_training_never_holds_the_terms_of_all_texts_in_memory(spark, monkeypatch):
+    # This hint to the allocator touches no memory, but would be traced.
+    monkeypatch.setattr(toxicity, "reuse_memory", lambda: None)
+    n_texts, n_words = 4_000, 300
+    words = F.lit(" ".join(f"w{number}" for number in range(n_words)))
+    docs = spark.range(n_texts).select(F.col("id").alias("doc_id"), (F.col("id") % 5 == 0).cast("int").alias("toxic"))
+    docs = docs.withColumn("text", F.concat(words, F.repeat(F.lit(" zorg"), "toxic")))
+    tracemalloc.start()
+    try:
+        model = train_toxicity(docs, docs, ToxicityTraining(steps=100, batch_size=80))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 4 * 2 * n_words * n_texts
+    assert rows_of(drop_toxic(docs.where("doc_id < 6"), model), "doc_id") == [(1,), (2,), (3,), (4,)]
