@@ -3,6 +3,9 @@
 A signature bit tells on which side of one hyperplane a vector lies, so two vectors differ in a share
 of their bits equal to their angle over pi. Vectors meet only if they agree on a whole band of bits,
 pass on only if their signatures are close, and are then compared exactly.
+
+Each band costs a shuffled row per vector, and a meeting only a few bit operations within a task. Bands are
+therefore short, so that few of them are needed.
 """
 
 import math
@@ -13,17 +16,21 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.analytics.pairs import tiled_join
+from quotelake.analytics.pairs import in_tiles, tile_pairs
 from quotelake.analytics.vectors import dense_blocks
 from quotelake.functions.evaluation import with_computed
 from quotelake.functions.measures import array_sum
-from quotelake.sources.scratch import materialize, materialize_measured
+from quotelake.sources.scratch import materialize_measured
 
-# How many unrelated vectors a vector may expect to meet in one band.
-CHANCE_MEETINGS = 0.5
+# How many unrelated vectors a vector may expect to meet in one band. It shapes the work, not the chance of a miss.
+CHANCE_MEETINGS = 256
 
 _WORDS = 16
 _BITS = 64 * _WORDS
+# So many words of two signatures already tell most unrelated vectors apart.
+_FIRST_WORDS = 4
+# Whole tiles go to Python in packs of about this many rows.
+_PACK_ROWS, _PACKS_PER_TASK = 10_000, 25
 _SEED = 20_240_506
 # The background agreement is measured on about this many vectors. It shapes the work, not the chance of a miss.
 _SAMPLE_VECTORS = 1_000
@@ -74,50 +81,75 @@ def band_width(signed: DataFrame, vectors: int, differing_share: float) -> int:
     signs = 2 * np.unpackbits(words.view(np.uint8)).reshape(-1, _BITS).astype(np.float32) - 1
     distances = ((_BITS - signs @ signs.T) / 2)[np.triu_indices(len(signs), 1)].astype(np.int64)
     unrelated, pairs = np.unique(distances[distances > _max_distance(differing_share)], return_counts=True)
-    width = 8
+    width = 1
     while vectors * (pairs @ (1 - unrelated / _BITS) ** width) > CHANCE_MEETINGS * len(distances):
         width += 1
     return width
 
 
 def band_members(signed: DataFrame, masks: Column) -> DataFrame:
-    """Each vector's ``bucket`` in each ``band``."""
+    """Each vector's ``signature`` with its ``bucket`` in each ``band``."""
     masked = ", ".join(f"signature[{word}] & mask[{word}]" for word in range(_WORDS))
     banded = signed.select("id", "signature", F.posexplode(masks).alias("band", "mask"))
-    return banded.selectExpr("id", "band", f"xxhash64(band, {masked}) AS bucket")
+    return banded.selectExpr("id", "signature", "band", f"xxhash64(band, {masked}) AS bucket")
 
 
 def band_masks(width: int, count: int) -> Column:
     """So many random signature masks of ``width`` bits, as a constant."""
+    return F.from_json(F.lit(str(_masks(width, count).view(np.int64).tolist())), "array<array<bigint>>")
+
+
+def _masks(width: int, count: int) -> np.ndarray:
     chosen = np.tile(np.arange(_BITS) < width, (count, 1))
-    masks = np.packbits(np.random.default_rng(_SEED).permuted(chosen, axis=1), axis=1).view(np.int64)
-    return F.from_json(F.lit(str(masks.tolist())), "array<array<bigint>>")
+    return np.packbits(np.random.default_rng(_SEED).permuted(chosen, axis=1), axis=1).view(np.uint64)
 
 
 def _candidates(signed: DataFrame, vectors: int, differing_share: float, miss_rate: float) -> DataFrame:
     """The pairs that agree on some band and differ in few enough bits overall, each from its first such band."""
     width = band_width(signed, vectors, differing_share)
-    masks = band_masks(width, math.ceil(-math.log(miss_rate) / (1 - differing_share) ** width))
-    members = band_members(signed, masks)
-    # Most buckets hold one vector. Only the members of the others have their signatures shuffled.
-    shared = materialize(members.groupBy("bucket").count().where("count > 1"))
-    sized = members.join(shared, "bucket").withColumns({"left_rows": F.col("count"), "right_rows": F.col("count")})
-    side = sized.drop("count").join(signed.select("id", "signature"), "id")
-
-    differences = [F.expr(f"a.signature[{word}] ^ b.signature[{word}]") for word in range(_WORDS)]
-    close = F.expr("a.id < b.id") & (sum(map(F.bit_count, differences)) <= _max_distance(differing_share))
-    met = tiled_join(side, side, "id", close).select("a.id", "b.id", "a.band", F.array(*differences))
-
-    def agrees_on(mask: Column) -> Column:
-        return F.forall(F.zip_with("differences", mask, lambda bits, own: bits.bitwiseAND(own)), lambda bits: bits == 0)
-
-    first_met = met.toDF("id_a", "id_b", "band", "differences").where(~F.exists(F.slice(masks, 1, "band"), agrees_on))
-    return first_met.select("id_a", "id_b")
-
-
-def _max_distance(differing_share: float) -> float:
-    """The number of differing bits that a pair at the threshold as good as never exceeds."""
-    expected = _BITS * differing_share
+    count = math.ceil(-math.log(miss_rate) / (1 - differing_share) ** width)
+    masks = _masks(width, count)
+
+    def compare(pack: pa.Table) -> pa.Table:
+        pack = pack.sort_by([("tile", "ascending"), ("side", "ascending")])
+        signatures = pack["signature"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(-1, _WORDS)
+        first_words, bands, found = signatures.T[:_FIRST_WORDS].copy(), pack["band"].to_numpy(), []
+        for a, b in tile_pairs(pack["tile"].to_numpy(), pack["side"].to_numpy()):
+            distances = np.zeros(len(a), np.uint16)
+            for word in first_words:
+                distances += np.bitwise_count(word.take(a, mode="clip") ^ word.take(b, mode="clip"))
+            kept = np.flatnonzero(distances <= _max_distance(differing_share, 64 * _FIRST_WORDS))
+            differences = signatures[a[kept]] ^ signatures[b[kept]]
+            close = np.bitwise_count(differences).sum(axis=1) <= _max_distance(differing_share)
+            kept = kept[close]
+            kept = kept[_first_met(differences[close], bands[a[kept]], masks)]
+            found.append((a[kept], b[kept]))
+        return pa.table([pack["id"].take(places) for places in np.concatenate(found, axis=1)], ["a", "b"])
+
+    packs = max(math.ceil(vectors * count / _PACK_ROWS), 1)
+    # Tiles are small in bytes and large in work; a fixed task count keeps Spark from merging them.
+    tasks = max(signed.sparkSession.sparkContext.defaultParallelism, math.ceil(packs / _PACKS_PER_TASK))
+    tiles = in_tiles(band_members(signed, band_masks(width, count)), "id").drop("bucket")
+    dealt = tiles.withColumn("pack", F.pmod("tile", F.lit(packs))).repartition(tasks, "pack")
+    met = dealt.groupBy("pack").applyInArrow(compare, signed.selectExpr("id AS a", "id AS b").schema)
+    return met.select(F.least("a", "b").alias("id_a"), F.greatest("a", "b").alias("id_b"))
+
+
+def _first_met(differences: np.ndarray, bands: np.ndarray, masks: np.ndarray) -> np.ndarray:
+    """Whether each pair, with these differing bits, agrees on no band before the one in which it has met."""
+    is_first, undecided = np.ones(len(bands), bool), np.arange(len(bands))
+    for band, mask in enumerate(masks):
+        undecided = undecided[bands[undecided] > band]
+        if not len(undecided):
+            break
+        is_first[undecided] = (differences[undecided] & mask).any(axis=1)
+        undecided = undecided[is_first[undecided]]
+    return is_first
+
+
+def _max_distance(differing_share: float, bits: int = _BITS) -> float:
+    """The number of differing bits, among so many, that a pair at the threshold as good as never exceeds."""
+    expected = bits * differing_share
     return expected + 5 * math.sqrt(expected)
 
 

@@ -1,11 +1,18 @@
 """Pairs from shared buckets, without a large bucket landing in one task."""
 
+from collections.abc import Iterator
+
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quotelake.sources.scratch import materialize
+
 # A tile compares at most about this many rows of a bucket with as many others.
 TILE_ROWS = 1_000
 
+_PAIRS_AT_ONCE = 2**14
+
 
 def tiled_join(left: DataFrame, right: DataFrame, member: str, condition: Column) -> DataFrame:
     """Join two sides, aliased ``a`` and ``b``, on ``bucket`` and keep the pairs that meet ``condition``.
@@ -30,3 +37,27 @@ def tiled_join(left: DataFrame, right: DataFrame, member: str, condition: Column
     same_tile = F.expr("a.bucket = b.bucket AND a.left_tile = b.left_tile AND a.right_tile = b.right_tile")
     a, b = spread(left, "left", "right").alias("a"), spread(right, "right", "left").alias("b")
     return a.join(b, same_tile & condition)
+
+
+def in_tiles(members: DataFrame, member: str) -> DataFrame:
+    """Copy the rows of each ``bucket`` so that each pair of them meets in exactly one ``tile``.
+
+    A crowded bucket is cut into blocks by the column ``member``. A tile holds one block, on ``side`` 0, or
+    two, on sides -1 and 1.
+    """
+    crowded = materialize(members.groupBy("bucket").count().where(F.col("count") > TILE_ROWS))
+    blocks = F.coalesce(F.ceil(F.col("count") / TILE_ROWS), F.lit(1))
+    copied = members.join(crowded, "bucket", "left").withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    own, other = F.pmod(F.xxhash64(member), blocks), F.col("other")
+    tile = F.xxhash64("bucket", F.least(own, other), F.greatest(own, other))
+    return copied.select(*members.columns, tile.alias("tile"), F.signum(own - other).cast("tinyint").alias("side"))
+
+
+def tile_pairs(tiles: np.ndarray, sides: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The places of the pairs that meet in some whole tiles, sorted by tile and side, a bounded number at a time."""
+    rows, ends, rights = np.arange(len(tiles)), tiles.searchsorted(tiles, "right"), np.cumsum(sides > 0)
+    # A row's partners are the last so many rows of its tile.
+    partners = np.where(sides == 0, ends - rows - 1, (rights[ends - 1] - rights) * (sides < 0))
+    for some in np.split(rows, np.flatnonzero(np.diff(partners.cumsum() // _PAIRS_AT_ONCE)) + 1):
+        counts = partners[some]
+        yield some.repeat(counts), np.arange(counts.sum()) + (ends[some] - counts.cumsum()).repeat(counts)

@@ -87,6 +87,19 @@ def test_chance_meetings_per_band_do_not_grow_with_a_correlated_market(spark, sy
     assert 0.4 < meetings / (symbols * bands * hyperplanes.CHANCE_MEETINGS) < 1.3
 
 
+def test_a_large_market_is_searched_in_few_bands_without_losing_pairs(spark, monkeypatch):
+    band_masks, counts = hyperplanes.band_masks, []
+    monkeypatch.setattr(hyperplanes, "band_masks", lambda width, n: counts.append(n) or band_masks(width, n))
+    random, symbols, days = np.random.default_rng(2), 4_000, 100
+    returns = 0.6 * random.normal(size=days) + random.normal(size=(symbols, days))
+    returns[-50:] = returns[:50] + random.normal(scale=0.4, size=(50, days))
+    vectors = pa.table({"id": np.arange(symbols), "days": [np.arange(days)] * symbols, "returns": list(returns)})
+    found = rows_of(hyperplanes.close_vectors(spark.createDataFrame(vectors), 0.9, 0.001), "id_a", "id_b")
+    units = returns / np.linalg.norm(returns, axis=1, keepdims=True)
+    assert len(found) > 40 and found == [(a, b) for a, b in np.argwhere(units @ units.T >= 0.9) if a < b]
+    assert sum(counts) < 25
+
+
 def test_short_and_motionless_histories_are_similar_to_nothing(spark):
     quotes = silver(spark, {"FLAT": [1] * 70, "FLAT2": [2] * 70, "SHORT": range(1, 61), "SHORT2": range(1, 61)})
     assert similar_pairs(quotes).isEmpty()
