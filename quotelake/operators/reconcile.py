@@ -1,8 +1,9 @@
 """Audits of one layer against the layer it was built from."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quotelake.functions.sizing import tasks_for
 from quotelake.operators.quotes import valid_quotes
 from quotelake.schemas import QUOTE_KEY
 
@@ -11,18 +12,25 @@ def silver_findings(records: DataFrame, ledger: DataFrame, silver: DataFrame) ->
     """The keys on which Silver and the processed Bronze files disagree.
 
     A stored quote is supported if any record, even an outdated one, has its price and volume. Both
-    sides go through the same aggregations instead of a join, so a much-delivered quote is folded
-    where it is read and never piles up in one task.
+    sides go through the same aggregations instead of a join. A much-delivered quote is first folded in
+    lanes, each with some of its files, so it never piles up in one task. Rows are shuffled before they are
+    grouped, into more tasks for larger tables, so the memory of a task does not grow with them.
     """
     values = (*QUOTE_KEY, "price", "volume")
     delivered = valid_quotes(records.join(ledger, "source_file", "left_semi")).select(*values, "source_file")
     mentions = delivered.unionByName(silver.select(*values, F.lit(True).alias("stored")), allowMissingColumns=True)
-    # One row per distinct value and one per distinct file of each key.
-    folded = mentions.groupingSets([values, (*QUOTE_KEY, "source_file")], *values, "source_file").agg(
-        (F.count("stored") > 0).alias("stored"), (F.count("stored") < F.count("*")).alias("delivered")
+    tasks = max(records.sparkSession.sparkContext.defaultParallelism, tasks_for(records, silver))
+    lanes = mentions.withColumn("lane", F.pmod(F.xxhash64("source_file"), F.lit(tasks)))
+    # Only one record of each key and file counts the file, so the counts can be added up.
+    is_first = F.row_number().over(Window.partitionBy(*QUOTE_KEY, "lane", "source_file").orderBy("price")) == 1
+    marked = lanes.repartition(tasks, *QUOTE_KEY, "lane").withColumns(
+        {"files": (is_first & F.isnull("stored")).cast("long"), "delivered": F.isnull("stored")}
     )
+    totals = (F.sum("files").alias("files"), *(F.bool_or(side).alias(side) for side in ("stored", "delivered")))
+    folded = marked.fillna({"stored": False}).groupBy(*values, "lane").agg(*totals)
+    folded = folded.repartition(tasks, *QUOTE_KEY).groupBy(*values).agg(*totals)
     keys = folded.groupBy(*QUOTE_KEY).agg(
-        F.count("source_file").alias("bronze_file_count"),
+        F.sum("files").alias("bronze_file_count"),
         F.expr("max(price) FILTER (WHERE stored) AS silver_price"),
         F.expr("max(volume) FILTER (WHERE stored) AS silver_volume"),
         F.expr("bool_or(stored AND delivered) AS supported"),
