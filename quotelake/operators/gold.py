@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.functions.measures import total
+from quotelake.functions.sizing import tasks_for
 from quotelake.schemas import QUOTE_KEY
 
 # Even a small table has hundreds of days, and creating their folders is worth several tasks.
@@ -26,10 +27,10 @@ def cluster_by_day(scan: DataFrame) -> DataFrame:
     """Partition a file scan into even ranges of date and symbol.
 
     Each task then writes a few whole days or its share of a large one: few files and no hot task.
-    Grouping by symbol and date needs no further shuffle.
+    Grouping by symbol and date needs no further shuffle. More rows make more ranges, not larger ones.
     """
     fewest = min(scan.sparkSession.sparkContext.defaultParallelism, _MIN_WRITERS)
-    return scan.repartitionByRange(max(fewest, scan.rdd.getNumPartitions()), "date", "symbol")
+    return scan.repartitionByRange(max(fewest, scan.rdd.getNumPartitions(), tasks_for(scan)), "date", "symbol")
 
 
 def daily_gold(silver: DataFrame) -> DataFrame:
