bronze_delivery_retraction: stop redoing work in a withdrawal

Symptom: Withdrawing a few files parsed and ranked nearly all of Bronze again, and rescanned quotes only to list their days and months.
Evidence: On 0.06 GB the query read 29,853,349 rows and shuffled 486 MB. Finding replacements for 225,353 quotes shuffled 2,626,997 rows, with up to 84 MB in a task.
Fix: Drop records of unaffected dates and symbols before parsing, using a broadcast of bounded size. Reuse what is known: the lost dates give Silver's months, and one count by day sizes the Gold rewrite and finds its empty days.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1407 -> 1426 s, shuffle 5.74 -> 5.07 GB, spill 0.00 -> 0.00 GB, read 5.04 -> 4.63 GB, longest task 17 -> 20 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 7039 -> 5318 s, shuffle 38.55 -> 36.04 GB, spill 6.17 -> 5.60 GB, read 31.95 -> 28.98 GB, longest task 33 -> 22 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 1621 -> 1436 s, shuffle 5.22 -> 4.66 GB, spill 0.00 -> 0.00 GB, read 5.10 -> 4.69 GB, longest task 21 -> 19 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame
 ROWS_PER_TASK = 500_000
 
 
-def tasks_for(*scans: DataFrame) -> int:
-    """Enough tasks to give each at most ``ROWS_PER_TASK`` of the rows of some file scans, which are cheap to count."""
-    return math.ceil(sum(scan.count() for scan in scans) / ROWS_PER_TASK)
+def tasks_for(*scans: DataFrame | int) -> int:
+    """Enough tasks to give each at most ``ROWS_PER_TASK`` of the rows of some file scans, which are cheap to count.
+
+    A scan that has been counted already can be given as its number of rows.
+    """
+    return math.ceil(sum(scan if isinstance(scan, int) else scan.count() for scan in scans) / ROWS_PER_TASK)

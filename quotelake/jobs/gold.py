@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 
 from quotelake.errors import MissingLayerError
 from quotelake.functions.dates import month_label
+from quotelake.functions.measures import total
 from quotelake.operators.columns import conform_silver
 from quotelake.operators.gold import changed_days, cluster_by_day, daily_gold, dates_of, on_dates
 from quotelake.sources.lake import Lake
-from quotelake.sources.scratch import materialize
+from quotelake.sources.scratch import materialize, materialize_measured
 from quotelake.sources.snapshots import EXTERNAL, Snapshot
 
 log = logging.getLogger(__name__)
@@ -61,8 +62,9 @@ def rewrite_days(spark: SparkSession, lake_root: str, dates: Sequence[str]) -> d
     lake = Lake(spark, lake_root)
     months = _required_silver(lake).only({date.rpartition("-")[0] for date in dates})
     quotes = on_dates(conform_silver(lake.silver.read(months)), dates)
-    written = _write_days(lake, quotes)
-    lake.write_empty_gold_days(set(dates) - set(dates_of(quotes)))
+    days, found = materialize_measured(quotes.groupBy("date").count(), quotes=total("count"))
+    written = _write_days(lake, quotes, found["quotes"])
+    lake.write_empty_gold_days(set(dates) - set(dates_of(days)))
     return {"gold_rows_written": written}
 
 
@@ -72,9 +74,9 @@ def _required_silver(lake: Lake) -> Snapshot:
     return lake.silver.current()
 
 
-def _write_days(lake: Lake, silver: DataFrame) -> int:
+def _write_days(lake: Lake, silver: DataFrame, rows: int | None = None) -> int:
     written = Observation()
-    lake.write_gold(daily_gold(cluster_by_day(silver)).observe(written, F.count("*").alias("rows")))
+    lake.write_gold(daily_gold(cluster_by_day(silver, rows)).observe(written, F.count("*").alias("rows")))
     log.info("Gold rows written: %d", written.get["rows"])
     return written.get["rows"]
 

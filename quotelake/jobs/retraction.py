@@ -18,6 +18,9 @@ from quotelake.sources.bronze import Bronze
 from quotelake.sources.lake import Lake
 from quotelake.sources.scratch import materialize, materialize_measured
 
+# Symbols are broadcast as hash buckets, so that the broadcast has this bound however many of them lose a quote.
+_SYMBOL_BUCKETS = 2**18
+
 
 def withdraw_files(
     spark: SparkSession, lake_root: str, files: DataFrame, run_time: datetime, *, bronze: Bronze | None = None
@@ -58,10 +61,21 @@ def _replace_lost_quotes(lake: Lake, history: Bronze, faulty: DataFrame, run_tim
         return
     ingested = history.listing().join(lake.ledger.read(), "source_file", "left_semi")
     remaining = materialize(ingested.join(lake.withdrawn.read(), "source_file", "left_anti"))
-    typed = standardize(history.read(remaining), lake.keeps_range()).withColumn("processed_at", F.lit(run_time))
-    winners = best_per_key(on_dates(ranked_quotes(typed, history), dates_of(lost)))
+    dates = dates_of(lost)
+    candidates = _narrow_to_symbols(on_dates(history.read(remaining), dates, raw=True), lost)
+    typed = standardize(candidates, lake.keeps_range()).withColumn("processed_at", F.lit(run_time))
+    winners = best_per_key(ranked_quotes(typed, history))
     restored = materialize(winners.join(lost, key, "left_semi"))
     lake.retractions.append(retraction_log(lost, restored).subtract(lake.retractions.read()))
     lake.silver.merge(
-        lost, lambda old, gone: old.join(gone, key, "left_anti").unionByName(restored, allowMissingColumns=True)
+        lost,
+        lambda old, gone: old.join(gone, key, "left_anti").unionByName(restored, allowMissingColumns=True),
+        months={date.rpartition("-")[0] for date in dates},
     )
+
+
+def _narrow_to_symbols(records: DataFrame, quotes: DataFrame) -> DataFrame:
+    """All records of the symbols of ``quotes``, and those that share a bucket with one. No record is shuffled."""
+    bucket = F.pmod(F.xxhash64("symbol"), F.lit(_SYMBOL_BUCKETS))
+    wanted = quotes.select(bucket.alias("bucket")).distinct()
+    return records.join(F.broadcast(wanted), bucket == F.col("bucket"), "left_semi")

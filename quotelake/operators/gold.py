@@ -23,14 +23,16 @@ def daily_measures() -> list[Column]:
     ]
 
 
-def cluster_by_day(scan: DataFrame) -> DataFrame:
+def cluster_by_day(scan: DataFrame, rows: int | None = None) -> DataFrame:
     """Partition a file scan into even ranges of date and symbol.
 
     Each task then writes a few whole days or its share of a large one: few files and no hot task.
     Grouping by symbol and date needs no further shuffle. More rows make more ranges, not larger ones.
+    A caller that knows the number of ``rows`` spares a pass over them.
     """
     fewest = min(scan.sparkSession.sparkContext.defaultParallelism, _MIN_WRITERS)
-    return scan.repartitionByRange(max(fewest, scan.rdd.getNumPartitions(), tasks_for(scan)), "date", "symbol")
+    needed = tasks_for(scan if rows is None else rows)
+    return scan.repartitionByRange(max(fewest, scan.rdd.getNumPartitions(), needed), "date", "symbol")
 
 
 def daily_gold(silver: DataFrame) -> DataFrame:
@@ -50,10 +52,14 @@ def dates_of(rows: DataFrame) -> list[str]:
     return [day for (day,) in rows.select("date").distinct().select(F.col("date").cast("string")).collect()]
 
 
-def on_dates(rows: DataFrame, dates: Sequence[str]) -> DataFrame:
-    """The rows of some ``yyyy-MM-dd`` dates. The filter is a literal one, so it reaches the Parquet scan."""
-    literals = ", ".join(f"DATE '{day}'" for day in dates)
-    return rows.where(f"date IN ({literals})" if dates else "false")
+def on_dates(rows: DataFrame, dates: Sequence[str], *, raw: bool = False) -> DataFrame:
+    """The rows of some ``yyyy-MM-dd`` dates. The filter is a literal one, so it reaches the Parquet scan.
+
+    ``raw`` records are matched by their text, without parsing it, because a valid date has only one spelling.
+    """
+    column, literal = ("raw_date", "string(DATE '{}')") if raw else ("date", "DATE '{}'")
+    literals = ", ".join(map(literal.format, dates))
+    return rows.where(f"{column} IN ({literals})" if dates else "false")
 
 
 def changed_days(before: DataFrame, after: DataFrame) -> DataFrame:

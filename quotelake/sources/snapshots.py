@@ -219,9 +219,9 @@ class MonthlyTable(SnapshotTable):
         rows = merge(self.read(touched), incoming)
         return Snapshot(base.version + 1, _ddl(rows), base.without(touched).parts | self._write(rows))
 
-    def merge(self, incoming: DataFrame, merge: Merge) -> None:
+    def merge(self, incoming: DataFrame, merge: Merge, months: Collection[str] | None = None) -> None:
         """Stage a merge and publish it."""
-        self.publish(self.stage_merge(incoming, merge))
+        self.publish(self.stage_merge(incoming, merge, months))
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` to their months."""
