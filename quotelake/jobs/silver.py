@@ -80,14 +80,16 @@ def ingest(
             if strict:
                 _refuse_fatal_files(typed, pending)
             quotes = ranked_quotes(typed.withColumn("processed_at", F.lit(run.run_time)), bronze)
+            # This pass fills the cache. Two writes that both found it empty would each read and parse the records.
+            months = months_of(quotes)
             report = partial(_report_quality, lake, run, typed, pending)
-            readable, staged = concurrently(spark, report, partial(_stage_upsert, lake, quotes))
+            readable, (staged, written) = concurrently(spark, report, partial(_stage_upsert, lake, quotes, months))
         if run.counts["files_unreadable"] == run.counts["files_new"]:
             return run
         on_step(Step.SILVER_STAGED)
         if staged or not lake.silver.exists():
-            lake.silver.publish(staged or Snapshot(1, quotes.schema.toNullable().toDDL(), {}))
-            run.counts["silver_after"] = lake.silver.read().count()
+            version = staged or Snapshot(1, quotes.schema.toNullable().toDDL(), {})
+            run.counts["silver_after"] = _publish_silver(lake, version, written)
         on_step(Step.SILVER_PUBLISHED)
         lake.ledger.append(readable)
         return run
@@ -141,11 +143,21 @@ def ranked_quotes(typed: DataFrame, bronze: Bronze) -> DataFrame:
     return typed.where(is_valid()).select(*schemas.QUOTE_KEY, "price", "volume", "processed_at", delivery, *day_range)
 
 
-def _stage_upsert(lake: Lake, quotes: DataFrame) -> Snapshot | None:
-    """The next version of Silver, written but not published; none if there is no quote to merge."""
-    if not (months := months_of(quotes)):
-        return None
-    return lake.silver.stage_merge(quotes, lambda old, new: upsert(conform_silver(old), new), months)
+def _stage_upsert(lake: Lake, quotes: DataFrame, months: set[str]) -> tuple[Snapshot | None, int]:
+    """The next version of Silver, not yet published, and the rows written for it; none without a quote to merge."""
+    if not months:
+        return None, 0
+    written = Observation()
+    staged = lake.silver.stage_merge(quotes, lambda old, new: upsert(conform_silver(old), new), months, written)
+    return staged, written.get["rows"]
+
+
+def _publish_silver(lake: Lake, staged: Snapshot, rows_written: int) -> int:
+    """Publish a version of Silver and return its number of rows, without reading back what was just written."""
+    rewritten = staged.without(lake.silver.current())
+    kept = staged.without(rewritten)
+    lake.silver.publish(staged)
+    return rows_written + (lake.silver.read(kept).count() if kept.parts else 0)
 
 
 def _require_files(run: Run) -> None:

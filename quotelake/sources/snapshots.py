@@ -187,10 +187,14 @@ class SnapshotTable:
         folder = self._write_folder(rows, *self._partition_columns)
         return {folder: folder}
 
-    def _write_folder(self, rows: DataFrame, *partition_by: str) -> str:
+    def _write_folder(self, rows: DataFrame, *partition_by: str, counted: Observation | None = None) -> str:
         """Write a new data folder. Rebalancing evens out its files: small inputs merge, a huge partition splits."""
         folder = f"data/{self._folder('data').create_own_child()}"
-        rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by).parquet(f"{self.path}/{folder}")
+        rows = rows.hint("rebalance", *partition_by)
+        if counted:
+            # Before the shuffle, rows that are recomputed after the loss of an executor would count twice.
+            rows = rows.observe(counted, F.count("*").alias("rows"))
+        rows.write.partitionBy(*partition_by).parquet(f"{self.path}/{folder}")
         return folder
 
     def _schema_of(self, parquet_path: str) -> str:
@@ -208,16 +212,22 @@ class MonthlyTable(SnapshotTable):
     A merge rewrites only the months it touches, so its cost follows the new data, not the history.
     """
 
-    def stage_merge(self, incoming: DataFrame, merge: Merge, months: Collection[str] | None = None) -> Snapshot:
+    def stage_merge(
+        self,
+        incoming: DataFrame,
+        merge: Merge,
+        months: Collection[str] | None = None,
+        counted: Observation | None = None,
+    ) -> Snapshot:
         """Write ``merge(stored, incoming)`` for the months of ``incoming``; readers see it once it is published.
 
         The merged rows set the schema. Months that lack a new column read it as null. A caller that knows the
-        ``months`` of ``incoming`` spares a pass over it.
+        ``months`` of ``incoming`` spares a pass over it. ``counted`` gets the number of ``rows`` written.
         """
         base = self.current()
         touched = base.only(months_of(incoming) if months is None else months) if base.has_own_parts else base
         rows = merge(self.read(touched), incoming)
-        return Snapshot(base.version + 1, _ddl(rows), base.without(touched).parts | self._write(rows))
+        return Snapshot(base.version + 1, _ddl(rows), base.without(touched).parts | self._write(rows, counted))
 
     def merge(self, incoming: DataFrame, merge: Merge, months: Collection[str] | None = None) -> None:
         """Stage a merge and publish it."""
@@ -227,8 +237,9 @@ class MonthlyTable(SnapshotTable):
         """Add ``rows`` to their months."""
         self.merge(rows, lambda stored, incoming: stored.unionByName(incoming))
 
-    def _write(self, rows: DataFrame) -> dict[str, str]:
-        folder = self._write_folder(rows.withColumn("part_month", month_label(F.col("date"))), "part_month")
+    def _write(self, rows: DataFrame, counted: Observation | None = None) -> dict[str, str]:
+        labelled = rows.withColumn("part_month", month_label(F.col("date")))
+        folder = self._write_folder(labelled, "part_month", counted=counted)
         written = Folder(self.spark, f"{self.path}/{folder}").names("part_month=*")
         return {name.removeprefix("part_month="): f"{folder}/{name}" for name in written}
 

@@ -3,12 +3,15 @@
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from quotelake import schemas
 from quotelake.jobs import gold, retraction
+from quotelake.jobs import silver as silver_job
 from quotelake.jobs.refresh import refresh_lake
 from quotelake.operators import gold as gold_operators
 from quotelake.sources.bronze import BronzeTables
+from quotelake.sources.snapshots import MonthlyTable
 from tests.samples import NOON, day, record, rows_of, silver, table
 
 NEXT_DAY = NOON + timedelta(days=1)
@@ -25,6 +28,17 @@ def withdraw(lake, bronze, name):
     return retraction.withdraw_files(lake.spark, lake.root, files, NEXT_DAY, bronze=bronze)
 
 
+def metered(rows, column):
+    """``rows``, and a counter of how often a value of one text column is read."""
+    reads = rows.sparkSession.sparkContext.accumulator(0)
+
+    def read(value):
+        reads.add(1)
+        return value
+
+    return rows.withColumn(column, F.udf(read)(column)), reads
+
+
 @pytest.fixture
 def inputs_of(monkeypatch):
     """Watch a function of a module; the list that is returned gets the first argument of each call."""
@@ -76,3 +90,43 @@ def test_one_count_by_day_sizes_a_rewrite_of_gold_and_finds_its_empty_days(spark
     assert rows_of(lake.read_gold(), "date", "avg_price") == [(day(0), 5.0), (day(1), 2.0)]
     assert sized == [len(quotes)]
     assert {name for rows in searched for name in rows.inputFiles()}.isdisjoint(lake.silver.read().inputFiles())
+
+
+def test_an_ingestion_reads_each_record_once_before_its_writes_share_them(spark, lake, monkeypatch):
+    bronze = bronze_of(spark, *(record("a", symbol, "2024-01-01", "1") for symbol in ("A", "A", "B", None)))
+    records, reads = metered(bronze.records, "raw_close")
+    concurrently, read_by_then = silver_job.concurrently, []
+
+    def note_and_run(*arguments):
+        read_by_then.append(reads.value)
+        return concurrently(*arguments)
+
+    monkeypatch.setattr(silver_job, "concurrently", note_and_run)
+    run = silver_job.ingest(spark, lake.root, NOON, bronze=BronzeTables(bronze.files, records))
+    assert read_by_then == [reads.value] == [4]
+    assert run.counts.items() >= {"records_read": 4, "records_valid": 2, "silver_after": 2}.items()
+
+
+def test_an_ingestion_does_not_read_back_the_months_it_wrote(spark, lake, monkeypatch):
+    lake.silver.replace(silver(spark, {"A": [1, *[None] * 40, 2]}))
+    stored_files, read, opened = set(lake.silver.read().inputFiles()), MonthlyTable.read, set()
+
+    def read_and_note(*arguments):
+        rows = read(*arguments)
+        opened.update(rows.inputFiles())
+        return rows
+
+    monkeypatch.setattr(MonthlyTable, "read", read_and_note)
+    run = silver_job.ingest(spark, lake.root, NOON, bronze=bronze_of(spark, record("a", "B", "2024-01-01", "1")))
+    assert run.counts["silver_after"] == 3 and opened == stored_files
+
+
+def test_the_audited_size_of_silver_holds_for_null_keys_repeats_and_runs_without_quotes(spark, lake, tmp_path):
+    keys = [("A", day(0)), ("A", day(0)), (None, day(0)), ("A", None), ("A", None), ("A", day(31))]
+    table(spark, [(*key, 1.0, 1, NOON) for key in keys], schemas.SILVER).write.parquet(str(tmp_path / "quotes"))
+    lake.silver.attach(str(tmp_path / "quotes"))
+    for name, close, sizes in (("B", "2", (6, 5)), ("C", "3", (5, 6)), ("D", None, (6, 6))):
+        bronze = bronze_of(spark, *[record(name, name, "2024-01-01", close)] * 2)
+        counts = silver_job.ingest(spark, lake.root, NOON, bronze=bronze).counts
+        assert (counts["silver_before"], counts["silver_after"]) == sizes
+        assert lake.silver.read().count() == counts["silver_after"]
