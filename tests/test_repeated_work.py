@@ -10,9 +10,11 @@ from quotelake.jobs import gold, retraction
 from quotelake.jobs import silver as silver_job
 from quotelake.jobs.refresh import refresh_lake
 from quotelake.operators import gold as gold_operators
+from quotelake.plans.upkeep import extraction_rerun_to_silver
 from quotelake.sources.bronze import BronzeTables
 from quotelake.sources.snapshots import MonthlyTable
-from tests.samples import NOON, day, record, rows_of, silver, table
+from tests.odd_export import write_export
+from tests.samples import NOON, day, payload, record, rows_of, silver, table, upload
 
 NEXT_DAY = NOON + timedelta(days=1)
 
@@ -56,6 +58,21 @@ def inputs_of(monkeypatch):
     return watch
 
 
+@pytest.fixture
+def silver_reads(monkeypatch):
+    """The files behind each read of Silver that has any."""
+    read, reads = MonthlyTable.read, []
+
+    def read_and_note(*arguments):
+        rows = read(*arguments)
+        if files := rows.inputFiles():
+            reads.append(set(files))
+        return rows
+
+    monkeypatch.setattr(MonthlyTable, "read", read_and_note)
+    return reads
+
+
 def test_a_withdrawal_parses_only_records_of_the_lost_symbols_and_dates(spark, lake, inputs_of):
     history = [record("a", symbol, f"2024-01-0{number}", "1") for symbol in "ABC" for number in (1, 2, 3)]
     parsed = inputs_of(retraction, "standardize")
@@ -107,18 +124,11 @@ def test_an_ingestion_reads_each_record_once_before_its_writes_share_them(spark,
     assert run.counts.items() >= {"records_read": 4, "records_valid": 2, "silver_after": 2}.items()
 
 
-def test_an_ingestion_does_not_read_back_the_months_it_wrote(spark, lake, monkeypatch):
+def test_an_ingestion_does_not_read_back_the_months_it_wrote(spark, lake, silver_reads):
     lake.silver.replace(silver(spark, {"A": [1, *[None] * 40, 2]}))
-    stored_files, read, opened = set(lake.silver.read().inputFiles()), MonthlyTable.read, set()
-
-    def read_and_note(*arguments):
-        rows = read(*arguments)
-        opened.update(rows.inputFiles())
-        return rows
-
-    monkeypatch.setattr(MonthlyTable, "read", read_and_note)
+    stored_files = set(lake.silver.read().inputFiles())
     run = silver_job.ingest(spark, lake.root, NOON, bronze=bronze_of(spark, record("a", "B", "2024-01-01", "1")))
-    assert run.counts["silver_after"] == 3 and opened == stored_files
+    assert run.counts["silver_after"] == 3 and set().union(*silver_reads) == stored_files
 
 
 def test_the_audited_size_of_silver_holds_for_null_keys_repeats_and_runs_without_quotes(spark, lake, tmp_path):
@@ -130,3 +140,15 @@ def test_the_audited_size_of_silver_holds_for_null_keys_repeats_and_runs_without
         counts = silver_job.ingest(spark, lake.root, NOON, bronze=bronze).counts
         assert (counts["silver_before"], counts["silver_after"]) == sizes
         assert lake.silver.read().count() == counts["silver_after"]
+
+
+def test_a_repeated_extraction_reads_silver_only_for_the_second_audit_and_the_result(spark, tmp_path, silver_reads):
+    bodies = [payload({"2024-01-01": "2", "": "3"})] * 2 + [None, "", payload({})]
+    quotes = [(symbol, "2024-01-01", "9", "1") for symbol in ("A", "B", "B", None)]
+    tables = {
+        "api_responses": [(1, "A", NOON, body) for body in bodies],
+        "bronze_uploads": [("01-bronze/a.json", upload(*quotes)), ("01-bronze/b.json", "["), ("01-bronze/c", "[]")],
+    }
+    result = extraction_rerun_to_silver(spark, write_export(tmp_path, tables))
+    assert rows_of(result, "symbol", "price") == [("A", 2.0), ("B", 9.0)]
+    assert len(silver_reads) == 2
